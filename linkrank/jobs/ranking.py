@@ -39,13 +39,16 @@ VARIANTS = {
 }
 
 
-def read_dump(spark: SparkSession, path: str, partitions: int | None = None) -> LinkGraph:
-    """Build the graph of a dump's text files, divided by source into ``partitions`` if given.
+def read_links(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a dump's text files once; decompressing them costs more than anything that follows."""
+    return materialize(dump_links(read_lines(spark, path)))
 
-    The files are read once, because decompressing them costs more than anything that follows.
-    """
-    links = materialize(dump_links(read_lines(spark, path)))
-    return LinkGraph.build(links) if partitions is None else LinkGraph.partitioned(links, partitions)
+
+def lay_out(links: DataFrame, partitions: int | None = None) -> LinkGraph:
+    """Build the graph of ``links``, divided by source into ``partitions`` if that is given."""
+    if partitions is None:
+        return LinkGraph.build(links)
+    return LinkGraph.partitioned(links, partitions)
 
 
 def rank_dump(
@@ -65,7 +68,7 @@ def rank_dump(
     check_dialect(dialect)
     if Folder(spark, output_path).exists():
         raise FileExistsError(f"the output folder exists: {output_path}")
-    graph = read_dump(spark, input_path, partitions)
+    graph = lay_out(read_links(spark, input_path), partitions)
     write_ranks(pagerank(graph, iterations, damping), output_path, dialect)
 
 
@@ -83,7 +86,7 @@ def rank_dump_partitioned(
 
 def first_look(spark: SparkSession, input_path: str, partitioned: bool = False) -> DataFrame:
     """Run one iteration over a dump's text files and tell each page's rank as a sentence."""
-    graph = read_dump(spark, input_path, REPORT_PARTITIONS if partitioned else None)
+    graph = lay_out(read_links(spark, input_path), REPORT_PARTITIONS if partitioned else None)
     return rank_sentences(pagerank(graph, iterations=1))
 
 
@@ -164,14 +167,18 @@ def compare_variants(
 ) -> DataFrame:
     """Rank one dump with every one of `VARIANTS` and return each run's size and best page.
 
-    ``output_root`` must be empty. The timing log is a folder of text files, since object stores
-    cannot append to a file; each run adds one line to it.
+    ``output_root`` must be empty. The dump is parsed once for all runs, so their times cover only
+    what differs between them. The timing log is a folder of text files, since object stores cannot
+    append to a file; each run adds one line to it.
     """
+    check_iterations(iterations)
     if not Folder(spark, output_root).is_empty():
         raise FileExistsError(f"the output root is not empty: {output_root}")
+    links = read_links(spark, input_path)
     for run, (dialect, partitions) in VARIANTS.items():
         started = time.monotonic()
-        rank_dump(spark, input_path, iterations, f"{output_root}/{run}", dialect, partitions)
+        ranks = pagerank(lay_out(links, partitions), iterations)
+        write_ranks(ranks, f"{output_root}/{run}", dialect)
         entry = F.lit(log_line(run, time.monotonic() - started))
         spark.range(1, numPartitions=1).select(entry).write.mode("append").text(log_path)
     return _summarise_variants(spark, output_root)

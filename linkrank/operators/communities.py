@@ -8,99 +8,108 @@ counts and hashes, so the same links always give the same communities.
 
 from __future__ import annotations
 
-from itertools import count
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, neighbour_links, with_end_values
-from linkrank.operators.groups import merge_groups, name_groups
+from linkrank.operators.graph import LinkGraph, neighbour_links
+from linkrank.operators.groups import Grouping
 from linkrank.plans.skew import skew_join
-from linkrank.plans.storage import pin, pin_and_measure, store
+from linkrank.plans.storage import pin, pin_and_measure, store_and_count
 
-# Moves between two updates of the communities' total degrees, and such updates per level.
-_MOVES_PER_UPDATE = 3
-_UPDATES_PER_LEVEL = 2
+_MOVES_PER_LEVEL = 6
 
 
-def communities(links: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.25) -> DataFrame:
     """Return ``node, n_neighbours, group_id, group_size`` for every node with a neighbour.
 
-    Levels are added until one raises modularity by less than ``min_gain``.
+    Levels are added until one contributes less than the share ``min_gain`` of the modularity.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, not {min_gain}")
-    edges = pin(neighbour_links(links).distinct().selectExpr("*", "1L AS weight"))
-    nodes, total, quality = _measure(edges)
-    neighbours = nodes.selectExpr("node", "volume AS n_neighbours")
-
-    levels = []
-    for level in count() if total else ():
-        labels = _move_nodes(edges, nodes, total, level)
-        edges = store(
-            with_end_values(edges, labels)
-            .groupBy(F.expr("src.label AS src"), F.expr("dst.label AS dst"))
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        previous_quality = quality
-        nodes, _, quality = _measure(edges)
-        if quality > previous_quality:
-            levels.append(labels)
-        if quality - previous_quality < min_gain:
+    pages = _Level.of(pin(neighbour_links(links).distinct().selectExpr("*", "1L AS weight")))
+    level, groupings = pages, []
+    while level.size:
+        grouping = level.regroup()
+        coarser = level.merged(grouping)
+        gain = coarser.modularity - level.modularity
+        if gain > 0:
+            groupings.append(grouping)
+        if gain <= min_gain * abs(coarser.modularity):
             break
+        level = coarser
+
+    alone = pages.nodes.selectExpr("node", "volume AS n_neighbours", "node AS label")
+    groupings.insert(0, Grouping(alone, pages.size))
+    result = groupings.pop()
+    while groupings:
+        result = groupings.pop().merged_by(result)
+    return result.named()
+
 
-    members = levels.pop() if levels else neighbours.selectExpr("node", "node AS label")
-    while levels:
-        members = merge_groups(levels.pop(), members)
-    return name_groups(neighbours.join(members, "node"))
-
-
-def _measure(edges: DataFrame) -> tuple[DataFrame, int, float]:
-    """Return each node's ``volume`` (weighted degree), their total, and the modularity of leaving
-    every node alone. ``edges`` hold both directions, and self-loops for what is inside a node."""
-    nodes, found = pin_and_measure(
-        edges.groupBy(F.expr("src AS node")).agg(
-            F.expr("sum(weight) AS volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
-        ),
-        total="coalesce(sum(volume), 0)",
-        inside="coalesce(sum(inside), 0)",
-        squares="double(coalesce(sum(CAST(volume AS DECIMAL(18, 0)) * volume), 0))",
-    )
-    total = found["total"]
-    quality = found["inside"] / total - found["squares"] / total**2 if total else 0.0
-    return nodes.drop("inside"), total, quality
-
-
-def _move_nodes(edges: DataFrame, nodes: DataFrame, total: int, level: int) -> DataFrame:
-    """Start every node in a community of its own and return the ``node, label`` rows after all moves."""
-    # An edge of weight 0 lets each node offer itself the community that it is in.
-    offers = edges.where("src <> dst").union(nodes.selectExpr("node", "node", "0L"))
-    offers = skew_join(offers, nodes.toDF("dst", "volume"), ["dst"])
-    graph = LinkGraph.build(offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst"))
-
-    state = nodes.selectExpr("node", "node AS label", "volume AS label_volume")
-    for update in range(_UPDATES_PER_LEVEL):
-        if update:
-            volumes = state.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
-            state = skew_join(state.drop("label_volume"), volumes, ["label"])
-        for move in range(_MOVES_PER_UPDATE):
-            state = _move_once(graph, state, total, turn=f"{level}.{update}.{move}")
-        state = pin(state)
-    return state.select("node", "label")
-
-
-def _move_once(graph: LinkGraph, state: DataFrame, total: int, turn: str) -> DataFrame:
-    """Let three quarters of the nodes move; if all did, neighbours would swap places forever."""
-    offers = (
-        graph.send(state, "label", "label_volume")
-        .where(f"node.weight = 0 OR pmod(xxhash64(node.id, '{turn}'), 4) > 0")
-        .groupBy("node.id", "node.volume", "label", "label_volume")
-        .agg(F.expr("sum(node.weight) AS weight"), F.expr("min(node.weight) = 0 AS own"))
-    )
-    others = "greatest(label_volume - IF(own, volume, 0), 0)"
-    gain = f"weight - double(volume) * {others} / {total}"
-    return (
-        offers.groupBy("id")
-        .agg(F.expr(f"max(struct({gain} AS gain, label, label_volume, volume)) AS best"))
-        .selectExpr("id AS node", "best.label", "best.label_volume", "best.volume")
-    )
+@dataclass(frozen=True)
+class _Level:
+    """A weighted graph whose nodes are the communities found so far.
+
+    ``edges`` hold both directions, and self-loops for what is inside a node. ``nodes`` hold each
+    node's ``volume``, its weighted degree.
+    """
+
+    edges: DataFrame
+    nodes: DataFrame
+    size: int
+    total_volume: int
+    modularity: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> _Level:
+        nodes, found = pin_and_measure(
+            edges.groupBy(F.expr("src AS node")).agg(
+                F.expr("sum(weight) AS volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
+            ),
+            size="count(*)",
+            total="coalesce(sum(volume), 1)",
+            inside="coalesce(sum(inside), 0)",
+            squares="double(coalesce(sum(CAST(volume AS DECIMAL(18, 0)) * volume), 0))",
+        )
+        modularity = found["inside"] / found["total"] - found["squares"] / found["total"] ** 2
+        return cls(edges, nodes.drop("inside"), found["size"], found["total"], modularity)
+
+    def merged(self, grouping: Grouping) -> _Level:
+        """Make each group one node."""
+        ends = grouping.at_both_ends(self.edges)
+        between = ends.groupBy(F.expr("src.label AS src"), F.expr("dst.label AS dst"))
+        edges, _ = store_and_count(between.agg(F.expr("sum(weight) AS weight")))
+        return _Level.of(edges)
+
+    def regroup(self) -> Grouping:
+        """Start every node in a community of its own and let the nodes move."""
+        # An edge of weight 0 lets each node offer itself the community that it is in.
+        offers = self.edges.where("src <> dst").union(self.nodes.selectExpr("node", "node", "0L"))
+        offers = skew_join(offers, self.nodes.toDF("dst", "volume"), ["dst"], lookup_rows=self.size)
+        graph = LinkGraph.build(offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst"))
+
+        state = self.nodes.selectExpr("node", "node AS label", "volume AS label_volume")
+        for move in range(_MOVES_PER_LEVEL):
+            if move:
+                volumes = state.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
+                state = skew_join(state, volumes, ["label"], lookup_rows=self.size)
+            state = pin(self._moved(graph, state, move))
+        return Grouping(state.select("node", "label"), self.size)
+
+    def _moved(self, graph: LinkGraph, state: DataFrame, move: int) -> DataFrame:
+        """Let three quarters of the nodes move; if all did, neighbours would swap places forever."""
+        offers = (
+            graph.send(state, "label", "label_volume")
+            .select("node.*", "label", "label_volume")
+            .where(f"weight = 0 OR pmod(xxhash64(id, 'move {move}'), 4) > 0")
+        )
+        options = (
+            graph.hot_sources.gather(offers, ["id"])
+            .groupBy("id", "volume", "label", "label_volume")
+            .agg(F.expr("sum(weight) AS weight"), F.expr("min(weight) = 0 AS own"))
+        )
+        expected = f"double(volume) * (label_volume - IF(own, volume, 0)) / {self.total_volume}"
+        best = F.expr(f"max(struct(weight - {expected} AS gain, label, volume)) AS best")
+        return options.groupBy("id").agg(best).selectExpr("id AS node", "best.label", "best.volume")

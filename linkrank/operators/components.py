@@ -2,7 +2,7 @@
 
 Both spread the smallest label along the edges, merge the nodes that are then known to belong
 together, and start over on the smaller graph that remains. Merging keeps the number of steps
-near the logarithm of a component's length instead of the length itself.
+far below the length of a long, thin component.
 """
 
 from __future__ import annotations
@@ -10,17 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.degrees import degrees
-from linkrank.operators.graph import (
-    LinkGraph,
-    all_nodes,
-    distinct_edges,
-    neighbour_links,
-    with_end_values,
-)
-from linkrank.operators.groups import merge_groups, name_groups
-from linkrank.plans.skew import skew_join
-from linkrank.plans.storage import CHECKPOINT_INTERVAL, materialize, pin, pin_and_measure, store
+from linkrank.operators.graph import LinkGraph, reversed_links
+from linkrank.operators.groups import Grouping
+from linkrank.plans.concurrency import run_together
+from linkrank.plans.skew import HotKeys, hot_key_rows, skew_join
+from linkrank.plans.storage import CHECKPOINT_INTERVAL, pin, pin_and_measure, store_and_count
 
 # Batches of steps after which labels that still move are taken to be on long paths.
 _PATIENCE = 3
@@ -29,9 +23,8 @@ _PATIENCE = 3
 def weak_components(links: DataFrame) -> DataFrame:
     """Return ``node, group_id, group_size``; nodes that any path joins, in any direction, form a
     group, which is named after its smallest node."""
-    label = _label_sql(links)
-    labelled = links.selectExpr(f"{label.format('src')} AS src", f"{label.format('dst')} AS dst")
-    return name_groups(_members(links, label, _weak_labels(labelled)))
+    _check_ids(links)
+    return _weak_groups(links, None).named()
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -39,103 +32,118 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     A trap has an edge within it and none that leaves it, so it keeps all rank that it receives.
     """
-    edges = materialize(distinct_edges(links))
-    label = _label_sql(edges)
-    labelled = edges.selectExpr(f"{label.format('src')} AS src", f"{label.format('dst')} AS dst")
-    members = pin(_members(edges, label, _strong_labels(labelled.where("src <> dst"))))
-    traps = (
-        with_end_values(edges, members)
-        .groupBy("src.label")
-        .agg(F.expr("bool_and(src.label = dst.label) AS is_trap"))
-    )
-    return name_groups(members, traps).fillna(False, ["is_trap"])
+    _check_ids(links)
+    groups = _strong_groups(links, None, max_batches=2 * _PATIENCE)
+    closed = F.expr("bool_and(src.label = dst.label) AS is_trap")
+    traps = groups.at_both_ends(links).groupBy("src.label").agg(closed)
+    return groups.named(traps).fillna(False, ["is_trap"])
 
 
-def _label_sql(links: DataFrame) -> str:
-    """Return the SQL template that turns an id into its first label.
+def _weak_groups(links: DataFrame, n_merged_edges: int | None) -> Grouping:
+    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    graph = _build(both_ways, n_merged_edges)
+    state, size = _first_labels(graph.out_degrees(), scramble=n_merged_edges is None)
+    for _ in range(_PATIENCE):
+        state, settled = _spread_labels(graph, state)
+        if settled:
+            break
+    groups = Grouping(state.select("node", "label"), size)
+    if settled:
+        return groups
+    ends = groups.at_both_ends(graph.edges().where("src < dst"))
+    return groups.merged_by(_weak_groups(*_merged_edges(ends)))
+
+
+def _strong_groups(links: DataFrame, n_merged_edges: int | None, max_batches: int) -> Grouping:
+    """Find each node's smallest ancestor and smallest descendant, itself included.
 
-    The hash of one BIGINT is a permutation, so labels stay unique while their order becomes
-    random. The best-connected node gets the smallest label, so its component is settled first.
+    A node for which the two are the same is in that node's component. Once the labels have
+    settled, an edge between nodes that differ in either label lies on no cycle and is dropped.
     """
-    if links.schema["src"].dataType.simpleString() != "bigint":
+    spark = links.sparkSession
+    forward, backward = run_together(
+        spark,
+        lambda: _build(links, n_merged_edges),
+        lambda: _build(reversed_links(links), n_merged_edges),
+    )
+    degrees = forward.out_degrees().join(backward.out_degrees().toDF("node", "in_degree"), "node", "full")
+    weights = degrees.selectExpr("node", "coalesce(double(in_degree) * out_degree, 0)")
+    start, size = _first_labels(weights, scramble=n_merged_edges is None)
+    (ancestors, settled_forward), (descendants, settled_backward) = run_together(
+        spark,
+        lambda: _smallest_ancestors(forward, start, size, max_batches),
+        lambda: _smallest_ancestors(backward, start, size, max_batches),
+    )
+
+    sides = ancestors.toDF("node", "up").join(descendants.toDF("node", "down"), "node")
+    merged = sides.join(start, "node").selectExpr("node", "up", "down", "IF(up = down, up, label) AS label")
+    merged = pin(merged)
+    ends = Grouping(merged, size).at_both_ends(forward.edges())
+    if settled_forward and settled_backward:
+        ends = ends.where("src.up = dst.up AND src.down = dst.down")
+    remaining, n_remaining = _merged_edges(ends)
+    groups = Grouping(merged.select("node", "label"), size)
+    if not n_remaining:
+        return groups
+    return groups.merged_by(_strong_groups(remaining, n_remaining, 2 * max_batches))
+
+
+def _check_ids(links: DataFrame) -> None:
+    if {kind for _, kind in links.select("src", "dst").dtypes} != {"bigint"}:
         raise TypeError("components need BIGINT ids; see linkrank.jobs.dumps.PageDictionary")
-    best_first = degrees(links).orderBy(F.expr("double(in_degree) * out_degree").desc(), "node")
-    best = best_first.select(F.xxhash64("node")).first()
-    mask = (best[0] if best else 0) ^ -(2**63)
-    return f"xxhash64({{}}) ^ bigint('{mask}')"
 
 
-def _members(links: DataFrame, label: str, merged: DataFrame) -> DataFrame:
-    """Return the final ``label`` of each ``node``, given what its first label was merged into."""
-    nodes = all_nodes(links).selectExpr("node", f"{label.format('node')} AS first_label")
-    joined = nodes.join(merged.toDF("first_label", "label"), "first_label", "left")
-    return joined.selectExpr("node", "coalesce(label, first_label) AS label")
+def _build(links: DataFrame, n_edges: int | None) -> LinkGraph:
+    too_few_to_be_hot = n_edges is not None and n_edges <= hot_key_rows(links.sparkSession)
+    return LinkGraph.build(links, HotKeys() if too_few_to_be_hot else None)
+
+
+def _first_labels(weighted_nodes: DataFrame, scramble: bool) -> tuple[DataFrame, int]:
+    """Return ``node, label, changed`` rows with unique labels, and their number.
+
+    The hash of one BIGINT is a permutation, so scrambling puts ids in a random order and keeps them
+    unique. The heaviest node gets the smallest label, which settles the largest component first.
+    """
+    nodes, found = pin_and_measure(
+        weighted_nodes.toDF("node", "weight"),
+        size="count(*)",
+        heaviest="coalesce(max_by(xxhash64(node), weight), 0)",
+    )
+    mask = found["heaviest"] ^ -(2**63)
+    label = f"xxhash64(node) ^ bigint('{mask}')" if scramble else "node"
+    return nodes.selectExpr("node", f"{label} AS label", "true AS changed"), found["size"]
 
 
 def _spread_labels(graph: LinkGraph, state: DataFrame) -> tuple[DataFrame, bool]:
-    """Let ``node, label, changed`` rows take the smallest label they hear for a batch of steps,
-    and tell whether the labels have stopped moving."""
-    step = [F.expr("min(label) AS label"), F.expr("min(label) < min(IF(own, label, NULL)) AS changed")]
+    """Let nodes take the smallest label they hear for a batch of steps, and tell whether the labels
+    have stopped moving."""
+    smallest = F.expr("min(label) AS label")
+    changed = F.expr("min(label) < min(IF(own, label, NULL)) AS changed")
     for _ in range(CHECKPOINT_INTERVAL):
-        state = graph.send_and_keep(state, "changed").groupBy("node").agg(*step)
+        state = graph.send_and_keep(state, "changed").groupBy("node").agg(smallest, changed)
     state, found = pin_and_measure(state, moving="count_if(changed)")
     return state, not found["moving"]
 
 
-def _edges_between_labels(ends: DataFrame) -> DataFrame:
-    merged = ends.selectExpr("src.label AS src", "dst.label AS dst").where("src <> dst")
-    return store(merged.distinct())
-
-
-def _weak_labels(links: DataFrame) -> DataFrame:
-    graph = LinkGraph.build(neighbour_links(links))
-    state = graph.out_degrees().selectExpr("node", "node AS label", "true AS changed")
-    for _ in range(_PATIENCE):
+def _smallest_ancestors(
+    graph: LinkGraph, start: DataFrame, size: int, max_batches: int
+) -> tuple[DataFrame, bool]:
+    """Spread labels for at most ``max_batches``. On long paths each node also takes the label of the
+    node that its own label came from, since an ancestor's ancestor is an ancestor too."""
+    state = start
+    for batch in range(max_batches):
+        if batch > _PATIENCE:
+            further = start.join(state.selectExpr("node", "label AS further"), "node")
+            jumped = skew_join(state, further.select("label", "further"), ["label"], lookup_rows=size)
+            state, _ = store_and_count(
+                jumped.selectExpr("node", "further AS label", "changed OR further < label AS changed")
+            )
         state, settled = _spread_labels(graph, state)
         if settled:
-            return state.drop("changed")
-    labels = state.drop("changed")
-    remaining = _edges_between_labels(with_end_values(graph.edges().where("src < dst"), labels))
-    return merge_groups(labels, _weak_labels(remaining))
-
+            break
+    return state.select("node", "label"), settled
 
-def _strong_labels(edges: DataFrame, max_batches: int = 2 * _PATIENCE) -> DataFrame:
-    """Find each node's smallest ancestor and smallest descendant, itself included.
 
-    A node for which the two are the same is in that node's component. Once the labels have
-    settled, an edge between nodes that differ in either label lies on no cycle and is dropped.
-    """
-    both_ways = edges.selectExpr(
-        "stack(2, struct(src AS id, true AS forward), struct(dst AS id, true AS forward),"
-        " struct(dst AS id, false AS forward), struct(src AS id, false AS forward)) AS (src, dst)"
-    )
-    graph = LinkGraph.build(both_ways)
-    state = all_nodes(both_ways).selectExpr("node", "node.id AS label", "true AS changed")
-    for batch in range(max_batches):
-        state, settled = _spread_labels(graph, _jump(state) if batch > _PATIENCE else state)
-        if settled:
-            break
-    sides = pin(
-        state.groupBy(F.expr("node.id AS node"))
-        .agg(
-            F.expr("min(IF(node.forward, label, NULL)) AS ancestor"),
-            F.expr("min(IF(node.forward, NULL, label)) AS descendant"),
-        )
-        .selectExpr("*", "IF(ancestor = descendant, ancestor, node) AS label")
-    )
-    ends = with_end_values(edges, sides)
-    if settled:
-        ends = ends.where("src.ancestor = dst.ancestor AND src.descendant = dst.descendant")
-    remaining = _edges_between_labels(ends)
-    labels = sides.select("node", "label")
-    if remaining.isEmpty():
-        return labels
-    return merge_groups(labels, _strong_labels(remaining, 2 * max_batches))
-
-
-def _jump(state: DataFrame) -> DataFrame:
-    """Give each node the label of its label, since an ancestor's ancestor is an ancestor too."""
-    followers = state.selectExpr("*", "struct(label AS id, node.forward AS forward) AS leader")
-    leaders = state.selectExpr("node AS leader", "label AS further")
-    jumped = skew_join(followers, leaders, ["leader"])
-    return store(jumped.selectExpr("node", "further AS label", "changed OR further < label AS changed"))
+def _merged_edges(ends: DataFrame) -> tuple[DataFrame, int]:
+    between_labels = ends.selectExpr("src.label AS src", "dst.label AS dst").where("src <> dst")
+    return store_and_count(between_labels.distinct())

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.skew import PIECE, HotKeys
+from linkrank.plans.skew import PIECE, HotKeys, fits_broadcast
 from linkrank.plans.storage import pin
 
 
@@ -42,12 +42,18 @@ def neighbour_links(links: DataFrame) -> DataFrame:
     return links.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
-def with_end_values(edges: DataFrame, values: DataFrame) -> DataFrame:
+def with_end_values(
+    edges: DataFrame, values: DataFrame, value_rows: int | None = None
+) -> DataFrame:
     """Replace ``src`` and ``dst`` by their rows in ``values``, as structs that include ``node``.
 
-    Edges with an end that ``values`` lack are left out. ``edges`` are read twice.
+    Edges with an end that ``values`` lack are left out. ``edges`` are read twice, unless ``values``
+    hold only numbers and ``value_rows``, a count of them, is small enough for a broadcast.
     """
-    hot = HotKeys.find(edges.selectExpr("explode(array(src, dst)) AS node"), ["node"])
+    if fits_broadcast(edges.sparkSession, value_rows):
+        hot, values = HotKeys(), F.broadcast(values)
+    else:
+        hot = HotKeys.find(edges.selectExpr("explode(array(src, dst)) AS node"), ["node"])
     for end in ("src", "dst"):
         lookup = values.selectExpr(f"node AS {end}", f"struct(*) AS {end}_values")
         edges = hot.join(edges, lookup, [end])

@@ -1,30 +1,41 @@
-"""Groupings of nodes, held as ``node, label`` rows. One group may hold most of the nodes."""
+"""Groupings of nodes. One group may hold most of the nodes."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.graph import with_end_values
 from linkrank.plans.skew import skew_join
 from linkrank.plans.storage import pin
 
 
-def merge_groups(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """Relabel ``members`` by ``merged``, a grouping of some of their labels."""
-    new_labels = merged.selectExpr("node AS label", "label AS new_label")
-    relabelled = skew_join(members, new_labels, ["label"], "left")
-    return relabelled.selectExpr("node", "coalesce(new_label, label) AS label")
-
-
-def name_groups(members: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Replace ``label`` by ``group_id``, the group's smallest node, and ``group_size``.
-
-    The columns of ``facts``, which has at most one row per label, are added too.
-    """
-    members = pin(members)
-    groups = members.groupBy("label").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
-    )
-    if facts is not None:
-        groups = groups.join(facts, "label", "left")
-    return skew_join(members, groups, ["label"]).drop("label")
+@dataclass(frozen=True)
+class Grouping:
+    """``members`` holds ``size`` rows of numbers: a ``node``, its group's ``label`` and any others."""
+
+    members: DataFrame
+    size: int
+
+    def merged_by(self, coarser: Grouping) -> Grouping:
+        """Merge groups as ``coarser``, a grouping of some of their labels, says."""
+        new_labels = coarser.members.selectExpr("node AS label", "label AS new_label")
+        joined = skew_join(self.members, new_labels, ["label"], "left", lookup_rows=coarser.size)
+        relabelled = joined.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
+        return Grouping(pin(relabelled), self.size)
+
+    def at_both_ends(self, edges: DataFrame) -> DataFrame:
+        """Replace the ``src`` and ``dst`` of ``edges`` by their rows in ``members``."""
+        return with_end_values(edges, self.members, self.size)
+
+    def named(self, facts: DataFrame | None = None) -> DataFrame:
+        """Return ``members`` with ``group_id``, the group's smallest node, and ``group_size`` in
+        place of ``label``. The columns of ``facts``, at most one row per label, are added too."""
+        groups = self.members.groupBy("label").agg(
+            F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
+        )
+        if facts is not None:
+            groups = groups.join(facts, "label", "left")
+        return skew_join(self.members, groups, ["label"], lookup_rows=self.size).drop("label")

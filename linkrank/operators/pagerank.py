@@ -100,3 +100,13 @@ def rank_history(
         delivered = graph.send_and_keep(history, senders=f"{newest} IS NOT NULL")
         history = delivered.groupBy("node").agg(*shifted, advanced)
     return history
+
+
+def ranks_after(history: DataFrame, iteration: int) -> DataFrame:
+    """Return the ``node, rank`` rows of one iteration of a `rank_history`."""
+    return history.selectExpr("node", f"rank_{iteration} AS rank").where("rank IS NOT NULL")
+
+
+def rank_change(iteration: int) -> str:
+    """Return the SQL for how far an iteration of a `rank_history` moved a node; unranked is 0."""
+    return f"abs(nvl(rank_{iteration}, 0) - nvl(rank_{iteration - 1}, 0))"

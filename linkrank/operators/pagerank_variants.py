@@ -17,7 +17,9 @@ from linkrank.operators.pagerank import (
     damp,
     damped,
     pagerank,
+    rank_change,
     rank_history,
+    ranks_after,
     seed_ranks,
     sum_contributions,
 )
@@ -42,8 +44,7 @@ def pagerank_until_settled(
     _check_convergent(tolerance, damping)
     steps = range(1, CHECKPOINT_INTERVAL + 1)
     settled = {
-        f"step_{i}": f"coalesce(sum(abs(nvl(rank_{i}, 0) - nvl(rank_{i - 1}, 0))), 0)"
-        f" <= {tolerance}D * coalesce(sum(rank_{i}), 0)"
+        f"step_{i}": f"nvl(sum({rank_change(i)}), 0) <= {tolerance}D * nvl(sum(rank_{i}), 0)"
         for i in steps
     }
     ranks, done = seed_ranks(graph), 0
@@ -51,8 +52,7 @@ def pagerank_until_settled(
         history = rank_history(graph, ranks, CHECKPOINT_INTERVAL, damping)
         history, is_settled = pin_and_measure(history, **settled)
         step = next((i for i in steps if is_settled[f"step_{i}"]), CHECKPOINT_INTERVAL)
-        ranks = history.selectExpr("node", f"rank_{step} AS rank").where("rank IS NOT NULL")
-        done += step
+        ranks, done = ranks_after(history, step), done + step
         if is_settled[f"step_{step}"]:
             return ranks.withColumn("n_rounds", F.lit(done))
 

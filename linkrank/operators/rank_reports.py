@@ -13,15 +13,18 @@ from linkrank.operators.graph import LinkGraph
 from linkrank.operators.pagerank import (
     ITERATIONS,
     attach_ranks,
+    check_iterations,
     contributions,
     pagerank,
     pagerank_step,
+    rank_change,
     rank_history,
+    ranks_after,
     seed_ranks,
     sum_contributions,
 )
 from linkrank.plans.ordering import SlicedWindow, top_per_group, top_rows
-from linkrank.plans.storage import pin
+from linkrank.plans.storage import CHECKPOINT_INTERVAL, pin
 
 
 def top_ranked(ranks: DataFrame, count: int = 10) -> DataFrame:
@@ -76,16 +79,19 @@ def dropouts(graph: LinkGraph, iterations: int = ITERATIONS) -> DataFrame:
 def iteration_trace(graph: LinkGraph, iterations: int = 10) -> DataFrame:
     """Summarise the start and each iteration: how many pages are ranked, how much rank they hold,
     how much of it is about to leak through dead ends, and how far the ranks moved."""
-    history = pin(rank_history(graph, seed_ranks(graph), iterations))
-    steps = ["0, rank_0, double(NULL)"] + [
-        f"{i}, rank_{i}, abs(nvl(rank_{i}, 0) - nvl(rank_{i - 1}, 0))"
-        for i in range(1, iterations + 1)
-    ]
-    ranked = history.join(graph.out_degrees().hint("shuffle_hash"), "node", "left").selectExpr(
-        f"stack({len(steps)}, {', '.join(steps)}) AS (round_no, rank, change)",
-        "out_degree IS NULL AS dead_end",
-    )
-    every_iteration = history.sparkSession.range(iterations + 1, numPartitions=1).selectExpr(
+    check_iterations(iterations)
+    ranks, done = seed_ranks(graph), 0
+    parts = [ranks.selectExpr("node", "0 AS round_no", "rank", "double(NULL) AS change")]
+    while done < iterations:
+        count = min(CHECKPOINT_INTERVAL, iterations - done)
+        history = pin(rank_history(graph, ranks, count))
+        steps = ", ".join(f"{done + i}, rank_{i}, {rank_change(i)}" for i in range(1, count + 1))
+        parts.append(history.selectExpr("node", f"stack({count}, {steps})"))
+        ranks, done = ranks_after(history, count), done + count
+
+    sources = graph.out_degrees().hint("shuffle_hash")
+    ranked = reduce(DataFrame.union, (part.join(sources, "node", "left") for part in parts))
+    every_iteration = ranks.sparkSession.range(iterations + 1, numPartitions=1).selectExpr(
         "int(id) AS round_no", "IF(id > 0, 0D, NULL) AS change"
     )
     return (
@@ -95,7 +101,7 @@ def iteration_trace(graph: LinkGraph, iterations: int = 10) -> DataFrame:
             F.expr("count(rank) AS n_ranked"),
             F.expr("coalesce(sum(rank), 0) AS total_rank"),
             F.expr("max(rank) AS max_rank"),
-            F.expr("coalesce(sum(IF(dead_end, rank, NULL)), 0) AS dead_end_rank"),
+            F.expr("coalesce(sum(IF(out_degree IS NULL, rank, NULL)), 0) AS dead_end_rank"),
             F.expr("sum(change) AS total_change"),
         )
     )

@@ -55,10 +55,14 @@ def dump_links(lines: DataFrame) -> DataFrame:
     return to_edges(parse_triples(lines))
 
 
+def hot_sources(lines: DataFrame) -> HotKeys:
+    """Find the sources with very many lines, looking only at first tokens."""
+    return HotKeys.find(lines.select(first_token("value").alias("src")), ["src"])
+
+
 def dump_graph(lines: DataFrame) -> LinkGraph:
-    """Build the graph of a dump. The search for hot sources looks only at first tokens."""
-    hot_sources = HotKeys.find(lines.select(first_token("value").alias("src")), ["src"])
-    return LinkGraph.build(dump_links(lines), hot_sources)
+    """Build the graph of a dump. The lines are read twice but parsed once."""
+    return LinkGraph.build(dump_links(lines), hot_sources(lines))
 
 
 def counted_edges(triples: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql.types import DataType
 HOT_KEY_ROWS_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
+BROADCAST_ROWS_SETTING = "spark.linkrank.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
 # Bounds the broadcast list at 12 bytes a key. A key that misses the list holds less than one
 # hundred-thousandth of the rows and is joined in one piece, like any ordinary key.
 MAX_HOT_KEYS = 100_000
@@ -89,6 +92,13 @@ class HotKeys:
         """Keep the rows of the hot keys."""
         return self._with_piece_count(rows, keys, "left_semi") if self else rows.where("false")
 
+    def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Bring each key's rows together, so that nested aggregations share one shuffle.
+
+        With hot keys the rows stay where they are, and each aggregation starts before its shuffle.
+        """
+        return rows if self else rows.repartition(*keys)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -100,13 +110,29 @@ class HotKeys:
 
     def _with_piece_count(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         # The hash depends on the type, and both sides of a join must agree on it.
-        typed_keys = [F.col(key).cast(kind) for key, kind in zip(keys, self.key_types, strict=True)]
-        is_hot = F.xxhash64(*typed_keys) == F.col("_key_hash")
+        typed = [F.col(key).try_cast(kind) for key, kind in zip(keys, self.key_types, strict=True)]
+        is_hot = F.xxhash64(*typed) == F.col("_key_hash")
         return rows.join(F.broadcast(self.piece_counts), is_hot, how)
 
 
+def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
+    """Tell whether a table of numbers is known to be small enough to broadcast."""
+    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return row_count is not None and row_count <= limit
+
+
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Find the hot keys of ``rows`` and join around them. ``rows`` are read twice."""
+    """Find the hot keys of ``rows``, which are read twice, and join around them.
+
+    If ``lookup`` holds only numbers, ``lookup_rows`` may give a counted bound on its rows; a lookup
+    that is small by that count is broadcast instead.
+    """
+    if fits_broadcast(rows.sparkSession, lookup_rows):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys.find(rows, keys).join(rows, lookup, keys, how)

@@ -73,14 +73,14 @@ def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict
     return pin(rows.observe(observation, *measures)), observation.get
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` to a scratch table; return the table and its number of rows.
 
     Unlike a checkpoint, a table has a true size. Loops that join a result with itself need that
     from time to time, because Spark's estimate is squared by every such join.
     """
-    spark = rows.sparkSession
+    spark, observation = rows.sparkSession, Observation()
     path = scratch_path(spark, "table")
     with _FIXED_LAYOUT.applied_to(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.observe(observation, F.expr("count(*) AS size")).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["size"]

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import graph, rank_lines, run_log, triples
 from linkrank.plans.storage import scratch_path
 from linkrank.sources.archive import restore_lines, restore_run_folders
-from linkrank.sources.tables import read_table
+from linkrank.sources.tables import read_table, spread_lines
 
 
 def dump_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Return the triple lines of the dump."""
-    return triples.parse_triples(read_table(spark, folder, "link_lines"))
+    return triples.parse_triples(spread_lines(read_table(spark, folder, "link_lines")))
 
 
 def dump_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,8 @@ def dump_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_graph(spark: SparkSession, folder: str) -> graph.LinkGraph:
     """Build the graph of the dump."""
-    return triples.dump_graph(read_table(spark, folder, "link_lines"))
+    hot_sources = triples.hot_sources(read_table(spark, folder, "link_lines"))
+    return graph.LinkGraph.build(dump_links(spark, folder), hot_sources)
 
 
 def dump_files(spark: SparkSession, folder: str, compression: str = "none") -> str:

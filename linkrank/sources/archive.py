@@ -7,18 +7,14 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.settings import shuffle_partitions
 from linkrank.sources.filesystem import Folder
+from linkrank.sources.tables import spread_lines
 from linkrank.sources.text import write_lines
 
 
 def restore_lines(lines: DataFrame, path: str, compression: str = "none") -> str:
-    """Write ``line_id, value`` rows to a new folder of text files and return its path.
-
-    Neighbouring lines stay together, since a dump keeps the links of a page together.
-    """
-    stretch = F.shiftright("line_id", 12)
-    write_lines(lines.repartition(shuffle_partitions(lines.sparkSession), stretch), path, compression)
+    """Write ``line_id, value`` rows to a new folder of text files and return its path."""
+    write_lines(spread_lines(lines), path, compression)
     return path
 
 

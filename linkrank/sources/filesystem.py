@@ -32,6 +32,8 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """Return the names of the folders directly inside, sorted."""
+        if not self.exists():
+            raise FileNotFoundError(f"no such folder: {self.path}")
         entries = self._files.listStatus(self._resolve(""))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 

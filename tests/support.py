@@ -4,16 +4,41 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkrank.plans.settings import TemporarySettings
+from linkrank.plans.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
+from linkrank.sources.filesystem import Folder
 from linkrank.sources.tables import SCHEMAS
+from linkrank.sources.versioned import COMMIT_MARKER
+
+CLUSTER_SIZED = TemporarySettings({HOT_KEY_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "0"})
+
+# D has no out-link, G links only to itself, and first E, then F loses its rank.
+SEVEN_PAGES = [
+    "<u:A> <p:link> <u:B> .",
+    "<u:A> <p:link> <u:B> .",
+    "<u:A> <p:other> <u:B> .",
+    "<u:A> <p:link> <u:C> .",
+    "<u:B> <p:link> <u:C> .",
+    "<u:C> <p:link> <u:A> .",
+    "<u:C> <p:link> <u:D> .",
+    "<u:E> <p:link> <u:F> .",
+    "<u:F> <p:link> <u:A> .",
+    "<u:G> <p:link> <u:G> .",
+]
 
 
 def data_folder(scale: str) -> str:
@@ -23,9 +48,23 @@ def data_folder(scale: str) -> str:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Build a DataFrame from tuples without starting Python workers."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
+def text_lines(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+    """Build a DataFrame of ``value`` lines."""
+    return frame(spark, [(value,) for value in values], "value STRING")
+
+
+def id_links(spark: SparkSession, pairs: Iterable[tuple[int, int]]) -> DataFrame:
+    """Build a DataFrame of ``src, dst`` ids."""
+    return frame(spark, pairs, "src BIGINT, dst BIGINT")
+
+
+def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> None:
+    """Write tuples as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(rows, schema), path)
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
@@ -46,11 +85,20 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Compare a result's columns and rows with those of a DuckDB statement."""
-    columns, rows = run_sql(sql, folder)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+@contextmanager
+def stop_before_commit(path_part: str) -> Iterator[None]:
+    """Make the block die after writing, but before committing, a version whose path has this part."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder: Folder, name: str, text: str) -> None:
+        if name.endswith(COMMIT_MARKER) and path_part in f"{folder.path}/{name}":
+            raise RuntimeError("stopped by the test")
+        write_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write_text", write_or_stop)
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped by the test"):
+            yield
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -58,6 +106,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
 def _sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple:
         doubles = [value for value in row if isinstance(value, float)]
