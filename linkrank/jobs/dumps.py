@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.text import inner_text, is_bracketed
-from linkrank.operators.changes import PAIR, initial_states, invalid_changes, state_updates
+from linkrank.operators.changes import (
+    PAIR,
+    initial_states,
+    invalid_changes,
+    last_changes,
+    state_updates,
+)
 from linkrank.operators.graph import all_nodes
 from linkrank.operators.triples import broken_lines, parse_triples, sample_sources
 from linkrank.plans.ordering import with_position
@@ -36,7 +42,7 @@ def load_triples(
 def write_trial_dump(
     lines: DataFrame, output_path: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """Write the lines of a random ``fraction`` of the sources as a dump and return their triples."""
+    """Write the lines of a random ``fraction`` of the sources as a dump; return their triples."""
     chosen = materialize(sample_sources(parse_triples(lines), fraction, seed))
     write_lines(chosen, output_path)
     return chosen
@@ -63,7 +69,7 @@ class EdgeTable:
         self.quarantine.append(invalid)
         # Only an earlier change can be newer than these, so the dump's own rows are skipped.
         changed_before = self.states.read().where("changed_at IS NOT NULL")
-        self.states.upsert(state_updates(changed_before, feed))
+        self.states.upsert(state_updates(changed_before, materialize(last_changes(feed))))
 
     def edges(self) -> DataFrame:
         """Return the existing ``src, dst`` edges; ``changed_at`` is null for those of the dump."""
@@ -90,7 +96,8 @@ class PageDictionary:
         ids = catalog.groupBy("url").agg(
             F.expr("min(page_id) AS smallest"), F.expr("max(page_id) AS largest")
         )
-        entries = ids.selectExpr("*", "explode(array_distinct(array(smallest, largest))) AS page_id")
+        both = "explode(array_distinct(array(smallest, largest))) AS page_id"
+        entries = ids.selectExpr("*", both)
         self._table.replace(entries.withColumn("is_alias", F.expr("page_id > smallest")), version=0)
 
     def upsert(self, addresses: DataFrame) -> None:

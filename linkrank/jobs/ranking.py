@@ -142,7 +142,7 @@ class ResumableRanking:
         if done == self._iterations:
             return
         if done is not None and done > self._iterations:
-            raise ValueError(f"{done} iterations are saved, more than the {self._iterations} wanted")
+            raise ValueError(f"iteration {done} is saved, but only {self._iterations} are wanted")
         graph = LinkGraph.build(materialize(self._links))
         while done != self._iterations:
             start = None if done is None else self._saved.read(done)
@@ -186,8 +186,11 @@ def compare_variants(
 
 def _summarise_variants(spark: SparkSession, output_root: str) -> DataFrame:
     lines = scan_runs(spark, output_root)
-    is_tuple = F.col("run").isin([run for run, (dialect, _) in VARIANTS.items() if dialect == "tuple"])
-    decoded = decode_ranks(lines.where(is_tuple), "tuple").union(decode_ranks(lines.where(~is_tuple)))
+    tuple_runs = [run for run, (dialect, _) in VARIANTS.items() if dialect == "tuple"]
+    is_tuple = F.col("run").isin(tuple_runs)
+    decoded = decode_ranks(lines.where(is_tuple), "tuple").union(
+        decode_ranks(lines.where(~is_tuple), "compact")
+    )
     ranks = decoded.select("run", without_brackets("node").alias("node"), "rank")
     sizes = lines.groupBy("run").agg(F.expr("count(*) AS n_pages"))
     best = top_per_group(ranks, ["run"], [highest_first("rank"), "node"], 1)

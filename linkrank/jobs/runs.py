@@ -21,7 +21,8 @@ logger = logging.getLogger(__name__)
 RUN_RANKS_SCHEMA = "line_id BIGINT, run STRING, dialect STRING, node STRING, rank DOUBLE"
 REJECTS_SCHEMA = "line_id BIGINT, run STRING, value STRING, reason STRING"
 SERVING_SCHEMA = (
-    "node STRING, run STRING, written_at TIMESTAMP, rank DOUBLE, previous_rank DOUBLE, n_runs BIGINT"
+    "node STRING, run STRING, written_at TIMESTAMP,"
+    " rank DOUBLE, previous_rank DOUBLE, n_runs BIGINT"
 )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from linkrank.models.evaluation import Evaluated
 from linkrank.operators.degrees import degrees
 from linkrank.operators.graph import reversed_links, with_end_values
+from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import top_per_group, with_position
 from linkrank.plans.settings import shuffle_partitions
 from linkrank.plans.skew import skew_join
@@ -38,6 +39,27 @@ _SMOOTHING = 50
 _POSITIONS_PER_ROW = 4096
 
 
+@dataclass(frozen=True)
+class _Snapshot:
+    """Distinct ``edges``, the degrees of their ``nodes``, and counts of both."""
+
+    edges: DataFrame
+    nodes: DataFrame
+    n_edges: int
+    n_nodes: int
+    n_sources: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> _Snapshot:
+        nodes, counts = pin_and_measure(
+            degrees(edges).drop("self_loops"),
+            n_edges="coalesce(sum(out_degree), 0)",
+            n_nodes="count(*)",
+            n_sources="count_if(out_degree > 0)",
+        )
+        return cls(edges, nodes, **counts)
+
+
 @dataclass(frozen=True)
 class _Rates:
     growth: float
@@ -48,82 +70,88 @@ class _Rates:
 def suggest_links(
     links: DataFrame, cutoff: datetime, count: int = 5, replay: timedelta = timedelta(days=90)
 ) -> Evaluated:
-    """Suggest ``count`` new targets for each source from the ``src, dst, seen_at`` links seen before
-    ``cutoff``, as ``src, position, dst, score, is_hit``.
+    """Suggest ``count`` new targets for each source from the ``src, dst, seen_at`` links seen
+    before ``cutoff``, as ``src, position, dst, score, is_hit``.
 
     Later links serve only to mark the hits. The baseline suggests the most popular targets.
     """
     first_seen = F.expr("min(seen_at) AS seen_at")
     edges = pin(links.where("src <> dst AND seen_at IS NOT NULL").groupBy(*_PAIR).agg(first_seen))
-    known = edges.where(F.col("seen_at") < cutoff)
+    known = _Snapshot.of(edges.where(F.col("seen_at") < cutoff))
     future = edges.where(F.col("seen_at") >= cutoff).selectExpr(*_PAIR, "true AS is_hit")
 
-    rates = _learn_rates(known, cutoff - replay)
-    nodes, found = pin_and_measure(degrees(known), sources="count_if(out_degree > 0)")
-    popular = pin(_popular_targets(known, nodes, count))
-    returned = (
-        _unreturned_links(known, nodes)
-        .join(F.broadcast(rates.reciprocity_by_class), "degree_class", "left")
-        .fillna(rates.reciprocity, ["rate"])
+    rates, popular = run_together(
+        links.sparkSession,
+        lambda: _learn_rates(known, cutoff - replay),
+        lambda: pin(_popular_targets(known, count)),
     )
-    popularity = f"{rates.growth}D * in_degree / greatest({found['sources']} - in_degree, 1)"
-    candidates = (
-        popular.unionByName(returned, allowMissingColumns=True)
-        .groupBy(*_PAIR, "in_degree")
-        .agg(F.expr(f"-expm1(-{popularity} - coalesce(max(rate), 0)) AS score"))
-    )
-    best = top_per_group(candidates, ["src"], [F.desc("score"), F.desc("in_degree"), "dst"], count)
-    suggestions, found = pin_and_measure(
-        best.join(future, _PAIR, "left").selectExpr(
-            "src", "int(position) AS position", "dst", "score", "nvl(is_hit, false) AS is_hit"
-        ),
-        hits="count_if(is_hit)",
+    best_first = [F.desc("score"), F.desc("in_degree"), "dst"]
+    best = top_per_group(_scored(known, popular, rates), ["src"], best_first, count)
+    marked = best.join(future, _PAIR, "left").selectExpr(
+        "src", "int(position) AS position", "dst", "score", "nvl(is_hit, false) AS is_hit"
     )
+    suggestions, found = pin_and_measure(marked, hits="count_if(is_hit)")
     baseline_hits = popular.join(future, _PAIR, "left_semi").count()
     return Evaluated(suggestions, "suggestions that came true", found["hits"], baseline_hits)
 
 
-def _learn_rates(known: DataFrame, replay_start: datetime) -> _Rates:
+def _learn_rates(known: _Snapshot, replay_start: datetime) -> _Rates:
     """Measure which of the links that were missing at ``replay_start`` have appeared since."""
     is_recent = F.col("seen_at") >= replay_start
-    earlier, recent = known.where(~is_recent), known.where(is_recent)
-    n_recent, n_earlier = known.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
+    earlier = _Snapshot.of(known.edges.where(~is_recent))
     classes, found = pin_and_measure(
-        _unreturned_links(earlier, pin(degrees(earlier)))
-        .join(recent, _PAIR, "left")
+        _unreturned_links(earlier)
+        .join(known.edges.where(is_recent), _PAIR, "left")
         .groupBy("degree_class")
         .agg(F.expr("count(seen_at) AS appeared"), F.expr("count(*) AS missing")),
         overall="(coalesce(sum(appeared), 0) + 1) / (coalesce(sum(missing), 0) + 100)",
     )
     rate = f"(appeared + {_SMOOTHING * found['overall']}D) / (missing + {_SMOOTHING}) AS rate"
-    growth = (n_recent + 1) / (n_earlier + n_recent + 1)
+    growth = 1 - earlier.n_edges / (known.n_edges + 1)
     return _Rates(growth, found["overall"], classes.selectExpr("degree_class", rate))
 
 
-def _unreturned_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _scored(known: _Snapshot, popular: DataFrame, rates: _Rates) -> DataFrame:
+    """Give the popular and the unreturned links their ``score``, the chance of appearing."""
+    unreturned = (
+        _unreturned_links(known)
+        .join(F.broadcast(rates.reciprocity_by_class), "degree_class", "left")
+        .fillna(rates.reciprocity, ["rate"])
+    )
+    popularity = f"{rates.growth}D * in_degree / greatest({known.n_sources} - in_degree, 1)"
+    return (
+        popular.unionByName(unreturned, allowMissingColumns=True)
+        .groupBy(*_PAIR, "in_degree")
+        .agg(F.expr(f"-expm1(-{popularity} - coalesce(max(rate), 0)) AS score"))
+    )
+
+
+def _unreturned_links(graph: _Snapshot) -> DataFrame:
     """Return the missing ``src, dst`` links whose reverse exists and whose source has out-links."""
-    missing = materialize(reversed_links(edges).join(edges, _PAIR, "left_anti"))
+    missing = materialize(reversed_links(graph.edges).join(graph.edges, _PAIR, "left_anti"))
     return (
-        with_end_values(missing, nodes)
+        with_end_values(missing, graph.nodes, graph.n_nodes)
         .where("src.out_degree > 0")
         .selectExpr("src.node AS src", "dst.node AS dst", "dst.in_degree", _CLASS)
     )
 
 
-def _popular_targets(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+def _popular_targets(graph: _Snapshot, count: int) -> DataFrame:
     """Return ``src, dst, in_degree``: each source's ``count`` most popular missing targets.
 
     They are among the first out-degree + count + 1 of all nodes, so the rows tried add up to about
     the number of edges. A source with many links tries them in many tasks.
     """
-    by_popularity = with_position(nodes.selectExpr("node AS dst", "in_degree"), [F.desc("in_degree"), "dst"])
+    targets = graph.nodes.selectExpr("node AS dst", "in_degree")
+    by_popularity = with_position(targets, [F.desc("in_degree"), "dst"])
+    stretch = f"sequence(first, least(first + {_POSITIONS_PER_ROW} - 1, last))"
     tries = (
-        nodes.where("out_degree > 0")
+        graph.nodes.where("out_degree > 0")
         .selectExpr("node AS src", f"out_degree + {count:d} + 1 AS last")
         .selectExpr("*", f"explode(sequence(1L, last, {_POSITIONS_PER_ROW}L)) AS first")
-        .repartition(shuffle_partitions(nodes.sparkSession), "src", "first")
-        .selectExpr("src", f"explode(sequence(first, least(first + {_POSITIONS_PER_ROW} - 1, last))) AS position")
+        .repartition(shuffle_partitions(targets.sparkSession), "src", "first")
+        .selectExpr("src", f"explode({stretch}) AS position")
     )
-    targets = skew_join(tries, by_popularity, ["position"]).where("src <> dst")
-    missing = targets.join(edges, _PAIR, "left_anti")
+    tried = skew_join(tries, by_popularity, ["position"], lookup_rows=graph.n_nodes)
+    missing = tried.where("src <> dst").join(graph.edges, _PAIR, "left_anti")
     return top_per_group(missing, ["src"], ["position"], count).drop("position")

@@ -78,7 +78,8 @@ def backtest_run_times(timings: DataFrame) -> Evaluated:
         F.percentile_approx(F.abs(guess / F.col("seconds") - 1), 0.5)
         for guess in (F.col("predicted_seconds"), F.lit(training_median))
     )
-    return evaluate(RunTimeModel.fit(training).predict(held_out), metric, model_error, baseline_error)
+    predictions = RunTimeModel.fit(training).predict(held_out)
+    return evaluate(predictions, metric, model_error, baseline_error)
 
 
 def _with_features(setups: DataFrame) -> DataFrame:

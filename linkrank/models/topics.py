@@ -49,5 +49,6 @@ def classify_topics(
 
 def _commonest_topic(seeds: DataFrame) -> tuple[str | None, float]:
     counts = seeds.groupBy("topic").count()
-    topic, share = counts.selectExpr("min(struct(-count, topic)).topic", "max(count) / sum(count)").first()
+    commonest = counts.selectExpr("min(struct(-count, topic)).topic", "max(count) / sum(count)")
+    topic, share = commonest.first()
     return topic, share or 0.0

@@ -44,12 +44,11 @@ def last_changes(feed: DataFrame) -> DataFrame:
     return valid_changes(feed).groupBy(*PAIR).agg(last).select(*PAIR, "last.*")
 
 
-def state_updates(states: DataFrame, feed: DataFrame) -> DataFrame:
-    """Return the `last_changes` that are newer than the stored ``states`` of their pairs.
+def state_updates(states: DataFrame, changes: DataFrame) -> DataFrame:
+    """Keep those `last_changes` that are newer than the stored ``states`` of their pairs.
 
     ``step`` is 1 where a link appears, -1 where one disappears and 0 otherwise.
     """
-    changes = materialize(last_changes(feed))
     stored = states.join(changes, PAIR, "left_semi").selectExpr(
         *PAIR, "struct(changed_at, change_id) AS decided", "present AS was_present"
     )
@@ -79,7 +78,8 @@ def link_periods(links: DataFrame, feed: DataFrame) -> DataFrame:
 
     events = dumped.join(touched, PAIR, "left_semi").unionByName(changes)
     # What remains of a pair's events alternates between opening and closing a period.
-    flips = SlicedWindow.over(events, PAIR, ["changed_at", "change_id"]).where_changed("present", False)
+    in_order = SlicedWindow.over(events, PAIR, ["changed_at", "change_id"])
+    flips = in_order.where_changed("present", initial=False)
     periods = (
         flips.running_totals(openings="int(present)")
         .groupBy(*PAIR, F.expr("int(running_openings) AS period_no"))

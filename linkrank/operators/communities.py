@@ -88,7 +88,8 @@ class _Level:
         # An edge of weight 0 lets each node offer itself the community that it is in.
         offers = self.edges.where("src <> dst").union(self.nodes.selectExpr("node", "node", "0L"))
         offers = skew_join(offers, self.nodes.toDF("dst", "volume"), ["dst"], lookup_rows=self.size)
-        graph = LinkGraph.build(offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst"))
+        offers = offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst")
+        graph = LinkGraph.build(offers)
 
         state = self.nodes.selectExpr("node", "node AS label", "volume AS label_volume")
         for move in range(_MOVES_PER_LEVEL):
@@ -99,7 +100,7 @@ class _Level:
         return Grouping(state.select("node", "label"), self.size)
 
     def _moved(self, graph: LinkGraph, state: DataFrame, move: int) -> DataFrame:
-        """Let three quarters of the nodes move; if all did, neighbours would swap places forever."""
+        """Let three quarters of the nodes move; if all did, neighbours would only swap places."""
         offers = (
             graph.send(state, "label", "label_volume")
             .select("node.*", "label", "label_volume")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, reversed_links
+from linkrank.operators.graph import LinkGraph, both_ways, reversed_links
 from linkrank.operators.groups import Grouping
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.skew import HotKeys, hot_key_rows, skew_join
@@ -40,9 +40,9 @@ def strong_components(links: DataFrame) -> DataFrame:
 
 
 def _weak_groups(links: DataFrame, n_merged_edges: int | None) -> Grouping:
-    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    graph = _build(both_ways, n_merged_edges)
-    state, size = _first_labels(graph.out_degrees(), scramble=n_merged_edges is None)
+    graph = _build(both_ways(links), n_merged_edges)
+    weights = graph.out_degrees().withColumnRenamed("out_degree", "weight")
+    state, size = _first_labels(weights, scramble=n_merged_edges is None)
     for _ in range(_PATIENCE):
         state, settled = _spread_labels(graph, state)
         if settled:
@@ -66,8 +66,9 @@ def _strong_groups(links: DataFrame, n_merged_edges: int | None, max_batches: in
         lambda: _build(links, n_merged_edges),
         lambda: _build(reversed_links(links), n_merged_edges),
     )
-    degrees = forward.out_degrees().join(backward.out_degrees().toDF("node", "in_degree"), "node", "full")
-    weights = degrees.selectExpr("node", "coalesce(double(in_degree) * out_degree, 0)")
+    in_degrees = backward.out_degrees().withColumnRenamed("out_degree", "in_degree")
+    degrees = forward.out_degrees().join(in_degrees, "node", "full")
+    weights = degrees.selectExpr("node", "coalesce(double(in_degree) * out_degree, 0) AS weight")
     start, size = _first_labels(weights, scramble=n_merged_edges is None)
     (ancestors, settled_forward), (descendants, settled_backward) = run_together(
         spark,
@@ -76,8 +77,8 @@ def _strong_groups(links: DataFrame, n_merged_edges: int | None, max_batches: in
     )
 
     sides = ancestors.toDF("node", "up").join(descendants.toDF("node", "down"), "node")
-    merged = sides.join(start, "node").selectExpr("node", "up", "down", "IF(up = down, up, label) AS label")
-    merged = pin(merged)
+    merged = sides.join(start, "node").withColumn("label", F.expr("IF(up = down, up, label)"))
+    merged = pin(merged.drop("changed"))
     ends = Grouping(merged, size).at_both_ends(forward.edges())
     if settled_forward and settled_backward:
         ends = ends.where("src.up = dst.up AND src.down = dst.down")
@@ -105,7 +106,7 @@ def _first_labels(weighted_nodes: DataFrame, scramble: bool) -> tuple[DataFrame,
     unique. The heaviest node gets the smallest label, which settles the largest component first.
     """
     nodes, found = pin_and_measure(
-        weighted_nodes.toDF("node", "weight"),
+        weighted_nodes,
         size="count(*)",
         heaviest="coalesce(max_by(xxhash64(node), weight), 0)",
     )
@@ -128,16 +129,17 @@ def _spread_labels(graph: LinkGraph, state: DataFrame) -> tuple[DataFrame, bool]
 def _smallest_ancestors(
     graph: LinkGraph, start: DataFrame, size: int, max_batches: int
 ) -> tuple[DataFrame, bool]:
-    """Spread labels for at most ``max_batches``. On long paths each node also takes the label of the
-    node that its own label came from, since an ancestor's ancestor is an ancestor too."""
+    """Spread labels for at most ``max_batches``. On long paths each node also takes the label of
+    the node that its own label came from, since an ancestor's ancestor is an ancestor too."""
     state = start
     for batch in range(max_batches):
         if batch > _PATIENCE:
-            further = start.join(state.selectExpr("node", "label AS further"), "node")
-            jumped = skew_join(state, further.select("label", "further"), ["label"], lookup_rows=size)
-            state, _ = store_and_count(
-                jumped.selectExpr("node", "further AS label", "changed OR further < label AS changed")
+            origins = start.join(state.selectExpr("node", "label AS further"), "node")
+            origins = origins.select("label", "further")
+            jumped = skew_join(state, origins, ["label"], lookup_rows=size).selectExpr(
+                "node", "further AS label", "changed OR further < label AS changed"
             )
+            state, _ = store_and_count(jumped)
         state, settled = _spread_labels(graph, state)
         if settled:
             break

@@ -18,7 +18,7 @@ def out_degree(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame, weight: str = "1") -> DataFrame:
-    """Return ``node, in_degree, out_degree, self_loops``; each edge counts as the SQL ``weight``."""
+    """Return ``node, in_degree, out_degree, self_loops``; an edge counts as the SQL ``weight``."""
     ends = edges.selectExpr(
         "posexplode(array(src, dst)) AS (side, node)", f"{weight} AS weight", "src = dst AS loop"
     )

@@ -37,9 +37,14 @@ def reversed_links(links: DataFrame) -> DataFrame:
     return links.selectExpr("dst AS src", "src AS dst")
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Return every link in both directions."""
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
 def neighbour_links(links: DataFrame) -> DataFrame:
     """Return every link between two different nodes in both directions."""
-    return links.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    return both_ways(links.where("src <> dst"))
 
 
 def with_end_values(
@@ -82,6 +87,7 @@ class LinkGraph:
 
     blocks: DataFrame
     hot_sources: HotKeys
+    partitions: int | None = None
 
     @classmethod
     def build(cls, links: DataFrame, hot_sources: HotKeys | None = None) -> LinkGraph:
@@ -118,9 +124,11 @@ class LinkGraph:
         """
         links = links.select("src", "dst").dropna()
         hot = HotKeys.find(links, ["src"])
-        if not hot:
-            return cls.build(partition_by_source(links, partitions), hot)
-        return cls(pin(partition_by_source(cls.build(links, hot).blocks, partitions)), HotKeys())
+        if hot:
+            blocks = pin(partition_by_source(cls.build(links, hot).blocks, partitions))
+        else:
+            blocks = cls.build(partition_by_source(links, partitions), hot).blocks
+        return cls(blocks, HotKeys(), partitions)
 
     def edges(self) -> DataFrame:
         """Return the distinct ``src, dst`` edges."""
@@ -133,7 +141,10 @@ class LinkGraph:
     def attach(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Add to each block the columns that ``values``, keyed by ``node``, hold for its source."""
         copies = self.hot_sources.replicate(values.withColumnRenamed("node", "src"), ["src"])
-        return self.blocks.join(copies.hint("shuffle_hash"), ["src", *self.hot_sources.columns], how)
+        if self.partitions:
+            copies = partition_by_source(copies, self.partitions)
+        keys = ["src", *self.hot_sources.columns]
+        return self.blocks.join(copies.hint("shuffle_hash"), keys, how)
 
     def send(self, values: DataFrame, *message: str) -> DataFrame:
         """Return one row per edge that leaves a node of ``values``: its target as ``node``, and

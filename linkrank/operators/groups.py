@@ -14,7 +14,7 @@ from linkrank.plans.storage import pin
 
 @dataclass(frozen=True)
 class Grouping:
-    """``members`` holds ``size`` rows of numbers: a ``node``, its group's ``label`` and any others."""
+    """``members`` holds ``size`` rows of numbers: a ``node``, its ``label`` and any others."""
 
     members: DataFrame
     size: int

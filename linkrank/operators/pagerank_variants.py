@@ -70,7 +70,10 @@ def normalized_pagerank(
     """
     _check_convergent(tolerance, damping)
     arrived = f"{damping}D * coalesce(sum(IF(own, NULL, added / out_degree)), 0)"
-    step = [F.expr(f"max(IF(own, score, NULL)) + {arrived} AS score"), F.expr(f"{arrived} AS added")]
+    step = [
+        F.expr(f"max(IF(own, score, NULL)) + {arrived} AS score"),
+        F.expr(f"{arrived} AS added"),
+    ]
     state, done = all_nodes(graph.edges()).selectExpr("node", "1D AS score", "1D AS added"), 0
     while True:
         for _ in range(CHECKPOINT_INTERVAL):

@@ -2,11 +2,9 @@
 
 The dialect is decided per line:
 
-=======  ====================
-compact  ``(<url>,1.25)``
-tuple    ``('<url>', 1.25)``
-tab      ``<url>``, tab, ``1.25``
-=======  ====================
+* compact: ``(<url>,1.25)``
+* tuple: ``('<url>', 1.25)``
+* tab: ``<url>``, one tab and ``1.25``
 
 Every function takes the line from ``value`` and keeps the other columns.
 """

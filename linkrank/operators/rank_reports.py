@@ -54,8 +54,10 @@ def standings(ranks: DataFrame) -> DataFrame:
 
 
 def page_profiles(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """Give every node its degrees, its ``role`` (orphan, dead_end or inner) and its rank, if any."""
-    role = "CASE WHEN in_degree = 0 THEN 'orphan' WHEN out_degree = 0 THEN 'dead_end' ELSE 'inner' END"
+    """Give every node its degrees, its ``role`` and its rank, if it has one."""
+    role = """
+        CASE WHEN in_degree = 0 THEN 'orphan' WHEN out_degree = 0 THEN 'dead_end' ELSE 'inner' END
+    """
     return (
         degrees(graph.edges())
         .join(ranks.hint("shuffle_hash"), "node", "left")
@@ -118,7 +120,7 @@ def top_contributors(graph: LinkGraph, count: int = 3, iterations: int = ITERATI
 
 
 def preview_stages(graph: LinkGraph, rows_per_stage: int = 5, rank_rows: int = 100) -> DataFrame:
-    """Return a few arbitrary ``stage, node, target, amount`` rows from each stage of one iteration."""
+    """Return a few arbitrary ``stage, node, target, amount`` rows per stage of one iteration."""
     shares = contributions(attach_ranks(graph))
     stages = [
         ("edge", graph.edges(), ("src", "dst", "NULL"), rows_per_stage),

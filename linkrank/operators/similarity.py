@@ -37,7 +37,8 @@ def co_cited_pairs(links: DataFrame, min_shared: int = 3) -> DataFrame:
         raise ValueError(f"min_shared must be at least 2, not {min_shared}")
     citations = pin(distinct_edges(links.where("src <> dst")).toDF("member", "page"))
     described, hot_pages = _described(citations, min_shared)
-    busiest = top_per_group(described, ["page"], [F.desc("count"), F.desc("member")], min_shared - 1)
+    busiest_first = [F.desc("count"), F.desc("member")]
+    busiest = top_per_group(described, ["page"], busiest_first, min_shared - 1)
     cuts = busiest.groupBy("page").agg(
         F.expr("min(struct(count, member)) AS boundary"), F.expr("collect_list(member) AS cut")
     )
@@ -57,7 +58,8 @@ def co_cited_pairs(links: DataFrame, min_shared: int = 3) -> DataFrame:
         .agg(F.expr("count(*) AS in_prefixes"))
     )
     lookups = candidates.withColumn("member", F.explode("cut")).drop("cut")
-    found = skew_join(lookups, citations.selectExpr("*", "true AS cites"), ["member", "page"], "left")
+    existing = citations.selectExpr("*", "true AS cites")
+    found = skew_join(lookups, existing, ["member", "page"], "left")
     return (
         found.where(f"cites OR in_prefixes >= {min_shared:d}")
         .groupBy("page_a", "page_b", "sizes")
@@ -67,9 +69,11 @@ def co_cited_pairs(links: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
-def similar_link_pairs(links: DataFrame, threshold: float = 0.8, min_targets: int = 10) -> DataFrame:
-    """Return ``page_a, page_b, n_shared, similarity`` (Jaccard) for all pairs of pages, each with at
-    least ``min_targets`` targets, whose sets of targets are at least ``threshold`` similar."""
+def similar_link_pairs(
+    links: DataFrame, threshold: float = 0.8, min_targets: int = 10
+) -> DataFrame:
+    """Return ``page_a, page_b, n_shared, similarity`` (Jaccard) for all pairs of pages, each with
+    at least ``min_targets`` targets, whose sets of targets are at least ``threshold`` similar."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     # As a decimal, so that 0.8 * 15 is exactly 12.
@@ -100,8 +104,8 @@ def similar_link_pairs(links: DataFrame, threshold: float = 0.8, min_targets: in
 
 
 def _described(sets: DataFrame, min_size: int) -> tuple[DataFrame, HotKeys]:
-    """Keep the ``page, member`` rows of pages with at least ``min_size`` members, and add the page's
-    ``size`` and masks and the member's ``count`` of pages. Also return the hot pages."""
+    """Keep the ``page, member`` rows of pages with at least ``min_size`` members, and add the
+    page's ``size`` and masks and the member's ``count`` of pages. Also return the hot pages."""
     bit = f"pmod(xxhash64(member), {64 * len(_MASKS)})"
     masks = [
         F.expr(f"bit_or(IF({bit} DIV 64 = {word}, shiftleft(1L, int({bit})), 0L)) AS {mask}")

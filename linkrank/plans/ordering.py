@@ -41,14 +41,18 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
     numbered = materialize(
         ranges.sortWithinPartitions(*order).selectExpr(
-            "*", f"spark_partition_id() AS {_SLICE}", "monotonically_increasing_id() AS _row", "0 AS _all"
+            "*",
+            f"spark_partition_id() AS {_SLICE}",
+            "monotonically_increasing_id() AS _row",
+            "0 AS _all",
         )
     )
-    # One row per partition.
+    # One row per partition, which bounds both this window and the broadcast.
+    rows_so_far = f"sum(size) OVER (PARTITION BY _all ORDER BY {_SLICE})"
     offsets = (
         numbered.groupBy("_all", _SLICE)
         .agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
-        .selectExpr(_SLICE, f"sum(size) OVER (PARTITION BY _all ORDER BY {_SLICE}) - last_row AS _offset")
+        .selectExpr(_SLICE, f"{rows_so_far} - last_row AS _offset")
     )
     position = F.expr("_row + _offset AS position")
     return numbered.join(F.broadcast(offsets), _SLICE).select(*rows.columns, position)
@@ -129,7 +133,8 @@ class SlicedWindow:
         key = F.struct(_SLICE, *self.groups)
         carried = carried.withColumn("_key", key).drop(_SLICE, *self.groups)
         slices = self.rows.repartitionById(shuffle_partitions(self.rows.sparkSession), _SLICE)
-        return slices.withColumn("_key", key).join(F.broadcast(carried), "_key", "left").drop("_key")
+        joined = slices.withColumn("_key", key).join(F.broadcast(carried), "_key", "left")
+        return joined.drop("_key")
 
 
 def value_positions(

@@ -2,23 +2,42 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in this machine's one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Return the number of partitions for a shuffle that Spark will not resize at run time.
+
+    That is the session's own choice if it made one, and otherwise follows the number of cores.
+    """
+    for setting in (_INITIAL_PARTITIONS, SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(4 * cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 class TemporarySettings:
-    """Settings that apply inside a ``with`` block and are undone when the last thread leaves it."""
+    """Settings that apply inside a ``with`` block and are undone when the last thread leaves it.
+
+    A value may be a function of the session.
+    """
 
-    def __init__(self, settings: Mapping[str, str]) -> None:
+    def __init__(self, settings: Mapping[str, str | Callable[[SparkSession], object]]) -> None:
         self._settings = dict(settings)
         self._lock = threading.Lock()
         self._users: Counter[SparkSession] = Counter()
@@ -42,9 +61,9 @@ class TemporarySettings:
                     _assign(spark, self._originals.pop(spark))
 
 
-def _assign(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+def _assign(spark: SparkSession, settings: Mapping[str, object]) -> None:
     for key, value in settings.items():
         if value is None:
             spark.conf.unset(key)
         else:
-            spark.conf.set(key, value)
+            spark.conf.set(key, str(value(spark) if callable(value) else value))

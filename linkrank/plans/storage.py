@@ -5,7 +5,6 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -13,7 +12,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.settings import TemporarySettings
+from linkrank.plans.settings import (
+    SHUFFLE_PARTITIONS,
+    TemporarySettings,
+    is_local,
+    shuffle_partitions,
+)
 
 # Iterations between two checkpoints. Losing an executor repeats parts of at most this many.
 CHECKPOINT_INTERVAL = 5
@@ -22,8 +26,10 @@ _FIXED_LAYOUT = TemporarySettings(
     {
         # A checkpoint remembers its partitioning only if its plan was not adaptive.
         "spark.sql.adaptive.enabled": "false",
-        # Size estimates mean little after a few iterations, so nothing is broadcast on their word.
+        SHUFFLE_PARTITIONS: shuffle_partitions,
+        # Size estimates mean little after a few iterations, so nothing is planned on their word.
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
         # Iterations share one compiled class instead of compiling one each.
         "spark.sql.codegen.useIdInClassName": "false",
     }
@@ -38,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if folder is None and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linkrank-"))
     return context.getCheckpointDir()
@@ -56,7 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` with their partitioning, so that joins on the same key skip a shuffle."""
+    """Materialize ``rows`` with their partitioning, so that joins on its key skip a shuffle."""
     with _FIXED_LAYOUT.applied_to(rows.sparkSession):
         return materialize(rows)
 

@@ -64,7 +64,8 @@ def run_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_root(spark: SparkSession, folder: str) -> str:
     """Restore the output root of the runs as a folder tree and return its path."""
-    lines, listing = read_table(spark, folder, "rank_lines"), read_table(spark, folder, "run_folders")
+    lines = read_table(spark, folder, "rank_lines")
+    listing = read_table(spark, folder, "run_folders")
     return restore_run_folders(lines, listing, scratch_path(spark, "output"))
 
 

@@ -85,14 +85,16 @@ timings AS (
     FROM submissions WHERE NOT failed)"""
 
 
-def iterations(count: int, name: str = "r", edges: str = "edges", damping: float = 0.85,
-               start: str = "1") -> str:
+def iterations(
+    count: int, name: str = "r", edges: str = "edges", damping: float = 0.85, start: str = "1"
+) -> str:
     """Define ``<name>0`` to ``<name><count>``: the ranks at the start and after each iteration."""
     tables = [
         f"""{name}_links AS MATERIALIZED (
             SELECT src, dst, count(*) OVER (PARTITION BY src) AS out_degree FROM {edges})""",
         f"""{name}0 AS (
-            SELECT src AS node, ({start})::DOUBLE AS rank FROM (SELECT DISTINCT src FROM {edges}))""",
+            SELECT src AS node, ({start})::DOUBLE AS rank
+            FROM (SELECT DISTINCT src FROM {edges}))""",
     ]
     tables += [
         f"""{name}{i + 1} AS MATERIALIZED (
@@ -104,7 +106,7 @@ def iterations(count: int, name: str = "r", edges: str = "edges", damping: float
 
 
 def all_iterations(count: int) -> str:
-    """Define ranks, the rows of r0 to r<count> with their round_no, and moved, how far they moved."""
+    """Define ranks, the rows of all iterations, and moved, how far each iteration moved them."""
     ranks = " UNION ALL ".join(f"SELECT {i} AS round_no, * FROM r{i}" for i in range(count + 1))
     return f"""{iterations(count)},
     ranks AS MATERIALIZED ({ranks}),

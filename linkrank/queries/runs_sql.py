@@ -85,4 +85,5 @@ WITH {RUNS}
 SELECT node, run, rank, lead(rank) OVER latest_first AS previous_rank,
     count(*) OVER (PARTITION BY node) AS n_runs
 FROM run_ranks JOIN finished USING (run)
-WINDOW latest_first AS (PARTITION BY node ORDER BY age) QUALIFY row_number() OVER latest_first = 1"""
+WINDOW latest_first AS (PARTITION BY node ORDER BY age)
+QUALIFY row_number() OVER latest_first = 1"""

@@ -1,4 +1,4 @@
-"""Each stage between a dump's lines and its ranks as a whole table, to check a dump step by step."""
+"""Each stage between a dump's lines and its ranks as a whole table, for checks step by step."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ RANK_DIALECTS = {"compact": compact_line, "tuple": tuple_line}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, a folder or a glob as ``value`` rows; names such as ``.bz2`` are decompressed."""
+    """Read a file, a folder or a glob as ``value`` rows; ``.bz2`` and the like are unpacked."""
     return spark.read.text(path)
 
 

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from linkrank.plans.settings import TemporarySettings, shuffle_partitions
+from linkrank.plans.settings import SHUFFLE_PARTITIONS, TemporarySettings, shuffle_partitions
+from linkrank.plans.storage import materialize
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Rows count however late they come, so state never expires and must be able to outgrow memory.
 _STATE_ON_DISK = TemporarySettings(
     {
-        _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        _STATE_STORE: lambda spark: spark.conf.get(_STATE_STORE, _ROCKSDB),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        SHUFFLE_PARTITIONS: shuffle_partitions,
     }
 )
 
@@ -36,7 +38,7 @@ def read_feed(
 
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Feed a stored table through a new ``folder`` as a stream of several batches, for a backfill."""
+    """Feed a stored table through a new ``folder`` in several batches, to backfill a job."""
     files_per_batch = math.ceil(shuffle_partitions(table.sparkSession) / batches)
     table.repartition(batches * files_per_batch).write.parquet(folder)
     return read_feed(table.sparkSession, folder, table.schema, files_per_batch)
@@ -64,9 +66,13 @@ class StreamJob(ABC):
         self.path = path
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Return the rows that each batch hands to `write_batch`."""
+        """Return the part of the job that runs as a stream and may keep state."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce one batch of that stream to the rows that `write_batch` needs."""
+        return batch
+
     @abstractmethod
     def write_batch(self, rows: DataFrame, version: int) -> None:
         """Write ``version`` of the job's tables."""
@@ -76,16 +82,15 @@ class StreamJob(ABC):
         """Return the job's result as of the last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start a batch ``every`` interval, such as "1 minute", or else work off what has arrived."""
+        """Start a batch ``every`` interval, such as "1 minute", or work off what has arrived."""
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self._handle_batch)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        has_own_store = self.spark.conf.get(_STATE_STORE, None) is not None
-        with nullcontext() if has_own_store else _STATE_ON_DISK.applied_to(self.spark):
+        writer = writer.trigger(**{"processingTime": every} if every else {"availableNow": True})
+        with _STATE_ON_DISK.applied_to(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -94,10 +99,5 @@ class StreamJob(ABC):
         return self.read()
 
     def _handle_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Spark saves a batch's state only if the batch is computed, also when it is a repeat.
-            rows.write.format("noop").mode("append").save()
-            self.write_batch(rows, batch_id + 1)
-        finally:
-            rows.unpersist()
+        # Spark saves a batch's state only if the batch is computed, also when it is a repeat.
+        self.write_batch(materialize(self.condense(rows)), batch_id + 1)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import MICROS_PER_HOUR, period_start
 from linkrank.jobs.dumps import EDGE_STATES_SCHEMA
-from linkrank.operators.changes import PAIR, initial_states, state_updates, valid_changes
+from linkrank.operators.changes import (
+    PAIR,
+    initial_states,
+    last_changes,
+    state_updates,
+    valid_changes,
+)
 from linkrank.operators.degrees import degrees
 from linkrank.plans.ordering import top_per_group
 from linkrank.plans.storage import materialize
@@ -36,11 +42,15 @@ class LiveDegrees(StreamJob):
         self.states.replace(initial_states(links), version=0)
         self.degrees.replace(degrees(self.states.read(0)), version=0)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return last_changes(batch)
+
     def write_batch(self, rows: DataFrame, version: int) -> None:
         updates = materialize(state_updates(self.states.read(version - 1), rows))
         increments = degrees(updates.where("step <> 0"), weight="step").drop("self_loops")
+        changed = _added_up(self.degrees.read(version - 1), materialize(increments), ["node"])
         self.states.upsert(updates, version)
-        self.degrees.upsert(_added_up(self.degrees.read(version - 1), increments, ["node"]), version)
+        self.degrees.upsert(changed, version)
 
     def read(self) -> DataFrame:
         return self.degrees.read().where("in_degree > 0 OR out_degree > 0")
@@ -52,12 +62,13 @@ class HourlyChanges(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = (
-            "hour_start TIMESTAMP, n_added BIGINT, n_removed BIGINT, n_sources BIGINT, n_late BIGINT"
+            "hour_start TIMESTAMP,"
+            " n_added BIGINT, n_removed BIGINT, n_sources BIGINT, n_late BIGINT"
         )
         self.hours = VersionedTable(spark, f"{path}/hours", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A message states two facts, each to be counted once: a change, and a page active that hour.
+        # A message states two facts, each counted once: a change, and a page active that hour.
         late = f"unix_micros(published_at) - unix_micros(changed_at) > {MICROS_PER_HOUR}"
         facts = F.expr(
             f"stack(2, change_id, present, {late}, NULL, NULL, NULL, NULL, src)"
@@ -107,9 +118,11 @@ class TrendingTargets(StreamJob):
         windows = adds.select(F.window("changed_at", self.length, self.slide), *PAIR)
         return first_arrivals(windows.selectExpr("window.start AS window_start", *PAIR))
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self._keys).agg(F.expr("count(*) AS n_sources"))
+
     def write_batch(self, rows: DataFrame, version: int) -> None:
-        increments = rows.groupBy(*self._keys).agg(F.expr("count(*) AS n_sources"))
-        grown = materialize(_added_up(self.counts.read(version - 1), increments, self._keys))
+        grown = materialize(_added_up(self.counts.read(version - 1), rows, self._keys))
         self.counts.upsert(grown, version)
         # Counts only grow, so a leader is an earlier leader or a target that has just grown.
         contenders = (
@@ -120,7 +133,8 @@ class TrendingTargets(StreamJob):
             .agg(F.expr("max(n_sources) AS n_sources"))
         )
         order = [F.desc("n_sources"), "dst"]
-        self.leaders.replace(top_per_group(contenders, ["window_start"], order, self.count), version)
+        leaders = top_per_group(contenders, ["window_start"], order, self.count)
+        self.leaders.replace(leaders, version)
 
     def read(self) -> DataFrame:
         return self.leaders.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators.graph import LinkGraph, crawl_links
+from linkrank.operators.graph import LinkGraph, crawl_links, distinct_edges
 from linkrank.operators.pagerank import ITERATIONS, pagerank
 from linkrank.operators.triples import classify_lines
 from linkrank.sources.tables import SCHEMAS
@@ -13,7 +13,7 @@ from linkrank.streaming.base import StreamJob, first_arrivals
 
 
 class EdgeIngest(StreamJob):
-    """Adds each link of a stream of dump lines to an edge table once; broken lines are set aside."""
+    """Adds each link in a stream of dump lines to an edge table once; sets broken lines aside."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
@@ -42,12 +42,12 @@ class RankRefresh(StreamJob):
         self.edges = VersionedTable(spark, f"{path}/edges", "src BIGINT, dst BIGINT")
         self.ranks = VersionedTable(spark, f"{path}/ranks", "page_id BIGINT, rank DOUBLE")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return crawl_links(stream).select("src", "dst")
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return distinct_edges(crawl_links(batch))
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         # Building the graph drops links that earlier batches had, so the stream needs no state.
-        self.edges.append(rows.distinct(), version)
+        self.edges.append(rows, version)
         ranks = pagerank(LinkGraph.build(self.edges.read(version)), self.iterations)
         self.ranks.replace(ranks.toDF("page_id", "rank"), version)
 

@@ -12,7 +12,7 @@ from linkrank.streaming.base import StreamJob
 
 
 class BestPageWatch(StreamJob):
-    """Keeps each run's best page so far, and its number of entries, from ``file_path, value`` lines."""
+    """Keeps each run's best page and number of entries, from ``file_path, value`` lines."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)

@@ -12,7 +12,7 @@ Edges = Iterable[tuple[Hashable, Hashable]]
 
 
 def awkward_graph(seed: int = 0, size: int = 60) -> list[tuple[int, int]]:
-    """Return links with a hub, an index page, repeats, self-loops, rings, islands and extreme ids."""
+    """Return links with a hub, an index, repeats, self-loops, rings, islands and extreme ids."""
     draw = random.Random(seed)
     links = [(draw.randrange(size), draw.randrange(size)) for _ in range(2 * size)]
     links += [(page, 0) for page in range(0, size, 2)] + [(1, page) for page in range(0, size, 3)]

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All of them, the corrupted lines too, are made up for the tests."""
+"""Small tables of awkward rows. All of them, corrupted lines too, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ _RANK_LINES = {
     "frames_keyed-4/part-0": ["(<u:A>,1.25)", "(<u:A>,4.)", "(<u:B>,.5)", "(<u:C>,+5E-1)", None],
     "frames_keyed-4/part-1": ["(<u:E>,0)", "(<u:N>,-NaN)", "(<u:F>,1e999)", "(,7)", "(<u:G>,)"],
     "old run+1%/x": ["(<u:P,_T>,3.5)", "(<u:M_(p)>,3.5)", "(<u:A>,3.5)", "(<u:B>,3.5)", "(a,1d)"],
-    "tuple [2]/part-0": ["('<u:A>', 0.5)", '("<u:O\'H>", 4.0)', "('<u:B>', 0.7)", "junk", "(x)", ""],
+    "tuple [2]/part": ["('<u:A>', 0.5)", '("<u:O\'H>", 4.0)', "('<u:B>', 0.7)", "junk", "(x)", ""],
     "_hidden.é=1/_f": ["(<http://lore.example/resource/A/b_%41>,Infinity)", "(', 2)", "(<u:A>,2)"],
     "twin/part-0": ["(', 2)", "(<u:A>,2.000000000001)"],
     "hopeless/part-0": ["(<u:A>,nan)", "(<u:B>,-inf)"],

@@ -87,7 +87,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 @contextmanager
 def stop_before_commit(path_part: str) -> Iterator[None]:
-    """Make the block die after writing, but before committing, a version whose path has this part."""
+    """Make the block die between writing and committing a version whose path has this part."""
     write_text = Folder.write_text
 
     def write_or_stop(folder: Folder, name: str, text: str) -> None:
@@ -118,8 +118,8 @@ def _sorted_rows(rows: Iterable[Sequence]) -> list[tuple]:
         others = [repr(value) for value in row if not isinstance(value, float)]
         return others, [(math.isnan(value), value) for value in doubles]
 
-    plain = (tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in rows)
-    return sorted(plain, key=exact_values_first)
+    plain = ([v.astimezone(UTC) if isinstance(v, datetime) else v for v in row] for row in rows)
+    return sorted(map(tuple, plain), key=exact_values_first)
 
 
 def _same_value(left: object, right: object) -> bool:

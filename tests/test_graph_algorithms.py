@@ -76,7 +76,8 @@ def test_click_depths(spark):
 @pytest.mark.usefixtures("any_size")
 def test_core_numbers(spark):
     neighbours = brute_force.targets_by_source(brute_force.both_ways(LINKS))
-    expected = [(n, len(neighbours[n]), core) for n, core in brute_force.core_numbers(LINKS).items()]
+    cores = brute_force.core_numbers(LINKS)
+    expected = [(node, len(neighbours[node]), core) for node, core in cores.items()]
     assert_same_rows(density.core_numbers(id_links(spark, LINKS)), expected)
 
 

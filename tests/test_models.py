@@ -105,7 +105,8 @@ def test_run_times_carry_over_to_setups_that_never_ran(spark):
     held_out = [("8-b-4", 1.0), ("8-b-4", 1e6), (f"{'9' * 400}-new_script-0", 1.0)]
     rows = [(i, *timing) for i, timing in enumerate(seen + unusable + held_out)]
     timings = frame(spark, rows, "line_id BIGINT, process STRING, seconds DOUBLE")
-    first, second, absurd = (row[-1] for row in sorted(backtest_run_times(timings).report().collect()))
+    predictions = sorted(backtest_run_times(timings).report().collect())
+    first, second, absurd = (row.predicted_seconds for row in predictions)
     assert first == second == pytest.approx(50, rel=0.15)
     assert 0 < absurd < math.inf
 

@@ -34,7 +34,8 @@ def dump(tmp_path):
 
 
 def lines_in(folder):
-    return [line.decode() for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
+    contents = (part.read_bytes() for part in folder.glob("part-*"))
+    return [line.decode() for content in contents for line in content.splitlines()]
 
 
 @pytest.mark.parametrize("options", [[], ["--partitions"], ["--partitions", "3"]])
@@ -96,7 +97,8 @@ def test_comparing_variants_appends_to_the_timing_log(spark, dump, tmp_path):
 
 def test_a_stopped_ranking_resumes_after_its_last_complete_save(spark, tmp_path):
     def job():
-        return ranking.ResumableRanking(dump_links(text_lines(spark, ODD_DUMP)), 5, str(tmp_path), 2)
+        links = dump_links(text_lines(spark, ODD_DUMP))
+        return ranking.ResumableRanking(links, 5, str(tmp_path), save_every=2)
 
     with stop_before_commit("0000000004"):
         job().finish()

@@ -58,6 +58,6 @@ def test_ingesting_quarantines_every_broken_line(spark, tmp_path):
     # Lines 1 and 2 are cut short on purpose.
     lines = [(1, "a", "<s> <p>"), (2, "a", "<s> <p>"), (3, "a", "# x"), (4, "a", "<s> <p> <o>")]
     write_parquet(tmp_path / "feed" / "lines.parquet", lines, SCHEMAS["link_lines"])
-    cli.main(["stream", "edges", f"{tmp_path}/feed", f"{tmp_path}/job", "--save", f"{tmp_path}/out"])
+    cli.main(["stream", "edges", f"{tmp_path}/feed", f"{tmp_path}/job", f"--save={tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("<s>", "<o>")])
     assert_same_rows(EdgeIngest(spark, f"{tmp_path}/job").quarantine.read(), lines[:2])

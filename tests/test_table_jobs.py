@@ -72,7 +72,8 @@ def test_new_addresses_get_unused_ids(spark, tmp_path):
     expected = [(url, known.get(url), url in dumped) for url in dumped | known.keys()]
     assert_same_rows([(row.url, row.old_id, row.in_dump) for row in rows], expected)
     assert len({row.page_id for row in rows}) == len(rows)
-    assert all(row.page_id > 999 if row.old_id is None else row.page_id == row.old_id for row in rows)
+    for row in rows:
+        assert row.page_id > 999 if row.old_id is None else row.page_id == row.old_id
 
 
 def test_ids_never_change(spark, tmp_path):
