@@ -15,6 +15,7 @@ from linkrank.operators.changes import (
 )
 from linkrank.operators.graph import all_nodes
 from linkrank.operators.triples import broken_lines, parse_triples, sample_sources
+from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import with_position
 from linkrank.plans.storage import materialize
 from linkrank.sources.tables import SCHEMAS, write_table
@@ -34,8 +35,11 @@ def load_triples(
     Lines that are cut short go to a new quarantine table. With ``strict`` they fail the job.
     """
     triples = parse_triples(lines, strict).select("line_id", "subject", "predicate", "object")
-    table = write_table(triples, table_path)
-    write_table(broken_lines(lines), quarantine_path)
+    table, _ = run_together(
+        lines.sparkSession,
+        lambda: write_table(triples, table_path),
+        lambda: write_table(broken_lines(lines), quarantine_path),
+    )
     return table
 
 

@@ -27,6 +27,7 @@ from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
 DEFAULT_PARTITIONS = 16
 REPORT_PARTITIONS = 4
+LINKS_SCHEMA = "src STRING, dst STRING"
 RANKS_SCHEMA = "node STRING, rank DOUBLE"
 QUARTER_RANKS_SCHEMA = "quarter_start DATE, page_id BIGINT, rank DOUBLE"
 
@@ -117,8 +118,9 @@ def backfill_quarters(
 class ResumableRanking:
     """A long ranking of links between addresses that can be stopped at any moment.
 
-    Progress is saved under ``work_path``. A job that is made again with the same arguments, in
-    this or any later process, continues from the last iteration that was saved completely.
+    The links and the progress are saved under ``work_path``. A job that is made again with that
+    path, in this or any later process, continues on the saved links from the last iteration that
+    was saved completely.
     """
 
     def __init__(
@@ -134,7 +136,8 @@ class ResumableRanking:
         self._links = links
         self._iterations = iterations
         self._save_every = save_every
-        self._saved = VersionedTable(links.sparkSession, work_path, RANKS_SCHEMA)
+        self._saved_links = VersionedTable(links.sparkSession, f"{work_path}/links", LINKS_SCHEMA)
+        self._saved = VersionedTable(links.sparkSession, f"{work_path}/ranks", RANKS_SCHEMA)
 
     def advance(self) -> Iterator[int]:
         """Run the remaining iterations, yielding the number of each one that has been saved."""
@@ -143,7 +146,8 @@ class ResumableRanking:
             return
         if done is not None and done > self._iterations:
             raise ValueError(f"iteration {done} is saved, but only {self._iterations} are wanted")
-        graph = LinkGraph.build(materialize(self._links))
+        self._saved_links.replace(self._links, version=0)
+        graph = LinkGraph.build(self._saved_links.read())
         while done != self._iterations:
             start = None if done is None else self._saved.read(done)
             step = min(self._save_every, self._iterations - (done or 0))

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank_lines import classify_rank_lines
+from linkrank.operators.rank_lines import classify_rank_lines, rejected_lines
 from linkrank.operators.run_log import parse_timings, time_panels
 from linkrank.operators.runs import best_per_run, finished_runs
-from linkrank.plans.storage import materialize
+from linkrank.plans.storage import materialize, pin_and_measure
 from linkrank.sources.run_folders import list_runs, scan_runs
 from linkrank.sources.tables import write_table
 from linkrank.sources.text import read_lines
@@ -32,15 +32,14 @@ def find_best_pages(spark: SparkSession, root: str, rejects_path: str | None = N
     Unreadable lines are skipped. Their number is logged, and they are written to a new table at
     ``rejects_path`` if that is given.
     """
-    lines = classify_rank_lines(scan_runs(spark, root))
-    rejected = lines.where("problem <> 'blank'").selectExpr(
-        "run", "file_path", "value", "problem AS reason"
-    )
+    lines = scan_runs(spark, root)
     if rejects_path is not None:
-        rejected = write_table(rejected, rejects_path)
-    if unreadable := rejected.count():
-        logger.warning("skipped %d unreadable rank lines under %s", unreadable, root)
-    return best_per_run(lines, list_runs(spark, root))
+        write_table(rejected_lines(lines), rejects_path)
+    best = best_per_run(lines, list_runs(spark, root))
+    best, found = pin_and_measure(best, unreadable="coalesce(sum(n_unreadable), 0)")
+    if found["unreadable"]:
+        logger.warning("skipped %d unreadable rank lines under %s", found["unreadable"], root)
+    return best.drop("n_unreadable")
 
 
 def report_run_times(spark: SparkSession, log_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph, neighbour_links
 from linkrank.operators.groups import Grouping
-from linkrank.plans.skew import skew_join
+from linkrank.plans.skew import HotKeys, skew_join
 from linkrank.plans.storage import pin, pin_and_measure, store_and_count
 
 _MOVES_PER_LEVEL = 6
@@ -89,7 +89,7 @@ class _Level:
         offers = self.edges.where("src <> dst").union(self.nodes.selectExpr("node", "node", "0L"))
         offers = skew_join(offers, self.nodes.toDF("dst", "volume"), ["dst"], lookup_rows=self.size)
         offers = offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst")
-        graph = LinkGraph.build(offers)
+        graph = LinkGraph.build(offers, HotKeys.find(self.edges, ["src"]))
 
         state = self.nodes.selectExpr("node", "node AS label", "volume AS label_volume")
         for move in range(_MOVES_PER_LEVEL):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,28 @@ def main_index(graph: LinkGraph) -> DataFrame:
 
 def click_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
     """Return ``node, depth, via`` for every node: the fewest edges from a ``start`` node to it, and
-    the smallest node just before it on such a path. Both are null where there is no path."""
+    the smallest node just before it on such a path. Both are null where there is no path.
+
+    After each batch of levels the finished nodes are set aside and their links leave the graph, so
+    the long, thin tail of a search touches little data. A finished node may be reached again, but
+    leads nowhere then, and only its first arrival counts.
+    """
     step = [
         F.expr("coalesce(min(IF(own, depth, NULL)), min(depth) + 1) AS depth"),
         F.expr("IF(bool_or(own), min(IF(own, via, NULL)), min(src)) AS via"),
         F.expr("NOT bool_or(own) AS is_new"),
     ]
-    reached = start.selectExpr("node", "0 AS depth", "nullif(node, node) AS via", "true AS is_new")
+    no_node = "nullif(node, node) AS via"
+    arrivals = [all_nodes(graph.edges()).selectExpr("node", "int(NULL) AS depth", no_node)]
+    reached = start.selectExpr("node", "0 AS depth", no_node, "true AS is_new")
     while True:
         for _ in range(CHECKPOINT_INTERVAL):
             reached = graph.send_and_keep(reached, "is_new").groupBy("node").agg(*step)
         reached, found = pin_and_measure(reached, frontier="count_if(is_new)")
+        finished, reached = reached.where("NOT is_new").drop("is_new"), reached.where("is_new")
+        arrivals.append(finished)
         if not found["frontier"]:
-            return all_nodes(graph.edges()).join(reached, "node", "left").drop("is_new")
+            break
+        graph = graph.without_sources(finished)
+    first = [F.expr("min(depth) AS depth"), F.expr("min_by(via, depth) AS via")]
+    return reduce(DataFrame.union, arrivals).groupBy("node").agg(*first)

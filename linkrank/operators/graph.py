@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +146,10 @@ class LinkGraph:
         keys = ["src", *self.hot_sources.columns]
         return self.blocks.join(copies.hint("shuffle_hash"), keys, how)
 
+    def without_sources(self, nodes: DataFrame) -> LinkGraph:
+        """Return the graph without the edges that leave these nodes, in the same layout."""
+        return replace(self, blocks=pin(self.attach(nodes.select("node"), "left_anti")))
+
     def send(self, values: DataFrame, *message: str) -> DataFrame:
         """Return one row per edge that leaves a node of ``values``: its target as ``node``, and
         the ``message``, SQL expressions over the values, ``src`` and ``out_degree``."""

@@ -34,18 +34,25 @@ def newest_runs(folders: DataFrame, count: int) -> list[str]:
 
 
 def best_page() -> Column:
-    """Aggregate to a struct with the highest ``rank`` and, among ties, the smallest ``node``."""
-    return F.expr("min(struct(-rank AS place, node, rank))")
-
-
-def best_per_run(ranks: DataFrame, runs: DataFrame) -> DataFrame:
-    """Return the best ``node`` and ``rank`` of each of the ``runs``, or nulls if it has none.
+    """Aggregate to a struct with the highest ``rank`` and, among ties, the smallest ``node``.
 
     NaN, which Spark sorts above every number, and negative infinity never win.
     """
-    contenders = ranks.where("NOT isnan(rank) AND rank > double('-infinity')")
-    best = contenders.groupBy("run").agg(best_page().alias("best"))
-    return runs.join(best, "run", "left").select("run", "best.node", "best.rank")
+    can_win = "NOT isnan(rank) AND rank > double('-infinity')"
+    return F.expr(f"min(IF({can_win}, struct(-rank AS place, node, rank), NULL))")
+
+
+def best_per_run(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return, for each of the ``runs``, the best ``node`` and ``rank`` in its ``run, value`` lines,
+    or nulls if it has none, and ``n_unreadable``, the number of lines that were skipped."""
+    found = (
+        classify_rank_lines(lines)
+        .groupBy("run")
+        .agg(best_page().alias("best"), F.expr("count_if(problem <> 'blank') AS unreadable"))
+    )
+    return runs.join(found, "run", "left").selectExpr(
+        "run", "best.node", "best.rank", "coalesce(unreadable, 0) AS n_unreadable"
+    )
 
 
 def top_pages_per_run(entries: DataFrame, count: int = 10) -> DataFrame:

@@ -24,18 +24,18 @@ def restore_run_folders(lines: DataFrame, folders: DataFrame, root: str) -> str:
     Every line goes to a file in its own folder, however deep. Characters that a folder name
     cannot safely hold are percent-encoded; `archived_name` undoes that.
     """
-    located = lines.withColumn("folder", F.regexp_replace("file_path", r"[^/]*\z", ""))
+    located = lines.withColumn("folder", F.regexp_extract("file_path", r"(?s)\A.*/", 0))
     located = located.withColumn("key", F.md5("folder"))
     located.select("key", "value").write.partitionBy("key").text(f"{root}/parts")
 
     tree = Folder(lines.sparkSession, root)
-    # One row per folder. Sorting puts each folder in place before those inside it.
-    for row in located.select("folder", "key").distinct().orderBy("folder").toLocalIterator():
+    # Both loops have one row per folder. Sorting puts a folder in place before those inside it.
+    for row in sorted(located.select("folder", "key").distinct().collect()):
         names = ["runs", *(_safe_name(name) for name in row["folder"].split("/")[:-1])]
         tree.make_folder("/".join(names[:-1]))
         tree.rename(f"parts/key={row['key']}", "/".join(names))
     tree.make_folder("runs")
-    for row in folders.select("run").toLocalIterator():
+    for row in folders.select("run").collect():
         tree.make_folder(f"runs/{_safe_name(row['run'])}")
     return f"{root}/runs"
 
