@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.text import inner_text, is_bracketed
+from linkrank.functions.text import in_brackets, inner_text, is_bracketed
 from linkrank.operators.changes import (
     PAIR,
     initial_states,
@@ -13,7 +13,7 @@ from linkrank.operators.changes import (
     last_changes,
     state_updates,
 )
-from linkrank.operators.graph import all_nodes
+from linkrank.operators.graph import all_nodes, distinct_edges, with_end_values
 from linkrank.operators.triples import broken_lines, parse_triples, sample_sources
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import with_position
@@ -116,3 +116,9 @@ class PageDictionary:
     def read(self) -> DataFrame:
         """Return one ``url, page_id`` row per address."""
         return self._table.read().where("NOT is_alias").select("url", "page_id")
+
+    def encode(self, links: DataFrame) -> DataFrame:
+        """Turn a dump's links between known addresses into distinct ``src_id, dst_id`` edges."""
+        ids = self.read().select(in_brackets("url").alias("node"), "page_id")
+        ends = with_end_values(materialize(distinct_edges(links)), ids)
+        return ends.selectExpr("src.page_id AS src_id", "dst.page_id AS dst_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# Bounds both the broadcast list of runs and the rows in the window of one page.
+RUNS_PER_UPSERT = 1_000
+
 RUN_RANKS_SCHEMA = "line_id BIGINT, run STRING, dialect STRING, node STRING, rank DOUBLE"
 REJECTS_SCHEMA = "line_id BIGINT, run STRING, value STRING, reason STRING"
 SERVING_SCHEMA = (
@@ -71,32 +75,35 @@ class ServingTable:
         self._table = VersionedTable(spark, path, SERVING_SCHEMA, keys=["node"])
 
     def apply_runs(self, entries: DataFrame, folders: DataFrame) -> None:
-        """Upsert, in one atomic step, the finished runs that are newer than all in the table.
-
-        The window over a page is small: it has at most one row per run.
-        """
-        stored = self._table.read()
-        newest = stored.selectExpr("max(struct(written_at, run))").scalar()
+        """Upsert the finished runs that are newer than all in the table, each run atomically."""
+        newest = self._table.read().selectExpr("max(struct(written_at, run))").scalar()
         pending = finished_runs(folders).withColumn("newest", newest)
         pending = pending.where("newest IS NULL OR struct(written_at, run) > newest").drop("newest")
-        pending = materialize(pending)
-        if pending.isEmpty():
-            return
+        for done in count(0, RUNS_PER_UPSERT):
+            oldest = pending.orderBy("written_at", "run").offset(done).limit(RUNS_PER_UPSERT)
+            oldest, found = pin_and_measure(oldest, runs="count(*)")
+            if found["runs"]:
+                self._upsert(entries, oldest)
+            if found["runs"] < RUNS_PER_UPSERT:
+                break
+
+    def read(self) -> DataFrame:
+        """Return ``node, run, rank, previous_rank, n_runs``."""
+        return self._table.read().drop("written_at")
+
+    def _upsert(self, entries: DataFrame, pending: DataFrame) -> None:
         arriving = (
-            entries.join(pending, "run")
+            entries.join(F.broadcast(pending), "run")
             .groupBy("node", "run", "written_at")
             .agg(F.expr("max(rank) AS rank"))
             .selectExpr("*", "1L AS n_runs", "true AS is_new")
         )
         latest_first = "OVER (PARTITION BY node ORDER BY written_at DESC, run DESC)"
-        merged = stored.unionByName(arriving, allowMissingColumns=True).selectExpr(
+        versions = self._table.read().unionByName(arriving, allowMissingColumns=True)
+        merged = versions.selectExpr(
             "* EXCEPT (previous_rank, n_runs)",
             f"row_number() {latest_first} AS age",
             f"lead(rank) {latest_first} AS previous_rank",
             "sum(n_runs) OVER (PARTITION BY node) AS n_runs",
         )
         self._table.upsert(merged.where("age = 1 AND is_new"))
-
-    def read(self) -> DataFrame:
-        """Return ``node, run, rank, previous_rank, n_runs``."""
-        return self._table.read().drop("written_at")

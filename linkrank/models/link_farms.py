@@ -18,20 +18,22 @@ def find_link_farms(
     trusted: DataFrame,
     min_boosters: int = 3,
     min_boosted_share: float = 0.5,
+    min_lift: float = 1.0,
     min_spam_mass: float = 0.9,
     iterations: int = 10,
 ) -> DataFrame:
-    """Return one ``target, booster, n_boosters, boosted_share, target_rank`` row per booster.
+    """Return one ``target, booster, n_boosters, boosted_share, lift`` row per booster.
 
     A page's spam mass is the part of its rank that the ``trusted`` nodes do not account for
-    (Gyöngyi et al., 2006). Pages with at least ``min_spam_mass`` are suspects. A page that owes at
-    least ``min_boosted_share`` of the rank it receives to suspects is a target. Each suspect is a
-    booster of the best-ranked target it links to, and ``min_boosters`` of them make a farm.
+    (Gyöngyi et al., 2006). Pages with at least ``min_spam_mass`` are suspects. A target has at
+    least ``min_lift`` times the mean rank and owes at least ``min_boosted_share`` of what it
+    receives to suspects. Each suspect is a booster of the best-ranked target that it links to, and
+    ``min_boosters`` of them make a farm.
     """
     graph = LinkGraph.build(links.where("src <> dst"))
     scores = _spam_masses(graph, trusted, iterations)
     flows = graph.send(
-        scores, "src", "rank / out_degree AS share", f"spam_mass >= {min_spam_mass}D AS suspect"
+        scores, "src", "lift / out_degree AS share", f"spam_mass >= {min_spam_mass}D AS suspect"
     )
     targets = pin(
         flows.groupBy("node")
@@ -40,21 +42,21 @@ def find_link_farms(
             F.expr("sum(IF(suspect, share, 0)) / sum(share) AS boosted_share"),
         )
         .where(f"n_suspects >= {min_boosters:d} AND boosted_share >= {min_boosted_share}D")
-        .join(scores.selectExpr("node", "rank AS target_rank"), "node")
+        .join(scores.where(f"lift >= {min_lift}D").select("node", "lift"), "node")
     )
     boosts = flows.where("suspect").select("node", "src")
     hot = HotKeys.find(boosts, ["node"])
     candidates = hot.join(boosts, targets, ["node"])
-    boosters = pin(top_per_group(candidates, ["src"], [highest_first("target_rank"), "node"], 1))
+    boosters = pin(top_per_group(candidates, ["src"], [highest_first("lift"), "node"], 1))
     farms = boosters.groupBy("node").count().where(f"count >= {min_boosters:d}")
     return hot.join(boosters, farms, ["node"]).selectExpr(
-        "node AS target", "src AS booster", "count AS n_boosters", "boosted_share", "target_rank"
+        "node AS target", "src AS booster", "count AS n_boosters", "boosted_share", "lift"
     )
 
 
 def _spam_masses(graph: LinkGraph, trusted: DataFrame, iterations: int) -> DataFrame:
-    """Return ``node, rank, spam_mass`` from two rankings that keep every node: one restarts
-    everywhere, the other only at trusted nodes and is scaled to the same total."""
+    """Return ``node, lift, spam_mass`` from two rankings that keep every node, each scaled to the
+    mean 1: one restarts everywhere, the other only at trusted nodes."""
     marks = trusted.select("node").distinct().selectExpr("node", "1D AS restart")
     nodes = all_nodes(graph.edges()).join(marks, "node", "left").fillna(0.0, ["restart"])
     state = nodes.selectExpr("*", "1D AS rank", "restart AS trust")
@@ -68,7 +70,8 @@ def _spam_masses(graph: LinkGraph, trusted: DataFrame, iterations: int) -> DataF
     step = [F.expr(column) for column in columns]
     for done in range(iterations):
         state = graph.send_and_keep(pin_when_due(state, done)).groupBy("node").agg(*step)
-    state, found = pin_and_measure(state, scale="coalesce(try_divide(sum(rank), sum(trust)), 0)")
+    state, mean = pin_and_measure(state, rank="nvl(avg(rank), 1)", trust="nvl(avg(trust), 0)")
+    lift = F.col("rank") / mean["rank"]
     # Without any trusted node there is nothing to measure a page against.
-    spam_mass = f"1 - {found['scale']}D * trust / rank" if found["scale"] else "0D"
-    return state.selectExpr("node", "rank", f"{spam_mass} AS spam_mass")
+    spam_mass = 1 - F.col("trust") / mean["trust"] / lift if mean["trust"] else F.lit(0.0)
+    return state.select("node", lift.alias("lift"), spam_mass.alias("spam_mass"))

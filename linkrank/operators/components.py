@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, both_ways, reversed_links
+from linkrank.operators.graph import LinkGraph, both_ways, distinct_edges, reversed_links
 from linkrank.operators.groups import Grouping
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.skew import HotKeys, hot_key_rows, skew_join
@@ -35,11 +35,12 @@ def strong_components(links: DataFrame) -> DataFrame:
     _check_ids(links)
     groups = _strong_groups(links, None, max_batches=2 * _PATIENCE)
     closed = F.expr("bool_and(src.label = dst.label) AS is_trap")
-    traps = groups.at_both_ends(links).groupBy("src.label").agg(closed)
+    traps = groups.at_both_ends(distinct_edges(links)).groupBy("src.label").agg(closed)
     return groups.named(traps).fillna(False, ["is_trap"])
 
 
 def _weak_groups(links: DataFrame, n_merged_edges: int | None) -> Grouping:
+    """Group the nodes of the input, or of a merged graph if its number of edges is given."""
     graph = _build(both_ways(links), n_merged_edges)
     weights = graph.out_degrees().withColumnRenamed("out_degree", "weight")
     state, size = _first_labels(weights, scramble=n_merged_edges is None)
@@ -76,9 +77,11 @@ def _strong_groups(links: DataFrame, n_merged_edges: int | None, max_batches: in
         lambda: _smallest_ancestors(backward, start, size, max_batches),
     )
 
-    sides = ancestors.toDF("node", "up").join(descendants.toDF("node", "down"), "node")
-    merged = sides.join(start, "node").withColumn("label", F.expr("IF(up = down, up, label)"))
-    merged = pin(merged.drop("changed"))
+    merged = pin(
+        start.join(ancestors.withColumnRenamed("label", "up"), "node")
+        .join(descendants.withColumnRenamed("label", "down"), "node")
+        .selectExpr("node", "up", "down", "IF(up = down, up, label) AS label")
+    )
     ends = Grouping(merged, size).at_both_ends(forward.edges())
     if settled_forward and settled_backward:
         ends = ends.where("src.up = dst.up AND src.down = dst.down")

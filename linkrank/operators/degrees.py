@@ -57,6 +57,19 @@ def whole_lists(blocks: DataFrame) -> DataFrame:
     return blocks.where("size(dsts) = out_degree").unionByName(joined)
 
 
+def partition_sizes(graph: LinkGraph) -> DataFrame:
+    """Count the sources and the edges in each non-empty partition of a graph's layout."""
+    return (
+        graph.blocks.withColumn("partition", F.spark_partition_id())
+        .groupBy("partition")
+        .agg(
+            F.expr("count_if(is_first) AS n_sources"),
+            F.expr("sum(size(dsts)) AS n_edges"),
+            F.expr("max(out_degree) AS max_out_degree"),
+        )
+    )
+
+
 def graph_summary(edges: DataFrame) -> DataFrame:
     """Describe a graph in one row: its size, self-loops, orphans, dead ends and largest degrees."""
     return degrees(edges).selectExpr(

@@ -46,7 +46,7 @@ def co_cited_pairs(links: DataFrame, min_shared: int = 3) -> DataFrame:
 
     candidates = pin(
         _pairs_sharing_a_member(prefixes)
-        .where(f"{_MOST_SHARED} >= {min_shared:d}")
+        .where(f"a.page < b.page AND {_MOST_SHARED} >= {min_shared:d}")
         .selectExpr(
             "a.page AS page_a",
             "b.page AS page_b",
@@ -80,23 +80,25 @@ def similar_link_pairs(
     ratio = f"{threshold}BD"
     targets = pin(distinct_edges(links).toDF("page", "member"))
     described, hot_pages = _described(targets, min_targets)
-    prefixes = (
-        SlicedWindow.over(described, ["page"], ["count", "member"])
-        .running_totals(rows="1")
-        .where(f"running_rows <= size - ceil({ratio} * size) + 1")
-        .select(*described.columns)
+    ordered = SlicedWindow.over(described, ["page"], ["count", "member"]).running_totals(rows="1")
+    # A page shares at least this much with any partner, and more with one that is no smaller.
+    prefixes = ordered.selectExpr(*described.columns, "size - running_rows + 1 AS remaining").where(
+        f"remaining >= {ratio} * size"
     )
+    in_short_prefix = f"a.remaining * (1 + {ratio}) >= 2 * {ratio} * a.size"
     candidates = (
-        _pairs_sharing_a_member(prefixes)
+        _pairs_sharing_a_member(prefixes, in_short_prefix)
+        .where("a.size < b.size OR (a.size = b.size AND a.page < b.page)")
         .where(f"({_MOST_SHARED}) * (1 + {ratio}) >= {ratio} * (a.size + b.size)")
-        .selectExpr("a.page AS page", "b.page AS page_b", "a.size + b.size AS sizes")
+        .selectExpr("a.page AS page", "b.page AS partner", "a.size + b.size AS sizes")
         .distinct()
     )
     members = described.select("page", "member")
     return (
         hot_pages.join(members, candidates, ["page"])
-        .join(members.toDF("page_b", "member"), ["page_b", "member"], "left_semi")
-        .groupBy(F.expr("page AS page_a"), "page_b", "sizes")
+        .join(members.toDF("partner", "member"), ["partner", "member"], "left_semi")
+        .selectExpr("least(page, partner) AS page_a", "greatest(page, partner) AS page_b", "sizes")
+        .groupBy("page_a", "page_b", "sizes")
         .agg(F.expr("count(*) AS n_shared"))
         .where(f"n_shared >= {ratio} * (sizes - n_shared)")
         .selectExpr("page_a", "page_b", "n_shared", "n_shared / (sizes - n_shared) AS similarity")
@@ -123,11 +125,11 @@ def _described(sets: DataFrame, min_size: int) -> tuple[DataFrame, HotKeys]:
     return pin(hot_pages.join(counted, pages, ["page"])), hot_pages
 
 
-def _pairs_sharing_a_member(prefixes: DataFrame) -> DataFrame:
-    """Return the structs ``a`` and ``b`` of two pages once for each member of both prefixes.
+def _pairs_sharing_a_member(prefixes: DataFrame, condition_on_a: str = "true") -> DataFrame:
+    """Return the rows of two pages, as structs ``a`` and ``b``, for each member of both prefixes.
 
     The work of a group grows with the square of its size, so groups are cut up that much sooner.
     """
     entries = materialize(prefixes.where("count > 1").selectExpr("member", "struct(*) AS a"))
     hot = HotKeys.find(entries, ["member"], 4 * math.isqrt(hot_key_rows(entries.sparkSession)))
-    return hot.join(entries, entries.toDF("member", "b"), ["member"]).where("a.page < b.page")
+    return hot.join(entries.where(condition_on_a), entries.toDF("member", "b"), ["member"])

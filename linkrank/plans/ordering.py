@@ -25,8 +25,8 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:
     """Return the first ``count`` rows of each group with their ``position``.
 
-    Spark applies the limit before the shuffle too, so each task sends at most ``count`` rows of a
-    group, however large the group is.
+    Spark applies a limit of up to 1,000 before the shuffle too, so each task sends at most
+    ``count`` rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     first_rows = rows.withColumn("position", position).where(f"position <= {count:d}")

@@ -109,12 +109,26 @@ def page_id_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extend the catalog's ids to the dump's addresses, and show where each address came from."""
     catalog = read_table(spark, sf_dir, "page_catalog")
     dumped = materialize(jobs.dump_addresses(inputs.dump_links(spark, sf_dir)))
-    dictionary = jobs.PageDictionary(spark, scratch_path(spark, "dictionary"))
-    dictionary.create(catalog)
-    dictionary.upsert(dumped)
     return (
-        dictionary.read()
+        _extended_dictionary(catalog, dumped)
+        .read()
         .join(catalog.groupBy("url").agg(F.expr("min(page_id) AS old_id")), "url", "left")
         .join(dumped.selectExpr("url", "true AS in_dump"), "url", "left")
         .fillna(False, ["in_dump"])
     )
+
+
+def encoded_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the dump's links between addresses with page ids, as the crawl holds its own."""
+    links = materialize(inputs.dump_links(spark, sf_dir))
+    catalog = read_table(spark, sf_dir, "page_catalog")
+    dictionary = _extended_dictionary(catalog, jobs.dump_addresses(links))
+    return write_table(dictionary.encode(links), scratch_path(spark, "edges"))
+
+
+def _extended_dictionary(catalog: DataFrame, urls: DataFrame) -> jobs.PageDictionary:
+    spark = catalog.sparkSession
+    dictionary = jobs.PageDictionary(spark, scratch_path(spark, "dictionary"))
+    dictionary.create(catalog)
+    dictionary.upsert(urls)
+    return dictionary

@@ -73,6 +73,14 @@ def pagerank_partitioned(
     return ranking.pagerank(graph.LinkGraph.partitioned(links, partitions))
 
 
+def partition_balance(
+    spark: SparkSession, sf_dir: str, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Show how evenly dividing the links by source fills the partitions."""
+    links = materialize(inputs.dump_links(spark, sf_dir))
+    return degrees.partition_sizes(graph.LinkGraph.partitioned(links, partitions))
+
+
 def scan_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the lines of the files directly inside each run's folder."""
     lines = run_folders.scan_runs(spark, inputs.run_root(spark, sf_dir))

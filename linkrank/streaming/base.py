@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +38,7 @@ def read_feed(
 
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Feed a stored table through a new ``folder`` in several batches, to backfill a job."""
-    files_per_batch = math.ceil(shuffle_partitions(table.sparkSession) / batches)
+    files_per_batch = shuffle_partitions(table.sparkSession)
     table.repartition(batches * files_per_batch).write.parquet(folder)
     return read_feed(table.sparkSession, folder, table.schema, files_per_batch)
 

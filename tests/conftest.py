@@ -14,7 +14,10 @@ from tests.support import CLUSTER_SIZED
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         # Results must not depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -133,6 +133,15 @@ def test_the_targets_of_huge_index_pages_are_not_paired(spark):
     assert_same_rows(similarity.co_cited_pairs(links), [(10, 11, 3, 1.0)])
 
 
+def test_pages_that_share_only_a_template_are_not_paired(spark):
+    # Each page has the same eight targets and two of its own; only pages 10 and 11 share those too.
+    own = "array(greatest(id, 11), -greatest(id, 11))"
+    links = spark.range(10, 60_000).selectExpr(
+        "id AS src", f"explode(concat(sequence(1L, 8L), {own})) AS dst"
+    )
+    assert_same_rows(similarity.similar_link_pairs(links), [(10, 11, 10, 1.0)])
+
+
 @pytest.mark.usefixtures("cluster_sized")
 def test_a_hub_does_not_merge_cliques(spark):
     cliques = [range(start, start + 8) for start in range(10, 70, 10)]

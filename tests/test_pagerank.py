@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank import LinkGraph, dump_graph, pagerank
 from linkrank.operators import pagerank_variants as variants
+from linkrank.operators.degrees import partition_sizes
 from linkrank.operators.pagerank import rank_history, ranks_after, seed_ranks
 from linkrank.operators.rank_reports import preview_stages
 from tests import brute_force
@@ -76,10 +78,12 @@ def test_a_hot_source_is_spread_over_the_partitions(spark):
 
 @pytest.mark.usefixtures("any_size")
 def test_a_partitioned_graph_keeps_each_source_in_one_partition(spark):
-    edges = LinkGraph.partitioned(id_links(spark, LINKS), 5).edges()
-    places = set(edges.select("src", F.spark_partition_id()).collect())
+    graph = LinkGraph.partitioned(id_links(spark, LINKS), 5)
+    places = Counter(graph.edges().select("src", F.spark_partition_id()).collect())
     assert len(places) == len(brute_force.targets_by_source(LINKS))
-    assert {partition for _, partition in places} == set(range(5))
+    degrees = [[n for (_, place), n in places.items() if place == i] for i in range(5)]
+    expected = [(i, len(found), sum(found), max(found)) for i, found in enumerate(degrees)]
+    assert_same_rows(partition_sizes(graph), expected)
 
 
 def test_an_iteration_takes_one_shuffle_and_no_python(spark):

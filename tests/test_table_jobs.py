@@ -76,6 +76,14 @@ def test_new_addresses_get_unused_ids(spark, tmp_path):
         assert row.page_id > 999 if row.old_id is None else row.page_id == row.old_id
 
 
+def test_encoded_edges_decode_to_the_links_between_addresses(spark, tmp_path):
+    tables = write_tables(tmp_path, odd_rows())
+    address = {row.page_id: f"<{row.url}>" for row in dumps.page_id_upsert(spark, tables).collect()}
+    encoded = dumps.encoded_edges(spark, tables).collect()
+    expected = [edge for edge in brute_force.dump_edges(ODD_DUMP) if {*edge} <= {*address.values()}]
+    assert_same_rows([(address[src], address[dst]) for src, dst in encoded], expected)
+
+
 def test_ids_never_change(spark, tmp_path):
     def upserted(*urls):
         dictionary = PageDictionary(spark, str(tmp_path))
@@ -99,13 +107,13 @@ def test_loading_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert_same_rows(table.quarantine.read(), [(5, "spoilt", "junk", "bad_shape")])
 
 
-def test_a_run_is_upserted_wholly_and_once(spark, tmp_path):
+def test_a_run_is_upserted_wholly_and_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linkrank.jobs.runs.RUNS_PER_UPSERT", 1)
     ranks = [("one", "a", 1.0), ("one", "b", 2.0), ("two", "a", 3.0), ("open", "a", 9.0)]
     entries = frame(spark, ranks, "run STRING, node STRING, rank DOUBLE")
     listing = [("one", True, NOON), ("two", True, NOON), ("open", False, NOON + timedelta(days=1))]
     folders = frame(spark, listing, SCHEMAS["run_folders"])
     table = ServingTable(spark, str(tmp_path))
-    table.apply_runs(entries, folders.where("run = 'one'"))
 
     with stop_before_commit("0000000001"):
         table.apply_runs(entries, folders)
