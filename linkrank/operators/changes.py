@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.text import in_brackets
 from linkrank.operators.graph import distinct_edges, with_end_values
 from linkrank.plans.ordering import SlicedWindow
-from linkrank.plans.storage import materialize
+from linkrank.plans.storage import materialize, pin
 
 PAIR = ["src", "dst"]
 
@@ -72,11 +72,11 @@ def link_periods(links: DataFrame, feed: DataFrame) -> DataFrame:
     the feed names are sorted, and a pair that is edited without end is spread over many tasks.
     """
     columns = [*PAIR, "changed_at", "change_id", "present"]
-    dumped = materialize(initial_states(links))
-    changes = valid_changes(feed).select(*columns).distinct()
-    touched = distinct_edges(changes)
+    changes = materialize(valid_changes(feed).select(*columns).distinct())
+    touched = distinct_edges(changes).withColumn("touched", F.lit(True))
+    dumped = pin(initial_states(links).join(touched.hint("shuffle_hash"), PAIR, "left"))
 
-    events = dumped.join(touched, PAIR, "left_semi").unionByName(changes)
+    events = dumped.where("touched").select(*columns).union(changes)
     # What remains of a pair's events alternates between opening and closing a period.
     in_order = SlicedWindow.over(events, PAIR, ["changed_at", "change_id"])
     flips = in_order.where_changed("present", initial=False)
@@ -88,7 +88,7 @@ def link_periods(links: DataFrame, feed: DataFrame) -> DataFrame:
             F.expr("max(IF(present, NULL, changed_at)) AS valid_to"),
         )
     )
-    untouched = dumped.join(touched, PAIR, "left_anti").selectExpr(*PAIR, "1 AS period_no")
+    untouched = dumped.where("touched IS NULL").selectExpr(*PAIR, "1 AS period_no")
     return periods.unionByName(untouched, allowMissingColumns=True)
 
 

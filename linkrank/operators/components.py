@@ -7,6 +7,8 @@ far below the length of a long, thin component.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +21,14 @@ from linkrank.plans.storage import CHECKPOINT_INTERVAL, pin, pin_and_measure, st
 # Batches of steps after which labels that still move are taken to be on long paths.
 _PATIENCE = 3
 
+_SMALLEST_LABEL = -(2**63)
+
 
 def weak_components(links: DataFrame) -> DataFrame:
     """Return ``node, group_id, group_size``; nodes that any path joins, in any direction, form a
     group, which is named after its smallest node."""
     _check_ids(links)
-    return _weak_groups(links, None).named()
+    return _weak_groups(links).named()
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -33,65 +37,131 @@ def strong_components(links: DataFrame) -> DataFrame:
     A trap has an edge within it and none that leaves it, so it keeps all rank that it receives.
     """
     _check_ids(links)
-    groups = _strong_groups(links, None, max_batches=2 * _PATIENCE)
+    groups = _strong_groups(links)
     closed = F.expr("bool_and(src.label = dst.label) AS is_trap")
     traps = groups.at_both_ends(distinct_edges(links)).groupBy("src.label").agg(closed)
     return groups.named(traps).fillna(False, ["is_trap"])
 
 
-def _weak_groups(links: DataFrame, n_merged_edges: int | None) -> Grouping:
+@dataclass(frozen=True)
+class _Labels:
+    """``size`` rows of ``node, label, changed``; a changed label has yet to be passed on.
+
+    ``moving`` is the smallest such label, or None. All smaller labels have gone as far as they can.
+    """
+
+    rows: DataFrame
+    size: int
+    moving: int | None = _SMALLEST_LABEL
+
+    @classmethod
+    def unique(cls, nodes: DataFrame, scramble: bool) -> _Labels:
+        """Label ``node, weight`` rows; nodes of weight 0 keep their labels to themselves.
+
+        The hash of one BIGINT is a permutation, so scrambling puts ids in a random order and keeps
+        them unique. The heaviest node gets the smallest label, so its component is settled first.
+        """
+        nodes, found = pin_and_measure(
+            nodes, size="count(*)", heaviest="coalesce(max_by(xxhash64(node), weight), 0)"
+        )
+        mask = found["heaviest"] ^ _SMALLEST_LABEL
+        label = f"xxhash64(node) ^ bigint('{mask}')" if scramble else "node"
+        rows = nodes.selectExpr("node", f"{label} AS label", "weight > 0 AS changed")
+        return cls(rows, found["size"])
+
+    def spread(self, graph: LinkGraph) -> _Labels:
+        """Let the nodes take the smallest label they hear, for one batch of steps."""
+        smallest = F.expr("min(label) AS label")
+        changed = F.expr("min(label) < min(IF(own, label, NULL)) AS changed")
+        rows = self.rows
+        for _ in range(CHECKPOINT_INTERVAL):
+            rows = graph.send_and_keep(rows, "changed").groupBy("node").agg(smallest, changed)
+        rows, found = pin_and_measure(rows, moving="min(IF(changed, label, NULL))")
+        return _Labels(rows, self.size, found["moving"])
+
+    def jumped(self, start: _Labels) -> _Labels:
+        """Give each node the label of the node that had its label at the ``start``."""
+        origins = start.rows.join(self.named("further"), "node").select("label", "further")
+        rows = skew_join(self.rows, origins, ["label"], lookup_rows=self.size).selectExpr(
+            "node", "further AS label", "changed OR further < label AS changed"
+        )
+        return _Labels(*store_and_count(rows))
+
+    def named(self, column: str) -> DataFrame:
+        """Return ``node`` and its label as ``column``."""
+        return self.rows.select("node", F.col("label").alias(column))
+
+    def may_become_equal(self, one: str, other: str) -> str:
+        """Return the SQL that tells whether two labels could be equal once all have settled."""
+        if self.moving is None:
+            return f"{one} = {other}"
+        return f"{one} = {other} OR least({one}, {other}) >= bigint('{self.moving}')"
+
+
+def _weak_groups(links: DataFrame, n_merged_edges: int | None = None) -> Grouping:
     """Group the nodes of the input, or of a merged graph if its number of edges is given."""
     graph = _build(both_ways(links), n_merged_edges)
     weights = graph.out_degrees().withColumnRenamed("out_degree", "weight")
-    state, size = _first_labels(weights, scramble=n_merged_edges is None)
+    labels = _Labels.unique(weights, scramble=n_merged_edges is None)
     for _ in range(_PATIENCE):
-        state, settled = _spread_labels(graph, state)
-        if settled:
-            break
-    groups = Grouping(state.select("node", "label"), size)
-    if settled:
-        return groups
+        labels = labels.spread(graph)
+        groups = Grouping(labels.named("label"), labels.size)
+        if labels.moving is None:
+            return groups
     ends = groups.at_both_ends(graph.edges().where("src < dst"))
     return groups.merged_by(_weak_groups(*_merged_edges(ends)))
 
 
-def _strong_groups(links: DataFrame, n_merged_edges: int | None, max_batches: int) -> Grouping:
-    """Find each node's smallest ancestor and smallest descendant, itself included.
+def _strong_groups(
+    links: DataFrame, n_merged_edges: int | None = None, max_batches: int = _PATIENCE
+) -> Grouping:
+    """Find the smallest label upstream and downstream of each node, its own included.
 
-    A node for which the two are the same is in that node's component. Once the labels have
-    settled, an edge between nodes that differ in either label lies on no cycle and is dropped.
+    A node for which the two are the same is in the component of that label. An edge between nodes
+    that differ for good in either label lies on no cycle and is dropped.
     """
-    spark = links.sparkSession
     forward, backward = run_together(
-        spark,
+        links.sparkSession,
         lambda: _build(links, n_merged_edges),
         lambda: _build(reversed_links(links), n_merged_edges),
     )
     in_degrees = backward.out_degrees().withColumnRenamed("out_degree", "in_degree")
     degrees = forward.out_degrees().join(in_degrees, "node", "full")
     weights = degrees.selectExpr("node", "coalesce(double(in_degree) * out_degree, 0) AS weight")
-    start, size = _first_labels(weights, scramble=n_merged_edges is None)
-    (ancestors, settled_forward), (descendants, settled_backward) = run_together(
-        spark,
-        lambda: _smallest_ancestors(forward, start, size, max_batches),
-        lambda: _smallest_ancestors(backward, start, size, max_batches),
+    start = _Labels.unique(weights, scramble=n_merged_edges is None)
+    up, down = run_together(
+        links.sparkSession,
+        lambda: _spread_far(start, forward, max_batches),
+        lambda: _spread_far(start, backward, max_batches),
     )
 
-    merged = pin(
-        start.join(ancestors.withColumnRenamed("label", "up"), "node")
-        .join(descendants.withColumnRenamed("label", "down"), "node")
-        .selectExpr("node", "up", "down", "IF(up = down, up, label) AS label")
+    sides = start.rows.join(up.named("up"), "node").join(down.named("down"), "node")
+    merged = "IF(up = down, up, label) AS label"
+    nodes = pin(sides.selectExpr("node", "up", "down", "changed AS passable", merged))
+    remaining, n_remaining = _merged_edges(
+        Grouping(nodes, start.size)
+        .at_both_ends(forward.edges())
+        .where("src.passable AND dst.passable")
+        .where(up.may_become_equal("src.up", "dst.up"))
+        .where(down.may_become_equal("src.down", "dst.down"))
     )
-    ends = Grouping(merged, size).at_both_ends(forward.edges())
-    if settled_forward and settled_backward:
-        ends = ends.where("src.up = dst.up AND src.down = dst.down")
-    remaining, n_remaining = _merged_edges(ends)
-    groups = Grouping(merged.select("node", "label"), size)
+    groups = Grouping(nodes.select("node", "label"), start.size)
     if not n_remaining:
         return groups
     return groups.merged_by(_strong_groups(remaining, n_remaining, 2 * max_batches))
 
 
+def _spread_far(start: _Labels, graph: LinkGraph, max_batches: int) -> _Labels:
+    """Spread labels until they settle or ``max_batches`` are used up. On long paths they also jump,
+    since whatever is upstream of a node's label is upstream of the node."""
+    labels = start
+    for batch in range(max_batches):
+        labels = (labels if batch < _PATIENCE else labels.jumped(start)).spread(graph)
+        if labels.moving is None:
+            break
+    return labels
+
+
 def _check_ids(links: DataFrame) -> None:
     if {kind for _, kind in links.select("src", "dst").dtypes} != {"bigint"}:
         raise TypeError("components need BIGINT ids; see linkrank.jobs.dumps.PageDictionary")
@@ -102,53 +172,6 @@ def _build(links: DataFrame, n_edges: int | None) -> LinkGraph:
     return LinkGraph.build(links, HotKeys() if too_few_to_be_hot else None)
 
 
-def _first_labels(weighted_nodes: DataFrame, scramble: bool) -> tuple[DataFrame, int]:
-    """Return ``node, label, changed`` rows with unique labels, and their number.
-
-    The hash of one BIGINT is a permutation, so scrambling puts ids in a random order and keeps them
-    unique. The heaviest node gets the smallest label, which settles the largest component first.
-    """
-    nodes, found = pin_and_measure(
-        weighted_nodes,
-        size="count(*)",
-        heaviest="coalesce(max_by(xxhash64(node), weight), 0)",
-    )
-    mask = found["heaviest"] ^ -(2**63)
-    label = f"xxhash64(node) ^ bigint('{mask}')" if scramble else "node"
-    return nodes.selectExpr("node", f"{label} AS label", "true AS changed"), found["size"]
-
-
-def _spread_labels(graph: LinkGraph, state: DataFrame) -> tuple[DataFrame, bool]:
-    """Let nodes take the smallest label they hear for a batch of steps, and tell whether the labels
-    have stopped moving."""
-    smallest = F.expr("min(label) AS label")
-    changed = F.expr("min(label) < min(IF(own, label, NULL)) AS changed")
-    for _ in range(CHECKPOINT_INTERVAL):
-        state = graph.send_and_keep(state, "changed").groupBy("node").agg(smallest, changed)
-    state, found = pin_and_measure(state, moving="count_if(changed)")
-    return state, not found["moving"]
-
-
-def _smallest_ancestors(
-    graph: LinkGraph, start: DataFrame, size: int, max_batches: int
-) -> tuple[DataFrame, bool]:
-    """Spread labels for at most ``max_batches``. On long paths each node also takes the label of
-    the node that its own label came from, since an ancestor's ancestor is an ancestor too."""
-    state = start
-    for batch in range(max_batches):
-        if batch > _PATIENCE:
-            origins = start.join(state.selectExpr("node", "label AS further"), "node")
-            origins = origins.select("label", "further")
-            jumped = skew_join(state, origins, ["label"], lookup_rows=size).selectExpr(
-                "node", "further AS label", "changed OR further < label AS changed"
-            )
-            state, _ = store_and_count(jumped)
-        state, settled = _spread_labels(graph, state)
-        if settled:
-            break
-    return state.select("node", "label"), settled
-
-
 def _merged_edges(ends: DataFrame) -> tuple[DataFrame, int]:
     between_labels = ends.selectExpr("src.label AS src", "dst.label AS dst").where("src <> dst")
     return store_and_count(between_labels.distinct())

@@ -102,11 +102,13 @@ class LinkGraph:
         if not hot:
             whole = blocks.selectExpr("*", "bigint(size(dsts)) AS out_degree", "true AS is_first")
             return cls(whole, hot)
-        # One row per hot source, so the broadcast is bounded like the list of hot keys.
-        totals = pin(
+        # One row per hot source, so this is bounded like the list of hot keys. As a local table it
+        # is broadcast once per job instead of once per step.
+        totals = links.sparkSession.createDataFrame(
             hot.only_hot(blocks, ["src"])
             .groupBy("src")
             .agg(F.expr("sum(size(dsts)) AS total"), F.expr(f"min({PIECE}) AS first_piece"))
+            .toArrow()
         )
         pieces = blocks.join(F.broadcast(totals), "src", "left").selectExpr(
             *blocks.columns,

@@ -32,6 +32,8 @@ from linkrank.plans.storage import (
     pin_when_due,
 )
 
+_TOPICS_PER_ROW = 16
+
 
 def pagerank_until_settled(
     graph: LinkGraph, tolerance: float = 0.001, damping: float = DAMPING
@@ -129,15 +131,33 @@ def restarting_scores(
     graph: LinkGraph, seeds: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """Return the positive ``topic, node, score`` rows of walks that start, and keep restarting,
-    with the score 1 at each of the distinct ``topic, node`` seeds."""
+    with the score 1 at each of the distinct ``topic, node`` seeds.
+
+    The commonest topics travel together as the columns of one row per node, which saves most of
+    the shuffle. Every other topic has rows of its own, with its score in the first column.
+    """
     check_iterations(iterations)
-    restarts = seeds.selectExpr("topic", "node", f"{damped('0', damping)} AS score")
-    share, summed = f"{damping}D * score / out_degree AS score", F.expr("sum(score) AS score")
-    scores = seeds.selectExpr("topic", "node", "1D AS score")
+    commonest_first = seeds.groupBy("topic").count().orderBy(F.desc("count"), "topic")
+    common = [row["topic"] for row in commonest_first.take(_TOPICS_PER_ROW)] or [None]
+    slots = [f"score_{i}" for i in range(len(common))]
+    slot = F.array_position(F.lit(common), F.col("topic")) - 1
+    scores = seeds.withColumn("slot", slot).selectExpr(
+        "node",
+        "IF(slot < 0, topic, NULL) AS rare_topic",
+        *(f"double(greatest(slot, 0) = {i}) AS {name}" for i, name in enumerate(slots)),
+    )
+
+    restart = damped("0", damping)
+    restarts = scores.selectExpr("node", "rare_topic", *(f"({restart}) * {name}" for name in slots))
+    shares = [f"{damping}D * {name} / out_degree AS {name}" for name in slots]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in slots]
     for done in range(iterations):
-        sent = graph.send(pin_when_due(scores, done), "topic", share)
-        scores = sent.unionByName(restarts).groupBy("topic", "node").agg(summed)
-    return scores
+        sent = graph.send(pin_when_due(scores, done), "rare_topic", *shares)
+        scores = sent.union(restarts).groupBy("node", "rare_topic").agg(*sums)
+
+    by_slot = scores.select("*", F.posexplode(F.array(*slots)).alias("slot", "score"))
+    topic = F.coalesce("rare_topic", F.get(F.lit(common), "slot"))
+    return by_slot.where("score > 0").select(topic.alias("topic"), "node", "score")
 
 
 def topic_pagerank(

@@ -108,14 +108,14 @@ def _sightings() -> list[tuple]:
 def odd_rows() -> dict[str, list[tuple]]:
     """Return the rows of every table."""
     addresses = ["u:A", "u:B", "u:A", "u:C", *(f"u:{i}" for i in range(46))]
-    topics = ["art", None, "Art", "sport", None]
+    topics = ["art", None, "Art", "sport", None] * 5 + [f"rare {i % 20}" for i in range(25)]
     rank_lines = [(path, line) for path, lines in _RANK_LINES.items() for line in lines]
     return {
         "link_lines": [(3 * i, f"f{i % 3}.nt", line) for i, line in enumerate([*ODD_DUMP, None])],
         "link_changes": _changes(),
         "page_links": _sightings(),
         "page_catalog": [
-            *((i, url, topics[i % 5], None) for i, url in enumerate(addresses)),
+            *((i, url, topics[i], None) for i, url in enumerate(addresses)),
             (999, "u:B", "unlinked", NOON),
         ],
         "rank_lines": [(i, *line) for i, line in enumerate(rank_lines)],

@@ -54,6 +54,13 @@ def test_long_rings_and_two_way_chains_are_strong_components(spark):
     assert_same_rows(components.strong_components(id_links(spark, links)), strong_rows(links))
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_strong_components_of_sparse_random_graphs(spark, seed):
+    draw = random.Random(seed)
+    links = [(page, page + draw.choice([-3, -1, 1, 2, 3])) for page in [*range(150)] * 2]
+    assert_same_rows(components.strong_components(id_links(spark, links)), strong_rows(links))
+
+
 def test_components_refuse_ids_that_a_hash_could_confuse(spark):
     with pytest.raises(TypeError):
         components.weak_components(frame(spark, [("a", "b")], "src STRING, dst STRING"))
