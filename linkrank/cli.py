@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.jobs import dumps as dump_jobs
@@ -60,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("linkrank").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"linkrank: {refusal}\n")
     if result is not None and args.save:
         write_table(result, args.save)

@@ -25,8 +25,10 @@ from linkrank.sources.tables import write_table
 from linkrank.sources.text import check_dialect, decode_ranks, read_lines, write_ranks
 from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
+# Partitions by source in a partitioned ranking and in a partitioned first look.
 DEFAULT_PARTITIONS = 16
 REPORT_PARTITIONS = 4
+
 LINKS_SCHEMA = "src STRING, dst STRING"
 RANKS_SCHEMA = "node STRING, rank DOUBLE"
 QUARTER_RANKS_SCHEMA = "quarter_start DATE, page_id BIGINT, rank DOUBLE"

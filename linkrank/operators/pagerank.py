@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.graph import LinkGraph
 from linkrank.plans.storage import pin_when_due
 
+# The share of its rank that a page passes on, and the iterations of a standard ranking.
 DAMPING = 0.85
 ITERATIONS = 3
 

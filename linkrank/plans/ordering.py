@@ -18,8 +18,9 @@ _SLICE = "_slice"
 
 def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """Return the first ``count`` rows with their ``position``; only those rows are numbered."""
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
+    # The constant group spares users Spark's warning about a window over a whole table.
+    first_rows = rows.orderBy(*order).limit(count).selectExpr("*", "explode(array(0)) AS _all")
+    return top_per_group(first_rows, ["_all"], order, count).select("position", *rows.columns)
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:

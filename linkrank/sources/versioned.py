@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkrank.plans.storage import materialize
 from linkrank.sources.filesystem import Folder, escape_glob
 
 COMMIT_MARKER = "_COMMITTED"
@@ -72,7 +73,7 @@ class VersionedTable(_CommittedFolders):
     """A table whose versions hold either all rows or only those that were added or changed.
 
     Writing a version number that has been reached does nothing, so a repeated batch is harmless.
-    Without a number, a write makes the next version.
+    Without a number, a write makes the next version, unless it has no rows to add or change.
     """
 
     def __init__(
@@ -113,6 +114,10 @@ class VersionedTable(_CommittedFolders):
             self.replace(kept.union(rows.select(*kept.columns)), version)
 
     def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
+        if version is None and not is_full:
+            rows = materialize(rows)
+            if rows.isEmpty():
+                return
         following = self._next_version()
         if version is None or version >= following:
             self._mark_committed(self._write(rows, version or following, is_full))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linkrank.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import CLUSTER_SIZED
 
 
@@ -29,6 +30,12 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of the hand-made tables of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
 @pytest.fixture
 def cluster_sized(spark: SparkSession) -> Iterator[None]:
     """Treat small test data as large: keys of a few rows are hot and no lookup is broadcast."""

@@ -40,6 +40,9 @@ ODD_DUMP = [
     "",
 ]
 
+# Pages 700 and 701 have nearly the same links.
+ODD_CRAWL = [*awkward_graph(), *((page, dst) for page in (700, 701) for dst in range(page - 688))]
+
 _RANK_LINES = {
     "tsv/part-0": ["<u:A>\t2.5", "<u:B>\toops", "\t'<u:C>'\t 1e0 \r", "<u:D>\t1\t2", "u:E\t-0.0"],
     "frames_keyed-4/part-0": ["(<u:A>,1.25)", "(<u:A>,4.)", "(<u:B>,.5)", "(<u:C>,+5E-1)", None],
@@ -101,7 +104,7 @@ def _changes() -> list[tuple]:
 def _sightings() -> list[tuple]:
     new_year = datetime(2025, 1, 1, tzinfo=UTC)
     times = [new_year, new_year - timedelta(seconds=1), new_year + timedelta(days=300), None]
-    links = [*awkward_graph(), (7, None), (500, None)]
+    links = [*ODD_CRAWL, (7, None), (500, None)]
     return [(src, dst, times[i % 7 % 4]) for i, (src, dst) in enumerate(links)]
 
 

@@ -9,16 +9,27 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkrank.operators import components, density, depth, similarity
+from linkrank.operators import components, similarity
 from linkrank.operators.communities import communities
-from linkrank.operators.graph import LinkGraph
 from linkrank.queries import inputs, structure
 from tests import brute_force
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, data_folder, frame, id_links
 
 LINKS = brute_force.awkward_graph()
 
 
+@pytest.fixture
+def crawl(spark, tmp_path):
+    """Return a function that stores links as a crawl, beside a link that was not resolved."""
+
+    def stored(links):
+        sightings = [(src, dst, None) for src, dst in [*links, (-9, None)]]
+        return write_tables(tmp_path, {"page_links": sightings})
+
+    return stored
+
+
 def weak_rows(links):
     groups = brute_force.strong_components([*links, *brute_force.both_ways(links)])
     return [(node, min(group), len(group)) for node, group in groups.items()]
@@ -34,8 +45,8 @@ def strong_rows(links):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_weak_components(spark):
-    assert_same_rows(components.weak_components(id_links(spark, LINKS)), weak_rows(LINKS))
+def test_weak_components(spark, crawl):
+    assert_same_rows(structure.weak_components(spark, crawl(LINKS)), weak_rows(LINKS))
 
 
 def test_a_long_chain_is_one_weak_component(spark):
@@ -44,8 +55,8 @@ def test_a_long_chain_is_one_weak_component(spark):
 
 
 @pytest.mark.usefixtures("cluster_sized")
-def test_strong_components(spark):
-    assert_same_rows(components.strong_components(id_links(spark, LINKS)), strong_rows(LINKS))
+def test_strong_components(spark, crawl):
+    assert_same_rows(structure.strong_components(spark, crawl(LINKS)), strong_rows(LINKS))
 
 
 def test_long_rings_and_two_way_chains_are_strong_components(spark):
@@ -67,7 +78,7 @@ def test_components_refuse_ids_that_a_hash_could_confuse(spark):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_click_depths(spark):
+def test_click_depths(spark, crawl):
     links = [*LINKS, *pairwise([203, *range(600, 606)])]
     targets = brute_force.targets_by_source(links)
     found = brute_force.distances(targets, min(targets, key=lambda n: (-len(targets[n]), n)))
@@ -76,16 +87,15 @@ def test_click_depths(spark):
         (node, found.get(node), min((a for a, b in shortest if b == node), default=None))
         for node in brute_force.nodes_of(links)
     ]
-    graph = LinkGraph.build(id_links(spark, links))
-    assert_same_rows(depth.click_depths(graph, depth.main_index(graph)), expected)
+    assert_same_rows(structure.click_depth(spark, crawl(links)), expected)
 
 
 @pytest.mark.usefixtures("any_size")
-def test_core_numbers(spark):
+def test_core_numbers(spark, crawl):
     neighbours = brute_force.targets_by_source(brute_force.both_ways(LINKS))
     cores = brute_force.core_numbers(LINKS)
     expected = [(node, len(neighbours[node]), core) for node, core in cores.items()]
-    assert_same_rows(density.core_numbers(id_links(spark, LINKS)), expected)
+    assert_same_rows(structure.core_numbers(spark, crawl(LINKS)), expected)
 
 
 def families():

@@ -12,8 +12,10 @@ from linkrank import LinkGraph, dump_graph, pagerank
 from linkrank.operators import pagerank_variants as variants
 from linkrank.operators.degrees import partition_sizes
 from linkrank.operators.pagerank import rank_history, ranks_after, seed_ranks
-from linkrank.operators.rank_reports import preview_stages
+from linkrank.queries.ranking import pagerank_normalized
+from linkrank.queries.reports import preview_stages
 from tests import brute_force
+from tests.odd_tables import ODD_CRAWL, ODD_DUMP
 from tests.support import SEVEN_PAGES, assert_same_rows, id_links, physical_plan, text_lines
 
 # Worked out with exact fractions; a page that is not named must have no row.
@@ -108,14 +110,14 @@ def test_settling_ends_when_all_rank_has_leaked(spark):
     assert_same_rows(variants.pagerank_until_settled(graph_of(spark, [(1, 2), (2, 3)])), [])
 
 
-def test_normalized_ranks_solve_the_textbook_equations(spark):
-    ranks = dict(variants.normalized_pagerank(graph_of(spark, LINKS)).collect())
-    assert ranks == pytest.approx(brute_force.textbook_pagerank(LINKS), rel=0.001)
+def test_normalized_ranks_solve_the_textbook_equations(spark, odd_tables):
+    ranks = dict(pagerank_normalized(spark, odd_tables).collect())
+    assert ranks == pytest.approx(brute_force.textbook_pagerank(ODD_CRAWL), rel=0.001)
     assert sum(ranks.values()) == pytest.approx(1)
 
 
-def test_previewed_rows_are_true_of_the_whole_graph(spark):
-    links = [(str(src), str(dst)) for src, dst in LINKS]
+def test_previewed_rows_are_true_of_the_whole_graph(spark, odd_tables):
+    links = brute_force.dump_edges(ODD_DUMP)
     degree = {src: len(targets) for src, targets in brute_force.targets_by_source(links).items()}
     truth = {
         "edge": dict.fromkeys(links),
@@ -124,7 +126,8 @@ def test_previewed_rows_are_true_of_the_whole_graph(spark):
         "share": {(src, dst): 1 / degree[src] for src, dst in links},
         "rank": {(node, None): rank for node, rank in brute_force.pagerank(links, 1).items()},
     }
-    rows = set(preview_stages(graph_of(spark, LINKS), rank_rows=20).collect())
-    assert [sum(row.stage == stage for row in rows) for stage in truth] == [5, 5, 5, 5, 20]
+    rows = set(preview_stages(spark, odd_tables).collect())
+    sizes = [sum(row.stage == stage for row in rows) for stage in truth]
+    assert sizes == [5, 5, 5, 5, len(truth["rank"])]
     for stage, node, target, amount in rows:
         assert amount == pytest.approx(truth[stage][node, target])

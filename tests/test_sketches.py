@@ -14,8 +14,9 @@ from tests import brute_force
 from tests.support import data_folder, frame, id_links
 
 
-def test_graph_size_is_close_for_each_file_and_the_whole_dump(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_graph_size_is_close_for_each_file_and_the_whole_dump(spark, odd_tables, tables):
+    folder = odd_tables if tables == "odd" else data_folder("sf0.01")
     triples = inputs.dump_triples(spark, folder).select("file_name", "subject", "object").collect()
     estimates = dumps.approx_graph_size(spark, folder).collect()
     assert {row.scope for row in estimates} == {"(all)", *(name for name, _, _ in triples)}

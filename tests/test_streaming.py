@@ -13,7 +13,7 @@ from linkrank.streaming.base import read_feed
 from linkrank.streaming.changes import HourlyChanges, LiveDegrees, TrendingTargets
 from linkrank.streaming.links import EdgeIngest, RankRefresh
 from linkrank.streaming.runs import BestPageWatch
-from tests.odd_tables import odd_rows, write_tables
+from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, run_sql, stop_before_commit, write_parquet
 
 # Each job with its feed, the table at which it is stopped and the SQL of its final result.
@@ -28,16 +28,15 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job_class", JOBS)
-def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, job_class):
+def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, odd_tables, job_class):
     table, stopped_table, sql = JOBS[job_class]
-    tables = write_tables(tmp_path / "tables", odd_rows())
     rows = odd_rows()[table]
     random.Random(2).shuffle(rows)
 
     def job():
         restarted = job_class(spark, f"{tmp_path}/job")
         if isinstance(restarted, LiveDegrees):
-            restarted.create(inputs.dump_links(spark, tables))
+            restarted.create(inputs.dump_links(spark, odd_tables))
         return restarted
 
     def catch_up():
@@ -51,7 +50,7 @@ def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, job_class
     with stop_before_commit(f"{stopped_table}/0000000002"):
         catch_up()
     assert_same_rows(job().read(), after_first_batch)
-    assert_same_rows(catch_up(), run_sql(sql, tables)[1])
+    assert_same_rows(catch_up(), run_sql(sql, odd_tables)[1])
 
 
 def test_ingesting_quarantines_every_broken_line(spark, tmp_path):

@@ -15,7 +15,7 @@ from linkrank.queries import dumps, dumps_sql
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.text import read_lines
 from tests import brute_force
-from tests.odd_tables import NOON, ODD_DUMP, odd_rows, write_tables
+from tests.odd_tables import NOON, ODD_DUMP, odd_rows
 from tests.support import assert_same_rows, frame, run_sql, stop_before_commit, text_lines
 
 
@@ -46,7 +46,7 @@ def test_a_trial_dump_keeps_whole_pages_and_depends_only_on_its_seed(spark, tmp_
     assert trial("other", lines, seed=2) != written
 
 
-def test_merging_changes_ignores_order_repeats_and_stops(spark, tmp_path):
+def test_merging_changes_ignores_order_repeats_and_stops(spark, tmp_path, odd_tables):
     feed = odd_rows()["link_changes"]
     newer, older = (frame(spark, part, SCHEMAS["link_changes"]) for part in (feed[1::2], feed[::2]))
     dumped = brute_force.dump_edges(ODD_DUMP)
@@ -59,13 +59,14 @@ def test_merging_changes_ignores_order_repeats_and_stops(spark, tmp_path):
 
     for changes in (newer, older, newer):
         table.merge(changes)
-    _, expected = run_sql(dumps_sql.MERGED_EDGES, write_tables(tmp_path, odd_rows()))
+    assert table.states.latest_version() == 2
+    _, expected = run_sql(dumps_sql.MERGED_EDGES, odd_tables)
     assert_same_rows(table.edges(), expected)
     assert_same_rows(table.quarantine.read(), feed[7:11])
 
 
-def test_new_addresses_get_unused_ids(spark, tmp_path):
-    rows = dumps.page_id_upsert(spark, write_tables(tmp_path, odd_rows())).collect()
+def test_new_addresses_get_unused_ids(spark, odd_tables):
+    rows = dumps.page_id_upsert(spark, odd_tables).collect()
     known = {url: page_id for page_id, url, _, _ in reversed(odd_rows()["page_catalog"])}
     nodes = brute_force.nodes_of(brute_force.dump_edges(ODD_DUMP))
     dumped = {node[1:-1] for node in nodes if node[0] + node[-1] == "<>"}
@@ -76,10 +77,10 @@ def test_new_addresses_get_unused_ids(spark, tmp_path):
         assert row.page_id > 999 if row.old_id is None else row.page_id == row.old_id
 
 
-def test_encoded_edges_decode_to_the_links_between_addresses(spark, tmp_path):
-    tables = write_tables(tmp_path, odd_rows())
-    address = {row.page_id: f"<{row.url}>" for row in dumps.page_id_upsert(spark, tables).collect()}
-    encoded = dumps.encoded_edges(spark, tables).collect()
+def test_encoded_edges_decode_to_the_links_between_addresses(spark, odd_tables):
+    pages = dumps.page_id_upsert(spark, odd_tables).collect()
+    address = {page.page_id: f"<{page.url}>" for page in pages}
+    encoded = dumps.encoded_edges(spark, odd_tables).collect()
     expected = [edge for edge in brute_force.dump_edges(ODD_DUMP) if {*edge} <= {*address.values()}]
     assert_same_rows([(address[src], address[dst]) for src, dst in encoded], expected)
 
