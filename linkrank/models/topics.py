@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkrank.models.evaluation import Evaluated, evaluate
 from linkrank.operators.graph import LinkGraph, neighbour_links
-from linkrank.operators.pagerank_variants import restarting_scores
+from linkrank.operators.topic_ranks import restarting_scores
 
 
 def classify_topics(

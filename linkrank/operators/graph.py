@@ -166,11 +166,11 @@ class LinkGraph:
         ``out_degree`` and ``own``, which marks the row that a node kept. Since ``state`` is used
         only once, a chain of such steps gives a plan that grows linearly.
         """
-        targets = f"IF(dsts IS NOT NULL AND ({senders}), concat(array(src), dsts), array(src))"
+        keeps = f"{PIECE} = 0" if self.hot_sources else "coalesce(is_first, true)"
+        itself = f"IF({keeps}, array(src), array())"
+        recipients = f"IF(dsts IS NOT NULL AND ({senders}), concat({itself}, dsts), {itself})"
         delivered = self.attach(state, "right").selectExpr(
-            f"posexplode({targets}) AS (slot, node)", "* EXCEPT (dsts)"
-        )
-        first_copy = f"{PIECE} = 0" if self.hot_sources else "coalesce(is_first, true)"
-        return delivered.where(f"slot > 0 OR {first_copy}").selectExpr(
-            *state.columns, "src", "out_degree", "slot = 0 AS own"
+            f"posexplode({recipients}) AS (slot, node)", "* EXCEPT (dsts)"
         )
+        own = f"slot = 0 AND {keeps} AS own"
+        return delivered.selectExpr(*state.columns, "src", "out_degree", own)

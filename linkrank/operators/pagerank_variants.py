@@ -1,4 +1,4 @@
-"""Other ways to score pages by their links."""
+"""PageRank with other starts, weights, damping factors, periods and rules for stopping."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import quarter_start
-from linkrank.operators.graph import LinkGraph, all_nodes, reversed_links
+from linkrank.operators.graph import LinkGraph, all_nodes
 from linkrank.operators.pagerank import (
     DAMPING,
     ITERATIONS,
@@ -23,7 +23,6 @@ from linkrank.operators.pagerank import (
     seed_ranks,
     sum_contributions,
 )
-from linkrank.plans.skew import skew_join
 from linkrank.plans.storage import (
     CHECKPOINT_INTERVAL,
     materialize,
@@ -32,8 +31,6 @@ from linkrank.plans.storage import (
     pin_when_due,
 )
 
-_TOPICS_PER_ROW = 16
-
 
 def pagerank_until_settled(
     graph: LinkGraph, tolerance: float = 0.001, damping: float = DAMPING
@@ -127,52 +124,6 @@ def damping_sweep(
     return ranks
 
 
-def restarting_scores(
-    graph: LinkGraph, seeds: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """Return the positive ``topic, node, score`` rows of walks that start, and keep restarting,
-    with the score 1 at each of the distinct ``topic, node`` seeds.
-
-    The commonest topics travel together as the columns of one row per node, which saves most of
-    the shuffle. Every other topic has rows of its own, with its score in the first column.
-    """
-    check_iterations(iterations)
-    commonest_first = seeds.groupBy("topic").count().orderBy(F.desc("count"), "topic")
-    common = [row["topic"] for row in commonest_first.take(_TOPICS_PER_ROW)] or [None]
-    slots = [f"score_{i}" for i in range(len(common))]
-    slot = F.array_position(F.lit(common), F.col("topic")) - 1
-    scores = seeds.withColumn("slot", slot).selectExpr(
-        "node",
-        "IF(slot < 0, topic, NULL) AS rare_topic",
-        *(f"double(greatest(slot, 0) = {i}) AS {name}" for i, name in enumerate(slots)),
-    )
-
-    restart = damped("0", damping)
-    restarts = scores.selectExpr("node", "rare_topic", *(f"({restart}) * {name}" for name in slots))
-    shares = [f"{damping}D * {name} / out_degree AS {name}" for name in slots]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in slots]
-    for done in range(iterations):
-        sent = graph.send(pin_when_due(scores, done), "rare_topic", *shares)
-        scores = sent.union(restarts).groupBy("node", "rare_topic").agg(*sums)
-
-    by_slot = scores.select("*", F.posexplode(F.array(*slots)).alias("slot", "score"))
-    topic = F.coalesce("rare_topic", F.get(F.lit(common), "slot"))
-    return by_slot.where("score > 0").select(topic.alias("topic"), "node", "score")
-
-
-def topic_pagerank(
-    graph: LinkGraph, labels: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """Return the positive ``topic, node, score`` rows of a PageRank that restarts at each topic's
-    nodes (Haveliwala, 2002). ``labels`` has distinct ``node, topic`` rows."""
-    labelled = labels.where("topic IS NOT NULL").select("topic", "node")
-    seeds = materialize(labelled.join(all_nodes(graph.edges()), "node", "left_semi"))
-    # The recurrence is linear, so dividing by the number of seeds can wait until the end.
-    scores = pin(restarting_scores(graph, seeds, iterations, damping))
-    counted = skew_join(scores, seeds.groupBy("topic").count(), ["topic"])
-    return counted.selectExpr("topic", "node", "score / count AS score")
-
-
 def seen_quarters(links: DataFrame) -> list[date]:
     """Return the first days of the quarters in which links were seen, four a year at most."""
     quarters = links.dropna(subset="seen_at").select(quarter_start("seen_at")).distinct()
@@ -198,34 +149,6 @@ def quarterly_pagerank(
     return ranks.selectExpr("node.quarter AS quarter_start", "node.id AS node", "rank")
 
 
-def hub_and_authority_scores(graph: LinkGraph, iterations: int = 10) -> DataFrame:
-    """Return ``node, hub, authority`` (Kleinberg, 1999), each score summing to 1.
-
-    Scaling commutes with the iteration, so scores are scaled at checkpoints only.
-    """
-    if iterations < 1:
-        raise ValueError(f"at least one iteration is needed, not {iterations}")
-    backward = LinkGraph.build(reversed_links(graph.edges()))
-    summed = F.expr("sum(score) AS score")
-
-    def passed_along(edges: LinkGraph, scores: DataFrame) -> DataFrame:
-        return edges.send(scores, "score").groupBy("node").agg(summed)
-
-    def scaled(scores: DataFrame) -> DataFrame:
-        scores, found = pin_and_measure(scores, total="coalesce(sum(score), 1)")
-        return scores.withColumn("score", F.col("score") / found["total"])
-
-    authorities = passed_along(graph, graph.out_degrees().selectExpr("node", "1D AS score"))
-    for done in range(1, iterations):
-        if done % CHECKPOINT_INTERVAL == 0:
-            authorities = scaled(authorities)
-        authorities = passed_along(graph, passed_along(backward, authorities))
-    authorities = scaled(authorities)
-    hubs = scaled(passed_along(backward, authorities))
-    both = hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full")
-    return both.fillna(0.0, ["hub", "authority"])
-
-
 def _check_convergent(tolerance: float, damping: float) -> None:
     if tolerance <= 0 or not 0 <= damping < 1:
         raise ValueError("ranks settle only with a positive tolerance and a damping factor below 1")

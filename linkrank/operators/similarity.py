@@ -1,5 +1,7 @@
 """Pairs of pages with links in common, found exactly without pairing all pages that share a link.
 
+A page is taken as a set of members: the pages that cite it, or those it links to.
+
 Both searches use prefix filtering (Bayardo, Ma and Srikant, 2007). If two sets share k members,
 they still share one after each loses its last k - 1 in a common order. With the busiest members
 last, the groups that would give the most pairs are never paired at all. A bit mask of each set
@@ -81,10 +83,10 @@ def similar_link_pairs(
     targets = pin(distinct_edges(links).toDF("page", "member"))
     described, hot_pages = _described(targets, min_targets)
     ordered = SlicedWindow.over(described, ["page"], ["count", "member"]).running_totals(rows="1")
-    # A page shares at least this much with any partner, and more with one that is no smaller.
-    prefixes = ordered.selectExpr(*described.columns, "size - running_rows + 1 AS remaining").where(
-        f"remaining >= {ratio} * size"
-    )
+    ordered = ordered.selectExpr(*described.columns, "size - running_rows + 1 AS remaining")
+    # A member can be the first shared one only if enough members remain from it on. The smaller
+    # page of a pair must share a larger part of its members, so its prefix is shorter.
+    prefixes = ordered.where(f"remaining >= {ratio} * size")
     in_short_prefix = f"a.remaining * (1 + {ratio}) >= 2 * {ratio} * a.size"
     candidates = (
         _pairs_sharing_a_member(prefixes, in_short_prefix)

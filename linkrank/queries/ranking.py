@@ -10,7 +10,9 @@ from linkrank.jobs import ranking as jobs
 from linkrank.operators import pagerank_variants as variants
 from linkrank.operators.changes import links_after_changes
 from linkrank.operators.graph import LinkGraph
+from linkrank.operators.hubs import hub_and_authority_scores
 from linkrank.operators.pagerank import ITERATIONS, pagerank
+from linkrank.operators.topic_ranks import topic_pagerank
 from linkrank.plans.storage import materialize, scratch_path
 from linkrank.queries import inputs
 from linkrank.sources.tables import read_table
@@ -108,7 +110,7 @@ def pagerank_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pagerank_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the crawl's pages from the viewpoint of each topic."""
     graph, labels = inputs.crawl_graph(spark, sf_dir), inputs.catalog_nodes(spark, sf_dir)
-    return variants.topic_pagerank(graph, labels).toDF("topic", "page_id", "score")
+    return topic_pagerank(graph, labels).toDF("topic", "page_id", "score")
 
 
 def pagerank_by_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,5 +121,5 @@ def pagerank_by_quarter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def hubs_and_authorities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the crawl's pages as lists of good links and as much-listed pages."""
-    scores = variants.hub_and_authority_scores(inputs.crawl_graph(spark, sf_dir))
+    scores = hub_and_authority_scores(inputs.crawl_links(spark, sf_dir))
     return scores.withColumnRenamed("node", "page_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.sources.filesystem import Folder, escape_glob
@@ -24,12 +24,17 @@ def scan_runs(spark: SparkSession, root: str) -> DataFrame:
     runs = [escape_glob(f"{folder.path}/{name}") for name in folder.subfolders()]
     # The recursive lookup keeps Spark from taking a folder named a=b for a partition.
     lines = spark.read.text(runs, recursiveFileLookup=True)
-    # Paths come percent-encoded, but with plain plus signs.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    parts = F.array_remove(F.split(path, "/"), "")
+    path = F.col("_metadata.file_path")
     root_depth = len([part for part in folder.path.split("/") if part])
-    return lines.where(F.size(parts) == root_depth + 2).select(
-        F.element_at(parts, -2).alias("run"),
-        F.substring_index(path, "/", -2).alias("file_path"),
+    own_lines = lines.where(F.size(F.array_remove(F.split(path, "/"), "")) == root_depth + 2)
+    file_path = F.substring_index(path, "/", -2)
+    return own_lines.select(
+        _decoded(F.substring_index(file_path, "/", 1)).alias("run"),
+        _decoded(file_path).alias("file_path"),
         "value",
     )
+
+
+def _decoded(path: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

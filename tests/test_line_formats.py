@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from linkrank.functions.ranks import quote_node, unquote_node
+from linkrank.functions.text import ASCII_WHITESPACE
 from linkrank.operators import rank_lines, run_log, triples
 from tests.support import assert_same_rows, text_lines
 
@@ -87,6 +92,45 @@ def test_rank_lines_are_read_or_rejected(spark):
     assert_same_rows(rank_lines.rejected_lines(lines), REJECTED_RANK_LINES.items())
 
 
+def random_texts(pieces, count=3000):
+    draw = random.Random(6)
+    return ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(count)]
+
+
+def read_rank_line(line):
+    """Read one line in plain Python; raises ValueError if it is unreadable."""
+    line = line.strip(ASCII_WHITESPACE)
+    in_parentheses = line[1:-1] if line[:1] + line[-1:] == "()" else ""
+    node, rank = line.split("\t") if line.count("\t") == 1 else in_parentheses.rsplit(",", 1)
+    if rank.strip() != rank.strip(" "):
+        raise ValueError(rank)
+    for pairs in (("''", '""'), ("<>",)):
+        if len(node) > 1 and node[0] + node[-1] in pairs:
+            node = node[1:-1]
+    return node, float(rank)
+
+
+def test_random_rank_lines_are_read_as_in_plain_python(spark):
+    nodes = random_texts([*"<>'\"(), \t", "<é>", "\N{GOTHIC LETTER AHSA}", "\N{LINE SEPARATOR}"])
+    ranks = random_texts([*"1123.eE+- \t", "nan", "Inf", "\N{NEXT LINE}"])
+    shapes = ["({},{})", " ({}, {})\r", "{}\t{}"]
+    lines = {shape.format(*pair) for pair in zip(nodes, ranks[::-1]) for shape in shapes}
+    expected = []
+    for line in lines:
+        with suppress(ValueError):
+            expected.append((line, *read_rank_line(line)))
+    assert len(expected) > 500
+    parsed = rank_lines.parse_rank_lines(text_lines(spark, lines))
+    assert_same_rows(parsed.drop("dialect"), expected)
+
+
+def test_random_nodes_are_quoted_as_python_quotes_them(spark):
+    nodes = set(random_texts([*"'\"\\$1,", "é"]))
+    quoted = text_lines(spark, nodes).withColumn("quoted", quote_node(F.col("value")))
+    both_ways = quoted.withColumn("unquoted", unquote_node("quoted"))
+    assert_same_rows(both_ways, [(node, repr(node), node) for node in nodes])
+
+
 def test_a_name_prefix_is_compared_literally(spark):
     lines = text_lines(spark, ["(<a.%/b_c/d>,1)", "(<ax%/e>,2)", "(<A.%/f>,3)", "(<a.%/>,4)"])
     named = rank_lines.named_ranks(rank_lines.parse_rank_lines(lines), "a.%/")

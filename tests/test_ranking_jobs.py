@@ -122,6 +122,7 @@ def test_best_pages_come_from_the_files_directly_inside_each_run(spark, tmp_path
     files = {
         "tsv/part-0": "<u:A>\t2.5\n<u:B>\toops\n",
         "tsv/deeper/part-0": "(<u:Z>,99.0)\n",
+        "tsv/deeper/broken.gz": "opening this file would fail the job",
         "tsv/day=1/part-0": "(<u:Z>,99.0)\n",
         "my run+%20[1]/part-0": "(<u:A>,1.25)\n(<u:Paris,_Texas>,3.5)\n",
         "my run+%20[1]/part-1": "(<u:Mercury_(planet)>,3.5)\n(<u:N>,nan)",
