@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +66,11 @@ def normalized_pagerank(
 
     Rank that reaches a dead end is spread evenly, like the restarts, so it only scales the result.
     The scores are therefore summed without it, one path length per iteration, and scaled at the
-    end. If iteration k adds at most a fraction f to any score, all later iterations together add
-    at most (k + 1) * f to any score, which is the test for stopping.
+    end.
+
+    The test for stopping is a proven bound. If the last iteration added to no score more than the
+    fraction f of its value after iteration m, then no score lacks more than the fraction
+    (m + 1) * f. An earlier m gives a smaller factor, enlarged by how much scores have grown since.
     """
     _check_convergent(tolerance, damping)
     arrived = f"{damping}D * coalesce(sum(IF(own, NULL, added / out_degree)), 0)"
@@ -73,16 +78,20 @@ def normalized_pagerank(
         F.expr(f"max(IF(own, score, NULL)) + {arrived} AS score"),
         F.expr(f"{arrived} AS added"),
     ]
-    state, done = all_nodes(graph.edges()).selectExpr("node", "1D AS score", "1D AS added"), 0
-    while True:
+    state = all_nodes(graph.edges()).selectExpr("node", "1D AS score", "1D AS added")
+    factor = math.inf
+    for done in count(CHECKPOINT_INTERVAL, CHECKPOINT_INTERVAL):
         for _ in range(CHECKPOINT_INTERVAL):
             state = graph.send_and_keep(state, "added > 0").groupBy("node").agg(*step)
-        done += CHECKPOINT_INTERVAL
         state, found = pin_and_measure(
             state, growth="coalesce(max(added / score), 0)", total="coalesce(sum(score), 1)"
         )
-        if (done + 1) * found["growth"] <= tolerance / (1 + tolerance):
-            return state.select("node", (F.col("score") / found["total"]).alias("rank"))
+        factor = min(factor, done + 1)
+        if factor * found["growth"] <= tolerance / (1 + tolerance):
+            break
+        # The largest growth never rises from one iteration to the next.
+        factor /= (1 - found["growth"]) ** CHECKPOINT_INTERVAL
+    return state.select("node", (F.col("score") / found["total"]).alias("rank"))
 
 
 def warm_start_pagerank(

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkrank.plans.storage import materialize
 from linkrank.sources.filesystem import Folder, escape_glob
 
 COMMIT_MARKER = "_COMMITTED"
@@ -53,16 +52,16 @@ class _CommittedFolders:
         names = self._folder.subfolders_holding(COMMIT_MARKER)
         return [_Commit(int(name.split("-")[0]), "-full-" in name, name) for name in names]
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool, *partition_by: str) -> str:
-        """Write a folder that does not count yet and return its name."""
+    def _write(self, rows: DataFrame, version: int, is_full: bool, *partition_by: str) -> _Commit:
+        """Write a folder that does not count yet."""
         name = f"{version:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex}"
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
         path = f"{self._folder.path}/{name}"
         rows.selectExpr(*typed).write.parquet(path, partitionBy=list(partition_by) or None)
-        return name
+        return _Commit(version, is_full, name)
 
-    def _mark_committed(self, name: str) -> None:
-        self._folder.write_text(f"{name}/{COMMIT_MARKER}", "")
+    def _mark_committed(self, written: _Commit) -> None:
+        self._folder.write_text(f"{written.name}/{COMMIT_MARKER}", "")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         paths = [escape_glob(f"{self._folder.path}/{commit.name}") for commit in commits]
@@ -114,13 +113,12 @@ class VersionedTable(_CommittedFolders):
             self.replace(kept.union(rows.select(*kept.columns)), version)
 
     def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
-        if version is None and not is_full:
-            rows = materialize(rows)
-            if rows.isEmpty():
-                return
         following = self._next_version()
-        if version is None or version >= following:
-            self._mark_committed(self._write(rows, version or following, is_full))
+        if version is not None and version < following:
+            return
+        written = self._write(rows, following if version is None else version, is_full)
+        if is_full or version is not None or not self._scan([written]).isEmpty():
+            self._mark_committed(written)
 
     def _needed_commits(self, version: int | None) -> list[_Commit]:
         """Return the last full version up to ``version`` and the changes after it."""
@@ -147,9 +145,10 @@ class PartitionedTable(_CommittedFolders):
 
     def replace_partitions(self, values: Iterable[object], rows: DataFrame) -> None:
         """Make ``rows`` the contents of the partitions ``values``, emptying those without rows."""
-        name = self._write(rows, self._next_version(), False, self._column)
-        self._folder.write_text(f"{name}/{PARTITION_LIST}", json.dumps([str(v) for v in values]))
-        self._mark_committed(name)
+        written = self._write(rows, self._next_version(), False, self._column)
+        replaced = json.dumps([str(value) for value in values])
+        self._folder.write_text(f"{written.name}/{PARTITION_LIST}", replaced)
+        self._mark_committed(written)
 
     def read(self) -> DataFrame:
         """Return every partition as it was last written; older copies are not scanned."""

@@ -16,7 +16,14 @@ from linkrank.queries.ranking import pagerank_normalized
 from linkrank.queries.reports import preview_stages
 from tests import brute_force
 from tests.odd_tables import ODD_CRAWL, ODD_DUMP
-from tests.support import SEVEN_PAGES, assert_same_rows, id_links, physical_plan, text_lines
+from tests.support import (
+    SEVEN_PAGES,
+    assert_same_rows,
+    id_links,
+    physical_plan,
+    text_lines,
+    write_parquet,
+)
 
 # Worked out with exact fractions; a page that is not named must have no row.
 SEVEN_PAGE_RANKS = [
@@ -94,6 +101,16 @@ def test_an_iteration_takes_one_shuffle_and_no_python(spark):
     assert not re.search("Python|Broadcast|Sort", plan)
 
 
+def test_ranks_survive_the_loss_of_all_shuffle_files_and_of_the_input(spark, tmp_path):
+    path = tmp_path / "links.parquet"
+    write_parquet(path, LINKS, "src BIGINT, dst BIGINT")
+    ranks = pagerank(LinkGraph.build(spark.read.parquet(str(path))), 7)
+    write_parquet(path, [], "src BIGINT, dst BIGINT")
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert_same_rows(ranks, brute_force.pagerank(LINKS, 7).items())
+
+
 @pytest.mark.parametrize("tolerance", [0.5, 0.02])
 def test_settling_stops_at_the_first_quiet_iteration(spark, tolerance):
     def is_quiet(iteration):
