@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.rank_lines import classify_rank_lines, rejected_lines
 from linkrank.operators.run_log import parse_timings, time_panels
 from linkrank.operators.runs import best_per_run, finished_runs
+from linkrank.plans.concurrency import run_together
 from linkrank.plans.storage import materialize, pin_and_measure
 from linkrank.sources.run_folders import list_runs, scan_runs
 from linkrank.sources.tables import write_table
@@ -64,8 +65,11 @@ class RunRankTable:
         # One name per partition folder.
         runs = [row["run"] for row in classified.select("run").distinct().collect()]
         rejected = classified.where("problem <> 'blank'").withColumnRenamed("problem", "reason")
-        self.quarantine.replace_partitions(runs, rejected)
-        self.ranks.replace_partitions(runs, classified.where("problem IS NULL"))
+        run_together(
+            lines.sparkSession,
+            lambda: self.quarantine.replace_partitions(runs, rejected),
+            lambda: self.ranks.replace_partitions(runs, classified.where("problem IS NULL")),
+        )
 
 
 class ServingTable:

@@ -56,8 +56,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class StreamJob(ABC):
     """A stream that keeps tables under ``path`` current and can be stopped at any moment.
 
-    Batch n writes version n + 1 of each table from that table's version n, so a batch that is
-    repeated after a stop changes nothing. The stream's checkpoint lies under ``path`` too.
+    Batch n writes version n + 1 of each table from the tables' versions n, in any order, so a
+    batch that is repeated after a stop only completes what is missing. The stream's checkpoint
+    lies under ``path`` too.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

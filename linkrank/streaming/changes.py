@@ -15,6 +15,7 @@ from linkrank.operators.changes import (
     valid_changes,
 )
 from linkrank.operators.degrees import degrees
+from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import top_per_group
 from linkrank.plans.storage import materialize
 from linkrank.sources.versioned import VersionedTable
@@ -48,9 +49,12 @@ class LiveDegrees(StreamJob):
     def write_batch(self, rows: DataFrame, version: int) -> None:
         updates = materialize(state_updates(self.states.read(version - 1), rows))
         increments = degrees(updates.where("step <> 0"), weight="step").drop("self_loops")
-        changed = _added_up(self.degrees.read(version - 1), materialize(increments), ["node"])
-        self.states.upsert(updates, version)
-        self.degrees.upsert(changed, version)
+
+        def write_degrees() -> None:
+            changed = _added_up(self.degrees.read(version - 1), materialize(increments), ["node"])
+            self.degrees.upsert(changed, version)
+
+        run_together(self.spark, lambda: self.states.upsert(updates, version), write_degrees)
 
     def read(self) -> DataFrame:
         return self.degrees.read().where("in_degree > 0 OR out_degree > 0")
@@ -123,7 +127,6 @@ class TrendingTargets(StreamJob):
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         grown = materialize(_added_up(self.counts.read(version - 1), rows, self._keys))
-        self.counts.upsert(grown, version)
         # Counts only grow, so a leader is an earlier leader or a target that has just grown.
         contenders = (
             self.leaders.read(version - 1)
@@ -134,7 +137,11 @@ class TrendingTargets(StreamJob):
         )
         order = [F.desc("n_sources"), "dst"]
         leaders = top_per_group(contenders, ["window_start"], order, self.count)
-        self.leaders.replace(leaders, version)
+        run_together(
+            self.spark,
+            lambda: self.counts.upsert(grown, version),
+            lambda: self.leaders.replace(leaders, version),
+        )
 
     def read(self) -> DataFrame:
         return self.leaders.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators.graph import LinkGraph, crawl_links, distinct_edges
 from linkrank.operators.pagerank import ITERATIONS, pagerank
 from linkrank.operators.triples import classify_lines
+from linkrank.plans.concurrency import run_together
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import VersionedTable
 from linkrank.streaming.base import StreamJob, first_arrivals
@@ -26,8 +27,12 @@ class EdgeIngest(StreamJob):
         return first_arrivals(lines.selectExpr("subject AS src", "object AS dst", broken))
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
-        self.quarantine.append(rows.where("broken IS NOT NULL").select("broken.*"), version)
-        self.edges.append(rows.where("broken IS NULL"), version)
+        broken = rows.where("broken IS NOT NULL").select("broken.*")
+        run_together(
+            self.spark,
+            lambda: self.quarantine.append(broken, version),
+            lambda: self.edges.append(rows.where("broken IS NULL"), version),
+        )
 
     def read(self) -> DataFrame:
         return self.edges.read()

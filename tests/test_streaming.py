@@ -16,21 +16,21 @@ from linkrank.streaming.runs import BestPageWatch
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, run_sql, stop_before_commit, write_parquet
 
-# Each job with its feed, the table at which it is stopped and the SQL of its final result.
+# Each job with its feed, its tables (the result last) and the SQL of its final result.
 JOBS = {
-    EdgeIngest: ("link_lines", "edges", streams_sql.INGESTED_EDGES),
-    RankRefresh: ("page_links", "ranks", streams_sql.PUBLISHED_RANKS),
-    BestPageWatch: ("rank_lines", "best", streams_sql.BEST_ENTRIES),
-    LiveDegrees: ("link_changes", "degrees", streams_sql.LIVE_DEGREES),
-    HourlyChanges: ("link_changes", "hours", streams_sql.HOURLY_CHANGES),
-    TrendingTargets: ("link_changes", "leaders", streams_sql.TRENDING_TARGETS),
+    EdgeIngest: ("link_lines", ["edges"], streams_sql.INGESTED_EDGES),
+    RankRefresh: ("page_links", ["ranks"], streams_sql.PUBLISHED_RANKS),
+    BestPageWatch: ("rank_lines", ["best"], streams_sql.BEST_ENTRIES),
+    LiveDegrees: ("link_changes", ["states", "degrees"], streams_sql.LIVE_DEGREES),
+    HourlyChanges: ("link_changes", ["hours"], streams_sql.HOURLY_CHANGES),
+    TrendingTargets: ("link_changes", ["counts", "leaders"], streams_sql.TRENDING_TARGETS),
 }
 
 
 @pytest.mark.parametrize("job_class", JOBS)
 def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, odd_tables, job_class):
-    table, stopped_table, sql = JOBS[job_class]
-    rows = odd_rows()[table]
+    feed, tables, sql = JOBS[job_class]
+    rows = odd_rows()[feed]
     random.Random(2).shuffle(rows)
 
     def job():
@@ -39,18 +39,24 @@ def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, odd_table
             restarted.create(inputs.dump_links(spark, odd_tables))
         return restarted
 
-    def catch_up():
-        return job().catch_up(read_feed(spark, f"{tmp_path}/feed", SCHEMAS[table])).collect()
+    def deliver(batch):
+        path = tmp_path / "feed" / f"{batch}.parquet"
+        write_parquet(path, rows[batch :: len(tables) + 1], SCHEMAS[feed])
 
-    write_parquet(tmp_path / "feed" / "first.parquet", rows[::2], SCHEMAS[table])
-    after_first_batch = catch_up()
-    assert after_first_batch
+    def catch_up():
+        return job().catch_up(read_feed(spark, f"{tmp_path}/feed", SCHEMAS[feed])).collect()
 
-    write_parquet(tmp_path / "feed" / "second.parquet", rows[1::2], SCHEMAS[table])
-    with stop_before_commit(f"{stopped_table}/0000000002"):
-        catch_up()
-    assert_same_rows(job().read(), after_first_batch)
-    assert_same_rows(catch_up(), run_sql(sql, odd_tables)[1])
+    deliver(0)
+    result = catch_up()
+    assert result
+    for batch, table in enumerate(tables, start=1):
+        deliver(batch)
+        with stop_before_commit(f"{table}/{batch + 1:010d}"):
+            catch_up()
+        if table == tables[-1]:
+            assert_same_rows(job().read(), result)
+        result = catch_up()
+    assert_same_rows(result, run_sql(sql, odd_tables)[1])
 
 
 def test_ingesting_quarantines_every_broken_line(spark, tmp_path):
