@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from linkrank.plans.settings import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
@@ -136,3 +138,17 @@ def skew_join(
     if fits_broadcast(rows.sparkSession, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys.find(rows, keys).join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` of a few rows per key, without knowing which keys are hot.
+
+    The rows of every key are dealt over all partitions by ``spread_by``, and a lookup row is copied
+    only to the places where its key has rows. Nothing is broadcast; ``rows`` are read twice.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

@@ -72,11 +72,25 @@ def pin_when_due(rows: DataFrame, iterations_done: int) -> DataFrame:
     return pin(rows) if iterations_done and iterations_done % CHECKPOINT_INTERVAL == 0 else rows
 
 
-def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Pin ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
+def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
     observation = Observation()
     measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return pin(rows.observe(observation, *measures)), observation.get
+    return materialize(rows.observe(observation, *measures)), observation.get
+
+
+def pin_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
+    with _FIXED_LAYOUT.applied_to(rows.sparkSession):
+        return measure(rows, **aggregates)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch table, which is compressed and lets readers skip columns."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -85,8 +99,7 @@ def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     Unlike a checkpoint, a table has a true size. Loops that join a result with itself need that
     from time to time, because Spark's estimate is squared by every such join.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = scratch_path(spark, "table")
-    with _FIXED_LAYOUT.applied_to(spark):
-        rows.observe(observation, F.expr("count(*) AS size")).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["size"]
+    observation = Observation()
+    with _FIXED_LAYOUT.applied_to(rows.sparkSession):
+        table = store(rows.observe(observation, F.expr("count(*) AS size")))
+    return table, observation.get["size"]

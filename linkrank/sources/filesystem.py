@@ -49,8 +49,12 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small new file. Creating an empty one is atomic on every file system."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small new binary file."""
         with closing(self._files.create(self._resolve(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
