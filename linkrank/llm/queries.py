@@ -9,8 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import Tokenizer, Vocabulary
+from linkrank.llm.embedding_dedup import embedding_duplicates
 from linkrank.llm.exact_dedup import exact_duplicates
+from linkrank.llm.html_extraction import (
+    extract_main_text,
+    label_by_markup,
+    sample_pages,
+    train_content_model,
+)
+from linkrank.llm.jaccard_join import jaccard_components
+from linkrank.llm.language_model import LanguageModel
 from linkrank.llm.mixing import Target, keyword_topic, mix_to_targets
+from linkrank.llm.substring_dedup import remove_repeats
+from linkrank.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
 from linkrank.llm.url_filters import SPAM_RULES, SiteRule, judge_urls
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -36,6 +47,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Mark one of ``folds`` stable parts of the documents; a row without an id is never in it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
 def mix_targets() -> list[tuple[Column | str, Target]]:
     """Even out the sources most, the languages less and the topics least."""
     return [
@@ -84,3 +100,53 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mix_to_targets(read_corpus_table(spark, folder, "documents"), mix_targets())
     topic = keyword_topic(TOPIC_KEYWORDS).alias("topic")
     return mixed.select("doc_id", "source", "lang", topic, "n_tokens", "probability", "sampled")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 35 words or more that occur twice, and report what is left."""
+    cleaned = remove_repeats(read_corpus_table(spark, folder, "documents"), window=35)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a trigram model learnt from six sevenths of them."""
+    docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", is_held_out(7))
+    model = LanguageModel.train(docs.where("NOT held_out"), order=3)
+    scored = model.score(docs).withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint"))
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles are at least 80% alike."""
+    return jaccard_components(read_corpus_table(spark, folder, "documents")).drop("text_key")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the vectors that a cosine of 0.95 or more links, and keep the first of each group."""
+    return embedding_duplicates(read_corpus_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract every page's main text, with a model that also learns from self-labelling pages."""
+    pages = read_corpus_table(spark, folder, "pages")
+    weights = train_content_model(label_by_markup(sample_pages(pages.select("html"))))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(pages, weights).select("page_id", "url", "text", n_chars)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier learnt from three quarters of the labels.
+
+    ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
+    """
+    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out(4))
+    return judge_toxicity(read_corpus_table(spark, folder, "documents"), labels).select(
+        "doc_id",
+        is_held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )

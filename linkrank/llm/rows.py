@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.components import weak_components
+
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -44,3 +46,10 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         .join(keys, "key", "left_semi")
         .select("row.*")
     )
+
+
+def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest id that ``src, dst`` links lead to, or the row's own."""
+    components = weak_components(links).select(F.col("node").alias(id_column), "group_id")
+    joined = rows.join(components, id_column, "left")
+    return joined.withColumn("component_id", F.coalesce("group_id", id_column)).drop("group_id")
