@@ -27,6 +27,9 @@ _MARKUP = {
     "frame": ("div", "page wrapper container has-sidebar"),
 }
 
+# The parts that some sites leave without an element of their own.
+_LOOSE_PARTS = ("header", "menu", "article", "main", "footer")
+
 
 def starter_pages(count: int = 300, seed: int = 0) -> list[tuple[str, str]]:
     """Return pages as pairs of HTML and main text."""
@@ -45,20 +48,18 @@ class _Site:
         column = self._maybe(0.3, self._advert()) + column + self._maybe(0.2, self._teasers())
         columns = [self._part("main", column) if self._chance.random() < 0.5 else column]
         columns.insert(self._chance.randrange(2), self._maybe(0.6, self._sidebar()))
-        middle = self._chance.choice(
-            [
-                "".join(columns),
-                "".join(columns),
-                self._part("frame", "".join(columns)),
-                "<table><tr><td>{}<td>{}</table>".format(*columns),
-            ]
-        )
-        parts = [self._maybe(0.6, self._header()), self._maybe(0.8, self._part("menu", self._links()))]
-        parts += [middle, self._maybe(0.9, self._footer())]
+        header, footer = self._maybe(0.6, self._header()), self._maybe(0.9, self._footer())
+        parts = [header, self._maybe(0.8, self._part("menu", self._links())), "".join(columns), footer]
+        if self._chance.random() < 0.15:
+            parts[2] = "<td>".join(columns)
+            parts = [f"<table>{''.join(f'<tr><td>{part}' for part in parts if part)}</table>"]
+        elif self._chance.random() < 0.4:
+            parts[2] = self._part("frame", parts[2])
         parts.insert(self._chance.choice([0, 2, 4]), self._maybe(0.4, self._notice()))
         body = "".join(parts) if self._chance.random() < 0.95 else column
-        body = self._chance.choices([body, self._part("frame", body), f"<form>{body}</form>"], [14, 5, 1])
-        return f"<html><body>{body[0]}</body></html>", "\n".join(self._main_text)
+        wrappings = [body, self._part("frame", body), f"<form>{body}</form>"]
+        (body,) = self._chance.choices(wrappings, [14, 5, 1])
+        return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
     def _article(self, comments: str) -> str:
         title = self._kept(self._chance.choices(["h1", "h2"], [6, 1])[0], 2, 12)
@@ -73,7 +74,7 @@ class _Site:
                 blocks += self._maybe(0.1 * self._named, inset()), self._block(paragraph)
             body += self._part("body", "".join(blocks)) if wrapped else "".join(blocks)
         whole = title + body + self._maybe(0.25, self._part("share", self._links())) + comments
-        return self._part("article", whole) if self._chance.random() < 0.92 else whole
+        return self._part("article", whole + self._maybe(0.1, self._form()))
 
     def _block(self, paragraph: str) -> str:
         shapes = {paragraph: 14, "h2": 2, "blockquote": 1, "ul": 1.5, "tr": 0.6, "figure": 0.4}
@@ -146,6 +147,8 @@ class _Site:
         element, names = _MARKUP[part]
         tag = element if self._chance.random() < self._semantic else "div"
         name = self._maybe(self._named, self._chance.choice(names.split()))
+        if (tag, name) == ("div", "") and part in _LOOSE_PARTS and self._chance.random() < 0.3:
+            return f"{content}<hr>"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _words(self, least: int, most: int) -> str:

@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
 A word's vector sums the embeddings of the word, its beginnings and its ending, so unseen forms of a
-known stem are recognised. Filters of several widths slide over the whole text, and each keeps its
-strongest response, so that one offending phrase counts as much in a long text as in a short one.
+known stem are recognised. Filters of several widths slide over the whole text, and max pooling keeps
+the two strongest responses of each. Those only ever raise the score, so an offending phrase cannot
+be hidden in a long, harmless text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from linkrank.llm.words import Words, text_slices
 
 WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
+_POOLED = 2
 _DIMENSIONS = 8
 _SLOT_BITS = 20
 
@@ -96,6 +98,7 @@ class TextCnn:
             batch = random.integers(len(labels), size=_BATCH_TEXTS)
             kinds, distinct = pd.factorize(words[ranges(firsts[batch], counts[batch])])
             optimiser.step(model._learn(rows[:, distinct], kinds, counts[batch], labels[batch]))
+            np.maximum(model.output, 0, out=model.output)
         return model
 
     def predict(self, texts: pa.Array) -> np.ndarray:
@@ -104,8 +107,8 @@ class TextCnn:
         for extent in text_slices(texts):
             hashed = _HashedTexts(texts[extent])
             sequence, firsts = _padded(hashed.words, hashed.counts)
-            responses = self._respond(self._windows(self._rows_of(hashed.features), sequence))
-            scores[extent] = self._probability(np.maximum.reduceat(responses, firsts[:-1], axis=1))
+            windows = self._windows(self._rows_of(hashed.features), sequence)
+            scores[extent] = self._probability(self._pool(windows, firsts)[0])
         return scores
 
     @classmethod
@@ -126,7 +129,8 @@ class TextCnn:
         filters = random.normal(0, 0.3, _FILTER_MASK.shape) * _FILTER_MASK
         filters[:, ::_DIMENSIONS] = 0
         filters[0] = np.arange(filters.shape[1]) == 0
-        output = np.append(4, random.normal(0, 0.3, len(filters) - 1))
+        output = random.uniform(0, 0.3, (_POOLED, len(filters)))
+        output[:, 0] = 2
         weights = embeddings, filters, np.zeros(len(filters)), output, np.array([-4])
         owners = np.append(np.uint64(0), features[placed])
         return cls(slots, owners, *(values.astype(np.float32) for values in weights))
@@ -141,14 +145,20 @@ class TextCnn:
         vectors, reach = vectors.take(sequence, axis=1), max(WIDTHS)
         return np.concatenate([vectors[:, reach - back : len(sequence) - back] for back in range(reach)])
 
-    def _respond(self, windows: np.ndarray) -> np.ndarray:
-        return self.filters @ windows
-
-    def _pooled(self, strongest: np.ndarray) -> np.ndarray:
-        return np.maximum(strongest + self.filter_bias[:, None], 0)
-
-    def _probability(self, strongest: np.ndarray) -> np.ndarray:
-        logits = (self.output @ self._pooled(strongest) + self.bias).astype(float)
+    def _pool(self, windows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the strongest activations by rank, filter and text, and their windows' places."""
+        responses, filters = self.filters @ windows, np.arange(len(self.filters))[:, None]
+        extents = list(zip(firsts[:-1].tolist(), firsts[1:].tolist()))
+        strongest, places = [], []
+        for _ in range(_POOLED):
+            best = [responses[:, first:end].argmax(axis=1) for first, end in extents]
+            places.append(np.array(best).T + firsts[:-1])
+            strongest.append(responses[filters, places[-1]])
+            responses[filters, places[-1]] = -np.inf
+        return np.maximum(np.array(strongest) + self.filter_bias[:, None], 0), np.array(places)
+
+    def _probability(self, pooled: np.ndarray) -> np.ndarray:
+        logits = (np.einsum("rf,rft->t", self.output, pooled) + self.bias).astype(float)
         return 0.5 + 0.5 * np.tanh(logits / 2)
 
     def _learn(
@@ -157,22 +167,17 @@ class TextCnn:
         """Update the embeddings from one batch, and return the gradients of the other weights."""
         sequence, firsts = _padded(words, counts)
         windows = self._windows(rows, sequence)
-        responses = self._respond(windows)
-        extents = zip(firsts[:-1], firsts[1:])
-        best = np.stack([first + responses[:, first:end].argmax(axis=1) for first, end in extents], 1)
-        strongest = np.take_along_axis(responses, best, axis=1)
-        pooled = self._pooled(strongest)
-
-        errors = (self._probability(strongest) - labels) / len(labels)
-        at_best = np.outer(self.output, errors) * (pooled > 0)
+        pooled, best = self._pool(windows, firsts)
+        errors = (self._probability(pooled) - labels) / len(labels)
+        at_best = self.output[:, :, None] * errors * (pooled > 0)
         for back, taps in enumerate(np.split(self.filters, max(WIDTHS), axis=1)):
             used = np.pad(rows, ((0, 0), (0, 1)))[:, sequence[best + max(WIDTHS) - back]]
-            change = _EMBEDDING_RATE * at_best[:, :, None] * taps[:, None, :]
+            change = _EMBEDDING_RATE * at_best[..., None] * taps[:, None, :]
             np.subtract.at(self.embeddings, used, change.astype(np.float32))
         self.embeddings[0] = 0
         self.embeddings[:] *= 1 - _EMBEDDING_DECAY
-        filters = np.einsum("ft,dft->fd", at_best, windows[:, best]) * _FILTER_MASK
-        return [filters, at_best.sum(axis=1), pooled @ errors, errors.sum(keepdims=True)]
+        filters = np.einsum("rft,drft->fd", at_best, windows[:, best]) * _FILTER_MASK
+        return [filters, at_best.sum(axis=(0, 2)), pooled @ errors, errors.sum(keepdims=True)]
 
 
 # All filters share one matrix, in which the narrow ones ignore the earlier words of a window.

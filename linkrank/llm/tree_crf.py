@@ -55,12 +55,12 @@ class Trees:
             np.add.at(totals, self.parent[level], totals[level])
         return totals
 
-    def within(self, marked: np.ndarray) -> np.ndarray:
-        """Extend a mark to all descendants."""
-        marked = marked.copy()
+    def within(self, marks: np.ndarray) -> np.ndarray:
+        """Give each node without a mark that of its nearest marked ancestor."""
+        marks = marks.copy()
         for level in self._levels:
-            marked[level] |= marked[self.parent[level]]
-        return marked
+            marks[level] = np.where(marks[level], marks[level], marks[self.parent[level]])
+        return marks
 
     def states(self, is_main: np.ndarray) -> np.ndarray:
         """Derive all nodes' states from a label for each block of text."""
@@ -116,6 +116,7 @@ class Trees:
         return [
             kind,
             hint,
+            self.within(hint * ~has_title) * 2 + self.within(self.is_a("nav")),
             kind * len(dom.KINDS) + kind[parent],
             (kind * 2 + has_title) * 2 + has_title[parent],
             (hint * 2 + has_title) * 8 + of_page,

@@ -9,6 +9,7 @@ import string
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,13 @@ def sample_rows(table: str, scale: str = "sf0.001") -> list[dict]:
     return pq.read_table(f"{sample_folder(scale)}/{table}.parquet").to_pylist()
 
 
+def sql_rows(statement: str, table: str, scale: str = "sf0.001") -> list[tuple]:
+    """Run a statement on a sample table in DuckDB, and sort its rows."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_folder(scale)}/{table}.parquet").create_view(table)
+        return sorted(connection.sql(statement).fetchall())
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     """Split a text as the operators promise to."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER_CASE if lower else {}))
