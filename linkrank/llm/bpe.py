@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable
 from functools import cached_property
@@ -26,6 +27,19 @@ from pyspark.sql import functions as F
 from linkrank.llm.arrays import offsets_of
 from linkrank.llm.workers import prepare_workers
 
+# The letters and digits that are newer than Unicode 16. The regex module knows them, but for
+# tiktoken, whose ids must be reproduced, they are unassigned and so are split like other signs.
+_NEWER_LETTERS = re.compile(
+    r"[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    r"\ua7dd-\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
+    r"\U00011b0a\U00011db0-\U00011df1\U0001246f-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    r"\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    r"\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+_BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052f]")
+
 # Cuts a text into contractions, words, numbers, other signs and white space; no token spans two.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -65,7 +79,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the list of ids of each text."""
-        ids_of, split = self._pieces.__getitem__, self._pattern.findall
+        ids_of, split = self._pieces.__getitem__, self._split
         encoded = [
             b"".join(map(ids_of, split((text or b"").decode(errors="replace"))))
             for text in texts.cast(pa.large_binary()).to_pylist()
@@ -86,6 +100,12 @@ class Vocabulary:
         tokens = [letters] if letters in self._ranks else self._backtrack(letters)
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        if not (_BEYOND_CYRILLIC.search(text) and _NEWER_LETTERS.search(text)):
+            return self._pattern.findall(text)
+        pieces = self._pattern.finditer(_NEWER_LETTERS.sub("\ufffd", text))
+        return [text[piece.start() : piece.end()] for piece in pieces]
+
     def _backtrack(self, letters: str) -> list[str]:
         """Find the one sequence of compatible tokens that spells ``letters``.
 
