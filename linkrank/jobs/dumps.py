@@ -13,11 +13,14 @@ from linkrank.operators.changes import (
     last_changes,
     state_updates,
 )
-from linkrank.operators.graph import all_nodes, distinct_edges, with_end_values
+from linkrank.operators.degrees import whole_lists
+from linkrank.operators.graph import LinkGraph, all_nodes, distinct_edges, with_end_values
+from linkrank.operators.regions import local_partitions
 from linkrank.operators.triples import broken_lines, parse_triples, sample_sources
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import with_position
 from linkrank.plans.storage import materialize
+from linkrank.sources.filesystem import escape_glob
 from linkrank.sources.tables import SCHEMAS, write_table
 from linkrank.sources.text import write_lines
 from linkrank.sources.versioned import VersionedTable
@@ -43,6 +46,46 @@ def load_triples(
     return table
 
 
+def store_adjacency(graph: LinkGraph, path: str) -> DataFrame:
+    """Store a graph as two new tables under ``path``, and return the first.
+
+    ``lists`` has one ``src, dsts, out_degree`` row per page, with all its targets sorted.
+    ``blocks`` has the same links in rows of bounded size, for `load_graph`.
+    """
+    blocks = graph.numbered_blocks()
+    lists, _ = run_together(
+        blocks.sparkSession,
+        lambda: write_table(whole_lists(blocks), f"{path}/lists"),
+        lambda: write_table(blocks, f"{path}/blocks"),
+    )
+    return lists
+
+
+def load_graph(spark: SparkSession, path: str) -> LinkGraph:
+    """Load the graph that `store_adjacency` wrote, ready to be ranked."""
+    return LinkGraph.load(spark.read.parquet(f"{escape_glob(path)}/blocks"))
+
+
+def store_local_partitions(links: DataFrame, path: str, partitions: int = 16) -> DataFrame:
+    """Divide a crawl's pages into evenly loaded partitions that keep linked pages together.
+
+    Two new tables are written under ``path``. ``edges`` is divided by its sources' ``partition_no``.
+    ``pages``, which is returned, has ``page_id, partition_no, out_degree`` and ``n_local``, the
+    page's links that stay within its partition.
+    """
+    edges = materialize(distinct_edges(links))
+    pages = local_partitions(edges, partitions)
+    placed = pages.at_both_ends(edges).selectExpr(
+        "src.node src_id", "dst.node dst_id", "src.label = dst.label is_local", "src.label partition_no"
+    )
+    placed = write_table(placed, f"{path}/edges", "partition_no")
+    local = placed.where("is_local").groupBy(F.col("src_id").alias("node")).count()
+    assignment = pages.members.join(local, "node", "left").selectExpr(
+        "node AS page_id", "label AS partition_no", "out_degree", "coalesce(count, 0) AS n_local"
+    )
+    return write_table(assignment, f"{path}/pages")
+
+
 def write_trial_dump(
     lines: DataFrame, output_path: str, fraction: float = 0.1, seed: int = 0
 ) -> DataFrame:

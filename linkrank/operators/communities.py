@@ -8,7 +8,9 @@ counts and hashes, so the same links always give the same communities.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +20,46 @@ from linkrank.operators.groups import Grouping
 from linkrank.plans.skew import HotKeys, skew_join
 from linkrank.plans.storage import pin, pin_and_measure, store_and_count
 
-_MOVES_PER_LEVEL = 6
 
-
-def communities(links: DataFrame, min_gain: float = 0.25) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Return ``node, n_neighbours, group_id, group_size`` for every node with a neighbour.
 
-    Levels are added until one contributes less than the share ``min_gain`` of the modularity.
+    Nodes keep moving, and levels are added, until that raises modularity by less than ``min_gain``.
     """
+    groupings = _nested_groupings(links, min_gain)
+    result = groupings.pop()
+    while groupings:
+        result = groupings.pop().merged_by(result)
+    return result.named()
+
+
+def community_paths(links: DataFrame, min_gain: float = 0.001) -> DataFrame:
+    """Return ``node, path``: the labels of its nested communities, from the largest to itself."""
+    result, *coarser_ones = _nested_groupings(links, min_gain)
+    result = Grouping(result.members.selectExpr("node", "label", "array(node) AS path"), result.size)
+    for coarser in coarser_ones:
+        members = result.merged_by(coarser).members
+        result = Grouping(members.withColumn("path", F.expr("array(label) || path")), result.size)
+    return result.members.drop("label")
+
+
+def _nested_groupings(links: DataFrame, min_gain: float) -> list[Grouping]:
+    """Return the nodes, each in a group of its own, and then each grouping of the groups before."""
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, not {min_gain}")
-    pages = _Level.of(pin(neighbour_links(links).distinct().selectExpr("*", "1L AS weight")))
-    level, groupings = pages, []
+    level = _Level.of(pin(neighbour_links(links).distinct().selectExpr("*", "1L AS weight")))
+    alone = level.nodes.selectExpr("node", "volume AS n_neighbours", "node AS label")
+    groupings = [Grouping(alone, level.size)]
     while level.size:
-        grouping = level.regroup()
+        grouping = level.regroup(min_gain)
         coarser = level.merged(grouping)
         gain = coarser.modularity - level.modularity
         if gain > 0:
             groupings.append(grouping)
-        if gain <= min_gain * abs(coarser.modularity):
+        if gain < min_gain:
             break
         level = coarser
-
-    alone = pages.nodes.selectExpr("node", "volume AS n_neighbours", "node AS label")
-    groupings.insert(0, Grouping(alone, pages.size))
-    result = groupings.pop()
-    while groupings:
-        result = groupings.pop().merged_by(result)
-    return result.named()
+    return groupings
 
 
 @dataclass(frozen=True)
@@ -83,8 +97,11 @@ class _Level:
         edges, _ = store_and_count(between.agg(F.expr("sum(weight) AS weight")))
         return _Level.of(edges)
 
-    def regroup(self) -> Grouping:
-        """Start every node in a community of its own and let the nodes move."""
+    def regroup(self, min_gain: float) -> Grouping:
+        """Start every node in a community of its own and let the nodes move while that pays.
+
+        A move also measures the modularity that it starts from, apart from a constant.
+        """
         # An edge of weight 0 lets each node offer itself the community that it is in.
         offers = self.edges.where("src <> dst").union(self.nodes.selectExpr("node", "node", "0L"))
         offers = skew_join(offers, self.nodes.toDF("dst", "volume"), ["dst"], lookup_rows=self.size)
@@ -92,25 +109,35 @@ class _Level:
         graph = LinkGraph.build(offers, HotKeys.find(self.edges, ["src"]))
 
         state = self.nodes.selectExpr("node", "node AS label", "volume AS label_volume")
-        for move in range(_MOVES_PER_LEVEL):
-            if move:
-                volumes = state.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
-                state = skew_join(state, volumes, ["label"], lookup_rows=self.size)
-            state = pin(self._moved(graph, state, move))
-        return Grouping(state.select("node", "label"), self.size)
+        best, best_score = state, -math.inf
+        for move in count():
+            moved, found = pin_and_measure(
+                self._moved(graph, state, move),
+                inside="sum(old_weight)",
+                squares="double(sum(CAST(volume AS DECIMAL(18, 0)) * old_volume))",
+            )
+            score = found["inside"] / self.total_volume - found["squares"] / self.total_volume**2
+            gain = score - best_score
+            if gain > 0:
+                best, best_score = state, score
+            if gain < min_gain:
+                return Grouping(pin(best.select("node", "label")), self.size)
+            volumes = moved.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
+            state = skew_join(moved, volumes, ["label"], lookup_rows=self.size)
 
     def _moved(self, graph: LinkGraph, state: DataFrame, move: int) -> DataFrame:
         """Let three quarters of the nodes move; if all did, neighbours would only swap places."""
-        offers = (
-            graph.send(state, "label", "label_volume")
-            .select("node.*", "label", "label_volume")
-            .where(f"weight = 0 OR pmod(xxhash64(id, 'move {move}'), 4) > 0")
-        )
+        offers = graph.send(state, "label", "label_volume").select("node.*", "label", "label_volume")
         options = (
             graph.hot_sources.gather(offers, ["id"])
             .groupBy("id", "volume", "label", "label_volume")
             .agg(F.expr("sum(weight) AS weight"), F.expr("min(weight) = 0 AS own"))
+            .where(f"own OR pmod(xxhash64(id, 'move {move}'), 4) > 0")
         )
         expected = f"double(volume) * (label_volume - IF(own, volume, 0)) / {self.total_volume}"
-        best = F.expr(f"max(struct(weight - {expected} AS gain, label, volume)) AS best")
-        return options.groupBy("id").agg(best).selectExpr("id AS node", "best.label", "best.volume")
+        chosen = options.groupBy("id").agg(
+            F.expr(f"max(struct(weight - {expected} AS gain, label, volume)) AS best"),
+            F.expr("max(IF(own, weight, NULL)) AS old_weight"),
+            F.expr("max(IF(own, label_volume, NULL)) AS old_volume"),
+        )
+        return chosen.selectExpr("id node", "best.label", "best.volume", "old_weight", "old_volume")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph
+from linkrank.operators.graph import PARTITION, partition_of
 from linkrank.plans.ordering import top_rows, with_position
 
 
@@ -39,16 +39,12 @@ def top_out_degree(edges: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(out_degree(edges), [F.desc("out_degree"), "src"], count)
 
 
-def adjacency_blocks(graph: LinkGraph) -> DataFrame:
-    """Return ``src, dsts, out_degree`` with sorted targets; a very long list takes several rows."""
-    return graph.blocks.selectExpr("src", "sort_array(dsts) AS dsts", "out_degree")
-
-
 def whole_lists(blocks: DataFrame) -> DataFrame:
-    """Join the rows of `adjacency_blocks` into one row per source, which must fit in one task.
+    """Join a graph's numbered blocks into ``src, dsts, out_degree``; a list must fit in one task.
 
-    Rankings read the blocks instead. Only the lists that take several rows are shuffled.
+    Rankings load the blocks instead. Only the lists that take several blocks are shuffled.
     """
+    blocks = blocks.select("src", "dsts", "out_degree")
     joined = (
         blocks.where("size(dsts) < out_degree")
         .groupBy("src", "out_degree")
@@ -57,17 +53,19 @@ def whole_lists(blocks: DataFrame) -> DataFrame:
     return blocks.where("size(dsts) = out_degree").unionByName(joined)
 
 
-def partition_sizes(graph: LinkGraph) -> DataFrame:
-    """Count the sources and the edges in each non-empty partition of a graph's layout."""
-    return (
-        graph.blocks.withColumn("partition", F.spark_partition_id())
-        .groupBy("partition")
+def partition_sizes(edges: DataFrame, partitions: int) -> DataFrame:
+    """Count the sources and edges that each partition by source would get, without dividing them."""
+    filled = (
+        out_degree(edges)
+        .groupBy(partition_of("src", partitions))
         .agg(
-            F.expr("count_if(is_first) AS n_sources"),
-            F.expr("sum(size(dsts)) AS n_edges"),
+            F.expr("count(*) AS n_sources"),
+            F.expr("sum(out_degree) AS n_edges"),
             F.expr("max(out_degree) AS max_out_degree"),
         )
     )
+    every_partition = edges.sparkSession.range(partitions).selectExpr(f"int(id) AS {PARTITION}")
+    return every_partition.join(filled, PARTITION, "left").fillna(0)
 
 
 def graph_summary(edges: DataFrame) -> DataFrame:

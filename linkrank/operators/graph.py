@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.plans.skew import PIECE, HotKeys, fits_broadcast
-from linkrank.plans.storage import pin
+from linkrank.plans.skew import PIECE, HotKeys, broadcast_once, fits_broadcast
+from linkrank.plans.storage import measure, pin
+
+# The column that numbers the partitions of a graph that is divided by source.
+PARTITION = "partition"
 
 
 def crawl_links(sightings: DataFrame) -> DataFrame:
@@ -65,11 +68,17 @@ def with_end_values(
     return edges.drop("src", "dst").withColumnsRenamed({"src_values": "src", "dst_values": "dst"})
 
 
-def partition_by_source(links: DataFrame, partitions: int) -> DataFrame:
-    """Divide links into ``partitions`` so that all links of a source lie in one of them."""
+def partition_of(node: str, partitions: int) -> Column:
+    """Return the `PARTITION`, out of ``partitions``, that holds the links of a node."""
     if partitions < 1:
         raise ValueError(f"the number of partitions must be positive, not {partitions}")
-    return links.repartition(partitions, "src")
+    return F.pmod(F.hash(node), F.lit(partitions)).alias(PARTITION)
+
+
+def partition_by_source(rows: DataFrame, partitions: int, node: str = "src") -> DataFrame:
+    """Move each row to the `PARTITION` of its ``node``, and add or replace that column."""
+    placed = rows.withColumn(PARTITION, partition_of(node, partitions))
+    return placed.repartitionById(partitions, PARTITION)
 
 
 @dataclass(frozen=True)
@@ -100,37 +109,54 @@ class LinkGraph:
         grouped = hot.split(links, ["src"]).groupBy("src", *hot.columns)
         blocks = pin(grouped.agg(F.expr("collect_set(dst) AS dsts")))
         if not hot:
-            whole = blocks.selectExpr("*", "bigint(size(dsts)) AS out_degree", "true AS is_first")
-            return cls(whole, hot)
-        # One row per hot source, so this is bounded like the list of hot keys. As a local table it
-        # is broadcast once per job instead of once per step.
-        totals = links.sparkSession.createDataFrame(
+            return cls(_as_whole_lists(blocks), hot)
+        totals, found = measure(
             hot.only_hot(blocks, ["src"])
             .groupBy("src")
-            .agg(F.expr("sum(size(dsts)) AS total"), F.expr(f"min({PIECE}) AS first_piece"))
-            .toArrow()
+            .agg(F.expr("sum(size(dsts)) AS total"), F.expr(f"min({PIECE}) AS first_piece")),
+            # A long address weighs as much as many rows of numbers.
+            size="sum(1 + octet_length(string(src)) DIV 32)",
         )
-        pieces = blocks.join(F.broadcast(totals), "src", "left").selectExpr(
+        columns = [
             *blocks.columns,
             "coalesce(total, size(dsts)) AS out_degree",
             f"{PIECE} = coalesce(first_piece, 0) AS is_first",
-        )
-        return cls(pieces, hot)
+        ]
+        if fits_broadcast(links.sparkSession, found["size"]):
+            return cls(blocks.join(broadcast_once(totals), "src", "left").selectExpr(*columns), hot)
+        joined = blocks.join(hot.replicate(totals, ["src"]), ["src", PIECE], "left")
+        return cls(pin(joined.selectExpr(*columns)), hot)
 
     @classmethod
     def partitioned(cls, links: DataFrame, partitions: int) -> LinkGraph:
         """Lay out links in a chosen number of partitions, all links of a source in one of them.
 
         That rule leaves a source with a large share of all links to one task, though still in
-        many small blocks. Prefer `build` for such graphs. ``links`` are read twice.
+        many small blocks. Prefer `build` for such graphs. ``links`` are read twice. The blocks are
+        sorted, so that a step can merge them with a partition's values however large that is.
         """
         links = links.select("src", "dst").dropna()
-        hot = HotKeys.find(links, ["src"])
-        if hot:
-            blocks = pin(partition_by_source(cls.build(links, hot).blocks, partitions))
+        if hot := HotKeys.find(links, ["src"]):
+            blocks = partition_by_source(cls.build(links, hot).blocks, partitions)
         else:
-            blocks = cls.build(partition_by_source(links, partitions), hot).blocks
-        return cls(blocks, HotKeys(), partitions)
+            grouped = partition_by_source(links, partitions).groupBy(PARTITION, "src")
+            blocks = _as_whole_lists(grouped.agg(F.expr("collect_set(dst) AS dsts")))
+        return cls(pin(blocks.sortWithinPartitions(PARTITION, "src")), HotKeys(), partitions)
+
+    @classmethod
+    def load(cls, blocks: DataFrame) -> LinkGraph:
+        """Lay out a stored table of `numbered_blocks`, without taking its lists apart."""
+        hot = HotKeys.cut(blocks.where("block_no > 0"), ["src"], "max(block_no) + 1")
+        columns = ["src", *hot.columns, "dsts", "out_degree", "is_first"]
+        pieces = blocks.withColumnRenamed("block_no", PIECE).select(*columns)
+        return cls(pin(pieces.repartition("src", *hot.columns)), hot)
+
+    def numbered_blocks(self) -> DataFrame:
+        """Return the blocks with sorted targets and the key ``src, block_no``, to be stored."""
+        number = PIECE if PIECE in self.blocks.columns else "0"
+        return self.blocks.selectExpr(
+            "src", f"{number} AS block_no", "sort_array(dsts) AS dsts", "out_degree", "is_first"
+        )
 
     def edges(self) -> DataFrame:
         """Return the distinct ``src, dst`` edges."""
@@ -143,10 +169,12 @@ class LinkGraph:
     def attach(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Add to each block the columns that ``values``, keyed by ``node``, hold for its source."""
         copies = self.hot_sources.replicate(values.withColumnRenamed("node", "src"), ["src"])
-        if self.partitions:
+        if not self.partitions:
+            keys = ["src", *self.hot_sources.columns]
+            return self.blocks.join(copies.hint("shuffle_hash"), keys, how)
+        if PARTITION not in copies.columns:
             copies = partition_by_source(copies, self.partitions)
-        keys = ["src", *self.hot_sources.columns]
-        return self.blocks.join(copies.hint("shuffle_hash"), keys, how)
+        return self.blocks.join(copies.hint("merge"), [PARTITION, "src"], how)
 
     def without_sources(self, nodes: DataFrame) -> LinkGraph:
         """Return the graph without the edges that leave these nodes, in the same layout."""
@@ -174,3 +202,7 @@ class LinkGraph:
         )
         own = f"slot = 0 AND {keeps} AS own"
         return delivered.selectExpr(*state.columns, "src", "out_degree", own)
+
+
+def _as_whole_lists(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("*", "bigint(size(dsts)) AS out_degree", "true AS is_first")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph
+from linkrank.operators.graph import PARTITION, LinkGraph, partition_by_source
 from linkrank.plans.storage import pin_when_due
 
 # The share of its rank that a page passes on, and the iterations of a standard ranking.
@@ -64,7 +64,19 @@ def pagerank_step(
     graph: LinkGraph, ranks: DataFrame | None = None, damping: float = DAMPING
 ) -> DataFrame:
     """Run one iteration from ``ranks``, or from the start ranks."""
-    return damp(sum_contributions(contributions(attach_ranks(graph, ranks))), damping)
+    return _step(graph, ranks, damping).drop(PARTITION)
+
+
+def _step(graph: LinkGraph, ranks: DataFrame | None, damping: float) -> DataFrame:
+    """Run one iteration. On a partitioned graph, each partition adds up what it sends, and the
+    sums go straight to the `PARTITION` in which the next iteration needs them."""
+    blocks = attach_ranks(graph, ranks)
+    if not graph.partitions:
+        return damp(sum_contributions(contributions(blocks)), damping)
+    shares = blocks.selectExpr(PARTITION, "explode(dsts) AS node", "rank / out_degree AS share")
+    sent = shares.groupBy(PARTITION, "node").agg(F.expr("sum(share) AS share"))
+    received = partition_by_source(sent, graph.partitions, "node").groupBy(PARTITION, "node")
+    return received.agg(F.expr(f"{damped('sum(share)', damping)} AS rank"))
 
 
 def pagerank(
@@ -77,8 +89,8 @@ def pagerank(
     check_iterations(iterations)
     ranks = start
     for done in range(iterations):
-        ranks = pagerank_step(graph, pin_when_due(ranks, done), damping)
-    return seed_ranks(graph) if ranks is None else ranks
+        ranks = _step(graph, pin_when_due(ranks, done), damping)
+    return seed_ranks(graph) if ranks is None else ranks.drop(PARTITION)
 
 
 def rank_history(

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from linkrank.plans.settings import shuffle_partitions
+from linkrank.plans.storage import measure
 
 HOT_KEY_ROWS_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
@@ -19,10 +18,6 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 BROADCAST_ROWS_SETTING = "spark.linkrank.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-# Bounds the broadcast list at 12 bytes a key. A key that misses the list holds less than one
-# hundred-thousandth of the rows and is joined in one piece, like any ordinary key.
-MAX_HOT_KEYS = 100_000
-
 PIECE = "piece"
 
 
@@ -37,10 +32,12 @@ class HotKeys:
 
     A key with n rows is cut into sqrt(n) pieces, which balances the size of a piece against the
     copies that the other side of a join needs. Without hot keys no method adds anything to a plan.
+    However many keys are hot, all are cut; their ``piece_counts`` are broadcast if they ``are_few``.
     """
 
     piece_counts: DataFrame | None = None
     key_types: tuple[DataType, ...] = ()
+    are_few: bool = True
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> HotKeys:
@@ -48,25 +45,23 @@ class HotKeys:
 
         Only hashes of the keys and partial counts are shuffled.
         """
-        spark = rows.sparkSession
-        threshold = hot_key_rows(spark) if threshold is None else threshold
-        hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(f"count > {threshold}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+        threshold = hot_key_rows(rows.sparkSession) if threshold is None else threshold
+        return cls.cut(rows, keys, f"IF(count(*) > {threshold}, int(sqrt(count(*))) + 1, 1)")
+
+    @classmethod
+    def cut(cls, rows: DataFrame, keys: Sequence[str], pieces: str) -> HotKeys:
+        """Cut each key into as many ``pieces`` as this SQL aggregate over its rows says."""
+        counts = (
+            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .agg(F.expr(f"{pieces} AS _pieces"))
+            .where("_pieces > 1")
         )
-        if not hottest:
+        counts, found = measure(counts, keys="count(*)")
+        if not found["keys"]:
             return cls()
-        piece_counts = pa.table(
-            {
-                "_key_hash": pa.array([row["key_hash"] for row in hottest], pa.int64()),
-                "_pieces": pa.array([math.isqrt(row["count"]) + 1 for row in hottest], pa.int32()),
-            }
-        )
+        are_few = fits_broadcast(rows.sparkSession, found["keys"])
         key_types = tuple(rows.schema[key].dataType for key in keys)
-        return cls(spark.createDataFrame(piece_counts), key_types)
+        return cls(broadcast_once(counts) if are_few else counts, key_types, are_few)
 
     def __bool__(self) -> bool:
         return self.piece_counts is not None
@@ -81,18 +76,27 @@ class HotKeys:
         if not self:
             return rows
         piece = F.pmod(F.hash(*rows.columns), F.expr("coalesce(_pieces, 1)"))
-        return self._with_piece_count(rows, keys, "left").select(*rows.columns, piece.alias(PIECE))
+        hashed = self._with_key_hash(rows, keys)
+        if self.are_few:
+            counted = hashed.join(self.piece_counts, "_key_hash", "left")
+        else:
+            counted = salted_join(hashed, self.piece_counts, "_key_hash", F.struct("*"), "left")
+        return counted.select(*rows.columns, piece.alias(PIECE))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
         if not self:
             return rows
         pieces = F.expr(f"explode(sequence(0, coalesce(_pieces, 1) - 1)) AS {PIECE}")
-        return self._with_piece_count(rows, keys, "left").select(*rows.columns, pieces)
+        counted = self._with_key_hash(rows, keys).join(self.piece_counts, "_key_hash", "left")
+        return counted.select(*rows.columns, pieces)
 
     def only_hot(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep the rows of the hot keys."""
-        return self._with_piece_count(rows, keys, "left_semi") if self else rows.where("false")
+        """Keep the rows of the hot keys, from a table with at most one row per piece."""
+        if not self:
+            return rows.where("false")
+        hot = self._with_key_hash(rows, keys).join(self.piece_counts, "_key_hash", "left_semi")
+        return hot.drop("_key_hash")
 
     def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Bring each key's rows together, so that nested aggregations share one shuffle.
@@ -110,11 +114,10 @@ class HotKeys:
         pieces, copies = self.split(rows, keys), self.replicate(lookup, keys)
         return pieces.join(copies, [*keys, *self.columns], how).drop(PIECE)
 
-    def _with_piece_count(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    def _with_key_hash(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # The hash depends on the type, and both sides of a join must agree on it.
         typed = [F.col(key).try_cast(kind) for key, kind in zip(keys, self.key_types, strict=True)]
-        is_hot = F.xxhash64(*typed) == F.col("_key_hash")
-        return rows.join(F.broadcast(self.piece_counts), is_hot, how)
+        return rows.withColumn("_key_hash", F.xxhash64(*typed))
 
 
 def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
@@ -123,6 +126,11 @@ def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
     return row_count is not None and row_count <= limit
 
 
+def broadcast_once(rows: DataFrame) -> DataFrame:
+    """Fetch a table that `fits_broadcast`, so that all joins of a job share one broadcast of it."""
+    return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow()))
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -103,3 +103,23 @@ def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     with _FIXED_LAYOUT.applied_to(rows.sparkSession):
         table = store(rows.observe(observation, F.expr("count(*) AS size")))
     return table, observation.get["size"]
+
+
+class SetAside:
+    """A scratch table to which a loop appends the rows that it has finished with."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = scratch_path(spark, "finished")
+        self._exists = False
+
+    def append(self, rows: DataFrame) -> None:
+        """Write ``rows`` once, never to touch them again."""
+        rows.write.mode("append").parquet(self._path)
+        self._exists = True
+
+    def together_with(self, last_rows: DataFrame) -> DataFrame:
+        """Return the rows that were set aside, and ``last_rows``, which have the same columns."""
+        if not self._exists:
+            return last_rows
+        reader = last_rows.sparkSession.read.schema(last_rows.schema)
+        return reader.parquet(self._path).union(last_rows)

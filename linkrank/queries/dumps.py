@@ -25,9 +25,8 @@ def distinct_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def adjacency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each page's sorted targets and its out-degree, and return them one row per page."""
-    blocks = degrees.adjacency_blocks(inputs.dump_graph(spark, sf_dir))
-    return degrees.whole_lists(write_table(blocks, scratch_path(spark, "adjacency")))
+    """Store each page's sorted targets and its out-degree, for later rankings to load."""
+    return jobs.store_adjacency(inputs.dump_graph(spark, sf_dir), scratch_path(spark, "adjacency"))
 
 
 def sort_by_out_degree(spark: SparkSession, sf_dir: str) -> DataFrame:

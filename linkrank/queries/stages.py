@@ -76,9 +76,8 @@ def pagerank_partitioned(
 def partition_balance(
     spark: SparkSession, sf_dir: str, partitions: int = DEFAULT_PARTITIONS
 ) -> DataFrame:
-    """Show how evenly dividing the links by source fills the partitions."""
-    links = materialize(inputs.dump_links(spark, sf_dir))
-    return degrees.partition_sizes(graph.LinkGraph.partitioned(links, partitions))
+    """Show how evenly dividing the links by source would fill the partitions."""
+    return degrees.partition_sizes(inputs.dump_edges(spark, sf_dir), partitions)
 
 
 def scan_runs(spark: SparkSession, sf_dir: str) -> DataFrame:

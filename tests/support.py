@@ -25,6 +25,7 @@ from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versioned import COMMIT_MARKER
 
 CLUSTER_SIZED = TemporarySettings({HOT_KEY_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "0"})
+FEW_HOT_KEYS = TemporarySettings({HOT_KEY_ROWS_SETTING: "4"})
 
 # D has no out-link, G links only to itself, and first E, then F loses its rank.
 SEVEN_PAGES = [
@@ -101,6 +102,22 @@ def stop_before_commit(path_part: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def checkpointed_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Collect the number of rows in each checkpoint that the block writes."""
+    frame_class, sizes = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def counted(rows: DataFrame) -> DataFrame:
+        saved = checkpoint(rows)
+        sizes.append(saved.count())
+        return saved
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", counted)
+        yield sizes
+
+
 def physical_plan(rows: DataFrame) -> str:
     """Return the text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank import LinkGraph, dump_graph, pagerank
+from linkrank.jobs.dumps import load_graph, store_adjacency
 from linkrank.operators import pagerank_variants as variants
 from linkrank.operators.degrees import partition_sizes
 from linkrank.operators.pagerank import rank_history, ranks_after, seed_ranks
@@ -17,6 +18,8 @@ from linkrank.queries.reports import preview_stages
 from tests import brute_force
 from tests.odd_tables import ODD_CRAWL, ODD_DUMP
 from tests.support import (
+    CLUSTER_SIZED,
+    FEW_HOT_KEYS,
     SEVEN_PAGES,
     assert_same_rows,
     id_links,
@@ -76,9 +79,12 @@ def test_layout_does_not_change_ranks(spark, partitions):
     assert_same_rows(ranks_after(history, 1), brute_force.pagerank(LINKS, 1).items())
 
 
-@pytest.mark.usefixtures("cluster_sized")
-def test_a_hot_source_is_spread_over_the_partitions(spark):
-    graph = graph_of(spark, [(0, target) for target in range(2500)])
+@pytest.mark.parametrize("settings", [FEW_HOT_KEYS, CLUSTER_SIZED])
+def test_a_hot_source_is_spread_over_the_partitions(spark, settings):
+    links = [(0, target) for target in range(2500)]
+    with settings.applied_to(spark):
+        graph = graph_of(spark, links)
+    assert_same_rows(pagerank(graph, 2), brute_force.pagerank(links, 2).items())
     blocks = graph.blocks.select(F.spark_partition_id(), F.size("dsts"), "out_degree").collect()
     assert len({partition for partition, _, _ in blocks}) == 8
     assert max(size for _, size, _ in blocks) < 100
@@ -92,7 +98,32 @@ def test_a_partitioned_graph_keeps_each_source_in_one_partition(spark):
     assert len(places) == len(brute_force.targets_by_source(LINKS))
     degrees = [[n for (_, place), n in places.items() if place == i] for i in range(5)]
     expected = [(i, len(found), sum(found), max(found)) for i, found in enumerate(degrees)]
-    assert_same_rows(partition_sizes(graph), expected)
+    assert_same_rows(partition_sizes(graph.edges(), 5), expected)
+
+
+def test_the_balance_shows_empty_partitions(spark):
+    sizes = partition_sizes(id_links(spark, [(1, 2), (1, 3)]), 16).collect()
+    assert sorted(row.partition for row in sizes) == [*range(16)]
+    assert sorted(row[1:] for row in sizes) == [(0, 0, 0)] * 15 + [(1, 2, 2)]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_partitioned_iteration_takes_one_shuffle_and_a_join_that_can_spill(spark):
+    plan = physical_plan(pagerank(LinkGraph.partitioned(id_links(spark, LINKS), 5), 4))
+    assert (plan.count("Exchange"), plan.count("SortMergeJoin"), plan.count("Sort [")) == (4, 3, 3)
+    assert "HashJoin" not in plan
+
+
+@pytest.mark.usefixtures("any_size")
+def test_stored_lists_are_whole_and_stored_blocks_can_be_ranked(spark, tmp_path):
+    links = [*LINKS, *((0, target) for target in range(1000, 1400))]
+    store_adjacency(graph_of(spark, links), str(tmp_path))
+    lists = [(s, sorted(dsts), len(dsts)) for s, dsts in brute_force.targets_by_source(links).items()]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/lists"), lists)
+    keys = spark.read.parquet(f"{tmp_path}/blocks").select("src", "block_no").collect()
+    assert len(keys) == len(set(keys))
+    ranks = pagerank(load_graph(spark, str(tmp_path)), 3)
+    assert_same_rows(ranks, brute_force.pagerank(links, 3).items())
 
 
 def test_an_iteration_takes_one_shuffle_and_no_python(spark):

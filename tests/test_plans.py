@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from linkrank.plans import ordering, storage
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.settings import TemporarySettings
-from linkrank.plans.skew import HotKeys, skew_join
-from tests.support import assert_same_rows, frame, physical_plan
+from linkrank.plans.skew import HotKeys, salted_join, skew_join
+from tests.support import CLUSTER_SIZED, FEW_HOT_KEYS, assert_same_rows, frame, physical_plan
 
 _draw = random.Random(1)
 ROWS = [
@@ -29,12 +29,30 @@ def by_key():
     return [[row for row in ROWS if row[0] == key] for key in {row[0] for row in ROWS}]
 
 
-@pytest.mark.usefixtures("cluster_sized")
+@pytest.mark.parametrize("settings", [FEW_HOT_KEYS, CLUSTER_SIZED])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_skew_join_equals_a_plain_join(spark, how):
+def test_a_skew_join_equals_a_plain_join(spark, how, settings):
     rows = frame(spark, ROWS, SCHEMA)
     lookup = frame(spark, [("hot", 1), ("hot", 2), ("rare7", 3), (None, 4)], "key STRING, tag INT")
-    assert_same_rows(skew_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+    expected = rows.join(lookup, "key", how).collect()
+    with settings.applied_to(spark):
+        assert_same_rows(skew_join(rows, lookup, ["key"], how), expected)
+
+
+def test_a_salted_join_spreads_a_hot_key(spark):
+    rows, lookup = frame(spark, ROWS, SCHEMA), frame(spark, [("hot", 1)], "key STRING, tag INT")
+    joined = storage.pin(salted_join(rows, lookup, "key", "id", "left"))
+    assert_same_rows(joined, rows.join(lookup, "key", "left").collect())
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < len(ROWS) / 4
+
+
+@pytest.mark.usefixtures("cluster_sized")
+def test_every_hot_key_is_split_without_a_broadcast(spark):
+    rows = spark.range(600_000).selectExpr("id % 120000 AS key", "id")
+    hot = HotKeys.find(rows, ["key"])
+    assert hot.replicate(spark.range(130_000).toDF("key"), ["key"]).count() == 3 * 120_000 + 10_000
+    with TemporarySettings({"spark.sql.autoBroadcastJoinThreshold": "-1"}).applied_to(spark):
+        assert "Broadcast" not in physical_plan(hot.split(rows, ["key"]))
 
 
 @pytest.mark.usefixtures("cluster_sized")
