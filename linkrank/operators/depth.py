@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph, all_nodes
-from linkrank.plans.storage import CHECKPOINT_INTERVAL, pin_and_measure
+from linkrank.plans.storage import CHECKPOINT_INTERVAL, SetAside, pin_and_measure
 
 
 def main_index(graph: LinkGraph) -> DataFrame:
@@ -20,26 +18,34 @@ def click_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
     """Return ``node, depth, via`` for every node: the fewest edges from a ``start`` node to it, and
     the smallest node just before it on such a path. Both are null where there is no path.
 
-    After each batch of levels the finished nodes are set aside and their links leave the graph, so
-    the long, thin tail of a search touches little data. A finished node may be reached again, but
-    leads nowhere then, and only its first arrival counts.
+    Finished nodes are set aside, and their links leave the graph, once that halves the graph or
+    carrying them along has cost as much. So the long, thin tail of a search writes little data. A
+    finished node may be reached again, but leads nowhere then, and only its first arrival counts.
     """
     step = [
         F.expr("coalesce(min(IF(own, depth, NULL)), min(depth) + 1) AS depth"),
         F.expr("IF(bool_or(own), min(IF(own, via, NULL)), min(src)) AS via"),
         F.expr("NOT bool_or(own) AS is_new"),
+        F.expr("max(IF(own, out_degree, 0)) AS n_edges"),
     ]
     no_node = "nullif(node, node) AS via"
-    arrivals = [all_nodes(graph.edges()).selectExpr("node", "int(NULL) AS depth", no_node)]
+    unreached = all_nodes(graph.edges()).selectExpr("node", "int(NULL) AS depth", no_node)
     reached = start.selectExpr("node", "0 AS depth", no_node, "true AS is_new")
+    set_aside, carried = SetAside(start.sparkSession), 0
+    n_edges = graph.out_degrees().agg(F.sum("out_degree")).first()[0]
     while True:
         for _ in range(CHECKPOINT_INTERVAL):
             reached = graph.send_and_keep(reached, "is_new").groupBy("node").agg(*step)
-        reached, found = pin_and_measure(reached, frontier="count_if(is_new)")
-        finished, reached = reached.where("NOT is_new").drop("is_new"), reached.where("is_new")
-        arrivals.append(finished)
+        reached, found = pin_and_measure(
+            reached, frontier="count_if(is_new)", size="count(*)", spent="nvl(sum(n_edges), 0)"
+        )
+        finished = reached.where("NOT is_new").select("node", "depth", "via")
         if not found["frontier"]:
             break
-        graph = graph.without_sources(finished)
+        carried += found["size"]
+        if 2 * (found["spent"] + carried) >= n_edges:
+            set_aside.append(finished)
+            graph, reached = graph.without_sources(finished), reached.where("is_new")
+            n_edges, carried = n_edges - found["spent"], 0
     first = [F.expr("min(depth) AS depth"), F.expr("min_by(via, depth) AS via")]
-    return reduce(DataFrame.union, arrivals).groupBy("node").agg(*first)
+    return set_aside.together_with(finished).union(unreached).groupBy("node").agg(*first)

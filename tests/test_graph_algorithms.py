@@ -9,12 +9,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkrank.operators import components, similarity
+from linkrank.operators import components, density, depth, similarity
 from linkrank.operators.communities import communities
+from linkrank.operators.graph import LinkGraph
 from linkrank.queries import inputs, structure
 from tests import brute_force
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, data_folder, frame, id_links
+from tests.support import assert_same_rows, checkpointed_rows, data_folder, frame, id_links
 
 LINKS = brute_force.awkward_graph()
 
@@ -98,6 +99,53 @@ def test_core_numbers(spark, crawl):
     assert_same_rows(structure.core_numbers(spark, crawl(LINKS)), expected)
 
 
+def test_a_long_chain_does_not_rewrite_the_body_at_each_step(spark):
+    size = 20_000
+    triangles = spark.range(size + 1).selectExpr("id AS src", "id - id % 3 + (id + 1) % 3 AS dst")
+    links = triangles.union(id_links(spark, pairwise(range(-40, 0))))
+    with checkpointed_rows(spark) as written:
+        cores = density.core_numbers(links)
+    assert_same_rows(cores.groupBy("core_number").count(), [(1, 40), (2, size + 1)])
+    assert len(written) > 15 and sum(written) < 3 * size
+
+    with checkpointed_rows(spark) as written:
+        depths = depth.click_depths(LinkGraph.build(links), frame(spark, [(-40,)], "node BIGINT"))
+    assert_same_rows(depths.dropna().select("node", "depth"), [(n - 40, n) for n in range(1, 40)])
+    assert len(written) > 5 and sum(written) < 2 * size
+
+
+def test_bow_tie_regions(spark, crawl):
+    ring = [*pairwise(range(8)), (7, 0)]
+    links = [*ring, (11, 10), (10, 0), (5, 20), (20, 21), (11, 30), (30, 31), (31, 21)]
+    links += [(10, 40), (41, 20), (41, 42), *((a + 50, b + 50) for a, b in ring), (60, 60)]
+    regions = {
+        "core": range(8),
+        "in": [10, 11],
+        "out": [20, 21],
+        "tube": [30, 31],
+        "tendril": [40, 41, 42],
+        "island": [*range(50, 58), 60],
+    }
+    expected = [(page, name, len(pages)) for name, pages in regions.items() for page in pages]
+    assert_same_rows(structure.bow_tie_regions(spark, crawl(links)), expected)
+
+
+def test_partitions_are_even_and_keep_links_inside(spark):
+    folder = data_folder("sf0.01")
+    edges = {row[:2] for row in inputs.crawl_links(spark, folder).collect()}
+    rows = structure.locality_partitions(spark, folder).collect()
+    place, targets = {row[0]: row[1] for row in rows}, brute_force.targets_by_source(edges)
+    assert place.keys() == brute_force.nodes_of(edges)
+    weights = Counter()
+    for page, partition, out_degree, n_local in rows:
+        places = [place[target] for target in targets.get(page, ())]
+        assert (out_degree, n_local) == (len(places), places.count(partition))
+        weights[partition] += 1 + out_degree
+    assert weights.keys() == {*range(16)}
+    assert max(weights.values()) <= weights.total() / 16 + 1 + max(row.out_degree for row in rows)
+    assert sum(row.n_local for row in rows) >= 0.4 * len(edges)
+
+
 def families():
     """Pages whose links are noisy copies of a few templates, one of them very long."""
     draw = random.Random(3)
