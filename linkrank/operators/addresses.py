@@ -9,7 +9,7 @@ from linkrank.functions.addresses import folded_address, host_of
 from linkrank.functions.text import is_bracketed
 from linkrank.operators.degrees import degrees
 from linkrank.plans.skew import skew_join
-from linkrank.plans.storage import materialize, pin_and_measure
+from linkrank.plans.storage import materialize, measure
 
 
 def host_ranks(ranks: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def host_ranks(ranks: DataFrame) -> DataFrame:
         F.expr("sum(rank) AS total_rank"),
         F.expr("max(rank) AS max_rank"),
     )
-    hosts, found = pin_and_measure(hosts, total="coalesce(sum(total_rank), 1)")
+    hosts, found = measure(hosts, total="coalesce(sum(total_rank), 1)")
     return hosts.withColumn("share", F.col("total_rank") / found["total"])
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import LinkGraph
-from linkrank.plans.settings import shuffle_partitions
-from linkrank.plans.storage import materialize, pin_and_measure, pin_when_due
+from linkrank.plans.storage import materialize, pin_when_due
 
 WHOLE_DUMP = "(all)"
 
+_MERGE_WIDTH = 128
+
 
 def graph_size(triples: DataFrame, precision: int = 14) -> DataFrame:
     """Estimate the distinct sources, targets and edges of each ``file_name`` and of `WHOLE_DUMP`.
@@ -47,21 +48,28 @@ def heavy_targets(links: DataFrame, share: float = 0.002) -> DataFrame:
     for none below half of that.
 
     A frequent-items sketch of k counters is off by at most 3.5 / k of the links, here under a
-    quarter of ``share``. Targets are spread over buckets so that no task merges all sketches.
+    quarter of ``share``. Each task fills one sketch, and the sketches are merged in a tree.
     """
     if not 2e-5 <= share <= 1:
         raise ValueError(f"the share must be between 0.00002 and 1, not {share}")
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
-    bucket = F.pmod(F.xxhash64("dst"), F.lit(min(64, shuffle_partitions(links.sparkSession))))
-    buckets = links.groupBy(bucket).agg(
-        F.expr("count(*) AS n_links"),
-        F.expr(f"approx_top_k(dst, {candidates}, {counters}) AS leaders"),
+    leaf = (F.spark_partition_id() % _MERGE_WIDTH**2).alias("leaf")
+    leaves = links.groupBy(leaf).agg(
+        F.expr("count(*) AS n_triples"),
+        F.expr(f"approx_top_k_accumulate(dst, {counters}) AS sketch"),
     )
-    buckets, found = pin_and_measure(buckets, total="coalesce(sum(n_links), 0)")
+    merged = [
+        F.expr("sum(n_triples) AS n_triples"),
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+    ]
+    branches = leaves.groupBy(F.col("leaf") % _MERGE_WIDTH).agg(*merged)
+    leaders = f"inline(approx_top_k_estimate(sketch, {candidates})) AS (dst, est_lines)"
     return (
-        buckets.selectExpr("inline(leaders) AS (dst, est_lines)")
-        .where(F.col("est_lines") >= 0.75 * share * found["total"])
-        .withColumn("n_triples", F.lit(found["total"]).cast("long"))
+        # Grouping by a constant gives no row, instead of an empty sketch, if there are no links.
+        branches.groupBy(F.lit(True))
+        .agg(*merged)
+        .selectExpr(leaders, "n_triples")
+        .where(F.col("est_lines") >= 0.75 * share * F.col("n_triples"))
     )
 
 

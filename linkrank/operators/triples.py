@@ -99,10 +99,9 @@ def quality_report(lines: DataFrame) -> DataFrame:
         F.count_if(is_triple & ~is_bracketed("object")).alias("n_odd_targets"),
         F.count_if(is_triple & F.expr("subject = object")).alias("n_self_links"),
     )
-    first_lines = classified.where(is_triple).groupBy("subject", "object").agg(
-        F.expr("min(line_id) AS line_id")
-    )
-    firsts = lines.join(first_lines, "line_id", "left_semi").groupBy("file_name").count()
+    edges = classified.where(is_triple).groupBy("subject", "object")
+    first_files = edges.agg(F.expr("min_by(file_name, line_id) AS file_name"))
+    firsts = first_files.groupBy("file_name").count()
     return counts.join(firsts, "file_name", "left").selectExpr(
         *counts.columns, "n_triples - coalesce(count, 0) AS n_repeats"
     )
