@@ -7,9 +7,11 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.jobs import dumps as dump_jobs
 from linkrank.jobs import ranking as ranking_jobs
@@ -28,9 +30,11 @@ from linkrank.queries import (
     timings,
 )
 from linkrank.session import build_session
+from linkrank.sources.filesystem import Folder
+from linkrank.sources.run_folders import watch_runs
 from linkrank.sources.tables import SCHEMAS, write_table
 from linkrank.sources.text import RANK_DIALECTS, read_lines
-from linkrank.streaming.base import read_feed
+from linkrank.streaming.base import read_feed, read_text_feed
 from linkrank.streaming.changes import HourlyChanges, LiveDegrees, TrendingTargets
 from linkrank.streaming.links import EdgeIngest, RankRefresh
 from linkrank.streaming.runs import BestPageWatch
@@ -52,6 +56,9 @@ STREAM_JOBS = {
     "best": (BestPageWatch, "rank_lines"),
 }
 
+# The streaming jobs that can follow text files, with their readers.
+TEXT_FEEDS = {"edges": read_text_feed, "best": watch_runs}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, by default the process's arguments, names."""
@@ -71,15 +78,37 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _rank(spark: SparkSession, args: Namespace) -> None:
     """Rank a dump's text files into a new folder of rank lines."""
-    ranking_jobs.rank_dump(
-        spark, args.input, args.iterations, args.output, args.dialect, args.partitions, args.damping
+    arguments = args.input, args.iterations, args.output, args.dialect, args.partitions, args.damping
+    job = partial(ranking_jobs.rank_dump, spark, *arguments)
+    if args.log:
+        ranking_jobs.timed(spark, args.log, args.name, job)
+    else:
+        job()
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a dump's pages with most out-links, and some rows of each stage of one iteration."""
+    section = F.expr("array_position(array('top', 'triple', 'start', 'share', 'rank'), section)")
+    return ranking_jobs.inspect_dump(spark, args.input).orderBy(section, "position")
+
+
+def _time(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank a dump without and with partitioning, and compare the times with those in the log."""
+    return ranking_jobs.time_runs(
+        spark, args.input, args.iterations, args.root, args.log, tuple(args.names), args.series
     )
 
 
+def _import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import the run folders under a root as tables, with each run's ranks under page names."""
+    return run_jobs.import_runs(spark, args.root, args.prefix, args.tables)
+
+
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a long ranking that continues from its saved progress when it is started again."""
-    links = dump_links(read_lines(spark, args.input))
-    return ranking_jobs.ResumableRanking(links, args.iterations, args.progress).finish()
+    links, source = dump_links(read_lines(spark, args.input)), Folder(spark, args.input).path
+    job = ranking_jobs.ResumableRanking(links, args.iterations, args.progress, source=source)
+    return job.finish()
 
 
 def _look(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -108,14 +137,19 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep tables current from the Parquet files that arrive in a feed folder."""
+    """Keep tables current from the files that arrive in a feed folder."""
     job_class, table = STREAM_JOBS[args.job]
     job = job_class(spark, args.path)
     if args.dump:
         if not isinstance(job, LiveDegrees):
             raise ValueError("only the degrees job starts from a dump")
         job.create(dump_links(read_lines(spark, args.dump)))
-    feed = read_feed(spark, args.feed, SCHEMAS[table], args.files_per_batch)
+    if not args.text:
+        feed = read_feed(spark, args.feed, SCHEMAS[table], args.files_per_batch)
+    elif args.job in TEXT_FEEDS:
+        feed = TEXT_FEEDS[args.job](spark, args.feed, args.files_per_batch)
+    else:
+        raise ValueError(f"only these jobs read text: {', '.join(TEXT_FEEDS)}")
     job.start(feed, args.every).awaitTermination()
     return job.read()
 
@@ -134,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         if has_result:
             sub.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
-            sub.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
+            sub.add_argument("--show", type=int, default=200, metavar="N", help="rows to print")
         return sub.add_argument
 
     add = command("rank", _rank, has_result=False)
@@ -150,6 +184,24 @@ def _parser() -> argparse.ArgumentParser:
         const=ranking_jobs.DEFAULT_PARTITIONS,
         help="keep each source's links in one of this many partitions (%(const)s if not named)",
     )
+    add("--log", metavar="PATH", help="add the run's time to the timing log in this folder")
+    add("--name", default="", help="the run's name in the log, such as 8-frames-2")
+
+    add = command("inspect", _inspect)
+    add("input")
+
+    add = command("time", _time)
+    add("input")
+    add("iterations", type=int)
+    add("root", help="the folder for the two runs")
+    add("log", help="the folder of the timing log")
+    add("--names", nargs=2, default=ranking_jobs.TIMED_RUNS, metavar=("PLAIN", "PARTITIONED"))
+    add("--series", metavar="PATH", help="where to write the log's series (default: ROOT-times)")
+
+    add = command("import", _import)
+    add("root")
+    add("prefix", help="what precedes a page's name in its address")
+    add("tables", help="a new folder, which the run queries can then read")
 
     add = command("resume", _resume)
     add("input")
@@ -183,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=STREAM_JOBS)
     add("feed")
     add("path", help="the folder of the job's tables and checkpoint")
+    add("--text", action="store_true", help="follow dump files (edges) or an output root (best)")
     add("--dump", help="the text dump that the degrees job starts from")
     add("--every", help='keep running, with a batch every interval such as "1 minute"')
     add("--files-per-batch", type=int)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +16,24 @@ from linkrank.functions.text import without_brackets
 from linkrank.operators.graph import LinkGraph, crawl_links
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, check_iterations, pagerank
 from linkrank.operators.pagerank_variants import quarterly_pagerank, seen_quarters
-from linkrank.operators.rank_reports import rank_sentences
-from linkrank.operators.run_log import log_line
-from linkrank.operators.triples import dump_links
-from linkrank.plans.ordering import top_per_group
+from linkrank.operators.rank_reports import inspection, rank_sentences
+from linkrank.operators.run_log import check_process, log_line, parse_timings, time_panels
+from linkrank.operators.triples import dump_links, parse_triples, to_edges
+from linkrank.plans.ordering import exact_medians, top_per_group
 from linkrank.plans.storage import CHECKPOINT_INTERVAL, materialize
-from linkrank.sources.filesystem import Folder
+from linkrank.sources.filesystem import Folder, escape_glob
 from linkrank.sources.run_folders import list_runs, scan_runs
 from linkrank.sources.tables import write_table
-from linkrank.sources.text import check_dialect, decode_ranks, read_lines, write_ranks
+from linkrank.sources.text import check_dialect, decode_ranks, read_lines, read_ranks, write_ranks
 from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
 # Partitions by source in a partitioned ranking and in a partitioned first look.
 DEFAULT_PARTITIONS = 16
 REPORT_PARTITIONS = 4
 
+# The names under which a plain and a partitioned run are logged: class, script and workers.
+TIMED_RUNS = ("8-frames-2", "8-frames_keyed-2")
+
 LINKS_SCHEMA = "src STRING, dst STRING"
 RANKS_SCHEMA = "node STRING, rank DOUBLE"
 QUARTER_RANKS_SCHEMA = "quarter_start DATE, page_id BIGINT, rank DOUBLE"
@@ -87,6 +92,65 @@ def rank_dump_partitioned(
     rank_dump(spark, input_path, iterations, output_path, dialect, partitions)
 
 
+def timed(spark: SparkSession, log_path: str, name: str, job: Callable[[], None]) -> float:
+    """Run ``job`` and add its seconds to the timing log, under a ``name`` such as 8-frames-2.
+
+    The log is a folder of text files, since object stores cannot append to a file.
+    """
+    check_process(name)
+    log = Folder(spark, log_path)
+    log.make_folder()
+    started = time.monotonic()
+    job()
+    seconds = round(time.monotonic() - started, 3)
+    log.write_text(f"timing-{uuid.uuid4().hex}.txt", f"{log_line(name, seconds)}\n")
+    return seconds
+
+
+def time_runs(
+    spark: SparkSession,
+    input_path: str,
+    iterations: int,
+    output_root: str,
+    log_path: str,
+    names: tuple[str, str] = TIMED_RUNS,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Rank a dump without and with partitioning, log both times and compare them with earlier ones.
+
+    Returns ``run, n_pages, total_rank, n_timings, seconds, earlier_median``. The series of the whole
+    log are written to ``report_path``, by default beside the output root.
+    """
+    summaries = []
+    for name, partitions in zip(names, (None, DEFAULT_PARTITIONS), strict=True):
+        output = f"{output_root}/{name}"
+        job = partial(rank_dump, spark, input_path, iterations, output, partitions=partitions)
+        seconds = timed(spark, log_path, name, job)
+        totals = "count(*) AS n_pages", "coalesce(sum(rank), 0) AS total_rank"
+        summary = read_ranks(spark, output).selectExpr(*totals)
+        summaries.append(summary.withColumns({"process": F.lit(name), "seconds": F.lit(seconds)}))
+    runs = materialize(reduce(DataFrame.union, summaries))
+
+    timings = materialize(parse_timings(read_lines(spark, escape_glob(log_path))))
+    write_table(time_panels(timings), report_path or f"{output_root.rstrip('/')}-times")
+    own = timings.where(F.col("process").isin(*names))
+    earlier = exact_medians(own.exceptAll(runs.select(*own.columns)), ["process"], "seconds")
+    return runs.join(earlier, "process", "left").selectExpr(
+        "process AS run",
+        "n_pages",
+        "total_rank",
+        "coalesce(count, 0) + 1 AS n_timings",
+        "seconds",
+        "median AS earlier_median",
+    )
+
+
+def inspect_dump(spark: SparkSession, input_path: str) -> DataFrame:
+    """Report the pages with most out-links in a dump's text files, and each stage of an iteration."""
+    triples = parse_triples(read_lines(spark, input_path))
+    return inspection(triples, lay_out(materialize(to_edges(triples))))
+
+
 def first_look(spark: SparkSession, input_path: str, partitioned: bool = False) -> DataFrame:
     """Run one iteration over a dump's text files and tell each page's rank as a sentence."""
     graph = lay_out(read_links(spark, input_path), REPORT_PARTITIONS if partitioned else None)
@@ -122,7 +186,7 @@ class ResumableRanking:
 
     The links and the progress are saved under ``work_path``. A job that is made again with that
     path, in this or any later process, continues on the saved links from the last iteration that
-    was saved completely.
+    was saved completely. It is refused if it names another ``source`` of the links than the first.
     """
 
     def __init__(
@@ -131,6 +195,7 @@ class ResumableRanking:
         iterations: int,
         work_path: str,
         save_every: int = CHECKPOINT_INTERVAL,
+        source: str = "",
     ) -> None:
         check_iterations(iterations)
         if save_every < 1:
@@ -140,6 +205,11 @@ class ResumableRanking:
         self._save_every = save_every
         self._saved_links = VersionedTable(links.sparkSession, f"{work_path}/links", LINKS_SCHEMA)
         self._saved = VersionedTable(links.sparkSession, f"{work_path}/ranks", RANKS_SCHEMA)
+        work = Folder(links.sparkSession, work_path)
+        if not work.exists("source"):
+            work.write_text("source", source)
+        elif (saved := work.read_text("source")) != source:
+            raise ValueError(f"{work_path} holds the progress of {saved!r}, not of {source!r}")
 
     def advance(self) -> Iterator[int]:
         """Run the remaining iterations, yielding the number of each one that has been saved."""
@@ -173,20 +243,14 @@ def compare_variants(
 ) -> DataFrame:
     """Rank one dump with every one of `VARIANTS` and return each run's size and best page.
 
-    ``output_root`` must be empty. The dump is parsed once for all runs, so their times cover only
-    what differs between them. The timing log is a folder of text files, since object stores cannot
-    append to a file; each run adds one line to it.
+    ``output_root`` must be empty. Each run is `timed` whole, from reading to writing.
     """
     check_iterations(iterations)
     if not Folder(spark, output_root).is_empty():
         raise FileExistsError(f"the output root is not empty: {output_root}")
-    links = read_links(spark, input_path)
-    for run, (dialect, partitions) in VARIANTS.items():
-        started = time.monotonic()
-        ranks = pagerank(lay_out(links, partitions), iterations)
-        write_ranks(ranks, f"{output_root}/{run}", dialect)
-        entry = F.lit(log_line(run, time.monotonic() - started))
-        spark.range(1, numPartitions=1).select(entry).write.mode("append").text(log_path)
+    for run, variant in VARIANTS.items():
+        job = partial(rank_dump, spark, input_path, iterations, f"{output_root}/{run}", *variant)
+        timed(spark, log_path, run, job)
     return _summarise_variants(spark, output_root)
 
 

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import logging
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.rank_lines import classify_rank_lines, rejected_lines
+from linkrank.operators.rank_lines import (
+    classify_rank_lines,
+    lines_of_runs,
+    named_ranks,
+    rank_entries,
+    rejected_lines,
+)
 from linkrank.operators.run_log import parse_timings, time_panels
 from linkrank.operators.runs import best_per_run, finished_runs
 from linkrank.plans.concurrency import run_together
-from linkrank.plans.storage import materialize, pin_and_measure
+from linkrank.plans.skew import skew_join
+from linkrank.plans.storage import materialize, measure
 from linkrank.sources.run_folders import list_runs, scan_runs
 from linkrank.sources.tables import write_table
 from linkrank.sources.text import read_lines
@@ -20,14 +26,14 @@ from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
 logger = logging.getLogger(__name__)
 
-# Bounds both the broadcast list of runs and the rows in the window of one page.
+# Bounds both the broadcast list of runs and the ranks that one page gathers.
 RUNS_PER_UPSERT = 1_000
 
 RUN_RANKS_SCHEMA = "line_id BIGINT, run STRING, dialect STRING, node STRING, rank DOUBLE"
 REJECTS_SCHEMA = "line_id BIGINT, run STRING, value STRING, reason STRING"
 SERVING_SCHEMA = (
-    "node STRING, run STRING, written_at TIMESTAMP,"
-    " rank DOUBLE, previous_rank DOUBLE, n_runs BIGINT"
+    "node STRING, n_runs BIGINT,"
+    " latest ARRAY<STRUCT<written_at TIMESTAMP, run STRING, rank DOUBLE>>"
 )
 
 
@@ -41,12 +47,35 @@ def find_best_pages(spark: SparkSession, root: str, rejects_path: str | None = N
     if rejects_path is not None:
         write_table(rejected_lines(lines), rejects_path)
     best = best_per_run(lines, list_runs(spark, root))
-    best, found = pin_and_measure(best, unreadable="coalesce(sum(n_unreadable), 0)")
+    best, found = measure(best, unreadable="coalesce(sum(n_unreadable), 0)")
     if found["unreadable"]:
         logger.warning("skipped %d unreadable rank lines under %s", found["unreadable"], root)
     return best.drop("n_unreadable")
 
 
+def import_runs(spark: SparkSession, root: str, prefix: str, path: str) -> DataFrame:
+    """Import an output root into new tables under ``path``, and return the named ranks.
+
+    ``run_folders`` and ``rank_lines`` are what the run queries read, so ``path`` can be given to
+    those. ``named_ranks`` has ``run, name, rank, n_lines, complete``: the highest finite rank of each
+    page under the address ``prefix``. Unreadable lines are logged and kept in ``rejected_lines``.
+    """
+    listing = write_table(list_runs(spark, root), f"{path}/run_folders.parquet")
+    numbered = scan_runs(spark, root).select(
+        F.monotonically_increasing_id().alias("line_id"), "file_path", "value"
+    )
+    lines = lines_of_runs(write_table(numbered, f"{path}/rank_lines.parquet"))
+    if unreadable := write_table(rejected_lines(lines), f"{path}/rejected_lines.parquet").count():
+        logger.warning("skipped %d unreadable rank lines under %s", unreadable, root)
+    ranks = materialize(
+        named_ranks(rank_entries(lines), prefix)
+        .groupBy("run", "name")
+        .agg(F.expr("max(rank) AS rank"), F.expr("count(*) AS n_lines"))
+    )
+    with_state = skew_join(ranks, listing.select("run", "complete"), ["run"])
+    return write_table(with_state, f"{path}/named_ranks.parquet")
+
+
 def report_run_times(spark: SparkSession, log_path: str) -> DataFrame:
     """Read a timing log's text files and return the series that compare its run times."""
     return time_panels(parse_timings(read_lines(spark, log_path)))
@@ -73,41 +102,52 @@ class RunRankTable:
 
 
 class ServingTable:
-    """Each page's latest rank, kept by upserting finished runs in the order of their writing."""
+    """Each page's latest rank, kept by upserting finished runs, in whatever order they finish.
+
+    A page stores its two latest ranks with their runs. Each commit lists the runs applied so far.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, SERVING_SCHEMA, keys=["node"])
 
     def apply_runs(self, entries: DataFrame, folders: DataFrame) -> None:
-        """Upsert the finished runs that are newer than all in the table, each run atomically."""
-        newest = self._table.read().selectExpr("max(struct(written_at, run))").scalar()
-        pending = finished_runs(folders).withColumn("newest", newest)
-        pending = pending.where("newest IS NULL OR struct(written_at, run) > newest").drop("newest")
-        for done in count(0, RUNS_PER_UPSERT):
-            oldest = pending.orderBy("written_at", "run").offset(done).limit(RUNS_PER_UPSERT)
-            oldest, found = pin_and_measure(oldest, runs="count(*)")
+        """Upsert the finished runs that have not been applied yet, each run atomically."""
+        while True:
+            applied = self._table.read_ledger("run STRING")
+            pending = finished_runs(folders).join(applied, "run", "left_anti")
+            oldest = pending.orderBy("written_at", "run").limit(RUNS_PER_UPSERT)
+            oldest, found = measure(oldest, runs="count(*)")
             if found["runs"]:
-                self._upsert(entries, oldest)
+                ledger = applied.union(oldest.select("run")).coalesce(1)
+                self._table.upsert(self._merged(entries, oldest), ledger=ledger)
             if found["runs"] < RUNS_PER_UPSERT:
                 break
 
     def read(self) -> DataFrame:
         """Return ``node, run, rank, previous_rank, n_runs``."""
-        return self._table.read().drop("written_at")
+        return self._table.read().selectExpr(
+            "node",
+            "latest[0].run AS run",
+            "latest[0].rank AS rank",
+            "get(latest, 1).rank AS previous_rank",
+            "n_runs",
+        )
 
-    def _upsert(self, entries: DataFrame, pending: DataFrame) -> None:
+    def _merged(self, entries: DataFrame, pending: DataFrame) -> DataFrame:
         arriving = (
             entries.join(F.broadcast(pending), "run")
             .groupBy("node", "run", "written_at")
-            .agg(F.expr("max(rank) AS rank"))
-            .selectExpr("*", "1L AS n_runs", "true AS is_new")
+            .agg(F.expr("array(struct(written_at, run, max(rank) AS rank)) AS latest"))
+            .selectExpr("node", "1L AS n_runs", "latest", "true AS is_new")
         )
-        latest_first = "OVER (PARTITION BY node ORDER BY written_at DESC, run DESC)"
-        versions = self._table.read().unionByName(arriving, allowMissingColumns=True)
-        merged = versions.selectExpr(
-            "* EXCEPT (previous_rank, n_runs)",
-            f"row_number() {latest_first} AS age",
-            f"lead(rank) {latest_first} AS previous_rank",
-            "sum(n_runs) OVER (PARTITION BY node) AS n_runs",
+        return (
+            self._table.read()
+            .unionByName(arriving, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.expr("sum(n_runs) AS n_runs"),
+                F.expr("slice(sort_array(flatten(collect_list(latest)), false), 1, 2) AS latest"),
+                F.expr("bool_or(is_new) AS changed"),
+            )
+            .where("changed")
         )
-        self._table.upsert(merged.where("age = 1 AND is_new"))

@@ -139,3 +139,19 @@ def preview_stages(graph: LinkGraph, rows_per_stage: int = 5, rank_rows: int = 1
         for stage, rows, (node, target, amount), count in stages
     )
     return reduce(DataFrame.unionByName, previews)
+
+
+def inspection(triples: DataFrame, graph: LinkGraph, top: int = 10) -> DataFrame:
+    """Return a first report on a dump as ``section, position, node, predicate, target, amount``.
+
+    It shows the ``top`` sources by out-degree, a few triples, and rows of `preview_stages`.
+    """
+    busiest = graph.out_degrees().orderBy(F.desc("out_degree"), "node").limit(top)
+    sections = [
+        busiest.selectExpr("'top' AS stage", "node", "double(out_degree) AS amount"),
+        triples.limit(5).selectExpr("'triple' AS stage", "subject node", "predicate", "object target"),
+        preview_stages(graph).where("stage IN ('start', 'share', 'rank')"),
+    ]
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sections)
+    position = "bigint(row_number() OVER (PARTITION BY stage ORDER BY amount DESC, node)) position"
+    return rows.selectExpr("stage AS section", position, "node", "predicate", "target", "amount")

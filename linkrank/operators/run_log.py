@@ -26,6 +26,12 @@ PARTITIONED_MARK = "_keyed"
 PANELS = {"class_8": ("8", ""), "class_8_workers_2": ("8", "2"), "class_4": ("4", "")}
 
 
+def check_process(process: str) -> None:
+    """Refuse a name that could not be read back from the log."""
+    if not process or set(process) & set("'\r\n"):
+        raise ValueError(f"a run needs a name without quotes or line breaks, not {process!r}")
+
+
 def log_line(process: str, seconds: float) -> str:
     """Spell one entry of the log."""
     return f"('{process}', {seconds:.3f})"

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import graph, rank_lines, run_log, triples
 from linkrank.plans.storage import scratch_path
-from linkrank.sources.archive import restore_lines, restore_run_folders
-from linkrank.sources.tables import read_table, spread_lines
+from linkrank.sources.archive import restore_dump, restore_lines, restore_run_folders
+from linkrank.sources.tables import read_table
 
 
 def dump_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Return the triple lines of the dump."""
-    return triples.parse_triples(spread_lines(read_table(spark, folder, "link_lines")))
+    return triples.parse_triples(read_table(spark, folder, "link_lines"))
 
 
 def dump_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +37,11 @@ def dump_files(spark: SparkSession, folder: str, compression: str = "none") -> s
     return restore_lines(lines, scratch_path(spark, "dump"), compression)
 
 
+def mixed_dump_files(spark: SparkSession, folder: str) -> str:
+    """Restore the dump as plain and bzip2 files, as its file names say, and return their path."""
+    return restore_dump(read_table(spark, folder, "link_lines"), scratch_path(spark, "dump"))
+
+
 def crawl_links(spark: SparkSession, folder: str) -> DataFrame:
     """Return the crawl's resolved ``src, dst, seen_at`` links, repeats included."""
     return graph.crawl_links(read_table(spark, folder, "page_links"))

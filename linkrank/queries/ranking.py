@@ -15,6 +15,7 @@ from linkrank.operators.pagerank import ITERATIONS, pagerank
 from linkrank.operators.topic_ranks import topic_pagerank
 from linkrank.plans.storage import materialize, scratch_path
 from linkrank.queries import inputs
+from linkrank.sources.archive import restore_lines
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import read_ranks
 
@@ -52,6 +53,19 @@ def variant_runs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.compare_variants(spark, dump, f"{study}/runs", f"{study}/timings")
 
 
+def timed_runs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the dump without and with partitioning, log the times and compare them with earlier."""
+    study = scratch_path(spark, "study")
+    log = restore_lines(read_table(spark, sf_dir, "run_log_lines"), f"{study}/log")
+    dump = inputs.mixed_dump_files(spark, sf_dir)
+    return jobs.time_runs(spark, dump, ITERATIONS, f"{study}/runs", log)
+
+
+def inspect_dump_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report the top out-degrees and each stage of one iteration, from the dump's text files."""
+    return jobs.inspect_dump(spark, inputs.mixed_dump_files(spark, sf_dir))
+
+
 def pagerank_restart(
     spark: SparkSession, sf_dir: str, iterations: int = 20, stop_after: int = 10
 ) -> DataFrame:

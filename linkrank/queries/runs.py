@@ -12,6 +12,8 @@ from linkrank.queries import inputs
 from linkrank.sources.archive import archived_name
 from linkrank.sources.tables import read_table
 
+PAGE_PREFIX = "http://lore.example/resource/"
+
 
 def best_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scan the output folders of all runs and report each one's best page."""
@@ -19,6 +21,12 @@ def best_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best.withColumn("run", archived_name("run"))
 
 
+def import_runs_job(spark: SparkSession, sf_dir: str, prefix: str = PAGE_PREFIX) -> DataFrame:
+    """Import the runs' real files, and store each run's ranks under page names."""
+    named = jobs.import_runs(spark, inputs.run_root(spark, sf_dir), prefix, scratch_path(spark, "runs"))
+    return named.withColumn("run", archived_name("run"))
+
+
 def load_run_ranks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the rank files of all runs into one typed table."""
     table = jobs.RunRankTable(spark, scratch_path(spark, "run-ranks"))
@@ -32,9 +40,7 @@ def rejected_rank_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rejected.select("line_id", "run", "value", "reason")
 
 
-def parse_named_ranks(
-    spark: SparkSession, sf_dir: str, prefix: str = "http://lore.example/resource/"
-) -> DataFrame:
+def parse_named_ranks(spark: SparkSession, sf_dir: str, prefix: str = PAGE_PREFIX) -> DataFrame:
     """Extract the names and ranks of the pages under an address ``prefix``."""
     readable = rank_lines.parse_rank_lines(inputs.run_lines(spark, sf_dir))
     return rank_lines.named_ranks(readable, prefix).select("line_id", "run", "name", "rank")

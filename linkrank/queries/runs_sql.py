@@ -23,6 +23,14 @@ SELECT line_id, run, node[len(prefix) + 1:] AS name, rank
 FROM (SELECT *, 'http://lore.example/resource/' AS prefix FROM readable)
 WHERE starts_with(node, prefix)"""
 
+IMPORTED_RANKS = f"""
+WITH {RUNS}
+SELECT run, node[len(prefix) + 1:] AS name, max(rank) AS rank, count(*) AS n_lines,
+    coalesce(complete, false) AS complete
+FROM (SELECT *, 'http://lore.example/resource/' AS prefix FROM entries)
+LEFT JOIN run_folders USING (run)
+WHERE starts_with(node, prefix) GROUP BY ALL"""
+
 TOP_PAGES_PER_RUN = f"""
 WITH {RUNS}
 SELECT run, row_number() OVER (PARTITION BY run ORDER BY rank DESC, node) AS position, node, rank

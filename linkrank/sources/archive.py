@@ -7,36 +7,55 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.plans.settings import shuffle_partitions
 from linkrank.sources.filesystem import Folder
-from linkrank.sources.tables import spread_lines
+from linkrank.sources.run_folders import SUCCESS_MARKER
 from linkrank.sources.text import write_lines
 
 
 def restore_lines(lines: DataFrame, path: str, compression: str = "none") -> str:
-    """Write ``line_id, value`` rows to a new folder of text files and return its path."""
-    write_lines(spread_lines(lines), path, compression)
+    """Write ``line_id, value`` rows to a new folder of text files and return its path.
+
+    Compressing costs far more than a shuffle, so stretches of lines are first dealt out evenly.
+    """
+    if compression != "none":
+        lines = lines.repartition(shuffle_partitions(lines.sparkSession), F.shiftright("line_id", 10))
+    write_lines(lines, path, compression)
     return path
 
 
+def restore_dump(lines: DataFrame, path: str) -> str:
+    """Restore lines as plain or bzip2 text, as their ``file_name`` says, and return their glob."""
+    is_packed = F.col("file_name").endswith(".bz2")
+    restore_lines(lines.where(~is_packed), f"{path}/plain")
+    restore_lines(lines.where(is_packed), f"{path}/packed", "bzip2")
+    return f"{path}/*/part-*"
+
+
 def restore_run_folders(lines: DataFrame, folders: DataFrame, root: str) -> str:
-    """Rebuild an output root from ``file_path, value`` lines and its listing of ``run`` folders.
+    """Rebuild an output root from ``file_path, value`` lines and its ``run, complete`` listing.
 
-    Every line goes to a file in its own folder, however deep. Characters that a folder name
-    cannot safely hold are percent-encoded; `archived_name` undoes that.
+    Every line goes to its own file, however deep; a file that several tasks write gets numbered
+    continuations. Characters that a name cannot safely hold are percent-encoded, and
+    `archived_name` undoes that.
     """
-    located = lines.withColumn("folder", F.regexp_extract("file_path", r"(?s)\A.*/", 0))
-    located = located.withColumn("key", F.md5("folder"))
+    located = lines.withColumn("key", F.md5("file_path"))
     located.select("key", "value").write.partitionBy("key").text(f"{root}/parts")
 
     tree = Folder(lines.sparkSession, root)
-    # Both loops have one row per folder. Sorting puts a folder in place before those inside it.
-    for row in sorted(located.select("folder", "key").distinct().collect()):
-        names = ["runs", *(_safe_name(name) for name in row["folder"].split("/")[:-1])]
-        tree.make_folder("/".join(names[:-1]))
-        tree.rename(f"parts/key={row['key']}", "/".join(names))
     tree.make_folder("runs")
-    for row in folders.select("run").collect():
-        tree.make_folder(f"runs/{_safe_name(row['run'])}")
+    for run, complete in folders.select("run", "complete").toLocalIterator():
+        tree.make_folder(f"runs/{_safe_name(run)}")
+        if complete:
+            tree.write_text(f"runs/{_safe_name(run)}/{SUCCESS_MARKER}", "")
+    # One row per file. Deeper files come first, in case a file is named like a folder beside it.
+    files = located.select("file_path", "key").distinct().orderBy(F.desc("file_path"))
+    for file_path, key in files.toLocalIterator():
+        path = "/".join(["runs", *map(_safe_name, file_path.split("/"))])
+        tree.make_folder(path.rpartition("/")[0])
+        is_taken = tree.exists(path) or path.endswith(f"/{SUCCESS_MARKER}")
+        for number, part in enumerate(tree.matches(f"parts/key={key}/part-*"), is_taken):
+            tree.rename(f"parts/key={key}/{part.name}", f"{path}+{number}" if number else path)
     return f"{root}/runs"
 
 
@@ -46,4 +65,6 @@ def archived_name(folder_name: Column | str) -> Column:
 
 
 def _safe_name(name: str) -> str:
-    return quote(name, safe=" ").replace(".", "%2E") or "%"
+    """Encode all dots but a leading one, lest plain text be taken for a compressed file."""
+    safe = quote(name, safe=" ").replace(".", "%2E")
+    return f".{safe[3:]}" if name.startswith(".") and len(name) > 1 else safe or "%"

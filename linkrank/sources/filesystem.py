@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,35 +14,49 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class Entry(NamedTuple):
+    """A file or folder, with the name of its ``parent`` and when it was last written."""
+
+    parent: str
+    name: str
+    is_folder: bool
+    size: int
+    millis: int
+
+
 class Folder:
     """A folder on a local disk, a distributed file system or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         location = self._new_path(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
-    def exists(self) -> bool:
-        """Tell whether anything is at this path."""
-        return self._files.exists(self._resolve(""))
+    def exists(self, name: str = "") -> bool:
+        """Tell whether anything is at this path, or at ``name`` below it."""
+        return self._files.exists(self._resolve(name))
+
+    def size(self, name: str) -> int:
+        """Return the bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
 
     def is_empty(self) -> bool:
         """Tell whether the folder is missing or has nothing in it."""
         return not self.exists() or len(self._files.listStatus(self._resolve(""))) == 0
 
-    def subfolders(self) -> list[str]:
-        """Return the names of the folders directly inside, sorted."""
+    def subfolders(self) -> list[Entry]:
+        """Return the folders directly inside, sorted."""
         if not self.exists():
             raise FileNotFoundError(f"no such folder: {self.path}")
-        entries = self._files.listStatus(self._resolve(""))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        entries = _entries(self._files.listStatus(self._resolve("")))
+        return [entry for entry in entries if entry.is_folder]
 
-    def subfolders_holding(self, file_name: str) -> list[str]:
-        """Return the names of the subfolders that hold a file of this name, sorted."""
-        pattern = self._new_path(f"{escape_glob(self.path)}/*/{file_name}")
-        matches = self._files.globStatus(pattern) or []
-        return sorted(match.getPath().getParent().getName() for match in matches)
+    def matches(self, pattern: str) -> list[Entry]:
+        """Return what a glob below this folder matches, sorted."""
+        pattern = self._new_path(f"{escape_glob(self.path)}/{pattern}")
+        return _entries(self._files.globStatus(pattern) or [])
 
     def make_folder(self, name: str = "") -> None:
         """Create a subfolder, or this folder itself, with any missing parents."""
@@ -66,5 +81,19 @@ class Folder:
         if not self._files.rename(self._resolve(old_name), self._resolve(new_name)):
             raise OSError(f"cannot rename {old_name} to {new_name} in {self.path}")
 
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file to a new one in another folder, which may be on another file system."""
+        ends = self._files, self._resolve(name), target._files, target._resolve(new_name)
+        self._hadoop.FileUtil.copy(*ends, False, False, self._files.getConf())
+
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
+
+
+def _entries(statuses) -> list[Entry]:
+    entries = set()
+    for status in statuses:
+        parent, name = status.getPath().toString().split("/")[-2:]
+        details = status.isDirectory(), status.getLen(), status.getModificationTime()
+        entries.add(Entry(parent, name, *details))
+    return sorted(entries)

@@ -6,26 +6,77 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.plans.storage import scratch_path
 from linkrank.sources.filesystem import Folder, escape_glob
 
+SUCCESS_MARKER = "_SUCCESS"
+
+# The file names that Spark's readers pass over.
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+
+_LISTING = pa.schema(
+    {"run": pa.string(), "complete": pa.bool_(), "written_at": pa.timestamp("ms", "UTC")}
+)
+
 
 def list_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Return the name of every sub-folder as ``run``, empty ones too."""
-    names = Folder(spark, root).subfolders()
-    return spark.createDataFrame(pa.table({"run": pa.array(names, pa.string())}))
+    """Return ``run, complete, written_at`` for every sub-folder, empty ones too.
+
+    A run is complete if it has a success marker. Its time is the marker's, or else the folder's.
+    """
+    folder = Folder(spark, root)
+    marked = {entry.parent: entry.millis for entry in folder.matches(f"*/{SUCCESS_MARKER}")}
+    runs = [
+        {"run": run.name, "complete": run.name in marked, "written_at": marked.get(run.name, run.millis)}
+        for run in folder.subfolders()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(runs, _LISTING))
 
 
 def scan_runs(spark: SparkSession, root: str) -> DataFrame:
     """Return ``run, file_path, value`` for the lines of the files directly inside each sub-folder.
 
-    Loose and deeper files are not read, nor are markers and checksums (``_*``, ``.*``).
+    Loose and deeper files are not read, nor are checksums. Spark cannot open a data file named like
+    ``_x`` or ``.x``, so such a file is read from a copy in the shared scratch folder.
     """
     folder = Folder(spark, root)
-    runs = [escape_glob(f"{folder.path}/{name}") for name in folder.subfolders()]
+    hidden = [
+        entry
+        for entry in folder.matches(f"*/{_HIDDEN_NAMES}")
+        if entry.size and not entry.is_folder and not (entry.name[0] + entry.name[-4:] == "..crc")
+    ]
+    lines = _scan(spark, folder)
+    if not hidden:
+        return lines
+    copies = Folder(spark, scratch_path(spark, "hidden"))
+    for entry in hidden:
+        folder.copy(f"{entry.parent}/{entry.name}", copies, f"{entry.parent}/{_shown(entry.name)}")
+    true_path = F.regexp_replace("file_path", r"(?s)/copy(.*?)(?:(?<=\._COPYING_)\.)?\z", "/$1")
+    return lines.union(_scan(spark, copies).withColumn("file_path", true_path))
+
+
+def watch_runs(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the rows of `scan_runs` as jobs commit their files; hidden files count as unfinished."""
+    folder = Folder(spark, root)
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _own_lines(reader.text(escape_glob(folder.path)), folder)
+
+
+def _shown(name: str) -> str:
+    return f"copy{name}." if name.endswith("._COPYING_") else f"copy{name}"
+
+
+def _scan(spark: SparkSession, root: Folder) -> DataFrame:
+    runs = [escape_glob(f"{root.path}/{run.name}") for run in root.subfolders()]
     # The recursive lookup keeps Spark from taking a folder named a=b for a partition.
-    lines = spark.read.text(runs, recursiveFileLookup=True)
+    return _own_lines(spark.read.text(runs, recursiveFileLookup=True), root)
+
+
+def _own_lines(lines: DataFrame, root: Folder) -> DataFrame:
     path = F.col("_metadata.file_path")
-    root_depth = len([part for part in folder.path.split("/") if part])
+    root_depth = len([part for part in root.path.split("/") if part])
     own_lines = lines.where(F.size(F.array_remove(F.split(path, "/"), "")) == root_depth + 2)
     file_path = F.substring_index(path, "/", -2)
     return own_lines.select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SCHEMAS = {
     "link_lines": "line_id BIGINT, file_name STRING, value STRING",
@@ -12,6 +11,7 @@ SCHEMAS = {
         " changed_at TIMESTAMP, published_at TIMESTAMP"
     ),
     "page_links": "src_id BIGINT, dst_id BIGINT, seen_at TIMESTAMP",
+    "frontier_links": "src_id BIGINT, dst_id BIGINT, seen_at TIMESTAMP",
     "page_catalog": "page_id BIGINT, url STRING, topic STRING, created_at TIMESTAMP",
     "rank_lines": "line_id BIGINT, file_path STRING, value STRING",
     "run_folders": "run STRING, complete BOOLEAN, written_at TIMESTAMP",
@@ -24,18 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a table of raw lines over all cores if its files would keep most of them idle.
-
-    Stretches of 1,024 line ids stay together, since a dump keeps the links of a page together.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 4 * lines.rdd.getNumPartitions() > cores:
-        return lines
-    return lines.repartition(cores, F.shiftright("line_id", 10))
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it; fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

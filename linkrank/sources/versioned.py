@@ -1,39 +1,45 @@
 """Parquet tables that change in atomic, repeatable steps, for one writer and any number of readers.
 
-Each change is a new numbered folder, which counts once its marker file exists, so a half-written
-change is never seen. Nothing is overwritten or removed; superseded folders can be expired from
-outside.
+Each change is a new folder, which counts once a numbered entry of the table's log names it, so a
+half-written change is never seen. An entry lists the few folders that make up the table, so neither
+reading nor writing slows down with age. Nothing is overwritten or removed; superseded folders can
+be expired from outside.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkrank.plans.settings import shuffle_partitions
 from linkrank.sources.filesystem import Folder, escape_glob
 
 COMMIT_MARKER = "_COMMITTED"
-PARTITION_LIST = "_PARTITIONS"
 
-# Upserts that may pile up before the table is written out in full again.
-MAX_PENDING_UPSERTS = 16
+# Changes that may pile up before the newest of them are merged into one folder.
+MAX_PENDING_CHANGES = 16
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_full: bool
+class _Part(NamedTuple):
+    """A folder of a table. Its rows are in ``buckets`` by key, or in the named ``partitions``."""
+
     name: str
+    version: int
+    n_bytes: int
+    buckets: int = 0
+    partitions: Sequence[str] = ()
 
 
-class _CommittedFolders:
-    """The numbered folders of one table."""
+class _LoggedFolders:
+    """The folders of one table and its log."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -42,101 +48,157 @@ class _CommittedFolders:
 
     def latest_version(self) -> int | None:
         """Return the number of the newest committed version, or None if there is none."""
-        return max((commit.version for commit in self._commits()), default=None)
-
-    def _next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
-
-    def _commits(self) -> list[_Commit]:
-        names = self._folder.subfolders_holding(COMMIT_MARKER)
-        return [_Commit(int(name.split("-")[0]), "-full-" in name, name) for name in names]
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool, *partition_by: str) -> _Commit:
+        return max((part.version for part in self._parts()), default=None)
+
+    def _log_length(self) -> int:
+        """Find the end of the log by doubling and halving, without listing it."""
+        bound = 1
+        while self._folder.exists(f"_log/{bound}"):
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda n: not self._folder.exists(f"_log/{n}"))
+
+    def _parts(self, version: int | None = None) -> list[_Part]:
+        """Return the folders of the table as of ``version``, oldest first."""
+        for entry in reversed(range(self._log_length())):
+            parts = [_Part(*part) for part in json.loads(self._folder.read_text(f"_log/{entry}"))]
+            if version is None or parts[-1].version <= version:
+                return parts
+        return []
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+
+    def _write(self, rows: DataFrame, version: int, is_full: bool, *partition_by: str) -> _Part:
         """Write a folder that does not count yet."""
         name = f"{version:010d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex}"
-        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema]
-        path = f"{self._folder.path}/{name}"
-        rows.selectExpr(*typed).write.parquet(path, partitionBy=list(partition_by) or None)
-        return _Commit(version, is_full, name)
+        rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=list(partition_by) or None)
+        return _Part(name, version, self._folder.size(name))
 
-    def _mark_committed(self, written: _Commit) -> None:
-        self._folder.write_text(f"{written.name}/{COMMIT_MARKER}", "")
+    def _commit(self, parts: Sequence[_Part]) -> None:
+        draft = f"{parts[-1].name}/{COMMIT_MARKER}"
+        self._folder.write_text(draft, json.dumps(parts))
+        self._folder.make_folder("_log")
+        self._folder.rename(draft, f"_log/{self._log_length()}")
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        paths = [escape_glob(f"{self._folder.path}/{commit.name}") for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+    def _scan(self, *parts: _Part) -> DataFrame:
+        paths = [escape_glob(f"{self._folder.path}/{part.name}") for part in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
-class VersionedTable(_CommittedFolders):
+class VersionedTable(_LoggedFolders):
     """A table whose versions hold either all rows or only those that were added or changed.
 
     Writing a version number that has been reached does nothing, so a repeated batch is harmless.
-    Without a number, a write makes the next version, unless it has no rows to add or change.
+    Without a number, a write makes the next version, unless it has no rows to add or change. A
+    ``bucketed`` table divides its large folders by key, for `read_around`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        bucketed: bool = False,
     ) -> None:
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
+        self._keys, self._bucketed = list(keys), bucketed
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the table as of ``version``, by default the newest; empty before the first."""
-        commits = self._needed_commits(version)
-        if not self._keys or len(commits) < 2:
-            return self._scan(commits)
-        newest = self._newest_rows([commit for commit in commits if not commit.is_full])
-        if not commits[0].is_full:
-            return newest
-        kept = self._scan(commits[:1]).join(newest, self._keys, "left_anti")
-        return newest.unionByName(kept)
+        return self._merged([self._scan(part) for part in self._parts(version)])
+
+    def read_around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Return the rows with the keys of ``wanted``, reading only the buckets of those keys."""
+        scans = []
+        for part in self._parts(version):
+            scan = self._scan(part)
+            if "_bucket" in scan.columns:
+                touched = wanted.select(F.collect_set(self._bucket(part.buckets))).first()[0]
+                scan = scan.where(f"_bucket IN ({', '.join(map(str, [-1, *touched]))})")
+            scans.append(scan.join(wanted, self._keys, "left_semi"))
+        return self._merged(scans)
+
+    def read_ledger(self, schema: str) -> DataFrame:
+        """Return the rows that were committed beside the newest version; empty before the first."""
+        paths = [f"{escape_glob(self._folder.path)}/{part.name}-ledger" for part in self._parts()]
+        return self._spark.read.schema(schema).parquet(*paths[-1:])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, version, is_full=True)
+        if (number := self._number_for(version)) is not None:
+            self._commit([self._write_large(self._typed(rows), number, is_full=True)])
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without keys."""
         if self._keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._commit(rows, version, is_full=False)
+        self._change(rows, version)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with their keys."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, ledger: DataFrame | None = None
+    ) -> None:
+        """Insert ``rows``, one per key, in place of any stored rows with their keys.
+
+        A ``ledger`` of the caller's own, such as the inputs used so far, is committed with them.
+        """
         if not self._keys:
             raise ValueError("an upsert needs a table with keys")
-        if len(self._needed_commits(version)) <= MAX_PENDING_UPSERTS:
-            self._commit(rows, version, is_full=False)
-        else:
-            kept = self.read(version).join(rows, self._keys, "left_anti")
-            self.replace(kept.union(rows.select(*kept.columns)), version)
-
-    def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
-        following = self._next_version()
-        if version is not None and version < following:
+        self._change(rows, version, ledger)
+
+    def _number_for(self, version: int | None) -> int | None:
+        """Return the number under which to write, or None if ``version`` has been reached."""
+        latest = self.latest_version()
+        following = 0 if latest is None else latest + 1
+        if version is None:
+            return following
+        return version if version >= following else None
+
+    def _change(self, rows: DataFrame, version: int | None, ledger: DataFrame | None = None) -> None:
+        if (number := self._number_for(version)) is None:
+            return
+        parts, written = self._parts(), self._write(self._typed(rows), number, is_full=False)
+        if version is None and ledger is None and self._scan(written).isEmpty():
             return
-        written = self._write(rows, following if version is None else version, is_full)
-        if is_full or version is not None or not self._scan([written]).isEmpty():
-            self._mark_committed(written)
-
-    def _needed_commits(self, version: int | None) -> list[_Commit]:
-        """Return the last full version up to ``version`` and the changes after it."""
-        commits = [c for c in self._commits() if version is None or c.version <= version]
-        start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
-
-    def _newest_rows(self, upserts: Sequence[_Commit]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        tagged = (self._scan([c]).withColumn("_version", F.lit(c.version)) for c in upserts)
-        values = [name for name in self._schema.names if name not in self._keys]
-        newest = [F.expr(f"max_by({name}, _version) AS {name}") for name in values]
-        merged = reduce(DataFrame.union, tagged).groupBy(*self._keys).agg(*newest)
-        return merged.select(*self._schema.names)
-
-
-class PartitionedTable(_CommittedFolders):
+        if len(parts) > MAX_PENDING_CHANGES:
+            # An older folder joins in only once the newer ones are about as large, so that a row
+            # is rewritten a logarithmic number of times.
+            merging = [parts.pop(), written]
+            while parts and parts[-1].n_bytes <= 2 * sum(part.n_bytes for part in merging):
+                merging.insert(0, parts.pop())
+            merged = self._merged([self._scan(part) for part in merging])
+            written = self._write_large(merged, number, is_full=not parts)
+        if ledger is not None:
+            ledger.write.parquet(f"{self._folder.path}/{written.name}-ledger")
+        self._commit([*parts, written])
+
+    def _write_large(self, rows: DataFrame, version: int, is_full: bool) -> _Part:
+        if not self._bucketed:
+            return self._write(rows, version, is_full)
+        buckets = shuffle_partitions(self._spark)
+        rows = rows.withColumn("_bucket", self._bucket(buckets)).repartitionById(buckets, "_bucket")
+        return self._write(rows, version, is_full, "_bucket")._replace(buckets=buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
+        return F.pmod(F.hash(*keys), F.lit(buckets))
+
+    def _merged(self, scans: Sequence[DataFrame]) -> DataFrame:
+        """Combine folders, given oldest first; with keys, the newest row of each stays."""
+        oldest, *newer = (scan.select(*self._schema.names) for scan in scans or [self._scan()])
+        if not (self._keys and newer):
+            return reduce(DataFrame.union, newer, oldest)
+        newest = newer[0]
+        if len(newer) > 1:
+            tagged = (scan.withColumn("_order", F.lit(order)) for order, scan in enumerate(newer))
+            values = [name for name in self._schema.names if name not in self._keys]
+            latest = [F.expr(f"max_by({name}, _order) AS {name}") for name in values]
+            newest = reduce(DataFrame.union, tagged).groupBy(*self._keys).agg(*latest)
+        kept = oldest.join(newest, self._keys, "left_anti")
+        return newest.unionByName(kept).select(*self._schema.names)
+
+
+class PartitionedTable(_LoggedFolders):
     """A table divided by one column, whose partitions are replaced one set at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
@@ -145,18 +207,15 @@ class PartitionedTable(_CommittedFolders):
 
     def replace_partitions(self, values: Iterable[object], rows: DataFrame) -> None:
         """Make ``rows`` the contents of the partitions ``values``, emptying those without rows."""
-        written = self._write(rows, self._next_version(), False, self._column)
-        replaced = json.dumps([str(value) for value in values])
-        self._folder.write_text(f"{written.name}/{PARTITION_LIST}", replaced)
-        self._mark_committed(written)
+        parts, replaced = self._parts(), {str(value) for value in values}
+        version = parts[-1].version + 1 if parts else 0
+        written = self._write(self._typed(rows), version, False, self._column)
+        parts = [part._replace(partitions=sorted({*part.partitions} - replaced)) for part in parts]
+        current = [part for part in parts if part.partitions]
+        self._commit([*current, written._replace(partitions=sorted(replaced))])
 
     def read(self) -> DataFrame:
         """Return every partition as it was last written; older copies are not scanned."""
-        parts, replaced = [], set()
-        for commit in reversed(self._commits()):
-            values = set(json.loads(self._folder.read_text(f"{commit.name}/{PARTITION_LIST}")))
-            if current := sorted(values - replaced):
-                is_current = F.col(self._column).cast("string").isin(current)
-                parts.append(self._scan([commit]).where(is_current))
-            replaced |= values
-        return reduce(DataFrame.union, parts or [self._scan([])])
+        value = F.col(self._column).cast("string")
+        scans = [self._scan(part).where(value.isin(part.partitions)) for part in self._parts()]
+        return reduce(DataFrame.unionByName, scans or [self._scan()]).select(*self._schema.names)

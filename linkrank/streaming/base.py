@@ -36,6 +36,15 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def read_text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the plain or compressed text files that arrive in ``folder`` as a stream of
+    ``line_id, file_name, value`` rows. Text files give their lines no id, so that is null."""
+    reader = spark.readStream
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder).selectExpr("bigint(NULL) AS line_id", "_metadata.file_name", "value")
+
+
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Feed a stored table through a new ``folder`` in several batches, to backfill a job."""
     files_per_batch = shuffle_partitions(table.sparkSession)

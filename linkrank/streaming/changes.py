@@ -30,12 +30,13 @@ def _added_up(stored: DataFrame, increments: DataFrame, keys: list[str]) -> Data
 
 
 class LiveDegrees(StreamJob):
-    """Keeps every page's in-degree and out-degree current, writing only what a batch changes."""
+    """Keeps every page's degrees current. A batch reads only the buckets of the links that it names
+    and writes only what it changes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = "node STRING, in_degree BIGINT, out_degree BIGINT"
-        self.states = VersionedTable(spark, f"{path}/states", EDGE_STATES_SCHEMA, keys=PAIR)
+        self.states = VersionedTable(spark, f"{path}/states", EDGE_STATES_SCHEMA, PAIR, bucketed=True)
         self.degrees = VersionedTable(spark, f"{path}/degrees", schema, keys=["node"])
 
     def create(self, links: DataFrame) -> None:
@@ -47,7 +48,7 @@ class LiveDegrees(StreamJob):
         return last_changes(batch)
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
-        updates = materialize(state_updates(self.states.read(version - 1), rows))
+        updates = materialize(state_updates(self.states.read_around(rows, version - 1), rows))
         increments = degrees(updates.where("step <> 0"), weight="step").drop("self_loops")
 
         def write_degrees() -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators.graph import LinkGraph, crawl_links, distinct_edges
+from linkrank.operators.graph import LinkGraph, crawl_links
 from linkrank.operators.pagerank import ITERATIONS, pagerank
 from linkrank.operators.triples import classify_lines
 from linkrank.plans.concurrency import run_together
@@ -47,11 +47,10 @@ class RankRefresh(StreamJob):
         self.edges = VersionedTable(spark, f"{path}/edges", "src BIGINT, dst BIGINT")
         self.ranks = VersionedTable(spark, f"{path}/ranks", "page_id BIGINT, rank DOUBLE")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return distinct_edges(crawl_links(batch))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(crawl_links(stream).select("src", "dst"))
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
-        # Building the graph drops links that earlier batches had, so the stream needs no state.
         self.edges.append(rows, version)
         ranks = pagerank(LinkGraph.build(self.edges.read(version)), self.iterations)
         self.ranks.replace(ranks.toDF("page_id", "rank"), version)

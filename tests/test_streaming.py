@@ -57,6 +57,9 @@ def test_a_stopped_job_neither_loses_nor_doubles_rows(spark, tmp_path, odd_table
             assert_same_rows(job().read(), result)
         result = catch_up()
     assert_same_rows(result, run_sql(sql, odd_tables)[1])
+    if job_class is RankRefresh:
+        stored = job().edges.read().collect()
+        assert len(stored) == len(set(stored))
 
 
 def test_ingesting_quarantines_every_broken_line(spark, tmp_path):

@@ -123,3 +123,13 @@ def test_a_run_is_upserted_wholly_and_once(spark, tmp_path, monkeypatch):
     for _ in range(2):
         table.apply_runs(entries, folders)
         assert_same_rows(table.read(), [("a", "two", 3.0, 1.0, 2), ("b", "one", 2.0, None, 1)])
+
+
+def test_a_run_that_finishes_late_takes_its_place_in_the_order(spark, tmp_path):
+    ranks = [("a", "x", 1.0), ("b", "x", 2.0), ("b", "y", 5.0), ("c", "x", 3.0)]
+    entries = frame(spark, ranks, "run STRING, node STRING, rank DOUBLE")
+    table = ServingTable(spark, str(tmp_path))
+    for finished in ("c", "ca", "cab", "cabd", "cabd"):
+        listing = [(run, run in finished, NOON) for run in "abcd"]
+        table.apply_runs(entries, frame(spark, listing, SCHEMAS["run_folders"]))
+    assert_same_rows(table.read(), [("x", "c", 3.0, 2.0, 3), ("y", "b", 5.0, None, 1)])

@@ -46,13 +46,38 @@ def test_a_version_that_was_not_committed_is_never_seen(spark, table):
 
 
 def test_piled_up_upserts_are_folded_into_a_full_version(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
     for i in range(4):
         table.upsert(frame(spark, [("same", i), (f"new{i}", i)], SCHEMA))
     assert all("0000000003-full" in path for path in table.read().inputFiles())
     assert_same_rows(table.read(), [("same", 3), *((f"new{i}", i) for i in range(4))])
 
 
+def test_appends_are_merged_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "-1 AS amount"))
+    for i in range(9):
+        table.append(frame(spark, [("new", i)], SCHEMA))
+    folders = sorted({path.split("/")[-2] for path in table.read().inputFiles()})
+    assert len(folders) <= 3 and folders[0].startswith("0000000000-full")
+    assert_same_rows(table.read().where("amount >= 0"), [("new", i) for i in range(9)])
+    assert table.read(4).count() == 50_004
+
+
+def test_reading_around_some_keys_skips_the_other_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys=["key"], bucketed=True)
+    table.replace(frame(spark, [(str(i), i) for i in range(100)], SCHEMA))
+    table.upsert(frame(spark, [("7", -7), ("8", -8)], SCHEMA))
+    wanted = frame(spark, [("7",), ("9",)], "key STRING")
+    needed = {f"_bucket={row[0]}" for row in wanted.selectExpr("pmod(hash(key), 8)").collect()}
+    for path in tmp_path.glob("*/_bucket=*/*.parquet"):
+        if path.parent.name not in needed:
+            # Spoilt on purpose: opening this file would fail the read.
+            path.write_bytes(b"not a Parquet file")
+    assert_same_rows(table.read_around(wanted), [("7", -7), ("9", 9)])
+
+
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), SCHEMA, "key")
     rows = [("007", 1), ("a b=%", 2), ("gone", 3)]
