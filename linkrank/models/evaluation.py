@@ -6,8 +6,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from linkrank.plans.storage import materialize
+from linkrank.plans.storage import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +25,18 @@ class Evaluated:
     model: float | None
     baseline: float | None
 
-    def report(self) -> DataFrame:
-        """Log the model's value beside the baseline's and return the predictions."""
-        logger.info("%s: model %s, baseline %s", self.metric, self.model, self.baseline)
+    def report(self, path: str | None = None) -> DataFrame:
+        """Write a new ``metric, model, baseline`` table, log the same, and return the predictions.
+
+        Without a ``path``, the table goes to the shared scratch folder.
+        """
+        spark = self.predictions.sparkSession
+        path = path or scratch_path(spark, "metrics")
+        values = (F.lit(value).cast("double") for value in (self.model, self.baseline))
+        row = spark.range(1, numPartitions=1).select(F.lit(self.metric), *values)
+        row.toDF("metric", "model", "baseline").write.parquet(path)
+        # Python shows nothing below a warning unless logging has been set up.
+        logger.warning("%s: model %s, baseline %s (%s)", self.metric, self.model, self.baseline, path)
         return self.predictions
 
 

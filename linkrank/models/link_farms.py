@@ -1,77 +1,71 @@
-"""Groups of pages that exist to raise the rank of one page."""
+"""Groups of pages that exist to raise the rank of a page."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.ranks import highest_first
-from linkrank.operators.graph import LinkGraph, all_nodes
-from linkrank.operators.pagerank import DAMPING
+from linkrank.operators.graph import LinkGraph, reversed_links
+from linkrank.operators.pagerank_variants import normalized_pagerank
 from linkrank.plans.ordering import top_per_group
-from linkrank.plans.skew import HotKeys
-from linkrank.plans.storage import pin, pin_and_measure, pin_when_due
+from linkrank.plans.skew import HotKeys, skew_join
+from linkrank.plans.storage import materialize, measure
 
 
 def find_link_farms(
-    links: DataFrame,
-    trusted: DataFrame,
-    min_boosters: int = 3,
-    min_boosted_share: float = 0.5,
-    min_lift: float = 1.0,
-    min_spam_mass: float = 0.9,
-    iterations: int = 10,
+    links: DataFrame, min_boosters: int = 10, min_share: float = 0.7, max_supporters: int = 8
 ) -> DataFrame:
-    """Return one ``target, booster, n_boosters, boosted_share, lift`` row per booster.
+    """Return ``target, booster, n_boosters, boosted_share, lift`` for each booster of each target.
 
-    A page's spam mass is the part of its rank that the ``trusted`` nodes do not account for
-    (Gyöngyi et al., 2006). Pages with at least ``min_spam_mass`` are suspects. A target has at
-    least ``min_lift`` times the mean rank and owes at least ``min_boosted_share`` of what it
-    receives to suspects. Each suspect is a booster of the best-ranked target that it links to, and
-    ``min_boosters`` of them make a farm.
+    A page *boosts* a target that it links to if nothing outside their circle vouches for it: each
+    of its in-links is one that it returns, or comes from a page that links to the target as well.
+    That describes stars with or without links back, rings and cliques, whatever the members are
+    labelled and wherever else they link for cover. It describes neither an honest hub's citers nor
+    the pages of a small site, which others link to. A page with more than ``max_supporters``
+    unreturned in-links counts as established.
+
+    A farm has at least ``min_boosters``, who cast at least ``min_share`` of the target's votes, a
+    page's vote being divided among its links, and who are as large a part of its citers. ``lift``
+    is the target's textbook rank as a multiple of the mean.
     """
     graph = LinkGraph.build(links.where("src <> dst"))
-    scores = _spam_masses(graph, trusted, iterations)
-    flows = graph.send(
-        scores, "src", "lift / out_degree AS share", f"spam_mass >= {min_spam_mass}D AS suspect"
-    )
-    targets = pin(
-        flows.groupBy("node")
+    votes = materialize(_votes(graph, max_supporters))
+    farms = (
+        votes.groupBy("dst")
         .agg(
-            F.expr("count_if(suspect) AS n_suspects"),
-            F.expr("sum(IF(suspect, share, 0)) / sum(share) AS boosted_share"),
+            F.expr("count_if(boosts) AS n_boosters"),
+            F.expr("avg(int(boosts)) AS booster_share"),
+            F.expr("round(sum(IF(boosts, vote, 0)) / sum(vote), 9) AS boosted_share"),
         )
-        .where(f"n_suspects >= {min_boosters:d} AND boosted_share >= {min_boosted_share}D")
-        .join(scores.where(f"lift >= {min_lift}D").select("node", "lift"), "node")
+        .where(F.col("n_boosters") >= min_boosters)
+        .where(F.least("booster_share", "boosted_share") >= min_share)
     )
-    boosts = flows.where("suspect").select("node", "src")
-    hot = HotKeys.find(boosts, ["node"])
-    candidates = hot.join(boosts, targets, ["node"])
-    boosters = pin(top_per_group(candidates, ["src"], [highest_first("lift"), "node"], 1))
-    farms = boosters.groupBy("node").count().where(f"count >= {min_boosters:d}")
-    return hot.join(boosters, farms, ["node"]).selectExpr(
-        "node AS target", "src AS booster", "count AS n_boosters", "boosted_share", "lift"
+    ranks, found = measure(normalized_pagerank(graph).toDF("dst", "rank"), pages="count(*)")
+    farms = farms.join(ranks, "dst").withColumn("lift", F.col("rank") * found["pages"])
+    return skew_join(votes.where("boosts"), farms, ["dst"]).selectExpr(
+        "dst AS target", "src AS booster", "n_boosters", "boosted_share", "lift"
     )
 
 
-def _spam_masses(graph: LinkGraph, trusted: DataFrame, iterations: int) -> DataFrame:
-    """Return ``node, lift, spam_mass`` from two rankings that keep every node, each scaled to the
-    mean 1: one restarts everywhere, the other only at trusted nodes."""
-    marks = trusted.select("node").distinct().selectExpr("node", "1D AS restart")
-    nodes = all_nodes(graph.edges()).join(marks, "node", "left").fillna(0.0, ["restart"])
-    state = nodes.selectExpr("*", "1D AS rank", "restart AS trust")
-
-    def advanced(score: str, restart: str) -> str:
-        received = f"coalesce(sum(IF(own, NULL, {score} / out_degree)), 0)"
-        return f"{1 - DAMPING}D * {restart} + {DAMPING}D * {received} AS {score}"
-
-    restart = "max(IF(own, restart, NULL))"
-    columns = (f"{restart} AS restart", advanced("rank", "1"), advanced("trust", restart))
-    step = [F.expr(column) for column in columns]
-    for done in range(iterations):
-        state = graph.send_and_keep(pin_when_due(state, done)).groupBy("node").agg(*step)
-    state, mean = pin_and_measure(state, rank="nvl(avg(rank), 1)", trust="nvl(avg(trust), 0)")
-    lift = F.col("rank") / mean["rank"]
-    # Without any trusted node there is nothing to measure a page against.
-    spam_mass = 1 - F.col("trust") / mean["trust"] / lift if mean["trust"] else F.lit(0.0)
-    return state.select("node", lift.alias("lift"), spam_mass.alias("spam_mass"))
+def _votes(graph: LinkGraph, max_supporters: int) -> DataFrame:
+    """Return ``src, dst, vote, boosts`` for every edge."""
+    edges, pair = graph.edges(), ["src", "dst"]
+    unreturned = reversed_links(edges).join(edges, pair, "left_anti")
+    supporters = (
+        top_per_group(unreturned, ["src"], ["dst"], max_supporters + 1)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.expr("collect_list(dst) AS supporters"))
+    )
+    votes = graph.attach(materialize(supporters), "left").selectExpr(
+        "src",
+        "explode(dsts) AS dst",
+        "1 / out_degree AS vote",
+        "supporters",
+        f"supporters IS NOT NULL AND size(supporters) > {max_supporters:d} AS established",
+    )
+    claims = votes.where("NOT established").selectExpr("src page", "explode(supporters) src", "dst")
+    outsiders = HotKeys.find(claims, pair).join(claims, edges, pair, "left_anti")
+    vouched = outsiders.selectExpr("page AS src", "dst", "true AS vouched").distinct()
+    return votes.join(vouched, pair, "left").selectExpr(
+        *pair, "vote", "NOT established AND vouched IS NULL AS boosts"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from linkrank.plans.ordering import with_position
 from linkrank.plans.skew import skew_join
 from linkrank.plans.storage import materialize
 
-# Groups: machine class, script, workers.
 PROCESS_NAME = r"\A(\d+)-([a-z_]+)-(\d+)\z"
+_NAME_PARTS = ["machine", "script", "workers"]
 
 # Logarithms are kept within this bound, so that absurd entries cannot make anything infinite.
 _MAX_LOG = 100
@@ -41,10 +41,12 @@ class RunTimeModel:
             F.expr("count(*) AS n_runs"),
         )
         setups = materialize(_with_features(setups))
-        features = ["machine", "script", "workers", "log_machine", "log_workers"]
+        indices, flags = ([f"{part}_{kind}" for part in _NAME_PARTS] for kind in ("no", "flags"))
         stages = [
-            FeatureHasher(inputCols=features, outputCol="features", numFeatures=512),
-            LinearRegression(weightCol="n_runs", regParam=0.01, solver="normal"),
+            StringIndexer(inputCols=_NAME_PARTS, outputCols=indices, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indices, outputCols=flags),
+            VectorAssembler(inputCols=[*flags, "log_machine", "log_workers"], outputCol="features"),
+            LinearRegression(weightCol="n_runs", regParam=0.01),
         ]
         trend = Pipeline(stages=stages).fit(setups)
         corrections = trend.transform(setups).selectExpr(
@@ -85,7 +87,7 @@ def backtest_run_times(timings: DataFrame) -> Evaluated:
 def _with_features(setups: DataFrame) -> DataFrame:
     parts = {
         name: F.regexp_extract("process", PROCESS_NAME, group)
-        for group, name in enumerate(["machine", "script", "workers"], start=1)
+        for group, name in enumerate(_NAME_PARTS, start=1)
     }
     sizes = [f"least(log1p(double({n})), {_MAX_LOG}) AS log_{n}" for n in ("machine", "workers")]
     return setups.withColumns(parts).selectExpr("*", *sizes)

@@ -17,7 +17,7 @@ from linkrank.models.link_farms import find_link_farms
 from linkrank.models.link_prediction import suggest_links
 from linkrank.models.run_times import backtest_run_times
 from linkrank.models.topics import classify_topics
-from linkrank.queries import inputs
+from linkrank.queries import inputs, learning
 from linkrank.queries.learning import LINK_CUTOFF, TOPIC_CUTOFF
 from linkrank.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -138,16 +138,33 @@ def test_related_pages_come_from_the_same_clique(spark):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_planted_farms_are_found_and_an_honest_hub_is_not(spark):
-    # A made-up honest web with two made-up farms: a star that links back, and a clique.
+def test_planted_farms_are_found_and_honest_look_alikes_are_not(spark):
+    # A made-up honest web with a hub and a small site, and made-up farms: a star with links back
+    # and one taken-over page, a ring with two targets, a star that links out for cover, a clique.
     draw = random.Random(5)
     honest = [(page, target) for page in range(200) for target in [0, *draw.sample(range(200), 4)]]
-    star = brute_force.both_ways((booster, 1000) for booster in range(1001, 1021))
-    clique = brute_force.both_ways(combinations(range(2000, 2008), 2))
-    links = id_links(spark, [*honest, *star, *clique, (5, 1000), (3000, 3001), (3001, 3001)])
-    trusted = frame(spark, [(page,) for page in range(0, 200, 3)], "node BIGINT")
+    honest += [(300 + page, page) for page in range(200)]
+    site = brute_force.both_ways((page, 600) for page in range(601, 621))
+    site |= {(page - 600, page) for page in range(601, 621)}
+    farms = {1000: range(1001, 1021), 2000: range(2002, 2032), 2001: range(2002, 2032)}
+    farms |= {3000: range(3001, 3013)} | {t: {*range(4000, 4012)} - {t} for t in range(4000, 4012)}
+    planted = [(booster, target) for target, boosters in farms.items() for booster in boosters]
+    planted += [(1000, booster) for booster in farms[1000]] + [(5, 1000), (1000, 1000)]
+    planted += [(page, 2002 + (page + 9) % 30) for page in farms[2000]]
+    planted += [(page, draw.randrange(200)) for page in farms[3000] for _ in range(3)]
+    found = find_link_farms(id_links(spark, [*honest, *site, *planted]))
     assert_same_rows(
-        find_link_farms(links, trusted).select("target", "booster", "n_boosters"),
-        [(1000, booster, 20) for booster in range(1001, 1021)]
-        + [(2000, booster, 7) for booster in range(2001, 2008)],
+        found.select("target", "booster", "n_boosters"),
+        [(target, page, len(boosters)) for target, boosters in farms.items() for page in boosters],
     )
+
+
+@pytest.mark.parametrize(
+    "query, direction",
+    [(learning.topic_classifier, 1), (learning.link_prediction, 1), (learning.run_time_model, -1)],
+)
+def test_a_model_is_reported_beside_its_baseline(spark, sample, tmp_path, caplog, query, direction):
+    assert not query(spark, sample, metrics_path=f"{tmp_path}/metrics").isEmpty()
+    ((metric, model, baseline),) = spark.read.parquet(f"{tmp_path}/metrics").collect()
+    assert direction * (model - baseline) > 0
+    assert metric in caplog.text
