@@ -72,8 +72,8 @@ def mix_to_targets(
 
     The sample is expected to hold ``token_share`` of all tokens, which are words, and to meet each
     of ``targets``, pairs of a column and its `Target`. No document is repeated: a class that is too
-    small is taken whole, and where targets conflict the first is met. Raking ends when no
-    probability moves by more than ``tolerance`` of itself, or warns after ``max_sweeps``.
+    small is taken whole, and where targets conflict the first is met. Raking ends when a sweep
+    moves less than ``tolerance`` of the sample's tokens, or warns after ``max_sweeps``.
 
     Null is a class like any other. A null or empty text has no tokens and shares its cell's
     probability. The draw depends only on seed, id and text, so repeated rows share their fate.
@@ -166,13 +166,14 @@ class _Cells:
             for axis in [*reversed(range(n_axes))] * sweeps:
                 factor = F.coalesce(F.try_divide(F.col("wanted")[axis], "total"), F.lit(1.0))
                 rows = self._with_class_total(rows, axis, F.col("tokens") * probability)
-                rows = rows.withColumn("weight", F.least(rows.weight * factor, F.lit(_LARGEST_WEIGHT)))
-            change = "max(abs(least(weight, 1) - before) / greatest(before, 1e-6))"
-            rows, found = measure(rows, change=change)
-            if (found["change"] or 0) <= tolerance:
+                weight = F.least(F.col("weight") * factor, F.lit(_LARGEST_WEIGHT))
+                rows = rows.withColumn("weight", weight)
+            moved = "try_divide(sum(tokens * abs(least(weight, 1) - before)), sum(tokens * before))"
+            rows, found = measure(rows, moved=moved)
+            if (found["moved"] or 0) <= tolerance * sweeps:
                 break
         else:
-            warnings.warn(f"the targets are not met after {max_sweeps} sweeps", stacklevel=2)
+            warnings.warn(f"the weights still move after {max_sweeps} sweeps", stacklevel=2)
         return rows.select("cell", probability.alias("probability"))
 
     def _with_class_total(self, rows: DataFrame, axis: int, amount: Column) -> DataFrame:

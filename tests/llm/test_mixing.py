@@ -11,8 +11,6 @@ from linkrank.llm.mixing import Target, keyword_topic, mix_to_targets, sample_to
 from linkrank.llm.queries import source_mix
 from tests.llm import corpora
 
-TOPIC = keyword_topic({"sport": ["goal", "match"]})
-
 
 def skewed_rows(count=6_000):
     chance = random.Random(1)
@@ -36,7 +34,8 @@ def test_three_marginals_are_met_at_once(spark):
         "lang": {"en": 0.5, "de": 0.5},
         "topic": {"sport": 0.3, "general": 0.7},
     }
-    docs = corpora.documents(spark, skewed_rows()).withColumn("topic", TOPIC)
+    topic = keyword_topic({"sport": ["goal", "match"]})
+    docs = corpora.documents(spark, skewed_rows()).withColumn("topic", topic)
     found = mix_to_targets(docs, [(c, Target(w)) for c, w in wanted.items()], 0.4).collect()
     for column, weights in wanted.items():
         assert shares(found, column) == pytest.approx(weights, abs=1e-3)
