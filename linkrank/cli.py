@@ -78,8 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _rank(spark: SparkSession, args: Namespace) -> None:
     """Rank a dump's text files into a new folder of rank lines."""
-    arguments = args.input, args.iterations, args.output, args.dialect, args.partitions, args.damping
-    job = partial(ranking_jobs.rank_dump, spark, *arguments)
+    options = args.dialect, args.partitions, args.damping
+    job = partial(ranking_jobs.rank_dump, spark, args.input, args.iterations, args.output, *options)
     if args.log:
         ranking_jobs.timed(spark, args.log, args.name, job)
     else:

@@ -69,14 +69,17 @@ def load_graph(spark: SparkSession, path: str) -> LinkGraph:
 def store_local_partitions(links: DataFrame, path: str, partitions: int = 16) -> DataFrame:
     """Divide a crawl's pages into evenly loaded partitions that keep linked pages together.
 
-    Two new tables are written under ``path``. ``edges`` is divided by its sources' ``partition_no``.
-    ``pages``, which is returned, has ``page_id, partition_no, out_degree`` and ``n_local``, the
-    page's links that stay within its partition.
+    Two new tables are written under ``path``. ``edges`` is divided by its sources'
+    ``partition_no``. ``pages``, which is returned, has ``page_id, partition_no, out_degree`` and
+    ``n_local``, the page's links that stay within its partition.
     """
     edges = materialize(distinct_edges(links))
     pages = local_partitions(edges, partitions)
     placed = pages.at_both_ends(edges).selectExpr(
-        "src.node src_id", "dst.node dst_id", "src.label = dst.label is_local", "src.label partition_no"
+        "src.node AS src_id",
+        "dst.node AS dst_id",
+        "src.label = dst.label AS is_local",
+        "src.label AS partition_no",
     )
     placed = write_table(placed, f"{path}/edges", "partition_no")
     local = placed.where("is_local").groupBy(F.col("src_id").alias("node")).count()

@@ -118,8 +118,8 @@ def time_runs(
 ) -> DataFrame:
     """Rank a dump without and with partitioning, log both times and compare them with earlier ones.
 
-    Returns ``run, n_pages, total_rank, n_timings, seconds, earlier_median``. The series of the whole
-    log are written to ``report_path``, by default beside the output root.
+    Returns ``run, n_pages, total_rank, n_timings, seconds, earlier_median``. The series of the
+    whole log are written to ``report_path``, by default beside the output root.
     """
     summaries = []
     for name, partitions in zip(names, (None, DEFAULT_PARTITIONS), strict=True):
@@ -146,7 +146,7 @@ def time_runs(
 
 
 def inspect_dump(spark: SparkSession, input_path: str) -> DataFrame:
-    """Report the pages with most out-links in a dump's text files, and each stage of an iteration."""
+    """Report the top out-degrees in a dump's text files, and each stage of one iteration."""
     triples = parse_triples(read_lines(spark, input_path))
     return inspection(triples, lay_out(materialize(to_edges(triples))))
 

@@ -57,8 +57,9 @@ def import_runs(spark: SparkSession, root: str, prefix: str, path: str) -> DataF
     """Import an output root into new tables under ``path``, and return the named ranks.
 
     ``run_folders`` and ``rank_lines`` are what the run queries read, so ``path`` can be given to
-    those. ``named_ranks`` has ``run, name, rank, n_lines, complete``: the highest finite rank of each
-    page under the address ``prefix``. Unreadable lines are logged and kept in ``rejected_lines``.
+    those. ``named_ranks`` has ``run, name, rank, n_lines, complete``: the highest finite rank of
+    each page under the address ``prefix``. Unreadable lines are logged and kept in
+    ``rejected_lines``.
     """
     listing = write_table(list_runs(spark, root), f"{path}/run_folders.parquet")
     numbered = scan_runs(spark, root).select(

@@ -36,7 +36,9 @@ class Evaluated:
         row = spark.range(1, numPartitions=1).select(F.lit(self.metric), *values)
         row.toDF("metric", "model", "baseline").write.parquet(path)
         # Python shows nothing below a warning unless logging has been set up.
-        logger.warning("%s: model %s, baseline %s (%s)", self.metric, self.model, self.baseline, path)
+        logger.warning(
+            "%s: model %s, baseline %s (%s)", self.metric, self.model, self.baseline, path
+        )
         return self.predictions
 
 

@@ -36,7 +36,9 @@ def communities(links: DataFrame, min_gain: float = 0.001) -> DataFrame:
 def community_paths(links: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Return ``node, path``: the labels of its nested communities, from the largest to itself."""
     result, *coarser_ones = _nested_groupings(links, min_gain)
-    result = Grouping(result.members.selectExpr("node", "label", "array(node) AS path"), result.size)
+    result = Grouping(
+        result.members.selectExpr("node", "label", "array(node) AS path"), result.size
+    )
     for coarser in coarser_ones:
         members = result.merged_by(coarser).members
         result = Grouping(members.withColumn("path", F.expr("array(label) || path")), result.size)
@@ -127,7 +129,9 @@ class _Level:
 
     def _moved(self, graph: LinkGraph, state: DataFrame, move: int) -> DataFrame:
         """Let three quarters of the nodes move; if all did, neighbours would only swap places."""
-        offers = graph.send(state, "label", "label_volume").select("node.*", "label", "label_volume")
+        offers = graph.send(state, "label", "label_volume").select(
+            "node.*", "label", "label_volume"
+        )
         options = (
             graph.hot_sources.gather(offers, ["id"])
             .groupBy("id", "volume", "label", "label_volume")

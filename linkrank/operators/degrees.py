@@ -54,7 +54,7 @@ def whole_lists(blocks: DataFrame) -> DataFrame:
 
 
 def partition_sizes(edges: DataFrame, partitions: int) -> DataFrame:
-    """Count the sources and edges that each partition by source would get, without dividing them."""
+    """Count the sources and edges that each partition by source would get, without moving them."""
     filled = (
         out_degree(edges)
         .groupBy(partition_of("src", partitions))

@@ -149,7 +149,9 @@ def inspection(triples: DataFrame, graph: LinkGraph, top: int = 10) -> DataFrame
     busiest = graph.out_degrees().orderBy(F.desc("out_degree"), "node").limit(top)
     sections = [
         busiest.selectExpr("'top' AS stage", "node", "double(out_degree) AS amount"),
-        triples.limit(5).selectExpr("'triple' AS stage", "subject node", "predicate", "object target"),
+        triples.limit(5).selectExpr(
+            "'triple' AS stage", "subject node", "predicate", "object target"
+        ),
         preview_stages(graph).where("stage IN ('start', 'share', 'rank')"),
     ]
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), sections)

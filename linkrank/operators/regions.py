@@ -60,7 +60,7 @@ def bow_tie(links: DataFrame) -> DataFrame:
 
 
 def local_partitions(edges: DataFrame, partitions: int) -> Grouping:
-    """Label each ``node`` of distinct ``edges`` with one of ``partitions``; ``out_degree`` is added.
+    """Give each ``node`` of distinct ``edges`` its ``out_degree`` and, as label, a partition.
 
     The nodes are lined up by their nested communities, and the line is cut into stretches of equal
     weight, a node weighing one more than its out-degree. So no partition exceeds its share by more

@@ -32,7 +32,8 @@ class HotKeys:
 
     A key with n rows is cut into sqrt(n) pieces, which balances the size of a piece against the
     copies that the other side of a join needs. Without hot keys no method adds anything to a plan.
-    However many keys are hot, all are cut; their ``piece_counts`` are broadcast if they ``are_few``.
+    However many keys are hot, all are cut; their ``piece_counts`` are broadcast if they
+    ``are_few``.
     """
 
     piece_counts: DataFrame | None = None

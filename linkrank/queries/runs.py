@@ -23,7 +23,9 @@ def best_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_runs_job(spark: SparkSession, sf_dir: str, prefix: str = PAGE_PREFIX) -> DataFrame:
     """Import the runs' real files, and store each run's ranks under page names."""
-    named = jobs.import_runs(spark, inputs.run_root(spark, sf_dir), prefix, scratch_path(spark, "runs"))
+    named = jobs.import_runs(
+        spark, inputs.run_root(spark, sf_dir), prefix, scratch_path(spark, "runs")
+    )
     return named.withColumn("run", archived_name("run"))
 
 

@@ -19,7 +19,9 @@ def restore_lines(lines: DataFrame, path: str, compression: str = "none") -> str
     Compressing costs far more than a shuffle, so stretches of lines are first dealt out evenly.
     """
     if compression != "none":
-        lines = lines.repartition(shuffle_partitions(lines.sparkSession), F.shiftright("line_id", 10))
+        lines = lines.repartition(
+            shuffle_partitions(lines.sparkSession), F.shiftright("line_id", 10)
+        )
     write_lines(lines, path, compression)
     return path
 

@@ -26,10 +26,8 @@ def list_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = Folder(spark, root)
     marked = {entry.parent: entry.millis for entry in folder.matches(f"*/{SUCCESS_MARKER}")}
-    runs = [
-        {"run": run.name, "complete": run.name in marked, "written_at": marked.get(run.name, run.millis)}
-        for run in folder.subfolders()
-    ]
+    times = {run.name: marked.get(run.name, run.millis) for run in folder.subfolders()}
+    runs = [{"run": run, "complete": run in marked, "written_at": times[run]} for run in times]
     return spark.createDataFrame(pa.Table.from_pylist(runs, _LISTING))
 
 
@@ -56,7 +54,7 @@ def scan_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watch_runs(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the rows of `scan_runs` as jobs commit their files; hidden files count as unfinished."""
+    """Stream the rows of `scan_runs` as jobs commit their files; hidden ones are unfinished."""
     folder = Folder(spark, root)
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:

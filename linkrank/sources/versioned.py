@@ -154,7 +154,9 @@ class VersionedTable(_LoggedFolders):
             return following
         return version if version >= following else None
 
-    def _change(self, rows: DataFrame, version: int | None, ledger: DataFrame | None = None) -> None:
+    def _change(
+        self, rows: DataFrame, version: int | None, ledger: DataFrame | None = None
+    ) -> None:
         if (number := self._number_for(version)) is None:
             return
         parts, written = self._parts(), self._write(self._typed(rows), number, is_full=False)

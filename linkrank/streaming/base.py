@@ -36,7 +36,9 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def read_text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def read_text_feed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Read the plain or compressed text files that arrive in ``folder`` as a stream of
     ``line_id, file_name, value`` rows. Text files give their lines no id, so that is null."""
     reader = spark.readStream

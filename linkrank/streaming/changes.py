@@ -36,7 +36,9 @@ class LiveDegrees(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = "node STRING, in_degree BIGINT, out_degree BIGINT"
-        self.states = VersionedTable(spark, f"{path}/states", EDGE_STATES_SCHEMA, PAIR, bucketed=True)
+        self.states = VersionedTable(
+            spark, f"{path}/states", EDGE_STATES_SCHEMA, PAIR, bucketed=True
+        )
         self.degrees = VersionedTable(spark, f"{path}/degrees", schema, keys=["node"])
 
     def create(self, links: DataFrame) -> None:

@@ -50,7 +50,9 @@ def test_a_logged_ranking_appears_in_the_times(run, dump, tmp_path):
     log = str(tmp_path / "log")
     cli.main(["rank", dump, "3", str(tmp_path / "out"), "--log", log, "--name", "8-frames-2"])
     series = [(row.panel, row.label, row.seconds > 0) for row in run("times", log)]
-    assert_same_rows(series, [("class_8", "frames-2", True), ("class_8_workers_2", "frames-2", True)])
+    assert_same_rows(
+        series, [("class_8", "frames-2", True), ("class_8_workers_2", "frames-2", True)]
+    )
 
     compared = run("time", dump, 0, tmp_path / "runs", log)
     expected = [("8-frames-2", 6, 6.0, 2, False), ("8-frames_keyed-2", 6, 6.0, 1, True)]
@@ -88,7 +90,9 @@ def test_every_inspected_row_is_true_of_the_whole_dump(spark, odd_tables):
 
 def test_the_inspection_is_shown_section_by_section(spark, dump, capsys):
     cli.main(["inspect", dump])
-    firsts = [line.split("|")[1].strip() for line in capsys.readouterr().out.split("\n") if "|" in line]
+    firsts = [
+        line.split("|")[1].strip() for line in capsys.readouterr().out.split("\n") if "|" in line
+    ]
     assert [*dict.fromkeys(firsts)] == ["section", "top", "triple", "start", "share", "rank"]
 
 
@@ -128,9 +132,13 @@ def test_imported_runs_feed_the_run_queries(spark, run, tmp_path, caplog):
 def test_the_best_page_stream_follows_what_rankings_write(run, dump, tmp_path):
     expected = []
     for name, iterations, best in [("one", 2, ("u:A", 1.605625)), ("two", 3, ("u:C", 1.474671875))]:
-        cli.main(["rank", dump, str(iterations), str(tmp_path / "out" / name), "--dialect", "tuple"])
+        cli.main(
+            ["rank", dump, str(iterations), str(tmp_path / "out" / name), "--dialect", "tuple"]
+        )
         expected.append((name, *best, 5))
-        assert_same_rows(run("stream", "best", tmp_path / "out", tmp_path / "job", "--text"), expected)
+        assert_same_rows(
+            run("stream", "best", tmp_path / "out", tmp_path / "job", "--text"), expected
+        )
 
 
 def test_the_edge_stream_follows_text_dumps(run, dump, tmp_path):

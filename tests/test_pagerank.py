@@ -118,7 +118,9 @@ def test_a_partitioned_iteration_takes_one_shuffle_and_a_join_that_can_spill(spa
 def test_stored_lists_are_whole_and_stored_blocks_can_be_ranked(spark, tmp_path):
     links = [*LINKS, *((0, target) for target in range(1000, 1400))]
     store_adjacency(graph_of(spark, links), str(tmp_path))
-    lists = [(s, sorted(dsts), len(dsts)) for s, dsts in brute_force.targets_by_source(links).items()]
+    lists = [
+        (s, sorted(dsts), len(dsts)) for s, dsts in brute_force.targets_by_source(links).items()
+    ]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/lists"), lists)
     keys = spark.read.parquet(f"{tmp_path}/blocks").select("src", "block_no").collect()
     assert len(keys) == len(set(keys))
