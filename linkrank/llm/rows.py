@@ -43,7 +43,7 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         keyed_rows(docs)
         .withColumn("place", F.row_number().over(repeats))
         .where("place = 1")
-        .join(keys, "key", "left_semi")
+        .join(keys.hint("merge"), "key", "left_semi")
         .select("row.*")
     )
 

@@ -104,8 +104,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Return the rows that `judge_toxicity` does not reject, with all their columns."""
     rejected = judge_toxicity(docs, labels).where("rejected")
-    keys = rejected.select(F.struct("doc_id", "text_key").alias("key"))
-    return keyed_rows(docs).join(keys, "key", "left_anti").select("row.*")
+    keys = rejected.select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    return keyed_rows(docs).join(keys.hint("shuffle_hash"), "key", "left_anti").select("row.*")
 
 
 def _marks(labels: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkrank.llm.queries import SITE_RULES, url_verdicts
+from linkrank.llm.__main__ import main
+from linkrank.llm.queries import SITE_RULES
 from linkrank.llm.queries_sql import URL_RULINGS
 from linkrank.llm.url_filters import SPAM_RULES, PatternRule, RuleIndex, SiteRule, judge_urls
 from tests.llm import corpora
@@ -63,6 +64,7 @@ def test_no_rules_and_no_rows(spark):
     assert judge_urls(pages.limit(0), SITE_RULES).collect() == []
 
 
-def test_query_equals_its_sql(spark):
-    found = url_verdicts(spark, corpora.sample_folder("sf0.1")).drop("pattern").collect()
+def test_query_from_the_command_line_equals_its_sql(spark, tmp_path):
+    main(["url_verdicts", corpora.sample_folder("sf0.1"), f"{tmp_path}/verdicts"])
+    found = spark.read.parquet(f"{tmp_path}/verdicts").drop("pattern").collect()
     assert sorted(found) == corpora.sql_rows(URL_RULINGS, "pages", "sf0.1")
