@@ -16,7 +16,9 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ from linkrank.plans.storage import store
 _KEYS_AT_ONCE = 1_000_000
 
 # What a document weighs in a tile beside its shingles; this bounds a tile's number of rows.
-_ROW_WEIGHT = 100
+_ROW_WEIGHT = 2_000
+
+# About so many members of a large neighbourhood visit all of its tiles, beside the pivot.
+_GUESTS = 8
 
 _PROFILES = (
     "doc_id BIGINT, text_key INT, n_shingles BIGINT, digest BINARY,"
@@ -206,7 +211,7 @@ def _rarest_buckets(holdings: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(buckets: DataFrame, texts: DataFrame, tile_shingles: int) -> DataFrame:
-    """Return ``doc_id, text, weight, pivot, n_tiles``; each text is stored once."""
+    """Return ``doc_id, text, weight, pivot, n_members, n_tiles``; each text is stored once."""
     pivots = (
         buckets.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
@@ -217,31 +222,36 @@ def _neighbourhoods(buckets: DataFrame, texts: DataFrame, tile_shingles: int) ->
         .groupBy("pivot", "doc_id")
         .agg(F.max("weight").alias("weight"))
     )
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles"))
+    sizes = members.groupBy("pivot").agg(
+        F.count("*").alias("n_members"), F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
+    )
     visits = (
         salted_join(members, sizes, "pivot", "doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("weight", "pivot", "n_tiles")).alias("visits"))
+        .agg(F.collect_list(F.struct("weight", *sizes.columns)).alias("visits"))
     )
-    candidates = store(texts.join(visits, "doc_id").select("doc_id", "text", "visits"))
+    # The candidates grow with the corpus, so they are never broadcast, however few they seem.
+    candidates = store(texts.drop("text_key").join(visits.hint("shuffle_hash"), "doc_id"))
     return candidates.select("doc_id", "text", F.inline("visits"))
 
 
 def _links(neighbours: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Return ``src, dst`` links that connect all similar texts within each neighbourhood.
 
-    The tiles of a large neighbourhood are first connected within and to the pivot. After that only
-    the strays outside its largest component need to meet the other tiles.
+    The tiles of a large neighbourhood are first connected within, and through a few guests that
+    all of them share. After that only the strays outside its largest group meet the other tiles.
     """
-    own_tile = "IF(doc_id = pivot, sequence(0, n_tiles - 1), array(pmod(hash(doc_id), n_tiles)))"
-    tiles = neighbours.withColumns({"label": F.col("doc_id"), "tile": F.explode(F.expr(own_tile))})
-    links = _connect_tiles(tiles, similarity)
-    large = neighbours.where("n_tiles > 1")
+    is_guest = f"doc_id = pivot OR pmod(xxhash64(doc_id), n_members) < {_GUESTS} AS is_guest"
+    first_pass = _connect_tiles(
+        neighbours.selectExpr("*", is_guest, "pmod(hash(doc_id), n_tiles) AS home")
+        .selectExpr("*", "explode(IF(is_guest, sequence(0, n_tiles - 1), array(home))) AS tile")
+        .selectExpr("*", "doc_id AS label", "n_tiles > 1 AND tile = home AS goes_on"),
+        similarity,
+    )
+    large = first_pass.where("text IS NOT NULL").withColumnRenamed("dst", "label")
     if large.isEmpty():
-        return links
+        return first_pass.select("src", "dst")
 
-    large = with_components(large, "doc_id", links).withColumnRenamed("component_id", "label")
-    large = store(large)
     blocks = (
         large.groupBy("pivot", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -253,23 +263,32 @@ def _links(neighbours: DataFrame, similarity: Similarity, tile_shingles: int) ->
         )
         .where("n_stray > 0")
     )
-    block = "IF(label = main, n_stray + pmod(hash(doc_id), n_main), pmod(hash(doc_id), n_stray))"
-    partners = "sequence(0, n_stray - 1 + IF(label = main, 0, n_main))"
-    tiles = (
-        salted_join(large, blocks, "pivot", "doc_id")
-        .withColumns({"block": F.expr(block), "partner": F.explode(F.expr(partners))})
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
+    block = "IF(label = main, n_stray + pmod(hash(src), n_main), pmod(hash(src), n_stray)) AS block"
+    partner = "explode(sequence(0, n_stray - 1 + IF(label = main, 0, n_main))) AS partner"
+    second_pass = _connect_tiles(
+        salted_join(large, blocks, "pivot", "src")
+        .selectExpr("*", block, partner, "false AS is_guest", "false AS goes_on")
+        .withColumn("tile", F.sort_array(F.array("block", "partner"))),
+        similarity,
     )
-    return links.union(_connect_tiles(tiles, similarity))
+    return first_pass.union(second_pass).select("src", "dst").where("src <> dst")
 
 
 def _connect_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each ``label`` that a tile merges as ``src``, and the one that it joins as ``dst``.
+
+    A group takes the label of a guest if it has one. A row that ``goes_on`` keeps its text.
+    """
+
     def connect_tile(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        merged = connect(tile["text"].combine_chunks(), labels, similarity)
-        _, firsts = np.unique(labels, return_index=True)
-        changed = firsts[labels[firsts] != merged[firsts]]
-        return pa.table({"src": labels[changed], "dst": merged[changed]})
-
-    grouped = tiles.select("pivot", "tile", "label", "text").groupBy("pivot", "tile")
-    return store(grouped.applyInArrow(connect_tile, "src BIGINT, dst BIGINT"))
+        tile = tile.sort_by([("is_guest", "descending"), ("label", "ascending")])
+        numbers, labels = pd.factorize(tile["label"].to_numpy())
+        merged = connect(tile["text"].combine_chunks(), numbers, similarity)
+        texts = pc.if_else(tile["goes_on"], tile["text"], None)
+        rows = [labels[numbers], labels[merged], tile["pivot"], tile["weight"], texts]
+        is_needed = (merged != numbers) | tile["goes_on"].to_numpy()
+        return pa.table(rows, ["src", "dst", "pivot", "weight", "text"]).filter(is_needed)
+
+    columns = tiles.select("pivot", "tile", "label", "is_guest", "goes_on", "weight", "text")
+    schema = "src BIGINT, dst BIGINT, pivot BIGINT, weight BIGINT, text STRING"
+    return store(columns.groupBy("pivot", "tile").applyInArrow(connect_tile, schema))

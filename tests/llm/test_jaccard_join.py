@@ -79,7 +79,7 @@ def test_large_groups_are_tiled_without_losing_links(spark):
     variants += [corpora.edited(chance, text.split(), 1) for text in variants[:50]] + variants[:1] * 90
     variants += [" ".join(boilerplate + corpora.prose(chance, n % 30)) for n in range(90)]
     texts = list(zip(chance.sample(range(10**6), len(variants)), variants))
-    found = jaccard_components(corpora.documents(spark, texts), tile_shingles=2_000)
+    found = jaccard_components(corpora.documents(spark, texts), tile_shingles=20_000)
     assert set(found.drop("text_key").collect()) == expected_rows(texts)
 
 
