@@ -3,8 +3,10 @@
 1. Equal vectors become one point.
 2. The trees (see `projection_trees`) grow in turns. A node that fits a task is finished there. A
    larger one fits its next few splits on a bounded sample, and all its points descend through them.
-3. Each leaf compares its points exactly, in tiles if it is a large, tight cluster. A pair counts
-   only in the first leaf that holds both, so tiles emit counts and a spanning forest, never pairs.
+3. A tight cluster cannot be split and becomes a large leaf. Its *core* lies so close to its centre
+   that all of it is linked, by the triangle inequality, so those links are simply counted.
+4. All other pairs of a leaf are compared exactly, in tiles. A pair counts only in the first leaf
+   that holds both, so tiles emit counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -16,12 +18,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm import projection_trees as trees
 from linkrank.llm.arrays import runs
 from linkrank.llm.rows import with_components
+from linkrank.llm.tiles import in_tiles, with_blocks
 from linkrank.llm.workers import prepare_workers
 from linkrank.plans.skew import salted_join, skew_join
 from linkrank.plans.storage import measure, store
@@ -29,6 +33,9 @@ from linkrank.plans.storage import measure, store
 # A sample splits a large node into about so many parts at most.
 _PARTS_PER_TURN = 32
 
+_LEAVES = "point BIGINT, node BIGINT, in_core BOOLEAN"
+_PLANS = "node BIGINT, cuts BINARY, centre BINARY"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -82,8 +89,13 @@ def embedding_duplicates(
         .agg(*map(F.expr, ("min(vec_id) first_id", "count(*) copies", "first(embedding) vector")))
         .withColumn("point", F.monotonically_increasing_id())
     )
-    leaves = _grow(points, forest, math.sqrt(2 - 2 * threshold))
-    found = _compare_leaves(points, leaves, threshold, forest.tile_rows)
+    leaves = _grow(points, forest, threshold)
+    cores = leaves.where("in_core").groupBy("point").agg(F.min("node").alias("label"))
+    labelled = leaves.join(cores, "point", "left").selectExpr(
+        "point", "node", "label", "1 AS weight"
+    )
+    compared = _compare_leaves(points, labelled, threshold, forest.tile_rows)
+    found = store(compared.union(_count_cores(points.drop("vector").join(cores, "point"))))
 
     counts = found.groupBy("point").agg(F.sum("n_links").alias("n_others"))
     counts = points.join(counts, "point", "left").selectExpr(
@@ -92,84 +104,135 @@ def embedding_duplicates(
     rows = store(salted_join(rows.drop("embedding"), counts, "digest", "vec_id", "left"))
     links = found.select("src", "dst").union(rows.select("vec_id", "first_id")).where("src <> dst")
     return with_components(rows, "vec_id", links).selectExpr(
-        "vec_id", "coalesce(n_links, 0) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "component_id",
+        "vec_id <=> component_id AS kept",
     )
 
 
-def _grow(points: DataFrame, forest: Forest, distance: float) -> DataFrame:
-    """Return ``point, node`` for every leaf of every tree."""
-    margin = forest.spill * distance
-
-    def finish(node: pa.Table) -> pa.Table:
-        members, root = trees.unit_vectors(node["vector"].combine_chunks()), node["node"][0].as_py()
-        cuts = trees.fit_cuts(members, root, margin, forest.leaf_size)
-        rows, leaves = trees.descend(members, root, margin, cuts)
-        return pa.table({"point": node["point"].take(rows), "node": leaves})
-
-    def fit(sample: pa.Table) -> pa.Table:
-        members, root = trees.unit_vectors(sample["vector"].combine_chunks()), sample["node"][0].as_py()
-        share = max(forest.task_rows / 2 / sample["count"][0].as_py(), 1 / _PARTS_PER_TURN)
-        cuts = trees.fit_cuts(members, root, margin, share * len(members))
-        return pa.table({"node": [root], "cuts": [cuts.tobytes()]})
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.sort_by("node") for batch in batches):
-            for root, extent in runs(batch["node"].to_numpy()):
-                part = batch[extent]
-                cuts = np.frombuffer(part["cuts"][0].as_py(), trees.CUT)
-                rows, nodes = trees.descend(trees.unit_vectors(part["vector"]), root, margin, cuts)
-                yield part.select(["point", "vector"]).take(rows).append_column("node", pa.array(nodes))
-
+def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Return ``point, node, in_core`` for every leaf of every tree."""
+    distance = math.sqrt(2 - 2 * threshold)
+    grower = _Grower(forest, threshold, forest.spill * distance)
+    routed = f"{_LEAVES}, vector {points.schema['vector'].dataType.simpleString()}"
     tree = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(points.count(), distance))))
     root = F.xxhash64(F.lit(forest.seed), "tree", F.size("vector")).alias("node")
-    nodes, leaves = points.withColumn("tree", tree).select("point", "vector", root), []
+    nodes, leaves = points.withColumn("tree", tree).select("point", root, "vector"), []
     while True:
         sizes = nodes.groupBy("node").count().where(F.col("count") > forest.task_rows)
         sizes, large = measure(sizes, nodes="count(*)")
         sized = skew_join(nodes, sizes, ["node"], "left", large["nodes"])
         small = sized.where("count IS NULL").groupBy("node")
-        leaves.append(store(small.applyInArrow(finish, "point BIGINT, node BIGINT")))
+        leaves.append(store(small.applyInArrow(lambda node: grower.finish(node), _LEAVES)))
         if not large["nodes"]:
             return reduce(DataFrame.union, leaves)
 
         sample = sized.where(F.pmod(F.xxhash64("node", "vector"), "count") < forest.task_rows / 2)
-        cuts = sample.groupBy("node").applyInArrow(fit, "node BIGINT, cuts BINARY")
-        cuts, fitted = measure(cuts, cuts=f"sum(1 + length(cuts) DIV {trees.CUT.itemsize})")
-        planned = skew_join(sized.where("count IS NOT NULL"), cuts, ["node"], "left", fitted["cuts"])
-        is_split = F.expr("coalesce(length(cuts) > 0, false)")
-        leaves.append(store(planned.where(~is_split).select("point", "node")))
-        schema = f"point BIGINT, vector {points.schema['vector'].dataType.simpleString()}, node BIGINT"
-        nodes = store(planned.where(is_split).mapInArrow(route, schema))
+        plans = sample.groupBy("node").applyInArrow(lambda node: grower.fit(node), _PLANS)
+        plans, fitted = measure(plans, size="sum(1 + (length(cuts) + length(centre)) DIV 32)")
+        planned = skew_join(sized.dropna(subset="count"), plans, ["node"], "left", fitted["size"])
+        moved = store(planned.mapInArrow(grower.route, routed))
+        leaves.append(moved.where("in_core IS NOT NULL").drop("vector"))
+        nodes = moved.where("in_core IS NULL").drop("in_core")
+
 
+@dataclass(frozen=True)
+class _Grower:
+    """What the tasks do with the ``point, node, vector`` rows of a node."""
+
+    forest: Forest
+    threshold: float
+    margin: float
+
+    def finish(self, node: pa.Table) -> pa.Table:
+        """Split a small node down to its leaves."""
+        members, root = _points_of(node)
+        cuts = trees.fit_cuts(members, root, self.margin, self.forest.leaf_size)
+        rows, leaves = trees.descend(members, root, self.margin, cuts)
+        in_core = np.zeros(len(rows), bool)
+        for _, extent in runs(leaves):
+            if len(leaf := members[rows[extent]]) > self.forest.tile_rows:
+                in_core[extent] = trees.in_core(leaf, trees.centre_of(leaf), self.threshold)
+        return pa.table({"point": node["point"].take(rows), "node": leaves, "in_core": in_core})
+
+    def fit(self, sample: pa.Table) -> pa.Table:
+        """Return the next cuts of a large node, or its centre if it cannot be split."""
+        members, root = _points_of(sample)
+        share = max(self.forest.task_rows / 2 / sample["count"][0].as_py(), 1 / _PARTS_PER_TURN)
+        cuts = trees.fit_cuts(members, root, self.margin, share * len(members)).tobytes()
+        centre = b"" if cuts else trees.centre_of(members).tobytes()
+        return pa.table({"node": [root], "cuts": [cuts], "centre": [centre]})
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send points through their nodes' cuts; ``in_core`` is null unless they are in a leaf."""
+        for batch in (batch.sort_by("node") for batch in batches):
+            for _, extent in runs(batch["node"].to_numpy()):
+                part = batch[extent]
+                members, root = _points_of(part)
+                cuts, centre = (part[name][0].as_py() or b"" for name in ("cuts", "centre"))
+                rows, nodes = trees.descend(
+                    members, root, self.margin, np.frombuffer(cuts, trees.CUT)
+                )
+                in_core = pa.nulls(len(rows), pa.bool_()) if cuts else np.zeros(len(rows), bool)
+                if centre:
+                    in_core = trees.in_core(members, np.frombuffer(centre), self.threshold)
+                columns = [part["point"].take(rows), nodes, in_core, part["vector"].take(rows)]
+                yield pa.record_batch(columns, ["point", "node", "in_core", "vector"])
+
+
+def _points_of(node: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, int]:
+    return trees.unit_vectors(node["vector"]), node["node"][0].as_py()
 
-def _compare_leaves(points: DataFrame, leaves: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+
+def _count_cores(members: DataFrame) -> DataFrame:
+    """Return ``point, n_links, src, dst`` for the links within each core."""
+    cores = members.groupBy("label").agg(F.expr("sum(copies) size"), F.expr("min(first_id) dst"))
+    linked = salted_join(members, cores, "label", "point")
+    return linked.selectExpr("point", "size - copies AS n_links", "first_id AS src", "dst")
+
+
+def _compare_leaves(
+    points: DataFrame, leaves: DataFrame, threshold: float, tile_rows: int
+) -> DataFrame:
     """Return ``point, n_links, src, dst``: a point's new links in a tile, and where they lead."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        members, blocks = trees.unit_vectors(tile["vector"].combine_chunks()), tile["block"].to_numpy()
-        links = np.triu(members @ members.T >= threshold, 1)
-        if tile["low"][0] != tile["high"][0]:
-            links &= blocks[:, None] != blocks
-        links |= links.T
-        linked = np.flatnonzero(links.any(axis=0))
-        leaf, tile, links = tile["node"][0].as_py(), tile.take(linked), links[linked][:, linked]
+        members, leaf = _points_of(tile)
+        linked, links = _links_in(tile, members, threshold)
+        tile = tile.take(linked)
         links &= ~trees.share_an_earlier_leaf(tile["leaves"].combine_chunks(), leaf)
         n_links, ids = links @ tile["copies"].to_numpy(), tile["first_id"].to_numpy()
         roots = trees.smallest_connected(links, ids)
         found = pa.table({"point": tile["point"], "n_links": n_links, "src": ids, "dst": roots})
         return found.filter(n_links > 0)
 
-    sizes = leaves.groupBy("node").agg(F.ceil(F.count("*") / tile_rows).alias("n_blocks"))
     visits = (
-        salted_join(leaves, sizes, "node", "point")
+        with_blocks(leaves, "node", "point", tile_rows)
         .groupBy("point")
-        .agg(F.collect_list(F.struct("node", "n_blocks")).alias("visits"))
+        .agg(
+            F.expr("min(label) AS label"),
+            F.expr("collect_list(struct(node, block, n_partners)) AS visits"),
+        )
     )
-    tiles = (
-        points.join(visits, "point")
-        .selectExpr("point", "first_id", "copies", "vector", "visits.node leaves", "inline(visits)")
-        .selectExpr("*", "pmod(hash(point), n_blocks) block", "explode(sequence(0, n_blocks - 1)) other")
-        .selectExpr("*", "least(block, other) low", "greatest(block, other) high")
-        .groupBy("node", "low", "high")
+    visiting = points.join(visits, "point").selectExpr(
+        "point", "first_id", "copies", "vector", "label", "visits.node AS leaves", "inline(visits)"
     )
-    return store(tiles.applyInArrow(compare, "point BIGINT, n_links BIGINT, src BIGINT, dst BIGINT"))
+    tiles = in_tiles(visiting).groupBy("node", "tile")
+    return tiles.applyInArrow(compare, "point BIGINT, n_links BIGINT, src BIGINT, dst BIGINT")
+
+
+def _links_in(
+    tile: pa.Table, members: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the rows that link across a tile's two blocks, outside any core, and their links."""
+    blocks = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(blocks == block) for block in tile["tile"][0].as_py())
+    cores = pc.dictionary_encode(tile["label"].combine_chunks()).indices.fill_null(-1).to_numpy()
+    is_open = (cores[low, None] != cores[high]) | (cores[high] < 0)
+    links = np.zeros((len(tile), len(tile)), bool)
+    links[np.ix_(low, high)] = is_open & (members[low] @ members[high].T >= threshold)
+    np.fill_diagonal(links, False)
+    linked = np.flatnonzero(links.any(axis=0) | links.any(axis=1))
+    links = links[linked][:, linked]
+    return linked, links | links.T

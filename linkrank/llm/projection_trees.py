@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from linkrank.llm.arrays import hash_rows
 
@@ -19,9 +20,9 @@ _ATTEMPTS = 4
 _FRACTILES = np.linspace(0.1, 0.9, 9)
 
 
-def unit_vectors(vectors: pa.Array) -> np.ndarray:
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Return non-zero lists of equal length as the rows of a matrix, in double precision."""
-    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -60,6 +61,17 @@ def descend(
     return np.concatenate(rows), np.concatenate(nodes)
 
 
+def centre_of(points: np.ndarray) -> np.ndarray:
+    """Return the direction of the majority of ``points``, which outliers do not move."""
+    median = np.median(points, axis=0)
+    return median / (np.linalg.norm(median) or 1)
+
+
+def in_core(points: np.ndarray, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """Mark the points within half the linking angle of ``centre``; all of those link each other."""
+    return points @ centre > np.sqrt((1 + threshold) / 2) + 1e-9
+
+
 def share_an_earlier_leaf(leaves: pa.Array, leaf: int) -> np.ndarray:
     """Tell for every two lists of leaves whether both hold one with a number below ``leaf``."""
     numbers = leaves.flatten().to_numpy()
@@ -93,7 +105,7 @@ def _sides(
 
 
 def _cheapest_cut(heights: np.ndarray, margin: float) -> float | None:
-    """Return the cut that leaves the fewest pairs, among those that run through no dense cluster."""
+    """Return the cut that leaves the fewest pairs, of those that run through no dense cluster."""
     fractiles = heights[(_FRACTILES * len(heights)).astype(int)]
     thresholds = np.concatenate([fractiles, np.median(heights) + margin * np.array([-6, -3, 3, 6])])
     only_left = np.searchsorted(heights, thresholds - margin)

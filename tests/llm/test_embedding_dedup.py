@@ -8,6 +8,7 @@ import pytest
 
 from linkrank.llm.embedding_dedup import Forest, embedding_duplicates
 from linkrank.llm.queries import similar_embeddings
+from linkrank.plans.storage import store
 from tests.llm import corpora
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -24,7 +25,8 @@ def at_cosine(chance, vectors, cosine):
 
 
 def table_of(spark, vectors):
-    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    return store(spark.createDataFrame(table))
 
 
 def expected_rows(vectors):
@@ -40,14 +42,26 @@ def test_clusters_copies_and_chains(spark, forest):
     chain = [centres[:1]]
     for _ in range(20):
         chain.append(at_cosine(chance, chain[-1], 0.97))
-    crowd = at_cosine(chance, centres[[1] * 500], 0.998)
-    near, far = at_cosine(chance, centres[100:200], 0.98), at_cosine(chance, centres[200:300], 0.949)
+    tight, loose = (at_cosine(chance, centres[[1] * n], c) for n, c in [(470, 0.998), (30, 0.985)])
+    crowd = np.concatenate([tight, loose])
+    near, far = at_cosine(chance, centres[100:200], 0.98), at_cosine(
+        chance, centres[200:300], 0.949
+    )
     vectors = np.concatenate([centres, *chain, crowd, crowd[[0] * 60], 3 * near, far])
     vectors = chance.permutation(vectors).astype(np.float32)
     found = embedding_duplicates(table_of(spark, vectors), forest=forest)
     assert set(found.collect()) == expected_rows(vectors)
 
 
+def test_a_third_of_all_rows_may_be_near_copies(spark):
+    chance = np.random.default_rng(3)
+    others = unit(chance.normal(size=(6_000, 48)))
+    vectors = np.concatenate([at_cosine(chance, others[[0] * 3_000], 0.997), others[1:]])
+    found = embedding_duplicates(table_of(spark, vectors), forest=Forest(task_rows=2_000))
+    counts = found.groupBy("n_links", "kept").count().collect()
+    assert sorted(counts) == [(0, True, 5_999), (2_999, False, 2_999), (2_999, True, 1)]
+
+
 def test_recall_of_pairs_right_at_the_threshold(spark):
     chance = np.random.default_rng(2)
     originals = unit(chance.normal(size=(3_000, 64)) + 0.7)
