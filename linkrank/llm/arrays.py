@@ -1,26 +1,15 @@
-"""Small numpy helpers, and the compressed blocks in which per-word records are shuffled.
-
-A Spark row costs more bytes than the word that it would describe, so a task sends all its records
-for one shard as a single row.
-"""
+"""Small numpy helpers for hashing, and for ranges and runs within flat arrays."""
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-import zstandard
-
-BLOCKS = "shard BIGINT, block BINARY"
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_HEADER = struct.Struct("<IB")
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
@@ -78,53 +67,3 @@ def is_repeated(values: np.ndarray) -> np.ndarray:
     """Tell for each value whether it occurs more than once."""
     _, kinds, counts = np.unique(values, return_inverse=True, return_counts=True)
     return counts[kinds] > 1
-
-
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress integer columns byte plane by byte plane. Sorting the first column shrinks it."""
-    first, *others = (column.astype("<u8") for column in columns)
-    columns = [np.diff(first, prepend=np.uint64(0)), *others]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=len(first) * sum(widths))
-    parts = [_HEADER.pack(len(first), len(widths)), bytes(widths)]
-    for column, width in zip(columns, widths, strict=True):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(block: bytes) -> np.ndarray:
-    """Return the columns of a packed block as the rows of an unsigned 64-bit matrix."""
-    length, n_columns = _HEADER.unpack_from(block)
-    body = _HEADER.size + n_columns
-    widths = block[_HEADER.size : body]
-    content = np.frombuffer(zstandard.decompress(block[body:]), np.uint8)
-    planes = iter(content.reshape(sum(widths), length))
-    columns = np.zeros((n_columns, length), "<u8")
-    for column, width in zip(columns, widths, strict=True):
-        for place in range(width):
-            column.view(np.uint8)[place::8] = next(planes)
-    np.cumsum(columns[0], out=columns[0])
-    return columns
-
-
-def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Pack records into one `BLOCKS` row per shard, keeping their order."""
-    order = np.argsort(shards, kind="stable")
-    blocks = {
-        shard: pack([column[order[extent]] for column in columns])
-        for shard, extent in runs(shards[order])
-    }
-    return pa.record_batch(
-        {
-            "shard": pa.array(list(blocks), pa.int64()),
-            "block": pa.array(list(blocks.values()), pa.binary()),
-        }
-    )
-
-
-def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Unpack the `BLOCKS` rows of a shard one by one."""
-    for batch in batches:
-        for block in batch["block"]:
-            yield unpack(block.as_py())

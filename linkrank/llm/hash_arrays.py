@@ -21,14 +21,18 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from linkrank.llm.arrays import hash_rows, offsets_of, runs, shard_of
+from linkrank.llm.sharding import Sharding
 
 # The rows, columns and bytes per item of the array that follows in a file.
 _ARRAY_HEADER = struct.Struct("<QII")
 
+# A process may hold only so many mappings. Further shards are mapped anew for each lookup.
+_MAX_MAPPED_SHARDS = 1_000
+
 
 @dataclass(frozen=True)
 class Shard:
-    """The hashes that start with bits ``b`` have their entries at ``directory[b]:directory[b + 1]``."""
+    """Hashes with leading bits ``b`` have their entries at ``directory[b]:directory[b + 1]``."""
 
     directory: np.ndarray
     remainders: np.ndarray
@@ -76,7 +80,8 @@ class Shard:
             return np.zeros(len(hashes), np.intp)
         bits = (len(self.directory) - 1).bit_length() - 1
         leading = (hashes >> (64 - bits)).view(np.int64)
-        wanted = (hashes << bits >> (64 - 8 * self.remainders.itemsize)).astype(self.remainders.dtype)
+        kind = self.remainders.dtype
+        wanted = (hashes << bits >> (64 - 8 * kind.itemsize)).astype(kind)
         place = self.directory[leading].astype(np.intp)
         size = self.directory[leading + 1] - place
         for _ in range(int(size.max() - 1).bit_length()):
@@ -91,11 +96,12 @@ class Shard:
 class HashArrays:
     """A table from hashes to ``n_values`` counts, in a folder that all workers share.
 
-    With 32 ``remainder_bits``, about one in 10^8 missing hashes is taken for another; with 64, none.
+    With 32 ``remainder_bits``, about one in 10^8 missing hashes is taken for another; with 64,
+    none.
     """
 
     folder: str
-    n_shards: int
+    sharding: Sharding
     n_values: int
     remainder_bits: int = 32
 
@@ -115,16 +121,19 @@ class HashArrays:
 
     def shard(self, number: int) -> Shard:
         """Return a shard, mapping it on first use."""
-        if number not in self._mapped:
-            _, folder = self._location
-            folder = folder if self._is_mounted else SparkFiles.get(folder.rpartition("/")[2])
-            self._mapped[number] = Shard.map(f"{folder}/{number}.bin")
-        return self._mapped[number]
+        if number in self._mapped:
+            return self._mapped[number]
+        _, folder = self._location
+        folder = folder if self._is_mounted else SparkFiles.get(folder.rpartition("/")[2])
+        shard = Shard.map(f"{folder}/{number}.bin")
+        if len(self._mapped) < _MAX_MAPPED_SHARDS:
+            self._mapped[number] = shard
+        return shard
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Return one column of values per hash, with zeros for those that are missing."""
         kinds, distinct = pd.factorize(hashes)
-        shards = shard_of(distinct, self.n_shards)
+        shards = shard_of(distinct, self.sharding.n_shards)
         order = np.argsort(shards, kind="stable")
         values = np.empty((self.n_values, len(distinct)), np.int64)
         for number, extent in runs(shards[order]):

@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
@@ -26,6 +25,8 @@ from pyspark.sql import functions as F
 from linkrank.llm import arrays
 from linkrank.llm.parity_sketches import BandSketches, ShingleSets, Similarity, connect
 from linkrank.llm.rows import one_row_each, text_key, whole_text, with_components
+from linkrank.llm.sharding import BLOCKS, Block, Sharding
+from linkrank.llm.tiles import in_tiles, with_blocks
 from linkrank.llm.words import text_slices
 from linkrank.llm.workers import prepare_workers
 from linkrank.plans.skew import salted_join
@@ -87,7 +88,9 @@ def drop_near_duplicates(
     return one_row_each(docs, components.where("doc_id <=> component_id"))
 
 
-def _profiles(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _profiles(
+    batches: Iterable[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     for docs, sets, sketches in _sketched(batches, similarity):
         members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
         bands = pa.StructArray.from_arrays([sketches.band, sketches.spare], ["band", "spare"])
@@ -118,8 +121,7 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
     one bucket. The documents that share a block within one task travel as a single *crowd*, so that
     no block is hot. A row names a document or a crowd in a bucket, or a document in a crowd.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_shingles / 2 / _KEYS_AT_ONCE), cores)
+    sharding = Sharding.of(texts.sparkSession, n_shingles / 2 / _KEYS_AT_ONCE)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = [], []
@@ -128,18 +130,18 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, n_shingles: int) ->
             keys.append(own_keys)
             ids.append(docs["doc_id"].to_numpy().view(np.uint64)[owners])
             if sum(map(len, keys)) >= _KEYS_AT_ONCE:
-                yield from _postings(np.concatenate(keys), np.concatenate(ids), n_shards)
+                yield from _postings(np.concatenate(keys), np.concatenate(ids), sharding)
                 keys, ids = [], []
         if keys:
-            yield from _postings(np.concatenate(keys), np.concatenate(ids), n_shards)
+            yield from _postings(np.concatenate(keys), np.concatenate(ids), sharding)
 
     # In a fixed order, a task that is run again forms the same crowds.
-    postings = texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(post, arrays.BLOCKS)
+    postings = texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(post, BLOCKS)
     schema = ", ".join(f"{name} BIGINT" for name in _HOLDINGS)
-    return store(postings.groupBy("shard").applyInArrow(_join_postings, schema))
+    return store(sharding.apply(postings, _join_postings, schema))
 
 
-def _postings(keys: np.ndarray, ids: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _postings(keys: np.ndarray, ids: np.ndarray, sharding: Sharding) -> Iterator[pa.RecordBatch]:
     """Yield blocks of ``key, holder, count`` records, and of ``crowd, doc_id`` records."""
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
@@ -149,17 +151,17 @@ def _postings(keys: np.ndarray, ids: np.ndarray, n_shards: int) -> Iterator[pa.R
     holders = np.where(counts > 1, crowds, ids[firsts])
     for kind in (np.flatnonzero(counts == 1), shared := np.flatnonzero(counts > 1)):
         own_keys = keys[firsts[kind]]
-        yield arrays.deal(arrays.shard_of(own_keys, n_shards), [own_keys, holders[kind], counts[kind]])
+        yield sharding.deal(own_keys, [own_keys, holders[kind], counts[kind]])
 
     shared = shared[np.unique(crowds[shared], return_index=True)[1]]
     crowd = np.repeat(crowds[shared], counts[shared])
     members = ids[arrays.ranges(firsts[shared], counts[shared])]
-    yield arrays.deal(arrays.shard_of(crowd, n_shards), [crowd, members])
+    yield sharding.deal(crowd, [crowd, members])
 
 
-def _join_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_postings(shard: int, arriving: Iterator[Block]) -> Iterator[pa.RecordBatch]:
     blocks = {width: [np.zeros((width, 0), np.uint64)] for width in (2, 3)}
-    for block in arrays.unpacked(batches):
+    for block, _ in arriving:
         blocks[len(block)].append(block)
     crowd, members = np.concatenate(blocks.pop(2), axis=1)
     yield _holdings(doc_id=members, crowd=crowd)
@@ -198,7 +200,9 @@ def _rarest_buckets(holdings: DataFrame, originals: DataFrame) -> DataFrame:
     members = holdings.where("bucket IS NULL").select("crowd", "doc_id")
     members = members.join(originals, "doc_id", "left_semi").distinct()
     through_crowds = holdings.where("doc_id IS NULL").drop("doc_id").join(members, "crowd")
-    most_frequent_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("frequency"), "bucket")
+    most_frequent_first = Window.partitionBy("doc_id", "band").orderBy(
+        F.desc("frequency"), "bucket"
+    )
     return (
         holdings.where("crowd IS NULL")
         .unionByName(through_crowds)
@@ -252,25 +256,9 @@ def _links(neighbours: DataFrame, similarity: Similarity, tile_shingles: int) ->
     if large.isEmpty():
         return first_pass.select("src", "dst")
 
-    blocks = (
-        large.groupBy("pivot", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pivot")
-        .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main"),
-            F.ceil(F.max("weight") / tile_shingles).alias("n_main"),
-            F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("n_stray"),
-        )
-        .where("n_stray > 0")
-    )
-    block = "IF(label = main, n_stray + pmod(hash(src), n_main), pmod(hash(src), n_stray)) AS block"
-    partner = "explode(sequence(0, n_stray - 1 + IF(label = main, 0, n_main))) AS partner"
-    second_pass = _connect_tiles(
-        salted_join(large, blocks, "pivot", "src")
-        .selectExpr("*", block, partner, "false AS is_guest", "false AS goes_on")
-        .withColumn("tile", F.sort_array(F.array("block", "partner"))),
-        similarity,
-    )
+    tiles = in_tiles(with_blocks(large, "pivot", "src", tile_shingles))
+    tiles = tiles.selectExpr("*", "false AS is_guest", "false AS goes_on")
+    second_pass = _connect_tiles(tiles, similarity)
     return first_pass.union(second_pass).select("src", "dst").where("src <> dst")
 
 

@@ -8,8 +8,7 @@ and the totals of its contexts. Scoring shuffles nothing: the workers memory-map
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import arrays
 from linkrank.llm.hash_arrays import HashArrays
 from linkrank.llm.rows import corpus_bytes
+from linkrank.llm.sharding import BLOCKS, Block, Sharding
 from linkrank.llm.words import Words, text_slices
 from linkrank.llm.workers import prepare_workers
 from linkrank.plans.storage import scratch_path
@@ -43,6 +43,9 @@ Below the highest order, an n-gram's counts are its own and four that describe i
 total of its followers, and how many of them have a count of 1, of 2, and of 3 or more.
 """
 
+Tally = dict[int, tuple[int, int]]
+"""For each count from 1 to 5, which stands for all above too: a table's entries and their sum."""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -61,7 +64,9 @@ class LanguageModel:
     root: tuple[int, ...]
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3, shard_records: int = 1_000_000) -> LanguageModel:
+    def train(
+        cls, docs: DataFrame, order: int = 3, shard_records: int = 1_000_000
+    ) -> LanguageModel:
         """Count every row's whole ``text``; null is empty, and repeated rows count each time.
 
         ``shard_records`` is about what a task holds at once. A model of no rows knows no token.
@@ -72,8 +77,8 @@ class LanguageModel:
         prepare_workers(spark)
 
         def new_table(n_records: float, n_values: int, remainder_bits: int = 32) -> HashArrays:
-            shards = max(math.ceil(n_records / shard_records), spark.sparkContext.defaultParallelism)
-            return HashArrays(scratch_path(spark, "grams"), shards, n_values, remainder_bits)
+            sharding = Sharding.of(spark, n_records / shard_records)
+            return HashArrays(scratch_path(spark, "grams"), sharding, n_values, remainder_bits)
 
         vocabulary = new_table(corpus_bytes(texts) / _TEXT_BYTES_PER_NEW_WORD, 2, 64)
         _count_words(texts, vocabulary, shard_records)
@@ -167,23 +172,26 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def _count_words(texts: DataFrame, vocabulary: HashArrays, limit: int) -> None:
-    """Write the vocabulary. Frequent tokens get small ids, which compress well in later shuffles."""
+    """Write the vocabulary. Frequent tokens get small ids, which compress well in shuffles."""
+
+    def counted(part: pa.Array) -> Records:
+        hashes, counts = np.unique(_token_hashes(part)[0], return_counts=True)
+        return np.stack([hashes, counts.view(np.uint64)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = (np.unique(_token_hashes(part)[0], return_counts=True) for part in _slices(batches))
-        parts = (np.stack([hashes, counts.view(np.uint64)]) for hashes, counts in counted)
-        for records in _gathered(parts, limit):
+        for records in _gathered(map(counted, _slices(batches)), limit):
             records = _summed(records, 1, records[0])
-            yield arrays.deal(arrays.shard_of(records[0], vocabulary.n_shards), records)
+            yield vocabulary.sharding.deal(records[0], records)
 
-    def write(shard: int, blocks: Iterator[Records]) -> Iterable[pa.RecordBatch]:
-        hashes, counts = _merged(blocks, 1, 2, lambda key: key[0], limit)
+    def write(shard: int, blocks: Iterator[Block]) -> Iterable[pa.RecordBatch]:
+        parts = (block.numbers for block in blocks)
+        hashes, counts = _merged(parts, 1, 2, lambda key: key[0], limit)
         ranks = np.argsort(np.argsort(~counts, kind="stable")).view(np.uint64)
-        ids = _FIRST_WORD + shard + ranks * vocabulary.n_shards
+        ids = _FIRST_WORD + shard + ranks * vocabulary.sharding.n_shards
         vocabulary.write(shard, hashes, np.stack([counts, ids]))
         return ()
 
-    _for_each_shard(texts.mapInArrow(count, arrays.BLOCKS), vocabulary, write).count()
+    vocabulary.sharding.apply(texts.mapInArrow(count, BLOCKS), write, BLOCKS).count()
     vocabulary.publish(texts.sparkSession)
 
 
@@ -201,7 +209,7 @@ def _count_grams(
         for records in _gathered(map(occurrences, _slices(batches)), limit):
             yield _dealt(records, order, tables[-1])
 
-    blocks = texts.mapInArrow(count, arrays.BLOCKS)
+    blocks = texts.mapInArrow(count, BLOCKS)
     for n in range(order, 0, -1):
         blocks = _write_order(blocks, n, tables, limit)
     blocks.count()
@@ -218,8 +226,8 @@ def _write_order(blocks: DataFrame, n: int, tables: list[HashArrays], limit: int
         missing = n + table.n_values - len(block)
         return np.insert(block, [n if missing == 1 else n + 1] * missing, 0, axis=0)
 
-    def write(shard: int, own_blocks: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-        parts = (widened(_compact(block)) for block in own_blocks)
+    def write(shard: int, own_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        parts = (widened(_compact(block.numbers)) for block in own_blocks)
         records = _merged(parts, n, n + table.n_values, arrays.hash_rows, limit)
         table.write(shard, arrays.hash_rows(records[:n]), records[n:])
         if n > 1:
@@ -228,29 +236,14 @@ def _write_order(blocks: DataFrame, n: int, tables: list[HashArrays], limit: int
             followers = counts, counts == 1, counts == 2, counts > 2
             yield _dealt(np.stack([*grams[:-1], *followers]), n - 1, tables[n - 2])
 
-    return _for_each_shard(blocks, table, write)
-
-
-def _for_each_shard(
-    blocks: DataFrame,
-    table: HashArrays,
-    write: Callable[[int, Iterator[Records]], Iterable[pa.RecordBatch]],
-) -> DataFrame:
-    """Call ``write`` with the blocks of each shard of ``table``, also if it has none."""
-
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from write(key[0].as_py(), arrays.unpacked(batch.drop_null() for batch in batches))
-
-    every_shard = blocks.sparkSession.range(0, table.n_shards, 1, 1).selectExpr("id", "binary(NULL)")
-    shards = blocks.union(every_shard).withColumn("shard", F.col("shard").cast("int"))
-    grouped = shards.repartitionById(table.n_shards, "shard").groupBy("shard")
-    return grouped.applyInArrow(run, arrays.BLOCKS)
+    return table.sharding.apply(blocks, write, BLOCKS)
 
 
 def _dealt(records: Records, n: int, table: HashArrays) -> pa.RecordBatch:
     """Sum n-gram records and pack them by shard, in the order of their first ids."""
-    records = _summed(records, n, records[0].astype(np.uint64) << 32 | arrays.hash_rows(records[:n]) >> 32)
-    return arrays.deal(arrays.shard_of(arrays.hash_rows(records[:n]), table.n_shards), records)
+    by_first_id = records[0].astype(np.uint64) << 32 | arrays.hash_rows(records[:n]) >> 32
+    records = _summed(records, n, by_first_id)
+    return table.sharding.deal(arrays.hash_rows(records[:n]), records)
 
 
 def _gathered(parts: Iterable[Records], limit: int) -> Iterator[Records]:
@@ -267,7 +260,11 @@ def _gathered(parts: Iterable[Records], limit: int) -> Iterator[Records]:
 
 
 def _merged(
-    parts: Iterable[Records], n: int, height: int, hash_key: Callable[[Records], np.ndarray], limit: int
+    parts: Iterable[Records],
+    n: int,
+    height: int,
+    hash_key: Callable[[Records], np.ndarray],
+    limit: int,
 ) -> Records:
     """Sum all records of a shard as they arrive, in the order of their hashed keys."""
     records = np.zeros((height, 0), np.uint32)
@@ -293,35 +290,36 @@ def _compact(records: Records) -> Records:
     return records if records.max(initial=0) >> 32 else records.astype(np.uint32)
 
 
-def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[dict[int, tuple[int, int]]]:
-    """Return per table how many entries have count 1, 2, 3, 4, or 5 and more, with their sums."""
-
+def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[Tally]:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             for index, table in enumerate(tables):
-                if number < table.n_shards:
+                if number < table.sharding.n_shards:
                     shard = table.shard(number)
                     counts = shard.values[0].astype(np.int64)
-                    sizes = np.bincount(shard.codes, minlength=len(counts))
-                    yield pa.record_batch([np.full_like(counts, index), counts, sizes], ["t", "c", "n"])
+                    entries = np.bincount(shard.codes, minlength=len(counts))
+                    columns = [np.full_like(counts, index), counts, entries]
+                    yield pa.record_batch(columns, ["index", "count", "entries"])
 
     found = (
-        spark.range(max(table.n_shards for table in tables))
-        .mapInArrow(tally, "t BIGINT, c BIGINT, n BIGINT")
-        .where("c > 0")
-        .groupBy("t", F.least("c", F.lit(5)))
-        .agg(F.sum("n"), F.sum(F.col("n") * F.col("c")))
-        .collect()
+        spark.range(max(table.sharding.n_shards for table in tables))
+        .mapInArrow(tally, "index BIGINT, count BIGINT, entries BIGINT")
+        .where("count > 0")
+        .groupBy("index", F.least("count", F.lit(5)))
+        .agg(F.sum("entries"), F.expr("sum(entries * count)"))
     )
-    return [{c: (n, total) for t, c, n, total in found if t == index} for index in range(len(tables))]
+    tallies: list[Tally] = [{} for _ in tables]
+    for index, count, entries, total in found.collect():
+        tallies[index][count] = entries, total
+    return tallies
 
 
-def _as_context(tally: Mapping[int, tuple[int, int]]) -> tuple[int, ...]:
-    sizes = [sum(n for count, (n, _) in tally.items() if min(count, 3) == kind) for kind in (1, 2, 3)]
-    return sum(total for _, total in tally.values()), *sizes
+def _as_context(tally: Tally) -> tuple[int, ...]:
+    ones, twos, *more = (tally.get(count, (0, 0))[0] for count in range(1, 6))
+    return sum(total for _, total in tally.values()), ones, twos, sum(more)
 
 
-def _discounts(tally: Mapping[int, tuple[int, int]]) -> np.ndarray:
+def _discounts(tally: Tally) -> np.ndarray:
     """Estimate the discounts; where counts are too few or odd for that, take half of the count."""
     n = [tally.get(count, (0, 0))[0] for count in range(5)]
     discounts = np.arange(4) / 2

@@ -10,7 +10,6 @@ Hashes only choose anchors and groups. The trees compare the words themselves.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -20,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import hash_rows, is_repeated, mix, offsets_of, ranges, runs, shard_of
+from linkrank.llm.arrays import hash_rows, is_repeated, mix, offsets_of, ranges, shard_of
 from linkrank.llm.rows import corpus_bytes, whole_text
+from linkrank.llm.sharding import BLOCKS, Block, Sharding
 from linkrank.llm.suffix_trees import Suffixes, find_anchors, maximal_repeats
 from linkrank.llm.words import Words, as_binary, text_slices
 from linkrank.llm.workers import prepare_workers
@@ -36,7 +36,9 @@ _MAX_CELLS = 1 << 24
 
 _SUFFIXES_AT_ONCE = 20_000
 
-_CUT = "n_words BIGINT, n_removed BIGINT, kept_text BINARY, removed ARRAY<STRUCT<start INT, end INT>>"
+_CUT = (
+    "n_words BIGINT, n_removed BIGINT, kept_text BINARY, removed ARRAY<STRUCT<start INT, end INT>>"
+)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = 24 << 20) -> DataFrame:
@@ -77,15 +79,11 @@ def _repeated_spans(texts: DataFrame, window: int, group_bytes: int) -> DataFram
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal_suffixes(batches, layout.value)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_group(batches, window, group_bytes)
-
     # In a fixed order, a task that is run again picks the same one of equal suffixes to send on.
-    return (
-        texts.sortWithinPartitions("doc_id", "version")
-        .mapInArrow(deal, "group BIGINT, numbers BINARY, contexts BINARY")
-        .groupBy("group")
-        .applyInArrow(search, "doc_id BIGINT, version INT, start INT, end INT")
+    return layout.value.groups.apply(
+        texts.sortWithinPartitions("doc_id", "version").mapInArrow(deal, BLOCKS),
+        lambda _, blocks: _search_group(blocks, window, group_bytes),
+        "doc_id BIGINT, version INT, start INT, end INT",
     )
 
 
@@ -96,7 +94,7 @@ class _Layout:
     window: int
     stem: int
     group_bytes: int
-    n_groups: int
+    groups: Sharding
     n_cells: int
     is_heavy: np.ndarray | None = None
 
@@ -105,10 +103,9 @@ class _Layout:
         stem = min(_STEM_WORDS, (window + 1) // 2)
         windows_per_anchor = (window - stem + 2) / 2
         total = corpus_bytes(texts) * (1 + (window - 1) / windows_per_anchor)
-        cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_groups = max(math.ceil(total / group_bytes), cores)
-        n_cells = min(_CELLS_PER_GROUP * n_groups, _MAX_CELLS)
-        layout = cls(window, stem, group_bytes, n_groups, n_cells)
+        groups = Sharding.of(texts.sparkSession, total / group_bytes)
+        n_cells = min(_CELLS_PER_GROUP * groups.n_shards, _MAX_CELLS)
+        layout = cls(window, stem, group_bytes, groups, n_cells)
 
         def weigh_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loads = np.zeros(n_cells, np.int64)
@@ -156,7 +153,7 @@ class _AnchoredTexts:
         return self._offsets[ends] - self._offsets[self._starts]
 
     def grouped_suffixes(self) -> Iterator[tuple[np.ndarray, Suffixes]]:
-        """Yield the suffixes with their groups.
+        """Yield the suffixes with the hashes of the prefixes that decide their groups.
 
         Where even the whole stem is heavy, each of its windows becomes a suffix of its own, whose
         prefix is the whole window.
@@ -174,7 +171,7 @@ class _AnchoredTexts:
             columns = [np.concatenate(both) for both in zip(columns, singles, strict=True)]
         for first in range(0, len(columns[0]), _SUFFIXES_AT_ONCE):
             prefixes, *rest = (column[first : first + _SUFFIXES_AT_ONCE] for column in columns)
-            yield shard_of(prefixes, layout.n_groups), self._suffixes(*rest)
+            yield prefixes, self._suffixes(*rest)
 
     def _suffixes(
         self, stems: np.ndarray, anchors: np.ndarray, starts: np.ndarray, n_windows: np.ndarray
@@ -196,44 +193,47 @@ class _AnchoredTexts:
 def _deal_suffixes(batches: Iterable[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for anchored in _AnchoredTexts.read(batches, layout):
-        for groups, suffixes in anchored.grouped_suffixes():
-            held.append((groups, suffixes))
+        for prefixes, suffixes in anchored.grouped_suffixes():
+            held.append((prefixes, suffixes))
             size += suffixes.context.nbytes
             if size >= layout.group_bytes:
-                yield _group_blocks(held, layout.n_groups)
+                yield from _group_blocks(held, layout.groups)
                 held, size = [], 0
     if held:
-        yield _group_blocks(held, layout.n_groups)
+        yield from _group_blocks(held, layout.groups)
 
 
-def _group_blocks(held: list[tuple[np.ndarray, Suffixes]], n_groups: int) -> pa.RecordBatch:
+def _group_blocks(
+    held: list[tuple[np.ndarray, Suffixes]], groups: Sharding
+) -> Iterator[pa.RecordBatch]:
     """Pack suffixes by group. Of equal ones only one goes there, so a hot passage fills no group;
     all are known to repeat, and any group can pass that on."""
-    groups = np.concatenate([part for part, _ in held])
+    prefixes = np.concatenate([part for part, _ in held])
     suffixes = Suffixes.concatenate([part for _, part in held])
+    held.clear()
     distinct, repeated = suffixes.twins()
-    distinct = distinct[np.argsort(groups[distinct], kind="stable")]
-    blocks = [(group, *suffixes[distinct[run]].pack()) for group, run in runs(groups[distinct])]
-    blocks.append((int(shard_of(suffixes.stem[:1], n_groups)[0]), *repeated.pack()))
-    return pa.record_batch([list(column) for column in zip(*blocks)], ["group", "numbers", "contexts"])
+    suffixes = suffixes[distinct]
+    yield groups.deal(prefixes[distinct], suffixes.numbers(), suffixes.context)
+    yield groups.deal(np.full(len(repeated), prefixes.sum()), repeated.numbers(), repeated.context)
 
 
 def _search_group(
-    batches: Iterable[pa.RecordBatch], window: int, group_bytes: int
+    blocks: Iterable[Block], window: int, group_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield the repeated spans of one group, folding equal suffixes whenever they pile up."""
     held, size, limit = [], 0, 2 * group_bytes
-    for batch in batches:
-        for numbers, contexts in zip(batch["numbers"], batch["contexts"]):
-            held.append(Suffixes.unpack(numbers.as_py(), contexts.as_py()))
-            size += held[-1].context.nbytes
-            if size > limit:
-                group = Suffixes.concatenate(held)
-                distinct, repeated = group.twins()
-                yield repeated.spans(window)
-                held = [group[distinct]]
-                size = held[0].context.nbytes
-                limit = max(limit, 2 * size)
+    for numbers, contexts in blocks:
+        held.append(Suffixes(*numbers.view(np.int64), contexts))
+        size += contexts.nbytes
+        if size > limit:
+            group = Suffixes.concatenate(held)
+            distinct, repeated = group.twins()
+            yield repeated.spans(window)
+            held = [group[distinct]]
+            size = held[0].context.nbytes
+            limit = max(limit, 2 * size)
+    if not held:
+        return
     group = Suffixes.concatenate(held)
     held.clear()
     distinct, repeated = group.twins()

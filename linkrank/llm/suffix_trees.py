@@ -13,11 +13,10 @@ from dataclasses import dataclass, fields, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from linkrank.llm.arrays import is_repeated, offsets_of, pack, ranges, run_starts, unpack
-from linkrank.llm.words import as_binary, as_buffer, gram_hashes
+from linkrank.llm.arrays import is_repeated, ranges, run_starts
+from linkrank.llm.words import as_binary, gram_hashes
 
 
 def find_anchors(
@@ -56,25 +55,14 @@ class Suffixes:
     @classmethod
     def concatenate(cls, parts: Sequence[Suffixes]) -> Suffixes:
         """Join several sets of suffixes."""
-        numbers = map(np.concatenate, zip(*(part._numbers() for part in parts)))
+        numbers = map(np.concatenate, zip(*(part.numbers() for part in parts)))
         return cls(*numbers, pa.concat_arrays([part.context for part in parts]))
 
-    @classmethod
-    def unpack(cls, numbers: bytes, contexts: bytes) -> Suffixes:
-        """Undo `pack`."""
-        *columns, lengths = unpack(numbers).view(np.int64)
-        return cls(*columns, as_binary(zstandard.decompress(contexts), offsets_of(lengths)))
-
-    def pack(self) -> tuple[bytes, bytes]:
-        """Compress the numbers and the contexts."""
-        data, offsets = as_buffer(self.context)
-        return pack([*self._numbers(), np.diff(offsets)]), zstandard.compress(data, 1)
-
     def __len__(self) -> int:
         return len(self.context)
 
     def __getitem__(self, chosen: np.ndarray) -> Suffixes:
-        return Suffixes(*(column[chosen] for column in self._numbers()), self.context.take(chosen))
+        return Suffixes(*(column[chosen] for column in self.numbers()), self.context.take(chosen))
 
     def twins(self) -> tuple[np.ndarray, Suffixes]:
         """Return the places of the distinct contexts, and all suffixes whose context repeats."""
@@ -91,7 +79,8 @@ class Suffixes:
         columns = [self.doc_id, *(c.astype(np.int32) for c in (self.version, self.position, ends))]
         return pa.record_batch(columns, ["doc_id", "version", "start", "end"])
 
-    def _numbers(self) -> list[np.ndarray]:
+    def numbers(self) -> list[np.ndarray]:
+        """Return all columns but the contexts."""
         return [getattr(self, column.name) for column in fields(self)[:-1]]
 
 

@@ -58,7 +58,9 @@ def test_linked_texts_share_more_keys_than_they_can_spare(percent):
     similarity = Similarity(5, Fraction(percent, 100))
     sketches = BandSketches(ShingleSets.of(pa.array(texts), 5), similarity)
     keys, owners = sketches.keys()
-    spare = dict(zip(zip(np.repeat(range(len(texts)), sketches.n_bands), sketches.band), sketches.spare))
+    spare = dict(
+        zip(zip(np.repeat(range(len(texts)), sketches.n_bands), sketches.band), sketches.spare)
+    )
     for one, other in links(dict(enumerate(map(shingles, texts))), percent):
         shared = np.intersect1d(keys[owners == one], keys[owners == other])
         bands = zip(*np.unique(shared >> 32, return_counts=True))
@@ -76,7 +78,8 @@ def test_large_groups_are_tiled_without_losing_links(spark):
     chance = random.Random(4)
     original, boilerplate = corpora.prose(chance, 120), corpora.prose(chance, 70)
     variants = [corpora.edited(chance, original, chance.randint(2, 6)) for _ in range(150)]
-    variants += [corpora.edited(chance, text.split(), 1) for text in variants[:50]] + variants[:1] * 90
+    variants += [corpora.edited(chance, text.split(), 1) for text in variants[:50]]
+    variants += variants[:1] * 90
     variants += [" ".join(boilerplate + corpora.prose(chance, n % 30)) for n in range(90)]
     texts = list(zip(chance.sample(range(10**6), len(variants)), variants))
     found = jaccard_components(corpora.documents(spark, texts), tile_shingles=20_000)
@@ -103,4 +106,5 @@ def test_empty_table(spark):
 
 def test_query_on_the_sample(spark):
     texts = [(doc["doc_id"], doc["text"]) for doc in corpora.sample_rows("documents", "sf0.01")]
-    assert set(near_copies(spark, corpora.sample_folder("sf0.01")).collect()) == expected_rows(texts)
+    found = near_copies(spark, corpora.sample_folder("sf0.01"))
+    assert set(found.collect()) == expected_rows(texts)

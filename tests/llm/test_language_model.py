@@ -14,6 +14,7 @@ from linkrank.llm.arrays import shard_of
 from linkrank.llm.hash_arrays import HashArrays
 from linkrank.llm.language_model import LanguageModel
 from linkrank.llm.queries import language_model_scores
+from linkrank.llm.sharding import Sharding
 from tests.llm import corpora
 
 START, END = object(), object()
@@ -108,7 +109,7 @@ def test_hash_arrays_find_exactly_what_was_written(tmp_path, size):
     chance = np.random.default_rng(size)
     hashes = np.unique(chance.integers(2**64, size=size, dtype=np.uint64))
     values = chance.integers(1, 2**40, (2, len(hashes)), dtype=np.uint64)
-    table = HashArrays(f"file:{tmp_path}/a table", 3, 2)
+    table = HashArrays(f"file:{tmp_path}/a table", Sharding(3), 2)
     for shard in range(3):
         own = shard_of(hashes, 3) == shard
         table.write(shard, hashes[own], values[:, own])

@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 
 from linkrank.llm.queries import repeated_passages
+from linkrank.llm.sharding import FAN_OUT_SETTING
 from linkrank.llm.substring_dedup import remove_repeats
+from linkrank.plans.settings import TemporarySettings
 from tests.llm import corpora
 
 
@@ -46,8 +48,11 @@ def test_hot_passages_and_near_copies(spark, group_bytes):
     texts = [corpora.edited(chance, passages[-1], chance.randrange(8)) for _ in range(40)]
     for number in range(240):
         own = corpora.prose(chance, chance.randrange(60))
-        texts.append(" ".join([*own, f"a{number}", *passages[number % 4], f"b{number}", *own[::-1]]))
-    found = check(corpora.documents(spark, enumerate(texts)), 35, group_bytes=group_bytes)
+        texts.append(
+            " ".join([*own, f"a{number}", *passages[number % 4], f"b{number}", *own[::-1]])
+        )
+    with TemporarySettings({FAN_OUT_SETTING: "16"}).applied_to(spark):
+        found = check(corpora.documents(spark, enumerate(texts)), 35, group_bytes=group_bytes)
     assert {row.n_removed for row in found if row.doc_id >= 40} == {0, 35, 36}
 
 
