@@ -48,7 +48,9 @@ _HINT_WORDS = {
 }
 _HINT_OF = {word: hint for hint, words in _HINT_WORDS.items() for word in words.split()}
 
-_UNSHOWN = {"script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe"}
+_UNSHOWN = {
+    "script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe"
+}
 
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
@@ -173,7 +175,9 @@ class _BlockReader(HTMLParser):
 
     def _open_element(self, tag: str, hint: int) -> None:
         too_deep = len(self._open) > _MAX_DEPTH
-        self._open.append((tag, self._open[-1][1] if too_deep else self._add_node(KIND_OF[tag], hint)))
+        self._open.append(
+            (tag, self._open[-1][1] if too_deep else self._add_node(KIND_OF[tag], hint))
+        )
         self._open_tags[tag] += 1
 
     def _close_element(self) -> str:

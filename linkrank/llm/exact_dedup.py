@@ -20,7 +20,9 @@ from linkrank.plans.skew import salted_join
 from linkrank.plans.storage import store
 
 
-def exact_duplicates(docs: DataFrame, ignored: str = WHITE_SPACE, max_fan_in: int = 16) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, ignored: str = WHITE_SPACE, max_fan_in: int = 16
+) -> DataFrame:
     """Group the texts that are identical once all ``ignored`` characters are deleted.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256, text_key`` for every row. In each

@@ -24,7 +24,9 @@ from linkrank.llm.workers import prepare_workers
 _HTML_BYTES_AT_ONCE = 1 << 20
 
 
-def sample_pages(pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 200_000) -> DataFrame:
+def sample_pages(
+    pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 200_000
+) -> DataFrame:
     """Return a repeatable sample of at most ``max_pages`` pages of bounded size, to train on."""
     usable = pages.where(F.octet_length("html") <= max_page_bytes)
     return usable.orderBy(F.xxhash64("html")).limit(max_pages)
@@ -69,7 +71,9 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray, threshold: float =
     joined by line feeds. Null, empty and contentless pages give an empty text; broken markup is
     read as far as it makes sense. Every row is handled on its own, repeated or not.
     """
-    return _with_text(pages, lambda trees: trees.marginals(weights)[..., CONTENT].sum(1) >= threshold)
+    return _with_text(
+        pages, lambda trees: trees.marginals(weights)[..., CONTENT].sum(1) >= threshold
+    )
 
 
 def _with_text(pages: DataFrame, choose: Callable[[Trees], np.ndarray]) -> DataFrame:
@@ -93,6 +97,7 @@ def _align(blocks: Sequence[str], main_text: str) -> np.ndarray:
     """Mark the blocks that make up the main text."""
     lines = [" ".join(line.split()) for line in main_text.split("\n")]
     is_main = np.zeros(len(blocks), bool)
-    for start, _, size in SequenceMatcher(None, blocks, lines, autojunk=False).get_matching_blocks():
+    matcher = SequenceMatcher(None, blocks, lines, autojunk=False)
+    for start, _, size in matcher.get_matching_blocks():
         is_main[start : start + size] = True
     return is_main

@@ -30,7 +30,9 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.words < 1 or not Fraction(1, 2) < self.threshold <= 1:
-            raise ValueError("shingles need a word, and the threshold must be above 0.5 and up to 1")
+            raise ValueError(
+                "shingles need a word, and the threshold must be above 0.5 and up to 1"
+            )
 
     def allowed_difference(self, summed_sizes: np.ndarray) -> np.ndarray:
         """Return the largest symmetric difference with which two sets still link."""

@@ -39,7 +39,9 @@ def starter_pages(count: int = 300, seed: int = 0) -> list[tuple[str, str]]:
 class _Site:
     def __init__(self, chance: random.Random) -> None:
         self._chance = chance
-        self._semantic, self._named = chance.choice([(1, 1), (0.9, 0.5), (0.5, 0.9), (0, 1), (0, 0)])
+        self._semantic, self._named = chance.choice(
+            [(1, 1), (0.9, 0.5), (0.5, 0.9), (0, 1), (0, 0)]
+        )
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -49,7 +51,9 @@ class _Site:
         columns = [self._part("main", column) if self._chance.random() < 0.5 else column]
         columns.insert(self._chance.randrange(2), self._maybe(0.6, self._sidebar()))
         header, footer = self._maybe(0.6, self._header()), self._maybe(0.9, self._footer())
-        parts = [header, self._maybe(0.8, self._part("menu", self._links())), "".join(columns), footer]
+        parts = [
+            header, self._maybe(0.8, self._part("menu", self._links())), "".join(columns), footer
+        ]
         if self._chance.random() < 0.15:
             parts[2] = "<td>".join(columns)
             parts = [f"<table>{''.join(f'<tr><td>{part}' for part in parts if part)}</table>"]
@@ -100,9 +104,13 @@ class _Site:
         return self._part("comments", whole + self._maybe(0.4, self._form()))
 
     def _header(self) -> str:
-        name = self._chance.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"])
+        name = self._chance.choice(
+            ["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>"]
+        )
         motto = self._maybe(0.5, f"<p>{self._words(3, 15)}</p>")
-        return self._part("header", name.format(self._words(1, 3)) + motto + self._maybe(0.3, self._links()))
+        return self._part(
+            "header", name.format(self._words(1, 3)) + motto + self._maybe(0.3, self._links())
+        )
 
     def _sidebar(self) -> str:
         about = f"<p>{self._words(8, 80)}</p>"
@@ -110,7 +118,9 @@ class _Site:
         return self._part("sidebar", self._heading() + boxes[0] + self._maybe(0.5, boxes[1]))
 
     def _teasers(self) -> str:
-        cards = (f"<h3><a>{self._words(3, 9)}</a></h3><p>{self._words(8, 40)}</p>" for _ in range(2))
+        cards = (
+            f"<h3><a>{self._words(3, 9)}</a></h3><p>{self._words(8, 40)}</p>" for _ in range(2)
+        )
         return self._part("sidebar", "".join(self._part("teaser", card) for card in cards))
 
     def _footer(self) -> str:
@@ -121,7 +131,9 @@ class _Site:
         return self._part("notice", self._loose_text(8, 60) + button)
 
     def _advert(self) -> str:
-        return self._part("advert", self._loose_text(2, 40) + self._maybe(0.5, f"<a>{self._words(1, 8)}</a>"))
+        return self._part(
+            "advert", self._loose_text(2, 40) + self._maybe(0.5, f"<a>{self._words(1, 8)}</a>")
+        )
 
     def _form(self) -> str:
         return f"<form>{self._loose_text(1, 25)}<input><button>{self._words(1, 2)}</button></form>"

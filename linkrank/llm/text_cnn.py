@@ -1,9 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
 A word's vector sums the embeddings of the word, its beginnings and its ending, so unseen forms of a
-known stem are recognised. Filters of several widths slide over the whole text, and max pooling keeps
-the two strongest responses of each. Those only ever raise the score, so an offending phrase cannot
-be hidden in a long, harmless text.
+known stem are recognised. Filters of several widths slide over the whole text, and max pooling
+keeps the two strongest responses of each. Those only ever raise the score, so an offending phrase
+cannot be hidden in a long, harmless text.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ _SUFFIX_BYTES = 5
 # A feature of fewer training texts could only help to learn those by heart.
 _LEAST_TEXTS = 3
 
+_WINDOWS_AT_ONCE = 100_000
+
 _BATCH_TEXTS = 32
 _EMBEDDING_RATE = 0.5
 _EMBEDDING_DECAY = 1e-3
@@ -84,7 +86,7 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 500, seed: int = 0) -> TextCnn:
-        """Learn 0 and 1 ``labels``. Without both kinds, the model gives all texts the same score."""
+        """Learn 0 and 1 ``labels``. Without both kinds, all texts get the same score."""
         if not 0 < labels.sum() < len(labels):
             model = cls._start(np.zeros(0, np.uint64), np.zeros(0), np.random.default_rng(seed))
             model.bias[:] = 5 if labels.any() else -5
@@ -105,14 +107,26 @@ class TextCnn:
         """Return the probability of label 1 for each whole text."""
         scores = np.empty(len(texts))
         for extent in text_slices(texts):
-            hashed = _HashedTexts(texts[extent])
-            sequence, firsts = _padded(hashed.words, hashed.counts)
-            windows = self._windows(self._rows_of(hashed.features), sequence)
-            scores[extent] = self._probability(self._pool(windows, firsts)[0])
+            scores[extent] = self._probability(self._pool_in_stretches(_HashedTexts(texts[extent])))
         return scores
 
+    def _pool_in_stretches(self, texts: _HashedTexts) -> np.ndarray:
+        """Pool texts of any length in bounded memory."""
+        rows, (sequence, firsts) = self._rows_of(texts.features), _padded(texts.words, texts.counts)
+        pooled = np.zeros((*self.output.shape, len(texts.counts)), np.float32)
+        for start in range(0, firsts[-1], _WINDOWS_AT_ONCE):
+            end = min(start + _WINDOWS_AT_ONCE, firsts[-1])
+            low, high = np.searchsorted(firsts, start, "right") - 1, np.searchsorted(firsts, end)
+            windows = self._windows(rows, sequence[start : end + max(WIDTHS)])
+            found, _ = self._pool(windows, firsts[low : high + 1].clip(start, end) - start)
+            both = np.sort(np.concatenate([pooled[..., low:high], found]), axis=0)
+            pooled[..., low:high] = both[::-1][:_POOLED]
+        return pooled
+
     @classmethod
-    def _start(cls, features: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> TextCnn:
+    def _start(
+        cls, features: np.ndarray, evidence: np.ndarray, random: np.random.Generator
+    ) -> TextCnn:
         """Start with the first filter reading each feature's evidence.
 
         Max pooling passes gradients only to the strongest word. From a random start, that is
@@ -143,7 +157,9 @@ class TextCnn:
         """Return a column per place: its word's vector, then those of the words before it."""
         vectors = np.pad(self.embeddings.take(rows, axis=0).sum(axis=0).T, ((0, 0), (0, 1)))
         vectors, reach = vectors.take(sequence, axis=1), max(WIDTHS)
-        return np.concatenate([vectors[:, reach - back : len(sequence) - back] for back in range(reach)])
+        return np.concatenate(
+            [vectors[:, reach - back : len(sequence) - back] for back in range(reach)]
+        )
 
     def _pool(self, windows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the strongest activations by rank, filter and text, and their windows' places."""
@@ -182,7 +198,9 @@ class TextCnn:
 
 # All filters share one matrix, in which the narrow ones ignore the earlier words of a window.
 _FILTER_MASK = (
-    np.arange(max(WIDTHS) * _DIMENSIONS) < _DIMENSIONS * np.repeat(WIDTHS, _FILTERS_PER_WIDTH)[:, None]
+    np.arange(max(WIDTHS) * _DIMENSIONS) < _DIMENSIONS * np.repeat(
+        WIDTHS, _FILTERS_PER_WIDTH
+    )[:, None]
 )
 
 

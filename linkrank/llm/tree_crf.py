@@ -1,8 +1,8 @@
 """A conditional random field on the trees of a batch of pages, solved exactly by sum-product.
 
-Each node is in one of three states: part of the *frame* around the article, *content*, or *clutter*.
-Its features set the potentials between its own state and its parent's. Messages pass level by
-level, for all pages at once: first up to the roots, then down again.
+Each node is in one of three states: part of the *frame* around the article, *content*, or
+*clutter*. Its features set the potentials between its own state and its parent's. Messages pass
+level by level, for all pages at once: first up to the roots, then down again.
 """
 
 from __future__ import annotations
@@ -85,7 +85,9 @@ class Trees:
             messages = np.logaddexp(np.logaddexp(scores[..., 0], scores[..., 1]), scores[..., 2])
             potentials[level] = np.exp(scores - messages[..., None])
             for state in range(3):
-                np.add.at(beliefs[:, state], self.parent[level], messages[:, state] - messages[:, 0])
+                np.add.at(
+                    beliefs[:, state], self.parent[level], messages[:, state] - messages[:, 0]
+                )
 
         # The potentials have become the probabilities of a node's state given its parent's.
         potentials[roots] *= np.eye(3)[FRAME][:, None]

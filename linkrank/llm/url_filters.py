@@ -142,7 +142,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: Verdict = "allo
     @F.arrow_udf("rule STRING, verdict STRING, pattern STRING")
     def judge(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (pc.ascii_lower(urls), hosts, paths))
-        return pa.array([_ruling(rule, default) for rule in map(index.value.best, *columns)], _RULING)
+        return pa.array(
+            [_ruling(rule, default) for rule in map(index.value.best, *columns)], _RULING
+        )
 
     url = F.make_valid_utf8(whole_text("url"))
     host = _lower_case(F.regexp_extract(url, _HOST_AND_PATH, 1))

@@ -45,7 +45,7 @@ def as_buffer(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

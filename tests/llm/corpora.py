@@ -23,7 +23,7 @@ DOCUMENT_COLUMNS = {
 }
 
 # Names that the operators use for their own results and intermediate columns.
-CLASHING_NAMES = "row key place score kept n_tokens ids spans cell weight label text_key _salt".split()
+CLASHING_NAMES = "row key place score kept n_tokens ids spans cell weight label text_key _salt"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -97,7 +97,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add extra columns whose names an operator might trip over."""
-    return rows.withColumns({name: F.lit("extra") for name in (*CLASHING_NAMES, *names)})
+    return rows.withColumns({name: F.lit("extra") for name in (*CLASHING_NAMES.split(), *names)})
 
 
 def components_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -40,6 +40,8 @@ def test_odd_and_empty_tables(spark, tmp_path, rows):
     docs = corpora.with_clashes(corpora.documents(spark, rows))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     pq.write_table(pa.table({"doc_id": [4, 6], "toxic": [0, None]}), tmp_path / "labels.parquet")
-    found = [(row.doc_id, row.decoded_sha256) for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256").collect()
     assert len(found) == len(set(found)) and bool(found) == bool(rows)
-    assert set(found) <= {(i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text, *_ in rows}
+    assert set(found) <= {
+        (i, hashlib.sha256((text or "").encode()).hexdigest()) for i, text, *_ in rows
+    }

@@ -27,16 +27,18 @@ OPINION = "I have lived here for forty years and have never seen anything like i
 
 LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>The Post</a></h1><nav>{MENU}</nav></header><main><article>
-        <h1>The flood</h1>{STORY}<footer>{MENU}</footer></article><section id=comments><h2>Comments</h2>
-        <article><p>{OPINION}</p></article></section></main><aside><p>{OPINION}</aside>
-        <footer>All rights reserved</footer>""",
-    "named": f"""<div class=cookieBanner><p>We use cookies on this site.</p><button>OK</button></div>
-        <div id=menu>{MENU}</div><div class=post><h1>The flood</h1><div class="ad slot">Buy boots
-        today and save</div><div class=entry-content>{STORY}</div><div class=comments><div><p>{OPINION}
-        </p></div><div><p>{OPINION}</p></div></div></div><div id=footer>Written in the valley</div>""",
-    "bare": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>The flood</h1>{STORY}</div>
-        <div class=x4><h3>Readers</h3><div><a href=/u>ann</a><p>{OPINION}</p></div><div><a href=/v>bo
-        </a><p>{OPINION}</p></div></div></div><div class=x5>The Post, since 1901</div>""",
+        <h1>The flood</h1>{STORY}<footer>{MENU}</footer></article><section id=comments>
+        <h2>Comments</h2><article><p>{OPINION}</p></article></section></main>
+        <aside><p>{OPINION}</aside><footer>All rights reserved</footer>""",
+    "named": f"""<div class=cookieBanner><p>We use cookies on this site.</p><button>OK</button>
+        </div><div id=menu>{MENU}</div><div class=post><h1>The flood</h1><div class="ad slot">Buy
+        boots today and save</div><div class=entry-content>{STORY}</div><div class=comments>
+        <div><p>{OPINION}</p></div><div><p>{OPINION}</p></div></div></div>
+        <div id=footer>Written in the valley</div>""",
+    "bare": f"""<div class=x1>{MENU}</div><div class=x2><div class=x3><h1>The flood</h1>{STORY}
+        </div><div class=x4><h3>Readers</h3><div><a href=/u>ann</a><p>{OPINION}</p></div>
+        <div><a href=/v>bo</a><p>{OPINION}</p></div></div></div>
+        <div class=x5>The Post, since 1901</div>""",
     "table": f"""<table><tr><td colspan=2>The Post<tr><td>{MENU}<td><h1>The flood</h1>{STORY}
         <form>Sign up for our letter <input><button>Go</button></form><tr><td>Since 1901</table>""",
 }
@@ -48,7 +50,9 @@ def weights():
 
 
 def extracted(spark, pages, weights):
-    table = corpora.with_clashes(spark.createDataFrame(enumerate(pages), "id INT, html STRING"), "text")
+    table = corpora.with_clashes(
+        spark.createDataFrame(enumerate(pages), "id INT, html STRING"), "text"
+    )
     return [row.text for row in sorted(extract_main_text(table, weights).collect())]
 
 
@@ -85,15 +89,22 @@ def test_hand_written_layouts(spark, weights):
 
 def test_words_of_held_out_pages(spark, weights):
     pages, texts = zip(*starter_pages(200, seed=1))
-    found, wanted = (Counter(" ".join(t).split()) for t in (extracted(spark, pages, weights), texts))
+    found, wanted = (
+        Counter(" ".join(t).split()) for t in (extracted(spark, pages, weights), texts)
+    )
     assert 2 * (found & wanted).total() / (found.total() + wanted.total()) >= 0.97
 
 
 def test_labelled_pages_change_what_is_kept(spark):
-    page = f"<nav>{MENU}</nav><aside><p>{OPINION}</aside><article><h1>The flood</h1>{STORY}</article>"
-    labelled = spark.createDataFrame([(page, OPINION)] * 9 + [(None, "")], "html STRING, text STRING")
-    assert extracted(spark, [page], train_content_model(labelled, n_starter_pages=0)) == [OPINION.strip()]
-    pages = spark.createDataFrame([(page,), *((other,) for other in LAYOUTS.values())], "html STRING")
+    page = f"<nav>{MENU}</nav><aside><p>{OPINION}</aside><article><h1>The flood</h1>{STORY}"
+    labelled = spark.createDataFrame(
+        [(page, OPINION)] * 9 + [(None, "")], "html STRING, text STRING"
+    )
+    own_weights = train_content_model(labelled, n_starter_pages=0)
+    assert extracted(spark, [page], own_weights) == [OPINION.strip()]
+    pages = spark.createDataFrame(
+        [(page,), *((other,) for other in LAYOUTS.values())], "html STRING"
+    )
     assert label_by_markup(pages).collect() == [(page, STORY_TEXT)]
 
 

@@ -47,7 +47,9 @@ def test_three_marginals_are_met_at_once(spark):
 
 def test_weights_of_a_table_that_can_be_raked_by_hand(spark, any_size):
     sizes = {("en", "a"): 9, ("de", "a"): 3, ("en", None): 3, ("de", None): 1}
-    docs = corpora.documents(spark, [(i, "w " * n, *cell) for i, (cell, n) in enumerate(sizes.items())])
+    docs = corpora.documents(
+        spark, [(i, "w " * n, *cell) for i, (cell, n) in enumerate(sizes.items())]
+    )
     found = mix_to_targets(docs, [("source", Target()), ("lang", Target())], 0.125).collect()
     expected = {cell: 0.5 / size for cell, size in sizes.items()}
     assert {(row.lang, row.source): row.probability for row in found} == pytest.approx(expected)

@@ -12,7 +12,9 @@ from linkrank.llm.url_filters import SPAM_RULES, PatternRule, RuleIndex, SiteRul
 from tests.llm import corpora
 
 RULINGS = {
-    "https://WWW.Example.ORG/en/12?x=/es/": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+    "https://WWW.Example.ORG/en/12?x=/es/": (
+        "www.example.org", "/en/12", "example.org/en/1", "block"
+    ),
     "http://example.org/EN/1#top": ("example.org", "/EN/1", "org/", "allow"),
     "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
     "http://example.org": ("example.org", "", None, "allow"),
@@ -23,7 +25,9 @@ RULINGS = {
     "http://Casino.example.com/en/": ("casino.example.com", "/en/", None, "block"),
     "http://roads.example.net/casino": ("roads.example.net", "/casino", None, "allow"),
     "http://É.example?a/b": ("É.example", "", None, "allow"),
-    "http://example.com/de/" + "a/" * 99_000: ("example.com", "/de/" + "a/" * 99_000, "com/de/", "block"),
+    "http://example.com/de/" + "a/" * 99_000: (
+        "example.com", "/de/" + "a/" * 99_000, "com/de/", "block"
+    ),
     "example.org/es/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
