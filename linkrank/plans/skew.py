@@ -157,7 +157,8 @@ def salted_join(
     The rows of every key are dealt over all partitions by ``spread_by``, and a lookup row is copied
     only to the places where its key has rows. Nothing is broadcast; ``rows`` are read twice.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    # With just one salt per partition, some partitions would draw several and others none.
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
