@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import offsets_of
+from linkrank.llm.words import as_binary
 from linkrank.llm.workers import prepare_workers
 
 # The letters and digits that are newer than Unicode 16. The regex module knows them, but for
@@ -46,6 +47,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Entries that a worker remembers, of pieces and of token pairs each.
 _MEMO_ENTRIES = 400_000
 
+_ROWS_AT_ONCE = 256
+
 
 class _Memo(dict):
     """The results of a function; forgets them all when it is full."""
@@ -95,6 +98,13 @@ class Vocabulary:
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """Return each text's ``ids``, the same ``packed`` as bytes, and what they decode to."""
+        ids = self.encode(texts)
+        packed = as_binary(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+        results = [ids, packed.cast(pa.binary()), self.decode(ids)]
+        return pa.StructArray.from_arrays(results, ["ids", "packed", "decoded"])
+
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         tokens = [letters] if letters in self._ranks else self._backtrack(letters)
@@ -162,7 +172,7 @@ class Vocabulary:
 
 
 class Tokenizer:
-    """A vocabulary, sent to the workers once. Every row is handled on its own, without a shuffle."""
+    """A vocabulary, sent to the workers once. Every row is handled on its own, where it lies."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
         prepare_workers(spark)
@@ -179,13 +189,22 @@ class Tokenizer:
         """
         return docs.withColumn("decoded", self._apply(Vocabulary.decode, "ids", "BINARY"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Do `encode` and `decode` in one worker, and also add or replace ``packed``: the ids as
+        little-endian 32-bit integers, as training shards hold them."""
+        kinds = "ids ARRAY<INT>, packed BINARY, decoded BINARY"
+        rows = docs.withColumn("ids", self._apply(Vocabulary.round_trip, "text", kinds))
+        return rows.withColumns({name: rows["ids"][name] for name in ("ids", "packed", "decoded")})
+
     def _apply(
         self, method: Callable[[Vocabulary, pa.Array], pa.Array], column: str, kind: str
     ) -> Column:
         vocabulary = self._vocabulary
 
         def convert(values: pa.Array) -> pa.Array:
-            return method(vocabulary.value, values)
+            parts = range(0, len(values), _ROWS_AT_ONCE)
+            results = [method(vocabulary.value, values.slice(i, _ROWS_AT_ONCE)) for i in parts]
+            return pa.concat_arrays(results)
 
         # Without this mark Spark would run the function again for every use of its result.
         return F.arrow_udf(convert, kind).asNondeterministic()(column)

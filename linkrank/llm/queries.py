@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,17 +60,11 @@ def mix_targets() -> list[tuple[Column | str, Target]]:
 
 def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Encode and decode ``docs``; add the ids, their number and the digests of both results."""
-
-    @F.arrow_udf("STRING")
-    def sha256(ids: pa.Array) -> pa.Array:
-        lists = (row.values.to_numpy().astype("<u4") for row in ids)
-        return pa.array([hashlib.sha256(values).hexdigest() for values in lists], pa.string())
-
     tokenizer = Tokenizer(spark, Vocabulary.read(VOCABULARY_FILE))
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        sha256("ids").alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

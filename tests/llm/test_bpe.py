@@ -23,7 +23,9 @@ from tests.llm import corpora
 
 
 def merging_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -72,14 +74,15 @@ def test_unknown_ids_decode_to_null():
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
-    rows = [(i, text and text[:40_000]) for i, text, *_ in corpora.odd_rows()] + [(0, "xy" * 300_000)]
+    rows = corpora.odd_rows()
     docs = corpora.with_clashes(corpora.documents(spark, rows), "decoded")
     tokenizer = Tokenizer(spark, Vocabulary.read(VOCABULARY_FILE))
     found = tokenizer.decode(tokenizer.encode(docs)).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row.decoded == (row.text or "").encode()
-        assert row.doc_id == 0 or row.ids == encoders()[1](row.text or "")
+        # Merging one word of 300,000 letters takes tiktoken too long.
+        assert row.doc_id == 8 or row.ids == encoders()[1](row.text or "")
     assert tokenizer.encode(corpora.documents(spark, [])).collect() == []
 
 
