@@ -6,6 +6,8 @@ thresholds cover all documents, and scoring shuffles no text.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -41,16 +43,14 @@ def train_classifier(
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     sample = store(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
 
-    sizes = sample.groupBy("lot").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    chosen = []
-    for lot, n_rows, n_bytes in sorted(sizes, key=lambda row: row["lot"] % 1009):
-        if n_rows <= max_rows and n_bytes <= max_bytes:
-            chosen.append(lot)
-            max_rows, max_bytes = max_rows - n_rows, max_bytes - n_bytes
-    lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(chosen, pa.int64())}))
-    table = sample.join(F.broadcast(lots), "lot").toArrow()
-    table = _without_near_copies(table.sort_by([("lot", "ascending"), ("text", "ascending")]))
-    return TextCnn.fit(table["text"].combine_chunks(), table["toxic"].to_numpy())
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = _without_near_copies(rows.sort_by([("lot", "ascending"), ("text", "ascending")]))
+        classifier = TextCnn.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+        return pa.table({"classifier": [pickle.dumps(classifier)]})
+
+    bounded = _first_within(sample, max_rows, max_bytes).groupBy(F.lit(True))
+    fitted = bounded.applyInArrow(fit, "classifier BINARY").collect()
+    return pickle.loads(fitted[0][0]) if fitted else TextCnn.fit(pa.array([]), np.zeros(0))
 
 
 def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -74,7 +74,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("lang", "step")
         .agg(F.sum(2 * F.col("toxic") - 1).alias("excess"))
     )
-    steps = counts.select("lang").distinct().selectExpr("lang", f"explode(sequence(0, {_STEPS - 1}))", "0")
+    languages = counts.select("lang").distinct()
+    steps = languages.selectExpr("lang", f"explode(sequence(0, {_STEPS - 1}))", "0")
     # Raising a threshold past a step misses its toxic documents and spares its clean ones.
     below = Window.partitionBy("lang").orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
     moved = F.abs(F.col("step") - DEFAULT_THRESHOLD * _STEPS) * _ERRORS_PER_STEP
@@ -113,11 +114,24 @@ def _marks(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.expr("int(int(toxic) <> 0)")).alias("toxic"))
 
 
+def _first_within(sample: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Take documents in a random order while they fit. The window has at most ``max_rows`` rows."""
+    sizes = sample.groupBy("lot").agg(
+        F.expr("count(*) rows"), F.expr("sum(octet_length(text)) bytes")
+    )
+    sizes = sizes.withColumn("fits", (F.col("rows") <= max_rows) & (F.col("bytes") <= max_bytes))
+    so_far = Window.partitionBy("fits").orderBy(F.xxhash64("lot"))
+    within = (F.sum("rows").over(so_far) <= max_rows) & (F.sum("bytes").over(so_far) <= max_bytes)
+    chosen = sizes.withColumn("within", within).where("within")
+    return sample.join(F.broadcast(chosen), "lot", "left_semi")
+
+
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Keep one text per label and min-hash, lest the rare words of a much-copied one seem toxic."""
     texts, first_rows = sample["text"].combine_chunks(), {}
     for extent in text_slices(texts):
         sets = ShingleSets.of(texts[extent], 3)
-        for row, hashes in enumerate(np.split(sets.hashes, np.cumsum(sets.sizes)[:-1]), extent.start):
+        members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
+        for row, hashes in enumerate(members, extent.start):
             first_rows.setdefault((sample["toxic"][row].as_py(), hashes[:1].tobytes()), row)
     return sample.take(pa.array(first_rows.values(), pa.int64()))

@@ -11,7 +11,7 @@ import pytest
 
 from linkrank.llm.queries import toxicity_scores
 from linkrank.llm.text_cnn import TextCnn
-from linkrank.llm.toxicity import drop_toxic, judge_toxicity, language_thresholds
+from linkrank.llm.toxicity import drop_toxic, judge_toxicity, language_thresholds, train_classifier
 from tests.llm import corpora
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -26,7 +26,9 @@ def with_phrase(chance, phrase):
 def examples(count, clean="", toxic="grobnak{}"):
     chance = random.Random(count)
     labels = np.array([int(number % 4 == 0) for number in range(count)])
-    texts = [with_phrase(chance, (clean, toxic)[label].format(chance.randrange(999))) for label in labels]
+    texts = [
+        with_phrase(chance, (clean, toxic)[label].format(chance.randrange(999))) for label in labels
+    ]
     return pa.array(texts), labels
 
 
@@ -48,7 +50,8 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     groups = [("de", 0.555, 0), ("de", 0.9, 1), ("fr", 0.02, 0), ("fr", 0.125, 1), (None, 0.95, 1)]
     rows = [(doc_id, *group) for doc_id, group in enumerate(groups * 10)]
     scores = spark.createDataFrame(rows, "doc_id BIGINT, lang STRING, score DOUBLE, toxic INT")
-    assert dict(language_thresholds(scores, scores).collect()) == {"de": 0.56, "fr": 0.12, None: 0.3}
+    thresholds = dict(language_thresholds(scores, scores).collect())
+    assert thresholds == {"de": 0.56, "fr": 0.12, None: 0.3}
 
 
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
@@ -62,6 +65,15 @@ def test_odd_rows_odd_labels_and_clashing_columns(spark):
     assert sorted(drop_toxic(docs, marks).collect(), key=str) == sorted(clean, key=str)
 
 
+def test_the_training_sample_keeps_to_its_bounds(spark):
+    texts, labels = examples(400)
+    docs = corpora.documents(spark, enumerate(texts.to_pylist()))
+    marks = spark.createDataFrame(enumerate(labels.tolist()), LABELS)
+    # A word gets an embedding only if three texts of the sample hold it.
+    assert len(train_classifier(docs, marks, max_rows=2).embeddings) == 1
+    assert len(train_classifier(docs, marks, max_bytes=50).embeddings) == 1
+
+
 def test_no_labels_and_no_rows(spark):
     docs, labels = corpora.documents(spark, [(1, "grobnak")]), spark.createDataFrame([], LABELS)
     assert not judge_toxicity(docs, labels).first().rejected
@@ -74,5 +86,7 @@ def test_query_predicts_the_held_out_labels(spark):
     for row in found:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    pairs = [(row.predicted, toxic[row.doc_id]) for row in found if row.held_out and row.doc_id in toxic]
+    pairs = [
+        (row.predicted, toxic[row.doc_id]) for row in found if row.held_out and row.doc_id in toxic
+    ]
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.95
