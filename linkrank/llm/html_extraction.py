@@ -20,6 +20,7 @@ from linkrank.llm.starter_pages import starter_pages
 from linkrank.llm.tree_crf import CONTENT, Trees, fit_weights
 from linkrank.llm.words import text_slices
 from linkrank.llm.workers import prepare_workers
+from linkrank.plans.storage import materialize
 
 _HTML_BYTES_AT_ONCE = 1 << 20
 
@@ -27,9 +28,10 @@ _HTML_BYTES_AT_ONCE = 1 << 20
 def sample_pages(
     pages: DataFrame, max_pages: int = 100, max_page_bytes: int = 200_000
 ) -> DataFrame:
-    """Return a repeatable sample of at most ``max_pages`` pages of bounded size, to train on."""
-    usable = pages.where(F.octet_length("html") <= max_page_bytes)
-    return usable.orderBy(F.xxhash64("html")).limit(max_pages)
+    """Return a repeatable sample of at most ``max_pages`` distinct pages of bounded size."""
+    lot = F.pmod(F.xxhash64("html"), F.lit(pages.count() + 1))
+    drawn = pages.where((lot < 2 * max_pages) & (F.octet_length("html") <= max_page_bytes))
+    return materialize(drawn.dropDuplicates(["html"]).orderBy(lot, "html").limit(max_pages))
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
