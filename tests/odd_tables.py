@@ -50,6 +50,8 @@ _RANK_LINES = {
     "old run+1%/x": ["(<u:P,_T>,3.5)", "(<u:M_(p)>,3.5)", "(<u:A>,3.5)", "(<u:B>,3.5)", "(a,1d)"],
     "tuple [2]/part": ["('<u:A>', 0.5)", '("<u:O\'H>", 4.0)', "('<u:B>', 0.7)", "junk", "(x)", ""],
     "_hidden.é=1/_f": ["(<http://lore.example/resource/A/b_%41>,Infinity)", "(', 2)", "(<u:A>,2)"],
+    "tsv/.r.gz": ["<http://lore.example/resource/B>\t2", "('<http://lore.example/resource/B>', 1)"],
+    "_hidden.é=1/_SUCCESS": ["(<http://lore.example/resource/>,3)"],
     "twin/part-0": ["(', 2)", "(<u:A>,2.000000000001)"],
     "hopeless/part-0": ["(<u:A>,nan)", "(<u:B>,-inf)"],
     "tsv/deeper/part-0": ["(<u:Z>,99.0)"],

@@ -218,11 +218,11 @@ def test_a_hub_does_not_merge_cliques(spark):
 
 
 def test_communities_are_modular_and_independent_of_row_order(spark):
-    folder = data_folder("sf0.001")
+    folder = data_folder("sf0.01")
     links = [row[:2] for row in inputs.crawl_links(spark, folder).collect()]
     rows = structure.link_communities(spark, folder).collect()
     community = {row.page_id: row.community_id for row in rows}
-    assert brute_force.modularity(links, community) > 0.4
+    assert brute_force.modularity(links, community) >= 0.54
 
     neighbours = brute_force.targets_by_source(brute_force.both_ways(links))
     sizes = Counter(community.values())
