@@ -52,6 +52,9 @@ _UNSHOWN = {
     "script", "style", "template", "noscript", "title", "textarea", "select", "svg", "iframe"
 }
 
+# These hold only a text for browsers that cannot play them. Left open, they end with their block.
+_MEDIA = {"audio", "video", "canvas", "object"}
+
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -138,7 +141,7 @@ class _BlockReader(HTMLParser):
             self.end_block()
         elif tag == "a":
             self._link_depth = len(self._open)
-        elif tag in _UNSHOWN or (tag in ("span", "ins") and _hint(attrs) == HIDDEN):
+        elif tag in _UNSHOWN or tag in _MEDIA or (tag == "span" and _hint(attrs) == HIDDEN):
             self._unshown.append(tag)
 
     def handle_endtag(self, tag: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from linkrank.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from linkrank.llm.queries import exact_copies
 from linkrank.llm.queries_sql import EXACT_COPIES
 from tests.llm import corpora
+from tests.support import physical_plan
 
 
 def expected_rows(rows):
@@ -56,6 +58,7 @@ def test_empty_table(spark):
     assert drop_exact_duplicates(corpora.documents(spark, [])).collect() == []
 
 
-def test_query_equals_its_sql(spark):
-    found = exact_copies(spark, corpora.sample_folder("sf0.01")).collect()
-    assert sorted(found) == corpora.sql_rows(EXACT_COPIES, "documents", "sf0.01")
+def test_query_equals_its_sql_without_python(spark):
+    found = exact_copies(spark, corpora.sample_folder("sf0.01"))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(found))
+    assert sorted(found.collect()) == corpora.sql_rows(EXACT_COPIES, "documents", "sf0.01")

@@ -59,7 +59,7 @@ def extracted(spark, pages, weights):
 def test_blocks_of_broken_markup():
     page = read_page(
         "<title>T</title><script>a='</p>'</script><![odd]><p>a&amp;b &#233;&lt;i&gt;<b>c\n d<br>e"
-        "<p> f<!-- x -->g<span hidden>h</span></div><li>i<li>j</p>k<style>x"
+        "<p> f<!-- x -->g<span hidden>h</span></div><li>i<video>old browser</li><li>j</p>k<style>x"
     )
     assert page.blocks == ["a&b é<i>c d e", "fg", "i", "jk"]
 

@@ -61,6 +61,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {(row.row, row.version) for row in check(docs, 35)} == {("extra", "extra")}
 
 
+def test_the_result_survives_the_loss_of_all_shuffle_files(spark):
+    cleaned = remove_repeats(corpora.documents(spark, corpora.odd_rows()[8:]))
+    before = cleaned.collect()
+    runtime = spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert sorted(cleaned.collect(), key=str) == sorted(before, key=str)
+
+
 def test_empty_table(spark):
     assert check(corpora.documents(spark, []), 35) == []
 
