@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Hashable
 from functools import cached_property
+from pathlib import Path
 from typing import Any
 
 import ahocorasick
@@ -67,18 +68,15 @@ class _Memo(dict):
 class Vocabulary:
     """Tokens with their ranks, which are also their ids. Special tokens are ordinary text."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> None:
+        """Take lines of a Base64 token and its rank. Tables are built where they are first used."""
+        self._rank_file = rank_file
         self._pattern = regex.compile(pattern)
 
     @classmethod
     def read(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-        """Read lines of a Base64 token and its rank; ``folder`` defaults to ``$TOKENIZER_DIR``."""
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
-            pairs = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
+        """Read a rank file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
+        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes(), pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return the list of ids of each text."""
@@ -149,6 +147,15 @@ class Vocabulary:
                 joints[joint] = rank_of(parts[joint] + parts[joint + 1], never)
         return parts == [token for token in pair if token]
 
+    @cached_property
+    def _ranks(self) -> dict[str, int]:
+        fields = self._rank_file.split()
+        tokens = (base64.b64decode(token).decode("latin-1") for token in fields[::2])
+        ranks = {token: int(rank) for token, rank in zip(tokens, fields[1::2]) if token}
+        if any(chr(byte) not in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for every byte")
+        return ranks
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()

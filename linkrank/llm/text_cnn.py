@@ -8,7 +8,8 @@ cannot be hidden in a long, harmless text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ _WINDOWS_AT_ONCE = 100_000
 _BATCH_TEXTS = 32
 _EMBEDDING_RATE = 0.5
 _EMBEDDING_DECAY = 1e-3
+_START_NOISE = 0.02
 
 _IS_LETTER = np.array([chr(byte).isalnum() or byte > 0x7F for byte in range(256)])
 
@@ -70,13 +72,12 @@ class _HashedTexts:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """The leading bits of a feature's hash pick one of the ``slots``, which names an embedding.
+    """The leading bits of a feature's hash pick a slot, which names an embedding.
 
     ``owners`` holds the hash that each embedding was learnt for. Any other feature in that slot
     gets embedding 0, which is zero, so that a harmless word cannot borrow an insult's meaning.
     """
 
-    slots: np.ndarray
     owners: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
@@ -101,7 +102,9 @@ class TextCnn:
             kinds, distinct = pd.factorize(words[ranges(firsts[batch], counts[batch])])
             optimiser.step(model._learn(rows[:, distinct], kinds, counts[batch], labels[batch]))
             np.maximum(model.output, 0, out=model.output)
-        return model
+        # Most embeddings have learnt nothing and still hold only their start noise.
+        learnt = np.append(0, np.flatnonzero(abs(model.embeddings).max(axis=1) > 3 * _START_NOISE))
+        return replace(model, owners=model.owners[learnt], embeddings=model.embeddings[learnt])
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of label 1 for each whole text."""
@@ -132,13 +135,9 @@ class TextCnn:
         Max pooling passes gradients only to the strongest word. From a random start, that is
         rarely the one that matters, and a network with few examples learns them by heart.
         """
-        order = np.argsort(evidence, kind="stable")
-        slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        slots[features[order] >> (64 - _SLOT_BITS)] = order + 1
-        placed = slots[slots > 0] - 1
-        slots[slots > 0] = np.arange(len(placed)) + 1
-
-        embeddings = random.normal(0, 0.02, (len(placed) + 1, _DIMENSIONS))
+        surest_first = np.argsort(-evidence, kind="stable")
+        placed = surest_first[np.unique(_slot_of(features[surest_first]), return_index=True)[1]]
+        embeddings = random.normal(0, _START_NOISE, (len(placed) + 1, _DIMENSIONS))
         embeddings[0], embeddings[1:, 0] = 0, evidence[placed]
         filters = random.normal(0, 0.3, _FILTER_MASK.shape) * _FILTER_MASK
         filters[:, ::_DIMENSIONS] = 0
@@ -147,10 +146,16 @@ class TextCnn:
         output[:, 0] = 2
         weights = embeddings, filters, np.zeros(len(filters)), output, np.array([-4])
         owners = np.append(np.uint64(0), features[placed])
-        return cls(slots, owners, *(values.astype(np.float32) for values in weights))
+        return cls(owners, *(values.astype(np.float32) for values in weights))
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        slots[_slot_of(self.owners[1:])] = np.arange(1, len(self.owners))
+        return slots
 
     def _rows_of(self, features: np.ndarray) -> np.ndarray:
-        rows = self.slots.take((features >> (64 - _SLOT_BITS)).view(np.int64))
+        rows = self._slots.take(_slot_of(features))
         return rows * (self.owners.take(rows) == features)
 
     def _windows(self, rows: np.ndarray, sequence: np.ndarray) -> np.ndarray:
@@ -204,6 +209,10 @@ _FILTER_MASK = (
 )
 
 
+def _slot_of(features: np.ndarray) -> np.ndarray:
+    return (features >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _padded(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Put blanks, -1, around each text. Also return where the windows of each text begin."""
     sequence = np.insert(words, np.repeat(offsets_of(counts), max(WIDTHS)), -1)

@@ -65,7 +65,8 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(longer, 30)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(chance.choices("ab", k=chance.randrange(40))) for _ in range(300)]
-    check(texts, Vocabulary(ranks), merging_encoder(ranks))
+    lines = (b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items())
+    check(texts, Vocabulary(b"".join(lines)), merging_encoder(ranks))
 
 
 def test_unknown_ids_decode_to_null():
