@@ -8,7 +8,7 @@ cannot be hidden in a long, harmless text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -96,15 +96,20 @@ class TextCnn:
         random = np.random.default_rng(seed)
         model = cls._start(*_evidence(features, words, counts, labels), random)
         rows, firsts = model._rows_of(features), offsets_of(counts)
-        optimiser = Adam([model.filters, model.filter_bias, model.output, model.bias], 0.01)
-        for _ in range(steps):
+        weights = [model.embeddings, model.filters, model.filter_bias, model.output, model.bias]
+        optimiser, means = Adam(weights[1:], 0.01), [values.copy() for values in weights]
+        for step in range(steps):
             batch = random.integers(len(labels), size=_BATCH_TEXTS)
             kinds, distinct = pd.factorize(words[ranges(firsts[batch], counts[batch])])
             optimiser.step(model._learn(rows[:, distinct], kinds, counts[batch], labels[batch]))
             np.maximum(model.output, 0, out=model.output)
+            # A mean that favours the later steps depends less on the last few batches.
+            for mean, values in zip(means, weights, strict=True):
+                mean += (values - mean) * 3 / (step + 3)
         # Most embeddings have learnt nothing and still hold only their start noise.
-        learnt = np.append(0, np.flatnonzero(abs(model.embeddings).max(axis=1) > 3 * _START_NOISE))
-        return replace(model, owners=model.owners[learnt], embeddings=model.embeddings[learnt])
+        embeddings, *others = means
+        learnt = np.append(0, np.flatnonzero(abs(embeddings).max(axis=1) > 3 * _START_NOISE))
+        return cls(model.owners[learnt], embeddings[learnt], *others)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of label 1 for each whole text."""
