@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import weakref
 from array import array
 from collections.abc import Callable, Hashable
 from functools import cached_property
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import offsets_of
 from linkrank.llm.words import as_binary
-from linkrank.llm.workers import prepare_workers
+from linkrank.llm.workers import prepare_workers, release_memory
 
 # The letters and digits that are newer than Unicode 16. The regex module knows them, but for
 # tiktoken, whose ids must be reproduced, they are unassigned and so are split like other signs.
@@ -46,22 +47,22 @@ _BEYOND_CYRILLIC = re.compile(r"[^\x00-\u052f]")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries that a worker remembers, of pieces and of token pairs each.
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 250_000
 
 _ROWS_AT_ONCE = 256
 
 
 class _Memo(dict):
-    """The results of a function; forgets them all when it is full."""
+    """The results of a method; forgets them all when it is full, and dies with its owner."""
 
     def __init__(self, compute: Callable[[Any], Any]) -> None:
         super().__init__()
-        self._compute = compute
+        self._compute = weakref.WeakMethod(compute)
 
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        result = self[key] = self._compute(key)
+        result = self[key] = self._compute()(key)
         return result
 
 
@@ -209,6 +210,7 @@ class Tokenizer:
         vocabulary = self._vocabulary
 
         def convert(values: pa.Array) -> pa.Array:
+            release_memory()
             parts = range(0, len(values), _ROWS_AT_ONCE)
             results = [method(vocabulary.value, values.slice(i, _ROWS_AT_ONCE)) for i in parts]
             return pa.concat_arrays(results)

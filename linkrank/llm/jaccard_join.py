@@ -28,7 +28,7 @@ from linkrank.llm.rows import one_row_each, text_key, whole_text, with_component
 from linkrank.llm.sharding import BLOCKS, Block, Sharding
 from linkrank.llm.tiles import in_tiles, with_blocks
 from linkrank.llm.words import text_slices
-from linkrank.llm.workers import prepare_workers
+from linkrank.llm.workers import prepare_workers, release_memory
 from linkrank.plans.skew import salted_join
 from linkrank.plans.storage import store
 
@@ -109,6 +109,7 @@ def _sketched(
     batches: Iterable[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[tuple[pa.RecordBatch, ShingleSets, BandSketches]]:
     for batch in batches:
+        release_memory()
         for extent in text_slices(batch["text"]):
             sets = ShingleSets.of(batch["text"][extent], similarity.words)
             yield batch[extent], sets, BandSketches(sets, similarity)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import offsets_of, runs, shard_of
 from linkrank.llm.words import as_binary, as_buffer
+from linkrank.llm.workers import release_memory
 from linkrank.plans.settings import shuffle_partitions
 
 BLOCKS = "shard INT, numbers BINARY, strings BINARY"
@@ -72,6 +73,7 @@ class Sharding:
 
         def run(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             yield from work(key[0].as_py(), _unpacked(batches))
+            release_memory()
 
         for span in self._spans[1:]:
             blocks = _hop(blocks, span, span * self._fan_out)

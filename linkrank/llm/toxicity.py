@@ -10,6 +10,7 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from linkrank.llm.parity_sketches import ShingleSets
 from linkrank.llm.rows import keyed_rows, text_key, whole_text
 from linkrank.llm.text_cnn import TextCnn
 from linkrank.llm.words import text_slices
-from linkrank.llm.workers import prepare_workers
+from linkrank.llm.workers import prepare_workers, release_memory
 from linkrank.plans.skew import salted_join
 from linkrank.plans.storage import store
 
@@ -44,8 +45,9 @@ def train_classifier(
     sample = store(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = _without_near_copies(rows.sort_by([("lot", "ascending"), ("text", "ascending")]))
-        classifier = TextCnn.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+        release_memory()
+        rows = _without_near_copies(rows)
+        classifier = TextCnn.fit(rows["text"].chunk(0), rows["toxic"].to_numpy())
         return pa.table({"classifier": [pickle.dumps(classifier)]})
 
     bounded = _first_within(sample, max_rows, max_bytes).groupBy(F.lit(True))
@@ -60,6 +62,7 @@ def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
 
     @F.arrow_udf("DOUBLE")
     def score(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(model.value.predict(texts))
 
     return docs.withColumn("score", score(F.make_valid_utf8(whole_text())))
@@ -128,10 +131,13 @@ def _first_within(sample: DataFrame, max_rows: int, max_bytes: int) -> DataFrame
 
 def _without_near_copies(sample: pa.Table) -> pa.Table:
     """Keep one text per label and min-hash, lest the rare words of a much-copied one seem toxic."""
-    texts, first_rows = sample["text"].combine_chunks(), {}
-    for extent in text_slices(texts):
-        sets = ShingleSets.of(texts[extent], 3)
-        members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
-        for row, hashes in enumerate(members, extent.start):
-            first_rows.setdefault((sample["toxic"][row].as_py(), hashes[:1].tobytes()), row)
-    return sample.take(pa.array(first_rows.values(), pa.int64()))
+    smallest = []
+    for texts in sample["text"].chunks:
+        for extent in text_slices(texts):
+            sets = ShingleSets.of(texts[extent], 3)
+            members = np.split(sets.hashes, np.cumsum(sets.sizes)[:-1])
+            smallest += [hashes[:1].tobytes() for hashes in members]
+    labels, first_rows = sample["toxic"].to_pylist(), {}
+    for row in pc.sort_indices(sample, [("lot", "ascending"), ("text", "ascending")]).to_pylist():
+        first_rows.setdefault((labels[row], smallest[row]), row)
+    return sample.take(list(first_rows.values())).combine_chunks()

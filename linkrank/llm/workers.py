@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import threading
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from linkrank.plans.storage import scratch_path
 from linkrank.sources.filesystem import Folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
 _ARCHIVE = "linkrank-workers.zip"
 _LIBRARY = Path(__file__).resolve().parents[1]
@@ -36,6 +38,13 @@ def prepare_workers(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
