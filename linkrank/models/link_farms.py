@@ -11,25 +11,25 @@ from linkrank.plans.ordering import top_per_group
 from linkrank.plans.skew import HotKeys, skew_join
 from linkrank.plans.storage import materialize, measure
 
+# So many of a page's supporters are checked first. That saves work and never changes the result.
+_FIRST_SUPPORTERS = 9
 
-def find_link_farms(
-    links: DataFrame, min_boosters: int = 10, min_share: float = 0.7, max_supporters: int = 8
-) -> DataFrame:
+
+def find_link_farms(links: DataFrame, min_boosters: int = 10, min_share: float = 0.7) -> DataFrame:
     """Return ``target, booster, n_boosters, boosted_share, lift`` for each booster of each target.
 
     A page *boosts* a target that it links to if nothing outside their circle vouches for it: each
     of its in-links is one that it returns, or comes from a page that links to the target as well.
     That describes stars with or without links back, rings and cliques, whatever the members are
     labelled and wherever else they link for cover. It describes neither an honest hub's citers nor
-    the pages of a small site, which others link to. A page with more than ``max_supporters``
-    unreturned in-links counts as established.
+    the pages of a small site, which others link to.
 
     A farm has at least ``min_boosters``, who cast at least ``min_share`` of the target's votes, a
     page's vote being divided among its links, and who are as large a part of its citers. ``lift``
     is the target's textbook rank as a multiple of the mean.
     """
     graph = LinkGraph.build(links.where("src <> dst"))
-    votes = materialize(_votes(graph, max_supporters))
+    votes = materialize(_votes(graph))
     farms = (
         votes.groupBy("dst")
         .agg(
@@ -47,25 +47,45 @@ def find_link_farms(
     )
 
 
-def _votes(graph: LinkGraph, max_supporters: int) -> DataFrame:
-    """Return ``src, dst, vote, boosts`` for every edge."""
+def _votes(graph: LinkGraph) -> DataFrame:
+    """Return ``src, dst, vote, boosts`` for every edge.
+
+    A page's *supporters* are the sources of its unreturned in-links. The first few rule out nearly
+    all links of an honest page, so only the links that remain are paired with all the others.
+    """
     edges, pair = graph.edges(), ["src", "dst"]
-    unreturned = reversed_links(edges).join(edges, pair, "left_anti")
-    supporters = (
-        top_per_group(unreturned, ["src"], ["dst"], max_supporters + 1)
+    unreturned = materialize(reversed_links(edges).join(edges, pair, "left_anti"))
+    first = (
+        top_per_group(unreturned, ["src"], ["dst"], _FIRST_SUPPORTERS)
         .groupBy(F.col("src").alias("node"))
         .agg(F.expr("collect_list(dst) AS supporters"))
     )
-    votes = graph.attach(materialize(supporters), "left").selectExpr(
-        "src",
-        "explode(dsts) AS dst",
-        "1 / out_degree AS vote",
-        "supporters",
-        f"supporters IS NOT NULL AND size(supporters) > {max_supporters:d} AS established",
+    votes = graph.attach(materialize(first), "left").selectExpr(
+        "src", "explode(dsts) AS dst", "1 / out_degree AS vote", "supporters"
+    )
+    claims = votes.selectExpr("src AS page", "explode(supporters) AS src", "dst")
+    screened = materialize(
+        votes.join(_vouched(claims, edges), pair, "left").selectExpr(
+            *pair,
+            "vote",
+            "vouched IS NULL AS may_boost",
+            f"IF(size(supporters) = {_FIRST_SUPPORTERS}, array_max(supporters), NULL) checked_to",
+        )
+    )
+    undecided = screened.where("may_boost AND checked_to IS NOT NULL").selectExpr(
+        "src AS page", "dst", "checked_to"
     )
-    claims = votes.where("NOT established").selectExpr("src page", "explode(supporters) src", "dst")
-    outsiders = HotKeys.find(claims, pair).join(claims, edges, pair, "left_anti")
-    vouched = outsiders.selectExpr("page AS src", "dst", "true AS vouched").distinct()
-    return votes.join(vouched, pair, "left").selectExpr(
-        *pair, "vote", "NOT established AND vouched IS NULL AS boosts"
+    supporters = unreturned.selectExpr("src AS page", "dst AS src")
+    others = skew_join(supporters, undecided, ["page"]).where("src > checked_to").drop("checked_to")
+    return screened.join(_vouched(others, edges), pair, "left").selectExpr(
+        *pair, "vote", "may_boost AND vouched IS NULL AS boosts"
     )
+
+
+def _vouched(claims: DataFrame, edges: DataFrame) -> DataFrame:
+    """Return ``src, dst, vouched`` for the links from a ``page`` to a ``dst`` with a false claim.
+
+    Each row of ``claims`` says that the page's supporter ``src`` links to ``dst`` as well.
+    """
+    outsiders = skew_join(claims, edges, ["src", "dst"], "left_anti")
+    return outsiders.selectExpr("page AS src", "dst", "true AS vouched").distinct()

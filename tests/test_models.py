@@ -159,6 +159,21 @@ def test_planted_farms_are_found_and_honest_look_alikes_are_not(spark):
     )
 
 
+@pytest.mark.usefixtures("any_size")
+def test_every_in_link_of_a_densely_linked_farm_is_checked(spark):
+    # Made-up farms: a ring whose members link to the next 12, and one with 20 random links each.
+    # Page 9000 vouches for member 100 from outside, and is the last of its 13 supporters.
+    draw = random.Random(7)
+    ring, crowd = range(100, 130), range(1000, 2000)
+    links = [(page, 1) for page in ring] + [(page, 2) for page in crowd] + [(9000, 100)]
+    links += [(page, ring[(page + step - 100) % 30]) for page in ring for step in range(1, 13)]
+    links += [(page, member) for page in crowd for member in draw.sample(crowd, 20)]
+    assert_same_rows(
+        find_link_farms(id_links(spark, links)).select("target", "booster", "n_boosters"),
+        [(1, page, 29) for page in ring[1:]] + [(2, page, 1000) for page in crowd],
+    )
+
+
 @pytest.mark.parametrize(
     "query, direction",
     [(learning.topic_classifier, 1), (learning.link_prediction, 1), (learning.run_time_model, -1)],
