@@ -3,6 +3,7 @@
 1. Equal vectors become one point.
 2. The trees (see `projection_trees`) grow in turns. A node that fits a task is finished there. A
    larger one fits its next few splits on a bounded sample, and all its points descend through them.
+   The more the first trees spill, the more close pairs they part, and the more trees are added.
 3. A tight cluster cannot be split and becomes a large leaf. Its *core* lies so close to its centre
    that all of it is linked, by the triangle inequality, so those links are simply counted.
 4. All other pairs of a leaf are compared exactly, in tiles. A pair counts only in the first leaf
@@ -12,7 +13,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,10 +42,11 @@ _PLANS = "node BIGINT, cuts BINARY, centre BINARY"
 class Forest:
     """The shape of the forest.
 
-    It gets enough trees to miss about ``miss_rate`` of the pairs right at the threshold, at any
-    number of points, and far fewer of the closer ones. ``spill`` is the margin of a cut, relative
-    to the distance of such a pair. ``task_rows`` bounds the points that a task splits, and so the
-    sample of a larger node; ``tile_rows`` bounds each side of a tile.
+    It gets enough trees to miss about ``miss_rate`` of the pairs right at the threshold, on average
+    over the points, however many or crowded, and far fewer of the closer ones. ``spill`` is the
+    positive margin of a cut, relative to the distance of such a pair. ``task_rows`` bounds the
+    points that a task splits, and so the sample of a larger node; ``tile_rows`` bounds each side of
+    a tile.
     """
 
     miss_rate: float = 1e-3
@@ -54,12 +56,30 @@ class Forest:
     tile_rows: int = 512
     seed: int = 0
 
-    def n_trees(self, n_points: int, distance: float) -> int:
-        """Return the number of trees, from the chance that one split parts a pair."""
+    def n_first_trees(self, n_points: int, distance: float) -> int:
+        """Return the number of trees to begin with, which is enough for widely spread points."""
         depth = math.log(max(n_points / self.leaf_size, 2), 2 / (1 + 0.8 * self.spill * distance))
         parted = min(0.5 * distance * math.exp(-3 * self.spill), 0.5)
         return max(2, math.ceil(math.log(self.miss_rate) / math.log1p(-((1 - parted) ** depth))))
 
+    def n_trees(self, n_grown: int, points_by_leaves: Mapping[int, int]) -> int:
+        """Return the trees needed, from how many points lie in how many leaves of those grown.
+
+        The share of a node that a cut spills and the chance that it parts a pair both follow the
+        density at the cut, in a fixed ratio. So a point's leaves per tree, which multiply with
+        every spill on its way down, tell how often a tree keeps it with a partner.
+        """
+        gap = 2 * self.spill
+        ratio = math.sqrt(2 / math.pi) * math.exp(-(gap**2) / 2) / gap - math.erfc(gap / 2**0.5)
+        spilt = trees.MAX_SPILT / max(1, 2 * ratio * trees.MAX_SPILT)
+        power = math.log1p(-ratio * spilt) / math.log1p(spilt)
+        n_leaves, n_points = np.reshape(sorted(points_by_leaves.items()), (-1, 2)).T
+        parted = 1 - (n_leaves / n_grown) ** power
+        n_trees = n_grown
+        while n_points @ parted**n_trees > self.miss_rate * n_points.sum():
+            n_trees += 1
+        return n_trees
+
 
 def embedding_duplicates(
     vectors: DataFrame, threshold: float = 0.95, forest: Forest = Forest()
@@ -74,6 +94,8 @@ def embedding_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
+    if forest.spill <= 0:
+        raise ValueError("the spill must be positive, since the number of trees follows from it")
     prepare_workers(vectors.sparkSession)
     usable = F.expr(
         "vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)"
@@ -115,8 +137,20 @@ def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """Return ``point, node, in_core`` for every leaf of every tree."""
     distance = math.sqrt(2 - 2 * threshold)
     grower = _Grower(forest, threshold, forest.spill * distance)
+    n_first = forest.n_first_trees(points.count(), distance)
+    leaves = _grow_trees(points, grower, 1, n_first)
+    spread = leaves.groupBy("point").agg(F.expr("count(*) AS n_leaves")).groupBy("n_leaves").count()
+    n_trees = forest.n_trees(n_first, dict(spread.collect()))
+    if n_trees == n_first:
+        return leaves
+    return leaves.union(_grow_trees(points, grower, n_first + 1, n_trees))
+
+
+def _grow_trees(points: DataFrame, grower: _Grower, first: int, last: int) -> DataFrame:
+    """Return ``point, node, in_core`` for every leaf of the trees ``first`` to ``last``."""
+    forest = grower.forest
     routed = f"{_LEAVES}, vector {points.schema['vector'].dataType.simpleString()}"
-    tree = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(points.count(), distance))))
+    tree = F.explode(F.sequence(F.lit(first), F.lit(last)))
     root = F.xxhash64(F.lit(forest.seed), "tree", F.size("vector")).alias("node")
     nodes, leaves = points.withColumn("tree", tree).select("point", root, "vector"), []
     while True:

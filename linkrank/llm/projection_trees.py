@@ -16,6 +16,9 @@ from linkrank.llm.arrays import hash_rows
 
 CUT = np.dtype([("node", "<i8"), ("attempt", "<i8"), ("threshold", "<f8")])
 
+# The largest share of a node that a cut spills, since either side alone must hold twice as much.
+MAX_SPILT = 0.2
+
 _ATTEMPTS = 4
 _FRACTILES = np.linspace(0.1, 0.9, 9)
 

@@ -71,6 +71,18 @@ def test_recall_of_pairs_right_at_the_threshold(spark):
     assert np.mean([row.n_links for row in found]) >= 0.99
 
 
+def test_recall_at_the_threshold_among_crowded_vectors(spark):
+    # Unrelated vectors have a cosine of about 0.83 here, so a cut parts many more pairs.
+    chance = np.random.default_rng(4)
+    originals = unit(chance.normal(size=(3_000, 128)) + 2.2)
+    vectors = np.concatenate([originals, at_cosine(chance, originals, 0.9501)])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    rows = sorted(embedding_duplicates(table_of(spark, vectors)).collect())
+    found = np.array([row.n_links for row in rows])
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.999
+
+
 def test_odd_vectors_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2))
