@@ -65,9 +65,6 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# As in browsers, elements nested more deeply hang from the deepest one allowed; their text stays.
-_MAX_DEPTH = 256
-
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -177,10 +174,7 @@ class _BlockReader(HTMLParser):
         return len(nodes) - 1
 
     def _open_element(self, tag: str, hint: int) -> None:
-        too_deep = len(self._open) > _MAX_DEPTH
-        self._open.append(
-            (tag, self._open[-1][1] if too_deep else self._add_node(KIND_OF[tag], hint))
-        )
+        self._open.append((tag, self._add_node(KIND_OF[tag], hint)))
         self._open_tags[tag] += 1
 
     def _close_element(self) -> str:

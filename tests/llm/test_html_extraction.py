@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkrank.llm.dom import read_page
+from linkrank.llm.dom import HIDDEN, read_page
 from linkrank.llm.html_extraction import extract_main_text, label_by_markup, train_content_model
 from linkrank.llm.queries import main_texts
 from linkrank.llm.starter_pages import starter_pages
@@ -87,6 +87,19 @@ def test_hand_written_layouts(spark, weights):
     assert found == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
+@pytest.mark.parametrize("depth", [300, 5_000])
+def test_markup_counts_at_any_depth(spark, weights, depth):
+    page = f"""{"<div>" * depth}<nav>{MENU}</nav><article><h1>The flood</h1>{STORY}</article>
+        <div hidden><p>{OPINION}</p></div><footer><p>{OPINION}</p></footer>"""
+    assert extracted(spark, [page], weights) == [STORY_TEXT]
+    trees = Trees([read_page(page)])
+    in_article, hidden = (
+        np.flatnonzero(trees.within(marks)[trees.is_text]).tolist()
+        for marks in (trees.is_a("article"), trees.hint == HIDDEN)
+    )
+    assert (in_article, hidden) == ([3, 4, 5, 6, 7], [8])
+
+
 def test_words_of_held_out_pages(spark, weights):
     pages, texts = zip(*starter_pages(200, seed=1))
     found, wanted = (
