@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -118,6 +118,34 @@ def checkpointed_rows(spark: SparkSession) -> Iterator[list[int]]:
         yield sizes
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and return the size of the shuffle files that it leaves."""
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disk.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    job()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
+def random_links(spark: SparkSession, pages: int, links: int) -> DataFrame:
+    """Build a DataFrame of ``src, dst`` ids that are drawn evenly."""
+    ends = (f"pmod(xxhash64(id, '{end}'), {pages}) AS {end}" for end in ("src", "dst"))
+    return spark.range(links).selectExpr(*ends)
+
+
+def with_addresses(links: DataFrame) -> DataFrame:
+    """Replace the ids of ``links`` by made-up addresses."""
+    return links.selectExpr(*(f"'<u:' || md5(string({end})) || '>' {end}" for end in links.columns))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """Return the text of the plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
