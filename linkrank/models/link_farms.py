@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import LinkGraph, reversed_links
+from linkrank.operators.graph import LinkGraph
 from linkrank.operators.pagerank_variants import normalized_pagerank
 from linkrank.plans.ordering import top_per_group
-from linkrank.plans.skew import HotKeys, skew_join
-from linkrank.plans.storage import materialize, measure
+from linkrank.plans.skew import skew_join
+from linkrank.plans.storage import materialize, measure, store
 
 # So many of a page's supporters are checked first. That saves work and never changes the result.
 _FIRST_SUPPORTERS = 9
 
+# Two of 64 bits stand for a target. A page's signature has the bits of all its targets.
+_TARGET_BITS = "(shiftleft(1L, hash(dst) & 63) | shiftleft(1L, hash(dst, 1) & 63))"
+
 
 def find_link_farms(links: DataFrame, min_boosters: int = 10, min_share: float = 0.7) -> DataFrame:
     """Return ``target, booster, n_boosters, boosted_share, lift`` for each booster of each target.
@@ -29,63 +32,74 @@ def find_link_farms(links: DataFrame, min_boosters: int = 10, min_share: float =
     is the target's textbook rank as a multiple of the mean.
     """
     graph = LinkGraph.build(links.where("src <> dst"))
-    votes = materialize(_votes(graph))
+    boosts = store(_boosts(graph))
+    votes = graph.blocks.selectExpr("explode(dsts) AS dst", "out_degree")
+    tally = F.count("*"), F.expr("sum(1 / out_degree)")
     farms = (
-        votes.groupBy("dst")
-        .agg(
-            F.expr("count_if(boosts) AS n_boosters"),
-            F.expr("avg(int(boosts)) AS booster_share"),
-            F.expr("round(sum(IF(boosts, vote, 0)) / sum(vote), 9) AS boosted_share"),
-        )
+        boosts.groupBy("dst")
+        .agg(*tally)
+        .toDF("dst", "n_boosters", "boosted")
         .where(F.col("n_boosters") >= min_boosters)
+        .join(votes.groupBy("dst").agg(*tally).toDF("dst", "n_citers", "votes"), "dst")
+        .withColumn("booster_share", F.expr("n_boosters / n_citers"))
+        .withColumn("boosted_share", F.expr("round(boosted / votes, 9)"))
         .where(F.least("booster_share", "boosted_share") >= min_share)
     )
     ranks, found = measure(normalized_pagerank(graph).toDF("dst", "rank"), pages="count(*)")
     farms = farms.join(ranks, "dst").withColumn("lift", F.col("rank") * found["pages"])
-    return skew_join(votes.where("boosts"), farms, ["dst"]).selectExpr(
-        "dst AS target", "src AS booster", "n_boosters", "boosted_share", "lift"
+    return skew_join(boosts, farms, ["dst"]).selectExpr(
+        "dst AS target", "page AS booster", "n_boosters", "boosted_share", "lift"
     )
 
 
-def _votes(graph: LinkGraph) -> DataFrame:
-    """Return ``src, dst, vote, boosts`` for every edge.
+def _boosts(graph: LinkGraph) -> DataFrame:
+    """Return ``page, dst, out_degree`` for the edges by which a page boosts its target.
 
-    A page's *supporters* are the sources of its unreturned in-links. The first few rule out nearly
-    all links of an honest page, so only the links that remain are paired with all the others.
+    A page's *supporters* are the sources of its unreturned in-links. A target that is missing from
+    the signature of one of them is ruled out, at the cost of one number per edge. The few links
+    that remain are checked against the page's first supporters, and then against all the others.
     """
-    edges, pair = graph.edges(), ["src", "dst"]
-    unreturned = materialize(reversed_links(edges).join(edges, pair, "left_anti"))
-    first = (
-        top_per_group(unreturned, ["src"], ["dst"], _FIRST_SUPPORTERS)
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.expr("collect_list(dst) AS supporters"))
-    )
-    votes = graph.attach(materialize(first), "left").selectExpr(
-        "src", "explode(dsts) AS dst", "1 / out_degree AS vote", "supporters"
-    )
-    claims = votes.selectExpr("src AS page", "explode(supporters) AS src", "dst")
-    screened = materialize(
-        votes.join(_vouched(claims, edges), pair, "left").selectExpr(
-            *pair,
-            "vote",
-            "vouched IS NULL AS may_boost",
-            f"IF(size(supporters) = {_FIRST_SUPPORTERS}, array_max(supporters), NULL) checked_to",
-        )
+    supporters = store(_supporters(graph))
+    common = supporters.groupBy(F.expr("page AS node")).agg(
+        F.expr("bit_and(signature) AS common"), F.expr("count(*) AS n_supporters")
     )
-    undecided = screened.where("may_boost AND checked_to IS NOT NULL").selectExpr(
-        "src AS page", "dst", "checked_to"
+    links = graph.attach(materialize(common), "left").selectExpr(
+        "src AS page", "explode(dsts) AS dst", "out_degree", "common", "n_supporters"
     )
-    supporters = unreturned.selectExpr("src AS page", "dst AS src")
-    others = skew_join(supporters, undecided, ["page"]).where("src > checked_to").drop("checked_to")
-    return screened.join(_vouched(others, edges), pair, "left").selectExpr(
-        *pair, "vote", "may_boost AND vouched IS NULL AS boosts"
+    links = store(links.where(f"({_TARGET_BITS} & ~nvl(common, -1)) = 0").drop("common"))
+
+    pages = links.where("n_supporters > 0").select("page").distinct().hint("shuffle_hash")
+    supporters = store(skew_join(supporters.drop("signature"), pages, ["page"], "left_semi"))
+    first = top_per_group(supporters, ["page"], ["src"], _FIRST_SUPPORTERS).drop("position")
+    claims = skew_join(links.select("page", "dst"), first, ["page"])
+    links = store(_upheld(links, claims, graph))
+    undecided = links.where(f"n_supporters > {_FIRST_SUPPORTERS}").select("page", "dst")
+    return _upheld(links, skew_join(supporters, undecided, ["page"]), graph).drop("n_supporters")
+
+
+def _supporters(graph: LinkGraph) -> DataFrame:
+    """Return each ``page`` with each supporter, as ``src``, and that one's ``signature``."""
+    bits = f"aggregate(dsts, 0L, (bits, dst) -> bits | {_TARGET_BITS})"
+    signed = graph.blocks.selectExpr("*", f"IF(size(dsts) = out_degree, {bits}, -1) AS signature")
+    edges = signed.selectExpr("src", "explode(dsts) AS dst", "signature")
+    ends = "least(src, dst) AS low", "greatest(src, dst) AS high"
+    return (
+        edges.selectExpr(*ends, "src < dst AS rises", "signature")
+        .repartition("low", "high")
+        .groupBy("low", "high")
+        .agg(F.expr("count(*) n"), F.expr("max(rises) rises"), F.expr("max(signature) signature"))
+        .where("n = 1")
+        .selectExpr("IF(rises, high, low) AS page", "IF(rises, low, high) AS src", "signature")
     )
 
 
-def _vouched(claims: DataFrame, edges: DataFrame) -> DataFrame:
-    """Return ``src, dst, vouched`` for the links from a ``page`` to a ``dst`` with a false claim.
+def _upheld(links: DataFrame, claims: DataFrame, graph: LinkGraph) -> DataFrame:
+    """Keep the ``links`` from a ``page`` to a ``dst`` that have no false claim.
 
     Each row of ``claims`` says that the page's supporter ``src`` links to ``dst`` as well.
     """
+    claims = store(claims)
+    named = materialize(claims.selectExpr("src AS node").distinct())
+    edges = graph.send(named, "src").withColumnRenamed("node", "dst")
     outsiders = skew_join(claims, edges, ["src", "dst"], "left_anti")
-    return outsiders.selectExpr("page AS src", "dst", "true AS vouched").distinct()
+    return links.join(outsiders.select("page", "dst").distinct(), ["page", "dst"], "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from linkrank.models.embeddings import page_embeddings
+from linkrank.models.link_farms import find_link_farms
 from linkrank.operators.graph import both_ways
 from linkrank.operators.matrix import LinkMatrix
 from linkrank.plans.settings import TemporarySettings
@@ -25,3 +26,9 @@ def test_the_edges_of_a_hub_stay_with_its_neighbours(spark):
 
     loads = matrix.rows(matrix.start(lambda shard: {}), "edges BIGINT", load).collect()
     assert max(row.edges for row in loads) < 1.2 * 8_000 / matrix.shards
+
+
+def test_honest_links_are_not_paired_with_supporters(spark):
+    links, farms = random_links(spark, 500, 15_000), []
+    assert shuffled_bytes(spark, lambda: farms.extend(find_link_farms(links).collect())) < 2.2e6
+    assert farms == []
