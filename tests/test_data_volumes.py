@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
+from linkrank.operators.density import core_numbers
 from linkrank.operators.graph import both_ways
 from linkrank.operators.matrix import LinkMatrix
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
-from tests.support import random_links, shuffled_bytes
+from tests import brute_force
+from tests.support import assert_same_rows, random_links, shuffled_bytes
 
 
 def test_embeddings_travel_as_packed_numbers(spark):
@@ -32,3 +36,12 @@ def test_honest_links_are_not_paired_with_supporters(spark):
     links, farms = random_links(spark, 500, 15_000), []
     assert shuffled_bytes(spark, lambda: farms.extend(find_link_farms(links).collect())) < 2.2e6
     assert farms == []
+
+
+def test_size_estimates_stay_short_while_core_numbers_settle(spark):
+    links = random_links(spark, 150, 1_200)
+    cores = core_numbers(links)
+    expected = brute_force.core_numbers([tuple(row) for row in links.collect()])
+    assert_same_rows(cores.select("node", "core_number"), expected.items())
+    estimate = cores._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    assert not re.search(r"E\+\d{4}", estimate)
