@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from linkrank.operators.graph import LinkGraph, neighbour_links
+from linkrank.operators import community_moves as moves
 from linkrank.operators.groups import Grouping
-from linkrank.plans.skew import HotKeys, skew_join
+from linkrank.operators.matrix import LinkMatrix
+from linkrank.plans.ordering import with_position
+from linkrank.plans.skew import hot_key_rows, skew_join
 from linkrank.plans.storage import pin, pin_and_measure, store_and_count
 
 
@@ -49,12 +53,12 @@ def _nested_groupings(links: DataFrame, min_gain: float) -> list[Grouping]:
     """Return the nodes, each in a group of its own, and then each grouping of the groups before."""
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, not {min_gain}")
-    level = _Level.of(pin(neighbour_links(links).distinct().selectExpr("*", "1L AS weight")))
+    pairs = links.where("src <> dst").selectExpr("least(src, dst) src", "greatest(src, dst) dst")
+    level = _Level.of(pairs.distinct().selectExpr("*", "1L AS weight"))
     alone = level.nodes.selectExpr("node", "volume AS n_neighbours", "node AS label")
     groupings = [Grouping(alone, level.size)]
     while level.size:
-        grouping = level.regroup(min_gain)
-        coarser = level.merged(grouping)
+        grouping, coarser = level.regroup(min_gain)
         gain = coarser.modularity - level.modularity
         if gain > 0:
             groupings.append(grouping)
@@ -69,79 +73,101 @@ class _Level:
     """A weighted graph whose nodes are the communities found so far.
 
     ``edges`` hold both directions, and self-loops for what is inside a node. ``nodes`` hold each
-    node's ``volume``, its weighted degree.
+    node's ``volume``, its weighted degree, the part of that ``inside`` it, and if it ``is_hub``.
     """
 
     edges: DataFrame
     nodes: DataFrame
     size: int
+    n_edges: int
+    n_hubs: int
     total_volume: int
     modularity: float
 
     @classmethod
-    def of(cls, edges: DataFrame) -> _Level:
+    def of(cls, pairs: DataFrame) -> _Level:
+        """Store ``src, dst, weight`` edges that are given in one direction only."""
+        pairs, n_pairs = store_and_count(pairs)
+        both = "stack(2, src, dst, true, dst, src, src <> dst) AS (src, dst, counts)"
+        edges = pairs.selectExpr(both, "weight").where("counts").drop("counts")
         nodes, found = pin_and_measure(
             edges.groupBy(F.expr("src AS node")).agg(
-                F.expr("sum(weight) AS volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
+                F.expr("sum(weight) AS volume"),
+                F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
+                F.expr(f"count(*) > {hot_key_rows(pairs.sparkSession)} AS is_hub"),
             ),
             size="count(*)",
+            hubs="count_if(is_hub)",
             total="coalesce(sum(volume), 1)",
             inside="coalesce(sum(inside), 0)",
             squares="double(coalesce(sum(CAST(volume AS DECIMAL(18, 0)) * volume), 0))",
         )
         modularity = found["inside"] / found["total"] - found["squares"] / found["total"] ** 2
-        return cls(edges, nodes.drop("inside"), found["size"], found["total"], modularity)
+        counts = found["size"], 2 * n_pairs, found["hubs"], found["total"]
+        return cls(edges, nodes, *counts, modularity)
 
-    def merged(self, grouping: Grouping) -> _Level:
-        """Make each group one node."""
-        ends = grouping.at_both_ends(self.edges)
-        between = ends.groupBy(F.expr("src.label AS src"), F.expr("dst.label AS dst"))
-        edges, _ = store_and_count(between.agg(F.expr("sum(weight) AS weight")))
-        return _Level.of(edges)
-
-    def regroup(self, min_gain: float) -> Grouping:
+    def regroup(self, min_gain: float) -> tuple[Grouping, _Level]:
         """Start every node in a community of its own and let the nodes move while that pays.
 
-        A move also measures the modularity that it starts from, apart from a constant.
+        Returns the communities, and the level in which each of them is one node.
         """
-        # An edge of weight 0 lets each node offer itself the community that it is in.
-        offers = self.edges.where("src <> dst").union(self.nodes.selectExpr("node", "node", "0L"))
-        offers = skew_join(offers, self.nodes.toDF("dst", "volume"), ["dst"], lookup_rows=self.size)
-        offers = offers.selectExpr("src", "struct(dst AS id, volume, weight) AS dst")
-        graph = LinkGraph.build(offers, HotKeys.find(self.edges, ["src"]))
-
-        state = self.nodes.selectExpr("node", "node AS label", "volume AS label_volume")
+        if isinstance(self.nodes.schema["node"].dataType, IntegralType):
+            alone = self.nodes.selectExpr("*", "bigint(node) AS label")
+            return self._regrouped(alone, min_gain, None)
+        alone = with_position(self.nodes, ["node"]).withColumnRenamed("position", "label")
+        return self._regrouped(alone, min_gain, alone.select("label", "node"))
+
+    def _regrouped(
+        self, alone: DataFrame, min_gain: float, names: DataFrame | None
+    ) -> tuple[Grouping, _Level]:
+        """Labels are numbers while nodes move; ``names`` turn them back into ids that are not."""
+
+        def named(rows: DataFrame, label: str) -> DataFrame:
+            if names is None:
+                return rows.withColumn(label, F.col(label).cast(alone.schema["node"].dataType))
+            found = skew_join(rows, names.toDF(label, "name"), [label])
+            return found.withColumn(label, F.col("name")).select(*rows.columns)
+
+        matrix = self._matrix()
+        best = self._settled(matrix, matrix.state_of(alone), min_gain)
+        members = pin(named(matrix.node_rows(best, label="BIGINT"), "label"))
+        told = matrix.exchange(best, moves.tell_labels)
+        ends = matrix.rows(told, "src BIGINT, dst BIGINT, weight BIGINT", moves.merged_edges)
+        pairs = ends.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+        return Grouping(members, self.size), _Level.of(named(named(pairs, "src"), "dst"))
+
+    def _matrix(self) -> LinkMatrix:
+        """Lay out the edges, less those from ordinary nodes to hubs, which would fill one shard."""
+        edges = self.edges.where("src <> dst")
+        if self.n_hubs:
+            hubs = self.nodes.where("is_hub").select("node", "is_hub")
+            for end in ("src", "dst"):
+                edges = skew_join(edges, hubs.toDF(end, f"{end}_hub"), [end], "left", self.n_hubs)
+            edges = edges.where("src_hub OR dst_hub IS NULL").select("src", "dst", "weight")
+        edges = edges.union(self.nodes.selectExpr("node", "node", "0L"))
+        return LinkMatrix.build(edges, self.n_edges + self.size, summing=False)
+
+    def _settled(self, matrix: LinkMatrix, alone: DataFrame, min_gain: float) -> DataFrame:
+        """Return the best state that the moves reach.
+
+        A move also measures the modularity that it starts from, apart from a constant. Only three
+        quarters of the nodes take part in each; if all did, neighbours would only swap places.
+        """
+        state = pin(matrix.exchange(matrix.exchange(alone, moves.announce_hubs), moves.note_hubs))
         best, best_score = state, -math.inf
+        weigh, choose = (partial(step, self.total_volume) for step in (moves.weigh, moves.choose))
         for move in count():
+            offers = matrix.exchange(matrix.exchange(state, weigh), moves.offer)
+            may_move = f"pmod(xxhash64(node, 'move {move}'), 4) > 0"
             moved, found = pin_and_measure(
-                self._moved(graph, state, move),
-                inside="sum(old_weight)",
-                squares="double(sum(CAST(volume AS DECIMAL(18, 0)) * old_volume))",
+                matrix.exchange(offers, choose, may_move=may_move),
+                inside="sum(figures[0])",
+                squares="double(sum(CAST(figures[1] AS DECIMAL(28, 0))))",
             )
             score = found["inside"] / self.total_volume - found["squares"] / self.total_volume**2
             gain = score - best_score
             if gain > 0:
                 best, best_score = state, score
             if gain < min_gain:
-                return Grouping(pin(best.select("node", "label")), self.size)
-            volumes = moved.groupBy("label").agg(F.expr("sum(volume) AS label_volume"))
-            state = skew_join(moved, volumes, ["label"], lookup_rows=self.size)
-
-    def _moved(self, graph: LinkGraph, state: DataFrame, move: int) -> DataFrame:
-        """Let three quarters of the nodes move; if all did, neighbours would only swap places."""
-        offers = graph.send(state, "label", "label_volume").select(
-            "node.*", "label", "label_volume"
-        )
-        options = (
-            graph.hot_sources.gather(offers, ["id"])
-            .groupBy("id", "volume", "label", "label_volume")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("min(weight) = 0 AS own"))
-            .where(f"own OR pmod(xxhash64(id, 'move {move}'), 4) > 0")
-        )
-        expected = f"double(volume) * (label_volume - IF(own, volume, 0)) / {self.total_volume}"
-        chosen = options.groupBy("id").agg(
-            F.expr(f"max(struct(weight - {expected} AS gain, label, volume)) AS best"),
-            F.expr("max(IF(own, weight, NULL)) AS old_weight"),
-            F.expr("max(IF(own, label_volume, NULL)) AS old_volume"),
-        )
-        return chosen.selectExpr("id node", "best.label", "best.volume", "old_weight", "old_volume")
+                return best
+            state = moved

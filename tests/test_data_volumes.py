@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
 from linkrank.operators.density import core_numbers
 from linkrank.operators.graph import both_ways
 from linkrank.operators.matrix import LinkMatrix
+from linkrank.operators.regions import local_partitions
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
 from tests import brute_force
-from tests.support import assert_same_rows, random_links, shuffled_bytes
+from tests.support import (
+    assert_same_rows,
+    checkpointed_rows,
+    id_links,
+    random_links,
+    shuffled_bytes,
+)
 
 
 def test_embeddings_travel_as_packed_numbers(spark):
@@ -45,3 +53,11 @@ def test_size_estimates_stay_short_while_core_numbers_settle(spark):
     assert_same_rows(cores.select("node", "core_number"), expected.items())
     estimate = cores._jdf.queryExecution().optimizedPlan().stats().simpleString()
     assert not re.search(r"E\+\d{4}", estimate)
+
+
+def test_partitions_are_found_without_a_checkpoint_of_all_links(spark):
+    links = [pair for start in (0, 30) for pair in combinations(range(start, start + 30), 2)]
+    with checkpointed_rows(spark) as written:
+        placed = local_partitions(id_links(spark, links), 2).members
+    assert_same_rows(placed.select("node", "label"), [(page, page // 30) for page in range(60)])
+    assert max(written) <= 60
