@@ -7,6 +7,7 @@ from itertools import combinations
 
 from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
+from linkrank.operators.communities import communities
 from linkrank.operators.density import core_numbers
 from linkrank.operators.graph import both_ways
 from linkrank.operators.matrix import LinkMatrix
@@ -61,3 +62,8 @@ def test_partitions_are_found_without_a_checkpoint_of_all_links(spark):
         placed = local_partitions(id_links(spark, links), 2).members
     assert_same_rows(placed.select("node", "label"), [(page, page // 30) for page in range(60)])
     assert max(written) <= 60
+
+
+def test_a_move_between_communities_sends_no_row_per_link(spark):
+    links = random_links(spark, 300, 10_000).selectExpr("src", "dst - dst % 2 + src % 2 AS dst")
+    assert shuffled_bytes(spark, lambda: communities(links).collect()) < 8e5
