@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.times import quarter_start
-from linkrank.operators.graph import LinkGraph, all_nodes
+from linkrank.operators.graph import LinkGraph
+from linkrank.operators.matrix import Arrays, LinkMatrix, Shard
 from linkrank.operators.pagerank import (
     DAMPING,
     ITERATIONS,
@@ -73,25 +76,39 @@ def normalized_pagerank(
     (m + 1) * f. An earlier m gives a smaller factor, enlarged by how much scores have grown since.
     """
     _check_convergent(tolerance, damping)
-    arrived = f"{damping}D * coalesce(sum(IF(own, NULL, added / out_degree)), 0)"
-    step = [
-        F.expr(f"max(IF(own, score, NULL)) + {arrived} AS score"),
-        F.expr(f"{arrived} AS added"),
-    ]
-    state = all_nodes(graph.edges()).selectExpr("node", "1D AS score", "1D AS added")
-    factor = math.inf
+
+    def ones(shard: Shard) -> Arrays:
+        return dict.fromkeys(["score", "added"], np.ones(len(shard.edges["out_degree"])))
+
+    def share(precision: type, shard: Shard, state: Arrays) -> Arrays:
+        shares = state["added"] / np.maximum(shard.edges["out_degree"], 1)
+        return {"share": shares.astype(precision)}
+
+    def update(precision: type, _: Shard, state: Arrays, arrived: Arrays) -> Arrays:
+        added = damping * arrived["share"]
+        score = state["score"] + added
+        figures = np.array([(added / score).max(), score.sum()])
+        return {"score": score, "added": added.astype(precision), "figures": figures}
+
+    matrix = LinkMatrix.build(graph.edges(), graph.edge_count())
+    state, factor, precision = matrix.start(ones), math.inf, np.float64
     for done in count(CHECKPOINT_INTERVAL, CHECKPOINT_INTERVAL):
-        for _ in range(CHECKPOINT_INTERVAL):
-            state = graph.send_and_keep(state, "added > 0").groupBy("node").agg(*step)
+        steps = partial(share, precision), partial(update, precision)
         state, found = pin_and_measure(
-            state, growth="coalesce(max(added / score), 0)", total="coalesce(sum(score), 1)"
+            matrix.multiply(state, CHECKPOINT_INTERVAL, *steps),
+            growth="coalesce(max(figures[0]), 0)",
+            total="coalesce(sum(figures[1]), 1)",
         )
+        # Rounding additions this small moves a score by about a millionth of the tolerance.
+        if found["growth"] <= 10 * tolerance:
+            precision = np.float32
         factor = min(factor, done + 1)
         if factor * found["growth"] <= tolerance / (1 + tolerance):
             break
         # The largest growth never rises from one iteration to the next.
         factor /= (1 - found["growth"]) ** CHECKPOINT_INTERVAL
-    return state.select("node", (F.col("score") / found["total"]).alias("rank"))
+    scores = matrix.node_rows(state, score="DOUBLE")
+    return scores.select("node", (F.col("score") / found["total"]).alias("rank"))
 
 
 def warm_start_pagerank(

@@ -9,8 +9,9 @@ from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
 from linkrank.operators.communities import communities
 from linkrank.operators.density import core_numbers
-from linkrank.operators.graph import both_ways
+from linkrank.operators.graph import LinkGraph, both_ways
 from linkrank.operators.matrix import LinkMatrix
+from linkrank.operators.pagerank_variants import normalized_pagerank
 from linkrank.operators.regions import local_partitions
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
@@ -67,3 +68,8 @@ def test_partitions_are_found_without_a_checkpoint_of_all_links(spark):
 def test_a_move_between_communities_sends_no_row_per_link(spark):
     links = random_links(spark, 300, 10_000).selectExpr("src", "dst - dst % 2 + src % 2 AS dst")
     assert shuffled_bytes(spark, lambda: communities(links).collect()) < 8e5
+
+
+def test_textbook_ranks_travel_as_packed_numbers(spark):
+    graph = LinkGraph.build(random_links(spark, 2_000, 20_000))
+    assert shuffled_bytes(spark, lambda: normalized_pagerank(graph).collect()) < 5e6
