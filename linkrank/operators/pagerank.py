@@ -10,11 +10,13 @@ out-edges are ranked, but their rank is not redistributed. Out-degrees never cha
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import PARTITION, LinkGraph, partition_by_source
-from linkrank.plans.storage import pin_when_due
+from linkrank.operators.matrix import Arrays, LinkMatrix, Shard
+from linkrank.plans.storage import CHECKPOINT_INTERVAL, pin, pin_when_due
 
 # The share of its rank that a page passes on, and the iterations of a standard ranking.
 DAMPING = 0.85
@@ -29,9 +31,13 @@ def check_iterations(iterations: int) -> None:
 
 def damped(received: str, damping: float) -> str:
     """Return the SQL for the rank of a node that received the SQL expression ``received``."""
+    return f"{_base_rank(damping)}D + {damping}D * {received}"
+
+
+def _base_rank(damping: float) -> float:
     if not 0 <= damping <= 1:
         raise ValueError(f"the damping factor must be between 0 and 1, not {damping}")
-    return f"{round(1 - damping, 15)}D + {damping}D * {received}"
+    return round(1 - damping, 15)
 
 
 def seed_ranks(graph: LinkGraph) -> DataFrame:
@@ -80,19 +86,68 @@ def _step(graph: LinkGraph, ranks: DataFrame | None, damping: float) -> DataFram
 
 
 def pagerank(
-    graph: LinkGraph,
+    graph: LinkGraph | LinkMatrix,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     start: DataFrame | None = None,
 ) -> DataFrame:
-    """Return ``node, rank`` after ``iterations``, continuing from the ranks ``start`` if given."""
+    """Return ``node, rank`` after ``iterations``, continuing from the ranks ``start`` if given.
+
+    A `LinkMatrix` costs more to build and far less per iteration, so it suits long rankings.
+    """
     check_iterations(iterations)
+    if isinstance(graph, LinkMatrix):
+        state = packed_ranks(graph, start)
+        for done in range(0, iterations, CHECKPOINT_INTERVAL):
+            rounds = min(CHECKPOINT_INTERVAL, iterations - done)
+            state = pin(advance_ranks(graph, state, rounds, damping))
+        return unpacked_ranks(graph, state)
     ranks = start
     for done in range(iterations):
         ranks = _step(graph, pin_when_due(ranks, done), damping)
     return seed_ranks(graph) if ranks is None else ranks.drop(PARTITION)
 
 
+def packed_ranks(matrix: LinkMatrix, ranks: DataFrame | None = None) -> DataFrame:
+    """Return ``node, rank`` rows, or else the start ranks, as a state of the ``matrix``."""
+
+    def seeds(shard: Shard) -> Arrays:
+        is_source = shard.edges["out_degree"] > 0
+        return {"rank": is_source.astype(float), "known": is_source}
+
+    if ranks is None:
+        return matrix.start(seeds)
+    return matrix.state_of(ranks.selectExpr("node", "double(rank) AS rank"))
+
+
+def advance_ranks(
+    matrix: LinkMatrix, state: DataFrame, iterations: int, damping: float = DAMPING
+) -> DataFrame:
+    """Run a few iterations on `packed_ranks`.
+
+    Each appends two ``figures``: how far it moved the ranks, unranked being 0, and their new total.
+    """
+    base = _base_rank(damping)
+
+    def share(shard: Shard, state: Arrays) -> Arrays:
+        shares = state["rank"] / np.maximum(shard.edges["out_degree"], 1)
+        # A positive share shows by itself that its sender is ranked; the others are counted.
+        return {"share": shares, "others": (state["known"] & ~(shares > 0)).astype(np.float32)}
+
+    def update(_: Shard, state: Arrays, arrived: Arrays) -> Arrays:
+        known = (arrived["share"] > 0) | (arrived["others"] > 0)
+        rank = np.where(known, base + damping * arrived["share"], 0)
+        figures = [*state.get("figures", ()), np.abs(rank - state["rank"]).sum(), rank.sum()]
+        return {"rank": rank, "known": known, "figures": np.array(figures[-2 * iterations :])}
+
+    return matrix.multiply(state, iterations, share, update)
+
+
+def unpacked_ranks(matrix: LinkMatrix, state: DataFrame) -> DataFrame:
+    """Return the ``node, rank`` rows of `packed_ranks`."""
+    return matrix.node_rows(state, rank="DOUBLE", known="BOOLEAN").where("known").drop("known")
+
+
 def rank_history(
     graph: LinkGraph, start: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:

@@ -18,15 +18,15 @@ from linkrank.operators.matrix import Arrays, LinkMatrix, Shard
 from linkrank.operators.pagerank import (
     DAMPING,
     ITERATIONS,
+    advance_ranks,
     check_iterations,
     damp,
     damped,
     pagerank,
-    rank_change,
-    rank_history,
-    ranks_after,
+    packed_ranks,
     seed_ranks,
     sum_contributions,
+    unpacked_ranks,
 )
 from linkrank.plans.storage import (
     CHECKPOINT_INTERVAL,
@@ -48,17 +48,20 @@ def pagerank_until_settled(
     _check_convergent(tolerance, damping)
     steps = range(1, CHECKPOINT_INTERVAL + 1)
     settled = {
-        f"step_{i}": f"nvl(sum({rank_change(i)}), 0) <= {tolerance}D * nvl(sum(rank_{i}), 0)"
+        f"step_{i}": f"nvl(sum(figures[{2 * i - 2}] - {tolerance}D * figures[{2 * i - 1}]), 0) <= 0"
         for i in steps
     }
-    ranks, done = seed_ranks(graph), 0
+    matrix = LinkMatrix.build(graph.edges(), graph.edge_count())
+    state, done = packed_ranks(matrix), 0
     while True:
-        history = rank_history(graph, ranks, CHECKPOINT_INTERVAL, damping)
-        history, is_settled = pin_and_measure(history, **settled)
+        ahead = advance_ranks(matrix, state, CHECKPOINT_INTERVAL, damping)
+        ahead, is_settled = pin_and_measure(ahead, **settled)
         step = next((i for i in steps if is_settled[f"step_{i}"]), CHECKPOINT_INTERVAL)
-        ranks, done = ranks_after(history, step), done + step
+        if step < CHECKPOINT_INTERVAL:
+            ahead = pin(advance_ranks(matrix, state, step, damping))
+        state, done = ahead, done + step
         if is_settled[f"step_{step}"]:
-            return ranks.withColumn("n_rounds", F.lit(done))
+            return unpacked_ranks(matrix, state).withColumn("n_rounds", F.lit(done))
 
 
 def normalized_pagerank(

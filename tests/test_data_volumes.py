@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import pytest
+
 from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
 from linkrank.operators.communities import communities
 from linkrank.operators.density import core_numbers
 from linkrank.operators.graph import LinkGraph, both_ways
 from linkrank.operators.matrix import LinkMatrix
-from linkrank.operators.pagerank_variants import normalized_pagerank
+from linkrank.operators.pagerank import pagerank
+from linkrank.operators.pagerank_variants import normalized_pagerank, pagerank_until_settled
 from linkrank.operators.regions import local_partitions
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
@@ -19,9 +22,11 @@ from tests import brute_force
 from tests.support import (
     assert_same_rows,
     checkpointed_rows,
+    frame,
     id_links,
     random_links,
     shuffled_bytes,
+    with_addresses,
 )
 
 
@@ -73,3 +78,16 @@ def test_a_move_between_communities_sends_no_row_per_link(spark):
 def test_textbook_ranks_travel_as_packed_numbers(spark):
     graph = LinkGraph.build(random_links(spark, 2_000, 20_000))
     assert shuffled_bytes(spark, lambda: normalized_pagerank(graph).collect()) < 5e6
+
+
+def test_settling_ranks_do_not_send_addresses_in_each_round(spark):
+    graph = LinkGraph.build(with_addresses(random_links(spark, 2_000, 20_000)))
+    assert shuffled_bytes(spark, lambda: pagerank_until_settled(graph).collect()) < 4e6
+
+
+@pytest.mark.usefixtures("cluster_sized")
+def test_a_matrix_ranks_like_a_graph_from_any_start(spark):
+    links = id_links(spark, [(1, 2), (1, 2), (2, 3), (3, 3), (4, 5), (5, 6), (7, 8), (8, None)])
+    start = frame(spark, [(1, 0.0), (4, -2.0), (99, 1.0)], "node INT, rank DOUBLE")
+    expected = pagerank(LinkGraph.build(links), 2, start=start).collect()
+    assert_same_rows(pagerank(LinkMatrix.build(links, 8), 2, start=start), expected)
