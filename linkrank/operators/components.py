@@ -27,7 +27,7 @@ _SMALLEST_LABEL = -(2**63)
 def weak_components(links: DataFrame) -> DataFrame:
     """Return ``node, group_id, group_size``; nodes that any path joins, in any direction, form a
     group, which is named after its smallest node."""
-    _check_ids(links)
+    check_ids(links)
     return _weak_groups(links).named()
 
 
@@ -36,7 +36,7 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     A trap has an edge within it and none that leaves it, so it keeps all rank that it receives.
     """
-    _check_ids(links)
+    check_ids(links)
     groups = _strong_groups(links)
     closed = F.expr("bool_and(src.label = dst.label) AS is_trap")
     traps = groups.at_both_ends(distinct_edges(links)).groupBy("src.label").agg(closed)
@@ -162,7 +162,8 @@ def _spread_far(start: _Labels, graph: LinkGraph, max_batches: int) -> _Labels:
     return labels
 
 
-def _check_ids(links: DataFrame) -> None:
+def check_ids(links: DataFrame) -> None:
+    """Refuse links whose ids are not BIGINT."""
     if {kind for _, kind in links.select("src", "dst").dtypes} != {"bigint"}:
         raise TypeError("components need BIGINT ids; see linkrank.jobs.dumps.PageDictionary")
 

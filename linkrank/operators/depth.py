@@ -16,7 +16,15 @@ def main_index(graph: LinkGraph) -> DataFrame:
 
 def click_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
     """Return ``node, depth, via`` for every node: the fewest edges from a ``start`` node to it, and
-    the smallest node just before it on such a path. Both are null where there is no path.
+    the smallest node just before it on such a path. Both are null where there is no path."""
+    no_path = "int(NULL) AS depth", "nullif(node, node) AS via"
+    unreached = all_nodes(graph.edges()).selectExpr("node", *no_path)
+    first = [F.expr("min(depth) AS depth"), F.expr("min_by(via, depth) AS via")]
+    return reached_depths(graph, start).union(unreached).groupBy("node").agg(*first)
+
+
+def reached_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
+    """Return ``node, depth, via`` for each arrival of a search from the ``start`` nodes.
 
     Finished nodes are set aside, and their links leave the graph, once that halves the graph or
     carrying them along has cost as much. So the long, thin tail of a search writes little data. A
@@ -29,10 +37,9 @@ def click_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
         F.expr("max(IF(own, out_degree, 0)) AS n_edges"),
     ]
     no_node = "nullif(node, node) AS via"
-    unreached = all_nodes(graph.edges()).selectExpr("node", "int(NULL) AS depth", no_node)
     reached = start.selectExpr("node", "0 AS depth", no_node, "true AS is_new")
     set_aside, carried = SetAside(start.sparkSession), 0
-    n_edges = graph.out_degrees().agg(F.sum("out_degree")).first()[0]
+    n_edges = graph.edge_count()
     while True:
         for _ in range(CHECKPOINT_INTERVAL):
             reached = graph.send_and_keep(reached, "is_new").groupBy("node").agg(*step)
@@ -47,5 +54,4 @@ def click_depths(graph: LinkGraph, start: DataFrame) -> DataFrame:
             set_aside.append(finished)
             graph, reached = graph.without_sources(finished), reached.where("is_new")
             n_edges, carried = n_edges - found["spent"], 0
-    first = [F.expr("min(depth) AS depth"), F.expr("min_by(via, depth) AS via")]
-    return set_aside.together_with(finished).union(unreached).groupBy("node").agg(*first)
+    return set_aside.together_with(finished)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.communities import community_paths
-from linkrank.operators.components import strong_components, weak_components
+from linkrank.operators.components import check_ids, strong_components, weak_components
 from linkrank.operators.degrees import degrees
-from linkrank.operators.depth import click_depths
-from linkrank.operators.graph import LinkGraph, reversed_links
+from linkrank.operators.depth import reached_depths
+from linkrank.operators.graph import LinkGraph, reversed_links, source_nodes
 from linkrank.operators.groups import Grouping
 from linkrank.plans.concurrency import run_together
 from linkrank.plans.ordering import SlicedWindow
-from linkrank.plans.storage import materialize, measure
+from linkrank.plans.skew import skew_join
+from linkrank.plans.storage import materialize, measure, store
 
 _REGION = """
     CASE WHEN from_core AND to_core THEN 'core'
@@ -31,28 +32,32 @@ def bow_tie(links: DataFrame) -> DataFrame:
     The *core* is the largest strong component; ties go to the one with the smallest node. Nodes
     that reach it are *in*, and those that it reaches *out*. A *tube* leads from in to out beside
     the core. The rest of the core's weak component is *tendril*, and all else *island*.
+
+    Only the two searches from the core use all links. Tubes, tendrils and islands are told apart
+    on the links of the nodes that neither search reaches.
     """
+    check_ids(links)
     spark = links.sparkSession
-    strong, weak, forward, backward = run_together(
-        spark,
-        lambda: strong_components(links),
-        lambda: materialize(weak_components(links)),
-        lambda: LinkGraph.build(links),
-        lambda: LinkGraph.build(reversed_links(links)),
+    forward, backward = run_together(
+        spark, lambda: LinkGraph.build(links), lambda: LinkGraph.build(reversed_links(links))
     )
-    centre = materialize(strong.orderBy(F.desc("group_size"), "node").limit(1).select("node"))
-    downstream, upstream = run_together(
-        spark, lambda: _reached(forward, centre), lambda: _reached(backward, centre)
+    sides = _sides_of_core(forward, backward)
+    aside = sides.where("NOT from_core AND NOT to_core").select("node")
+    leaving, entering = run_together(
+        spark, lambda: _links_of(aside, forward, sides), lambda: _links_of(aside, backward, sides)
     )
-    from_in, to_out = run_together(
-        spark, lambda: _reached(forward, upstream), lambda: _reached(backward, downstream)
+    inner = leaving.where("NOT from_core AND NOT to_core").select("src", "dst")
+    after_in = source_nodes(entering.where("to_core"))
+    before_out = source_nodes(leaving.where("from_core"))
+    touching = source_nodes(leaving.union(entering).where("from_core OR to_core"))
+    from_in, to_out, attached = run_together(
+        spark,
+        lambda: _reached(LinkGraph.build(inner), after_in),
+        lambda: _reached(LinkGraph.build(reversed_links(inner)), before_out),
+        lambda: _joined_to(touching, inner),
     )
-
-    body = weak.join(centre, "node", "left_semi").agg(F.min("group_id")).first()[0]
-    nodes = weak.select("node", (F.col("group_id") == body).alias("attached"))
-    marks = {"from_core": downstream, "to_core": upstream, "from_in": from_in, "to_out": to_out}
-    for name, marked in marks.items():
-        nodes = nodes.join(marked.withColumn(name, F.lit(True)), "node", "left")
+    rest = _marked(aside, from_in=from_in, to_out=to_out, attached=attached)
+    nodes = sides.where("from_core OR to_core").unionByName(rest, allowMissingColumns=True)
     regions = materialize(nodes.selectExpr("node", f"{_REGION} AS region"))
     # There are six regions, which bounds the broadcast.
     sizes = regions.groupBy("region").agg(F.expr("count(*) AS region_size"))
@@ -77,5 +82,57 @@ def local_partitions(edges: DataFrame, partitions: int) -> Grouping:
     return Grouping(placed, found["size"])
 
 
+def _sides_of_core(forward: LinkGraph, backward: LinkGraph) -> DataFrame:
+    """Return ``node, from_core, to_core`` for every node.
+
+    The best-linked node is tried first. Any other strong component lies wholly before it, after it
+    or aside, so its own is the core if it outnumbers each of these. If not, all are computed.
+    """
+    sources, targets = forward.out_degrees(), backward.out_degrees().toDF("node", "in_degree")
+    nodes = sources.select("node").union(targets.select("node"))
+
+    def around(candidates: DataFrame, merit: str) -> tuple[DataFrame, dict[str, int]]:
+        centre = store(candidates.orderBy(F.expr(merit).desc(), "node").limit(1).select("node"))
+        downstream, upstream = run_together(
+            nodes.sparkSession,
+            lambda: _reached(forward, centre),
+            lambda: _reached(backward, centre),
+        )
+        return measure(
+            _marked(nodes, from_core=downstream, to_core=upstream),
+            core="count_if(from_core AND to_core)",
+            before="count_if(to_core AND NOT from_core)",
+            after="count_if(from_core AND NOT to_core)",
+            aside="count_if(NOT from_core AND NOT to_core)",
+        )
+
+    sides, sizes = around(sources.join(targets, "node"), "double(in_degree) * out_degree")
+    if sizes["core"] > max(sizes["before"], sizes["after"], sizes["aside"]):
+        return sides
+    return around(strong_components(forward.edges()), "group_size")[0]
+
+
+def _links_of(nodes: DataFrame, graph: LinkGraph, sides: DataFrame) -> DataFrame:
+    """Return the ``src, dst`` edges that leave ``nodes``, with the ``sides`` of their targets."""
+    edges = skew_join(store(graph.send(nodes, "src")), sides, ["node"])
+    return store(edges.withColumnRenamed("node", "dst"))
+
+
+def _joined_to(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Return ``nodes`` and all others of their weak components; a node may come twice."""
+    pieces = store(weak_components(links))
+    wanted = pieces.join(nodes, "node", "left_semi").select("group_id").distinct()
+    return skew_join(pieces, wanted, ["group_id"], "left_semi").select("node").union(nodes)
+
+
+def _marked(nodes: DataFrame, **subsets: DataFrame) -> DataFrame:
+    """Return each ``node`` once, and for each named subset whether the node is in it."""
+    rows = nodes.selectExpr("node", "-1 AS subset")
+    for number, subset in enumerate(subsets.values()):
+        rows = rows.union(subset.select("node", F.lit(number)))
+    marks = (F.expr(f"bool_or(subset = {n}) AS {name}") for n, name in enumerate(subsets))
+    return rows.groupBy("node").agg(*marks)
+
+
 def _reached(graph: LinkGraph, start: DataFrame) -> DataFrame:
-    return materialize(click_depths(graph, start).where("depth IS NOT NULL").select("node"))
+    return store(reached_depths(graph, start).select("node"))

@@ -15,7 +15,7 @@ from linkrank.operators.graph import LinkGraph, both_ways
 from linkrank.operators.matrix import LinkMatrix
 from linkrank.operators.pagerank import pagerank
 from linkrank.operators.pagerank_variants import normalized_pagerank, pagerank_until_settled
-from linkrank.operators.regions import local_partitions
+from linkrank.operators.regions import bow_tie, local_partitions
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
 from tests import brute_force
@@ -91,3 +91,13 @@ def test_a_matrix_ranks_like_a_graph_from_any_start(spark):
     start = frame(spark, [(1, 0.0), (4, -2.0), (99, 1.0)], "node INT, rank DOUBLE")
     expected = pagerank(LinkGraph.build(links), 2, start=start).collect()
     assert_same_rows(pagerank(LinkMatrix.build(links, 8), 2, start=start), expected)
+
+
+def test_a_dominant_core_is_searched_only_once_each_way(spark):
+    fringe = [(-1, 0), (0, -2), (-1, -3), (-3, -4), (-4, -2), (-5, -2), (-5, -6), (-7, -8)]
+    links, rows = random_links(spark, 500, 20_000).union(id_links(spark, fringe)), []
+    assert shuffled_bytes(spark, lambda: rows.extend(bow_tie(links).collect())) < 1.2e6
+    regions = {"core": range(500), "in": [-1], "out": [-2], "tube": [-3, -4]}
+    regions |= {"tendril": [-5, -6], "island": [-7, -8]}
+    expected = [(page, name, len(pages)) for name, pages in regions.items() for page in pages]
+    assert_same_rows(rows, expected)
