@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.ranks import highest_first
 from linkrank.functions.text import without_brackets
 from linkrank.operators.graph import LinkGraph, crawl_links
+from linkrank.operators.matrix import LinkMatrix
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, check_iterations, pagerank
 from linkrank.operators.pagerank_variants import quarterly_pagerank, seen_quarters
 from linkrank.operators.rank_reports import inspection, rank_sentences
@@ -219,7 +220,8 @@ class ResumableRanking:
         if done is not None and done > self._iterations:
             raise ValueError(f"iteration {done} is saved, but only {self._iterations} are wanted")
         self._saved_links.replace(self._links, version=0)
-        graph = LinkGraph.build(self._saved_links.read())
+        links = self._saved_links.read()
+        graph = LinkMatrix.build(links, links.count())
         while done != self._iterations:
             start = None if done is None else self._saved.read(done)
             step = min(self._save_every, self._iterations - (done or 0))

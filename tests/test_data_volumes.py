@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from linkrank.jobs.ranking import ResumableRanking
 from linkrank.models.embeddings import page_embeddings
 from linkrank.models.link_farms import find_link_farms
 from linkrank.operators.communities import communities
@@ -101,3 +102,8 @@ def test_a_dominant_core_is_searched_only_once_each_way(spark):
     regions |= {"tendril": [-5, -6], "island": [-7, -8]}
     expected = [(page, name, len(pages)) for name, pages in regions.items() for page in pages]
     assert_same_rows(rows, expected)
+
+
+def test_a_resumable_ranking_does_not_send_addresses_in_each_round(spark, tmp_path):
+    links = with_addresses(random_links(spark, 2_000, 20_000))
+    assert shuffled_bytes(spark, ResumableRanking(links, 10, str(tmp_path)).finish) < 4e6
