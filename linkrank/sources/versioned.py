@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkrank.plans.key_filter import KeyFilter
 from linkrank.plans.settings import shuffle_partitions
 from linkrank.sources.filesystem import Folder, escape_glob
 
@@ -110,13 +111,14 @@ class VersionedTable(_LoggedFolders):
 
     def read_around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """Return the rows with the keys of ``wanted``, reading only the buckets of those keys."""
-        scans = []
+        keys = [F.col(key).cast(self._schema[key].dataType) for key in self._keys]
+        likely, scans = KeyFilter.of(wanted, keys), []
         for part in self._parts(version):
             scan = self._scan(part)
             if "_bucket" in scan.columns:
                 touched = wanted.select(F.collect_set(self._bucket(part.buckets))).first()[0]
                 scan = scan.where(f"_bucket IN ({', '.join(map(str, [-1, *touched]))})")
-            scans.append(scan.join(wanted, self._keys, "left_semi"))
+            scans.append(likely.keep(scan).join(wanted, self._keys, "left_semi"))
         return self._merged(scans)
 
     def read_ledger(self, schema: str) -> DataFrame:
@@ -178,7 +180,8 @@ class VersionedTable(_LoggedFolders):
         if not self._bucketed:
             return self._write(rows, version, is_full)
         buckets = shuffle_partitions(self._spark)
-        rows = rows.withColumn("_bucket", self._bucket(buckets)).repartitionById(buckets, "_bucket")
+        # Buckets are Spark's own hash partitions, so rows just grouped by key need not move again.
+        rows = rows.repartition(buckets, *self._keys).withColumn("_bucket", self._bucket(buckets))
         return self._write(rows, version, is_full, "_bucket")._replace(buckets=buckets)
 
     def _bucket(self, buckets: int) -> Column:

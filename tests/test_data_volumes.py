@@ -19,6 +19,7 @@ from linkrank.operators.pagerank_variants import normalized_pagerank, pagerank_u
 from linkrank.operators.regions import bow_tie, local_partitions
 from linkrank.plans.settings import TemporarySettings
 from linkrank.plans.skew import HOT_KEY_ROWS_SETTING
+from linkrank.sources.versioned import VersionedTable
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -107,3 +108,14 @@ def test_a_dominant_core_is_searched_only_once_each_way(spark):
 def test_a_resumable_ranking_does_not_send_addresses_in_each_round(spark, tmp_path):
     links = with_addresses(random_links(spark, 2_000, 20_000))
     assert shuffled_bytes(spark, ResumableRanking(links, 10, str(tmp_path)).finish) < 4e6
+
+
+def test_a_lookup_does_not_shuffle_the_other_rows_of_its_buckets(spark, tmp_path):
+    links = with_addresses(random_links(spark, 10**9, 20_000))
+    table = VersionedTable(spark, str(tmp_path), "src STRING, dst STRING", links.columns, True)
+    table.replace(links)
+    wanted, found = frame(spark, links.take(50), "src STRING, dst STRING"), []
+    with TemporarySettings({"spark.sql.autoBroadcastJoinThreshold": "-1"}).applied_to(spark):
+        size = shuffled_bytes(spark, lambda: found.extend(table.read_around(wanted).collect()))
+    assert size < 1e5
+    assert_same_rows(found, wanted.collect())
