@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from linkrank.operators import community_moves as moves
 from linkrank.operators.groups import Grouping
-from linkrank.operators.matrix import LinkMatrix
+from linkrank.operators.matrix import STATE, LinkMatrix
 from linkrank.plans.ordering import with_position
 from linkrank.plans.skew import hot_key_rows, skew_join
 from linkrank.plans.storage import pin, pin_and_measure, store_and_count
@@ -131,7 +131,7 @@ class _Level:
         matrix = self._matrix()
         best = self._settled(matrix, matrix.state_of(alone), min_gain)
         members = pin(named(matrix.node_rows(best, label="BIGINT"), "label"))
-        told = matrix.exchange(best, moves.tell_labels)
+        told = matrix.exchange(best.where(F.col("topic") == STATE), moves.tell_labels)
         ends = matrix.rows(told, "src BIGINT, dst BIGINT, weight BIGINT", moves.merged_edges)
         pairs = ends.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
         return Grouping(members, self.size), _Level.of(named(named(pairs, "src"), "dst"))
