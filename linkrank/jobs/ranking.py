@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from linkrank.functions.ranks import highest_first
 from linkrank.functions.text import without_brackets
 from linkrank.operators.graph import LinkGraph, crawl_links
 from linkrank.operators.matrix import LinkMatrix
+from linkrank.operators.numbering import NumberedLinks
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, check_iterations, pagerank
 from linkrank.operators.pagerank_variants import quarterly_pagerank, seen_quarters
 from linkrank.operators.rank_reports import inspection, rank_sentences
@@ -47,10 +49,17 @@ VARIANTS = {
     "tuple_partitioned": ("tuple", DEFAULT_PARTITIONS),
 }
 
+Kept = TypeVar("Kept")
 
-def read_links(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a dump's text files once; decompressing them costs more than anything that follows."""
-    return materialize(dump_links(read_lines(spark, path)))
+
+def read_links(
+    spark: SparkSession, path: str, keep: Callable[[DataFrame], Kept] = materialize
+) -> Kept:
+    """Parse a dump's text files once; decompressing them costs more than anything that follows.
+
+    ``keep`` checkpoints the ``src, dst`` links, in the form that the job wants.
+    """
+    return keep(dump_links(read_lines(spark, path)))
 
 
 def lay_out(links: DataFrame, partitions: int | None = None) -> LinkGraph:
@@ -77,8 +86,9 @@ def rank_dump(
     check_dialect(dialect)
     if Folder(spark, output_path).exists():
         raise FileExistsError(f"the output folder exists: {output_path}")
-    graph = lay_out(read_links(spark, input_path), partitions)
-    write_ranks(pagerank(graph, iterations, damping), output_path, dialect)
+    dump = read_links(spark, input_path, NumberedLinks.build)
+    ranks = pagerank(lay_out(dump.links, partitions), iterations, damping)
+    write_ranks(dump.with_addresses(ranks), output_path, dialect)
 
 
 def rank_dump_partitioned(
@@ -257,14 +267,18 @@ def compare_variants(
 
 
 def _summarise_variants(spark: SparkSession, output_root: str) -> DataFrame:
-    lines = scan_runs(spark, output_root)
+    lines = materialize(decode_ranks(scan_runs(spark, output_root)).select("run", "value", "rank"))
+    totals = F.expr("count(*) AS n_pages"), F.expr("max(rank) AS highest")
+    sizes = materialize(lines.groupBy("run").agg(*totals))
+    # Only a line whose rank can round like the highest needs its node decoded and sorted.
+    leaders = lines.join(F.broadcast(sizes), "run").where("rank >= highest - 1e-5")
+    leaders = materialize(leaders.select("run", "value"))
     tuple_runs = [run for run, (dialect, _) in VARIANTS.items() if dialect == "tuple"]
     is_tuple = F.col("run").isin(tuple_runs)
-    decoded = decode_ranks(lines.where(is_tuple), "tuple").union(
-        decode_ranks(lines.where(~is_tuple), "compact")
+    decoded = decode_ranks(leaders.where(is_tuple), "tuple").union(
+        decode_ranks(leaders.where(~is_tuple), "compact")
     )
     ranks = decoded.select("run", without_brackets("node").alias("node"), "rank")
-    sizes = lines.groupBy("run").agg(F.expr("count(*) AS n_pages"))
     best = top_per_group(ranks, ["run"], [highest_first("rank"), "node"], 1)
     runs = list_runs(spark, output_root).join(sizes.join(best, "run"), "run", "left")
     return runs.selectExpr("run", "coalesce(n_pages, 0) AS n_pages", "node", "rank")

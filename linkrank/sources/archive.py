@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.plans.settings import shuffle_partitions
+from linkrank.sources.bzip2 import write_packed_lines
 from linkrank.sources.filesystem import Folder
 from linkrank.sources.run_folders import SUCCESS_MARKER
 from linkrank.sources.text import write_lines
@@ -22,7 +23,10 @@ def restore_lines(lines: DataFrame, path: str, compression: str = "none") -> str
         lines = lines.repartition(
             shuffle_partitions(lines.sparkSession), F.shiftright("line_id", 10)
         )
-    write_lines(lines, path, compression)
+    if compression == "bzip2":
+        write_packed_lines(lines, path)
+    else:
+        write_lines(lines, path, compression)
     return path
 
 
