@@ -27,7 +27,14 @@ from linkrank.plans.storage import CHECKPOINT_INTERVAL, materialize
 from linkrank.sources.filesystem import Folder, escape_glob
 from linkrank.sources.run_folders import list_runs, scan_runs
 from linkrank.sources.tables import write_table
-from linkrank.sources.text import check_dialect, decode_ranks, read_lines, read_ranks, write_ranks
+from linkrank.sources.text import (
+    check_dialect,
+    decode_ranks,
+    read_lines,
+    read_ranks,
+    splits_by_text_size,
+    write_ranks,
+)
 from linkrank.sources.versioned import PartitionedTable, VersionedTable
 
 # Partitions by source in a partitioned ranking and in a partitioned first look.
@@ -59,7 +66,9 @@ def read_links(
 
     ``keep`` checkpoints the ``src, dst`` links, in the form that the job wants.
     """
-    return keep(dump_links(read_lines(spark, path)))
+    lines = read_lines(spark, path)
+    with splits_by_text_size(lines):
+        return keep(dump_links(lines))
 
 
 def lay_out(links: DataFrame, partitions: int | None = None) -> LinkGraph:
@@ -159,7 +168,9 @@ def time_runs(
 def inspect_dump(spark: SparkSession, input_path: str) -> DataFrame:
     """Report the top out-degrees in a dump's text files, and each stage of one iteration."""
     triples = parse_triples(read_lines(spark, input_path))
-    return inspection(triples, lay_out(materialize(to_edges(triples))))
+    with splits_by_text_size(triples):
+        links = materialize(to_edges(triples))
+    return inspection(triples, lay_out(links))
 
 
 def first_look(spark: SparkSession, input_path: str, partitioned: bool = False) -> DataFrame:

@@ -2,14 +2,38 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import compact_line, tuple_line, unquote_node
+from linkrank.plans.settings import TemporarySettings
 from linkrank.sources.filesystem import escape_glob
 
 RANK_DIALECTS = {"compact": compact_line, "tuple": tuple_line}
 
+# About so many bytes of a dump's text come out of one packed byte.
+BZIP2_EXPANSION = 16
+
+
+def _packed_split_bytes(spark: SparkSession) -> int:
+    plain_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(plain_bytes // BZIP2_EXPANSION, 1)
+
+
+_SMALL_SPLITS = TemporarySettings({"spark.sql.files.maxPartitionBytes": _packed_split_bytes})
+
+
+def splits_by_text_size(lines: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, give no task that reads ``lines`` much more text than a plain split holds.
+
+    Spark sizes splits by stored bytes, which leaves the bzip2 files of a dump to a few long tasks.
+    """
+    if any(name.endswith(".bz2") for name in lines.inputFiles()):
+        return _SMALL_SPLITS.applied_to(lines.sparkSession)
+    return nullcontext()
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a folder or a glob as ``value`` rows; ``.bz2`` and the like are unpacked."""

@@ -81,3 +81,15 @@ def test_the_best_page_of_a_variant_is_the_first_of_those_that_round_alike(spark
         write_ranks(frame(spark, ranks, ranking.RANKS_SCHEMA), str(tmp_path / run), dialect)
     expected = [(run, 4, "u:O'Hare", 1.9999996) for run in ranking.VARIANTS]
     assert_same_rows(ranking._summarise_variants(spark, str(tmp_path)), expected)
+
+
+def test_no_task_unpacks_much_more_text_than_a_plain_split_holds(spark, tmp_path):
+    # Made-up lines of 100 bytes that pack as tightly as those of a real dump.
+    lines = [f"<u:{i // 5:039}> <p:link> <u:{i * i % 9973:040}> .\n" for i in range(40_000)]
+    (tmp_path / "a.nt").write_text("".join(lines[:10_000]))
+    (tmp_path / "b.nt.bz2").write_bytes(bz2.compress("".join(lines[10_000:]).encode(), 1))
+    with TemporarySettings({SPLIT_BYTES: "400k"}).applied_to(spark):
+        links = ranking.read_links(spark, str(tmp_path))
+        assert spark.conf.get(SPLIT_BYTES) == "400k"
+    loads = [row["count"] for row in links.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) <= 10_000
